@@ -49,7 +49,8 @@ def _sweep(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:
         *hot.columns, F.struct("*").alias("_row"), F.hash(*rows.columns).alias("_tie"), F.inline(marks)
     ).withColumn("_row", F.when(F.col("_reads"), F.col("_row")))
     posted = {name: replace(total, value=F.col(name)) for name, total in every.items()}
-    return running_totals(timeline, hot, ["_at", "_reads", "_tie"], posted).filter("_reads").select("_row.*", *every)
+    read = running_totals(timeline, hot, ["_at", "_reads", "_tie"], posted).filter("_reads")
+    return read.select(*(f"_row.{column}" for column in rows.columns if column not in every), *every)
 
 
 def totals_as_of(
