@@ -21,16 +21,36 @@ LONGEST_TEXT = 5000
 # A pooled score at or below this calls for attention.
 ALERT_SCORE = Decimal("-0.3")
 
-# Up to this many entries, the lexicon becomes hash sets in the plan and scoring needs no shuffle.
+# A word list up to this size becomes hash sets in the plan, which needs no shuffle. A longer one is joined.
 MAX_INLINE_ENTRIES = 5000
 
 
 def with_hits(rows: DataFrame, text: str, lookups: DataFrame) -> DataFrame:
     """Replace the text of distinct rows by `positive_hits`, `negative_hits`, `emotions` and `topics`."""
-    relevant = lookups.filter(F.col("kind").isin("WORD", "NEGATOR"))
-    entries = relevant.select("kind", "code", "polarity", "emotion", "category").limit(MAX_INLINE_ENTRIES + 1).collect()
-    split = rows.withColumn(text, words(text))
-    return _score_inline(split, text, entries) if len(entries) <= MAX_INLINE_ENTRIES else _score_joined(split, text, lookups)
+    entries = _fetch_if_short(lookups.filter(F.col("kind").isin("WORD", "NEGATOR")))
+    worded = rows.withColumn(text, words(text))
+    return _score_joined(worded, text, lookups) if entries is None else _score_inline(worded, text, entries)
+
+
+def without_stop_words(rows: DataFrame, column: str, lookups: DataFrame) -> DataFrame:
+    """Take the stop words out of an array of words in distinct rows. The other words may change their order."""
+    stop_words = codes(lookups, "STOPWORD")
+    entries = _fetch_if_short(stop_words)
+    if entries is not None:
+        is_stop_word = _among([entry.code for entry in entries])
+        return rows.withColumn(column, F.filter(column, lambda word: ~is_stop_word(word)))
+    marked = mark_listed(rows.withColumn(column, F.explode_outer(column)), column, stop_words, "_stop")
+    kept = F.collect_list(F.when(~F.col("_stop"), F.col(column)))
+    return marked.groupBy(*rows.drop(column).columns).agg(kept.alias(column))
+
+
+def _fetch_if_short(entries: DataFrame) -> list[Row] | None:
+    fetched = entries.select("kind", "code", "polarity", "emotion", "category").limit(MAX_INLINE_ENTRIES + 1).collect()
+    return fetched if len(fetched) <= MAX_INLINE_ENTRIES else None
+
+
+def _among(listed: list[str]) -> Callable[[Column], Column]:
+    return lambda word: word.isin(listed)
 
 
 def _score_inline(rows: DataFrame, text: str, entries: Sequence[Row]) -> DataFrame:
@@ -40,8 +60,8 @@ def _score_inline(rows: DataFrame, text: str, entries: Sequence[Row]) -> DataFra
     is_positive = _among([entry.code for entry in lexicon if (entry.polarity or 0) > 0])
     is_negative = _among([entry.code for entry in lexicon if (entry.polarity or 0) < 0])
 
-    def found(negated: bool) -> Column:
-        return F.filter(text, lambda word, at: is_known(word) & (is_negator(F.get(text, at - 1)).eqNullSafe(True) == negated))
+    def follows_negator(position: Column) -> Column:
+        return (position > 0) & is_negator(F.get(text, position - 1))
 
     def labels(attribute: str, found_words: Column) -> Column:
         members = defaultdict(list)
@@ -50,8 +70,12 @@ def _score_inline(rows: DataFrame, text: str, entries: Sequence[Row]) -> DataFra
         members.pop(None, None)
         return all_matches({label: F.exists(found_words, _among(listed)) for label, listed in members.items()})
 
+    found = {
+        "_plain": F.filter(text, lambda word, position: is_known(word) & ~follows_negator(position)),
+        "_negated": F.filter(text, lambda word, position: is_known(word) & follows_negator(position)),
+    }
     plain, negated = F.col("_plain"), F.col("_negated")
-    return rows.withColumns({"_plain": found(False), "_negated": found(True)}).select(
+    return rows.withColumns(found).select(
         *rows.drop(text).columns,
         (F.size(F.filter(plain, is_positive)) + F.size(F.filter(negated, is_negative))).alias("positive_hits"),
         (F.size(F.filter(plain, is_negative)) + F.size(F.filter(negated, is_positive))).alias("negative_hits"),
@@ -60,17 +84,13 @@ def _score_inline(rows: DataFrame, text: str, entries: Sequence[Row]) -> DataFra
     )
 
 
-def _among(listed: list[str]) -> Callable[[Column], Column]:
-    return lambda word: word.isin(listed)
-
-
 def _score_joined(rows: DataFrame, text: str, lookups: DataFrame) -> DataFrame:
     others = rows.drop(text).columns
     pairs = F.transform(text, lambda word, at: F.struct(word.alias("code"), F.get(text, at - 1).alias("_before")))
-    occurrences = mark_listed(rows.select(*others, F.inline_outer(pairs)), "_before", codes(lookups, "NEGATOR"), "_negated")
     sign = F.when(F.col("_negated"), -F.signum("polarity")).otherwise(F.signum("polarity"))
     return (
-        occurrences.join(codes(lookups, "WORD").select("code", "polarity", "emotion", "category"), "code", "left")
+        mark_listed(rows.select(*others, F.inline_outer(pairs)), "_before", codes(lookups, "NEGATOR"), "_negated")
+        .join(codes(lookups, "WORD").select("code", "polarity", "emotion", "category"), "code", "left")
         .groupBy(*others)
         .agg(
             F.count_if(sign > 0).cast("int").alias("positive_hits"),

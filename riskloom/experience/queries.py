@@ -254,6 +254,14 @@ def sentiment_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text_models.learned_sentiment(text_models.rated_texts(context.source.read("feedback_responses")), classifier)
 
 
+def message_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer message with the topics that a model discovered in all of them."""
+    context = JobContext.temporary(spark, sf_dir)
+    read = context.source.read
+    messages = text_models.message_words(read("interaction_events"), read("reference_data"))
+    return text_models.TopicModel.load(text_models.train_topics(context, messages)).assign(messages)
+
+
 def experience_chain_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily counters of the four customer-experience jobs and their changes, after backfilling them in order."""
     context = JobContext.temporary(spark, sf_dir)

@@ -32,6 +32,7 @@ HASHED_TERMS = 2**16
 TOPIC_MODEL = "message_topics"
 TOPICS = 8
 VOCABULARY_SIZE = 20_000
+TOPIC_UPDATES = 12
 MESSAGES_PER_UPDATE = 4000
 
 
@@ -93,3 +94,85 @@ def run_sentiment_training(context: JobContext, cutoff: date) -> Report:
         version.metrics.update(cutoff=cutoff, **evaluate(classifier.score(held_out, "positive"), "positive", 0.5))
         report.update(records_processed=labelled.count(), model_version=version.version, **version.metrics)
     return report
+
+
+def message_words(events: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each valid message that has `words` other than stop words."""
+    messages = once(accepted(sentiment.communications(events), sentiment.CHECKS), "event_id", "message_content")
+    worded = messages.select("event_id", words("message_content").alias("words"))
+    return materialize(lexicon.without_stop_words(worded, "words", lookups)).filter(F.size("words") > 0)
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """Latent Dirichlet allocation over the most widespread words. There is no `model` if there were no words."""
+
+    vocabulary: list[str]
+    model: LocalLDAModel | None
+
+    @classmethod
+    def fit(cls, messages: DataFrame) -> Self:
+        spread = messages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+        vocabulary = [row.word for row in spread.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+        if not vocabulary:
+            return cls(vocabulary, None)
+        count = messages.count()
+        # The updates together read as many messages as there are, and more than that if there are few.
+        share = min(1.0, max(1 / TOPIC_UPDATES, MESSAGES_PER_UPDATE / count))
+        estimator = LDA(k=TOPICS, maxIter=TOPIC_UPDATES, subsamplingRate=share, learningOffset=1.0, seed=1)
+        counted = _with_word_counts(in_training_order(messages, ["event_id"], count), vocabulary)
+        return cls(vocabulary, estimator.fit(counted.select("features")))
+
+    @classmethod
+    def load(cls, version: ModelVersion) -> Self:
+        vocabulary = version.read_json("vocabulary")["words"]
+        return cls(vocabulary, LocalLDAModel.load(f"{version.path}/topics") if vocabulary else None)
+
+    def save(self, version: ModelVersion) -> None:
+        version.write_json("vocabulary", {"words": self.vocabulary})
+        if self.model:
+            self.model.save(f"{version.path}/topics")
+
+    def leading_terms(self) -> list[list[str]]:
+        if not self.model:
+            return [[]] * TOPICS
+        leaders = (-self.model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:TOP_TERMS].T
+        return [[self.vocabulary[index] for index in topic] for topic in leaders]
+
+    def assign(self, messages: DataFrame) -> DataFrame:
+        """Each message's topic shares and main topic. One with no word of the vocabulary has equal shares."""
+        weighted, equal = messages, F.lit([1 / TOPICS] * TOPICS)
+        weights = equal
+        if self.model:
+            weighted = self.model.transform(_with_word_counts(messages, self.vocabulary))
+            learned = vector_to_array(F.col("topicDistribution"))
+            weights = F.when(F.array_max(learned) > 0, learned).otherwise(equal)
+        main_topic = (F.array_position("topic_weights", F.array_max("topic_weights")) - 1).cast("int")
+        return weighted.withColumn("topic_weights", weights).select(
+            "event_id",
+            F.size("words").alias("word_count"),
+            main_topic.alias("topic_id"),
+            "topic_weights",
+            F.lit(self.leading_terms()).cast("array<array<string>>")[main_topic].alias("topic_terms"),
+        )
+
+
+def _with_word_counts(messages: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(messages)
+
+
+def train_topics(context: JobContext, messages: DataFrame) -> ModelVersion:
+    with context.models.new_version(TOPIC_MODEL) as version:
+        model = TopicModel.fit(messages)
+        model.save(version)
+        version.metrics.update(vocabulary_size=len(model.vocabulary), topics=model.leading_terms())
+    return version
+
+
+def run_topic_training(context: JobContext) -> Report:
+    """Discover the topics of the customer messages, and release the model with its vocabulary."""
+    with context.ledger.run("topic_model_training") as report:
+        messages = message_words(context.source.read("interaction_events"), context.source.read("reference_data"))
+        version = train_topics(context, messages)
+        report.update(records_processed=messages.count(), model_version=version.version, **version.metrics)
+    return report
