@@ -13,7 +13,7 @@ from riskloom.functions.grading import all_matches, translate
 from riskloom.functions.text import joined
 from riskloom.operators.merge import stack
 from riskloom.operators.quality import once
-from riskloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.operators.temporal import mark_preceded, trailing_window
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
@@ -76,49 +76,40 @@ REPORTS = Table(
 )
 
 
-@dataclass(frozen=True)
-class Watched:
+def watched_transactions(transactions: DataFrame, lookups: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
     """The distinct valid transactions that some rule could match, computed once for all the rules."""
-
-    rows: DataFrame
-    hot: HotKeys
-    limits: AmlLimits
-
-
-def watched_transactions(transactions: DataFrame, lookups: DataFrame, limits: AmlLimits = AmlLimits()) -> Watched:
     valid, _ = validate(transactions, lookups)
     smallest = min(limits.reporting_threshold, limits.structuring_floor, limits.round_amount)
     relevant = valid.filter((F.col("transaction_amount") >= smallest) | F.col("transaction_type").isin(*FANS))
     marked = mark_listed(relevant, "location_country", codes(lookups, "RISK_COUNTRY"), "risky_country")
     details = "transaction_timestamp", "transaction_amount", "transaction_type", "counterparty_id", "risky_country"
-    rows = materialize(once(marked, "transaction_id", "customer_id", "process_date", *details))
-    return Watched(rows, find_hot_keys(rows, "customer_id"), limits)
+    return materialize(once(marked, "transaction_id", "customer_id", "process_date", *details))
 
 
-def structuring(watched: Watched) -> DataFrame:
+def structuring(watched: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
     """The payments just under the reporting threshold that are one of several in a few days, with that window."""
-    limits, amount, time = watched.limits, F.col("transaction_amount"), "transaction_timestamp"
-    near = watched.rows.filter((amount >= limits.structuring_floor) & (amount < limits.reporting_threshold))
-    length = limits.structuring_hours * HOUR
-    windows = trailing_window(near, time, near, time, watched.hot, length, {"window_amount": amount})
+    amount, time = F.col("transaction_amount"), "transaction_timestamp"
+    near = watched.filter((amount >= limits.structuring_floor) & (amount < limits.reporting_threshold))
+    hot, length = find_hot_keys(near, "customer_id"), limits.structuring_hours * HOUR
+    windows = trailing_window(near, time, near, time, hot, length, {"window_amount": amount})
     return windows.filter(F.col("window_count") >= limits.structuring_count)
 
 
-def laundering_patterns(watched: Watched) -> DataFrame:
+def laundering_patterns(watched: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
     """Each transaction once for every `transaction_pattern` that it shows."""
-    rows, hot, limits = watched.rows, watched.hot, watched.limits
+    hot = find_hot_keys(watched, "customer_id")
     amount, kind, time = F.col("transaction_amount"), F.col("transaction_type"), "transaction_timestamp"
 
-    transfers, fan = rows.filter(kind.isin(*FANS)), ["customer_id", "process_date", "transaction_type"]
+    transfers, fan = watched.filter(kind.isin(*FANS)), ["customer_id", "process_date", "transaction_type"]
     parties = transfers.groupBy(*fan).agg(F.count_distinct("counterparty_id").alias("parties"))
     wide_days = parties.filter(F.col("parties") >= limits.fan_counterparties)
     fanned = salted_join(transfers, wide_days, fan, hot, "transaction_id", "left_semi")
 
-    large = rows.filter(amount >= limits.rapid_amount)
+    large = watched.filter(amount >= limits.rapid_amount)
     incoming, outgoing = large.filter(kind == "TRANSFER_IN"), large.filter(kind == "TRANSFER_OUT")
     passed_on = mark_preceded(outgoing, time, incoming, time, hot, limits.rapid_hours * HOUR, "rapid").filter("rapid")
 
-    even = rows.filter((amount > 0) & (amount % limits.round_amount == 0))
+    even = watched.filter((amount > 0) & (amount % limits.round_amount == 0))
     return stack(
         [
             fanned.withColumn("transaction_pattern", translate(kind, FANS)),
@@ -128,12 +119,12 @@ def laundering_patterns(watched: Watched) -> DataFrame:
     )
 
 
-def daily_alerts(watched: Watched, profiles: DataFrame) -> DataFrame:
+def daily_alerts(watched: DataFrame, profiles: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
     """One alert per day, customer and type. A high-risk customer or country makes it HIGH."""
     raised = {
-        "THRESHOLD": watched.rows.filter(F.col("transaction_amount") >= watched.limits.reporting_threshold),
-        "STRUCTURING": structuring(watched),
-        "PATTERN": laundering_patterns(watched),
+        "THRESHOLD": watched.filter(F.col("transaction_amount") >= limits.reporting_threshold),
+        "STRUCTURING": structuring(watched, limits),
+        "PATTERN": laundering_patterns(watched, limits),
     }
     shown = {pattern: F.bool_or(F.col("transaction_pattern") == pattern) for pattern in PATTERNS}
     alerts = (
@@ -164,7 +155,7 @@ def read_alerts(source: Source, period: Period = ALL_DAYS, limits: AmlLimits = A
     in_reach = period.with_history(limits.lookback_days).holds_time("transaction_timestamp")
     transactions = source.read("transaction_events").filter(in_reach)
     watched = watched_transactions(transactions, source.read("reference_data"), limits)
-    return daily_alerts(watched, source.read("customer_profiles")).filter(period.holds_day("process_date"))
+    return daily_alerts(watched, source.read("customer_profiles"), limits).filter(period.holds_day("process_date"))
 
 
 def threshold_reports(valid: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
@@ -183,13 +174,13 @@ def threshold_reports(valid: DataFrame, limits: AmlLimits = AmlLimits()) -> Data
     )
 
 
-def run_aml_monitoring(context: JobContext, period: Period = ALL_DAYS, limits: AmlLimits = AmlLimits()) -> Report:
+def run_aml_monitoring(context: JobContext, period: Period = ALL_DAYS, aml_limits: AmlLimits = AmlLimits()) -> Report:
     """Apply the anti-money-laundering rules to the period's valid transactions, and raise alerts and reports."""
     source, warehouse = context.source, context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
         _, invalid = validate(source.read("transaction_events"), source.read("reference_data"))
         stored, _ = context.together(
-            lambda: warehouse.replace_days(ALERTS, read_alerts(source, period, limits), period),
+            lambda: warehouse.replace_days(ALERTS, read_alerts(source, period, aml_limits), period),
             lambda: context.quarantine(JOB_ID, invalid, period, "transaction_timestamp"),
         )
 
@@ -198,8 +189,9 @@ def run_aml_monitoring(context: JobContext, period: Period = ALL_DAYS, limits: A
                 rate = false_positive_rate(source.read_optional("case_management"), "AML", max(days) + timedelta(1))
                 report.update(rate.first().asDict())
 
+        over_threshold = stored.filter(F.col("alert_type") == "THRESHOLD")
         context.together(
-            lambda: warehouse.append_new(REPORTS, threshold_reports(stored.filter("alert_type = 'THRESHOLD'"), limits)),
+            lambda: warehouse.append_new(REPORTS, threshold_reports(over_threshold, aml_limits)),
             lambda: report.update(summarize(stored, COUNTERS)),
             report_false_positives,
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import or_zero, percentage
+from riskloom.functions.grading import first_match
 from riskloom.operators.merge import side_by_side
 from riskloom.plans.period import Period
 
@@ -26,6 +27,21 @@ def escalated_flags() -> Column:
     return or_zero(F.array_size(F.filter("flags", is_escalated)))
 
 
+def is_document_due(as_of: date) -> Column:
+    """Whether a document waits for verification, has expired, or soon will."""
+    expiring = F.col("expiry_date") <= as_of + timedelta(DOCUMENT_NOTICE_DAYS)
+    return F.col("verification_status").isin("PENDING", "EXPIRED") | expiring
+
+
+def due_documents(documents: DataFrame, as_of: date) -> DataFrame:
+    """The work list behind the backlog's count of documents: each with why it is due and the days it has left."""
+    state, days_left = F.col("verification_status"), F.datediff("expiry_date", F.lit(as_of))
+    reason = first_match({"EXPIRED": (state == "EXPIRED") | (days_left < 0), "PENDING": state == "PENDING"}, "EXPIRING")
+    return documents.filter(is_document_due(as_of)).select(
+        "document_id", "customer_id", "document_type", reason.alias("due_reason"), days_left.alias("days_left")
+    )
+
+
 def false_positive_rates(cases: DataFrame, period: Period) -> DataFrame:
     """For each day and monitored case type: the share of the last 30 days' flags that analysts dismissed."""
     keys, flag_date = ["case_type", "metric_date"], F.col("flag_date")
@@ -55,12 +71,9 @@ def false_positive_rate(cases: DataFrame, case_type: str, day: date) -> DataFram
 def backlog(documents: DataFrame, profiles: DataFrame, cases: DataFrame, as_of: date) -> DataFrame:
     """One row that counts the compliance work waiting in the unvalidated source tables."""
     status = F.col("case_status")
-    expiring = F.col("expiry_date") <= as_of + timedelta(DOCUMENT_NOTICE_DAYS)
     ageing = (status != "CLOSED") & (F.col("created_date") <= as_of - timedelta(AGEING_DAYS))
     counts = side_by_side(
-        documents.agg(
-            F.count_if(F.col("verification_status").isin("PENDING", "EXPIRED") | expiring).alias("documents_due")
-        ),
+        documents.agg(F.count_if(is_document_due(as_of)).alias("documents_due")),
         profiles.agg(
             F.count_if(F.col("pep_check_status") == "PENDING").alias("pending_pep_checks"),
             F.count_if(F.col("last_kyc_update") >= as_of - timedelta(ACTIVE_CUSTOMER_DAYS)).alias("active_customers"),

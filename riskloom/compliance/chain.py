@@ -20,7 +20,9 @@ OUTPUTS = (
 )
 
 
-def run_financial_crime_chain(context: JobContext, as_of: date, period: Period = ALL_DAYS) -> Report:
+def run_financial_crime_chain(
+    context: JobContext, as_of: date, period: Period = ALL_DAYS, aml_limits: aml.AmlLimits = aml.AmlLimits()
+) -> Report:
     """Monitor the period's transactions, then screen, verify and report as of a day."""
     day = Period.of_day(as_of)
     screen, verify, file_reports = (
@@ -28,7 +30,7 @@ def run_financial_crime_chain(context: JobContext, as_of: date, period: Period =
         for job in (screening.run_sanctions_screening, kyc.run_kyc_verification, sar.run_sar_generation)
     )
     steps = [
-        Step.over(context, period, aml.JOB_ID, aml.run_aml_monitoring, deadline_hours=3),
+        Step(aml.JOB_ID, partial(aml.run_aml_monitoring, context, period, aml_limits), period, deadline_hours=3),
         Step(screening.JOB_ID, screen, day, deadline_hours=2),
         Step(kyc.JOB_ID, verify, day, needs=(screening.JOB_ID,), deadline_hours=2.5),
         Step(sar.JOB_ID, file_reports, day, needs=(aml.JOB_ID, kyc.JOB_ID), deadline_hours=1),

@@ -58,7 +58,7 @@ def _element(**children: Column) -> Column:
 
 
 def _text(column: str) -> Column:
-    return F.regexp_replace(column, _NOT_XML, "�")
+    return F.regexp_replace(column, _NOT_XML, "\N{REPLACEMENT CHARACTER}")
 
 
 def render_filings(
@@ -104,7 +104,7 @@ def render_filings(
         Documents=_element(Document=F.col("content.documentation")),
     )
     xml = F.to_xml(document, {"rowTag": "SuspiciousActivityReport", "indent": ""})
-    one_line = F.replace(F.replace(xml, F.lit("\r"), F.lit("&#13;")), F.lit("\n"), F.lit("&#10;"))
+    one_line = F.replace(F.rtrim(xml, F.lit("\n")), F.lit("\n"), F.lit("&#10;"))
     return FILINGS.conform(filings.withColumn("filing_xml", one_line))
 
 

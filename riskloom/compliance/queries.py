@@ -14,7 +14,7 @@ from riskloom.scratch import materialize
 from riskloom.sources.tables import Source
 
 
-def _watched(source: Source) -> aml.Watched:
+def _watched(source: Source) -> DataFrame:
     return aml.watched_transactions(source.read("transaction_events"), source.read("reference_data"))
 
 
@@ -117,6 +117,14 @@ def sanctions_screening_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context.warehouse.read(screening.SCREENING)
 
 
+def sanctions_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A pending alert for each customer with a sanctions match that needs review."""
+    context = JobContext.temporary(spark, sf_dir)
+    screened = _screening(context.source, _merged_list(context.source))
+    context.warehouse.append_new(screening.ALERTS, screening.review_alerts(screened))
+    return context.warehouse.read(screening.ALERTS)
+
+
 def sanctions_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The day's screening volume, reviews, coverage, false positives and list freshness."""
     context = JobContext.temporary(spark, sf_dir)
@@ -129,6 +137,11 @@ def sanctions_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context.warehouse.read(screening.DASHBOARD)
 
 
+def kyc_documents_due(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that are pending, expired or about to expire."""
+    return cases.due_documents(Source(spark, sf_dir).read("customer_documents"), AS_OF)
+
+
 def kyc_verification_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's KYC status, risk score and review date."""
     context = JobContext.temporary(spark, sf_dir)

@@ -146,7 +146,10 @@ def status_updates(warehouse: Warehouse, as_of: date) -> DataFrame:
     return recent.groupBy("customer_id").agg(status.alias("sanction_status"))
 
 
-def dashboard(screening: DataFrame, profiles: DataFrame, entries: DataFrame, cases: DataFrame, as_of: date) -> DataFrame:
+def dashboard(
+    screening: DataFrame, profiles: DataFrame, entries: DataFrame, cases: DataFrame, as_of: date
+) -> DataFrame:
+    """One row with the day's volume, reviews, coverage, false positives and list freshness."""
     reviews = F.count_if("requires_manual_review")
     is_recent = F.col("effective_date") >= as_of - timedelta(RECENT_LISTING_DAYS)
     figures = side_by_side(

@@ -6,8 +6,8 @@ WITH spellings AS (
     UNION SELECT unnest([entity_name] || string_split(coalesce(aliases, ''), ';')), entity_name, list_source
     FROM sanctions_list_merge
 ), names AS MATERIALIZED (
-    SELECT *, array_to_string(list_sort(regexp_extract_all(upper(strip_accents(spelling)), '[\p{L}\p{Nd}]+')), ' ') AS name,
-           length(name) AS size,
+    SELECT *, regexp_extract_all(upper(strip_accents(spelling)), '[\p{L}\p{Nd}]+') AS parts,
+           array_to_string(list_sort(parts), ' ') AS name, length(name) AS size,
            array_to_string(list_distinct(regexp_extract_all(name, '[^ -~]')), '') AS foreign_letters
     FROM spellings WHERE size > 0
 ), pairs AS (

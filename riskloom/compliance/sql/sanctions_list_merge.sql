@@ -3,7 +3,8 @@ WITH listings AS (
     SELECT entry ->> 'name' AS entity_name, feed AS list_source,
            if(feed = 'UN', 'INDIVIDUAL', entry ->> 'type') AS entity_type,
            if(feed = 'UN', 'ASSET_FREEZE', entry ->> 'sanction_type') AS sanction_type,
-           try_cast(regexp_extract(entry ->> if(feed = 'UN', 'listed_on', 'date'), '^\d{4}-\d\d-\d\d$') AS DATE) AS listed,
+           try_cast(regexp_extract(entry ->> if(feed = 'UN', 'listed_on', 'date'), '^\d{4}-\d\d-\d\d$')
+                    AS DATE) AS listed,
            received_at, payload_id, position
     FROM feed_entries WHERE feed IN ('OFAC', 'UN')
     QUALIFY bool_and(entity_name || entity_type || sanction_type || listed IS NOT NULL) OVER (PARTITION BY payload_id)

@@ -1,5 +1,7 @@
 """Transaction validation: the null, range and currency checks that come before any anti-money-laundering rule."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,7 @@ VALID = Table(
     keys=("transaction_id",),
     partition_by=("process_date",),
 )
-QUARANTINED = Table(
-    f"quarantine/{JOB_ID}", f"{VALID.columns}, dq_errors array<string>", keys=VALID.keys, partition_by=VALID.partition_by
-)
+QUARANTINED = replace(VALID, name=f"quarantine/{JOB_ID}", columns=f"{VALID.columns}, dq_errors array<string>")
 
 
 def transaction_checks() -> tuple[Check, ...]:

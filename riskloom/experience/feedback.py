@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.experience import lexicon
 from riskloom.functions.arithmetic import or_zero, percentage, rounded_mean, rounded_ratio, trend
+from riskloom.functions.dates import earlier_days
 from riskloom.functions.grading import first_match
 from riskloom.functions.text import joined, list_items
 from riskloom.operators.quality import accepted, in_range, length_in_range, not_null, rejected
@@ -162,13 +163,38 @@ def theme_trends(summary: DataFrame) -> DataFrame:
     return (
         summary.withColumn("topic_category", list_items("key_themes"))
         .groupBy(F.col("process_date").alias("trend_date"), "topic_category")
-        .agg(F.count("*").alias("mention_count"), F.sum(satisfaction).alias("total"), F.count(satisfaction).alias("scores"))
+        .agg(
+            F.count("*").alias("mention_count"),
+            F.sum(satisfaction).alias("total"),
+            F.count(satisfaction).alias("scores"),
+        )
         .join(last_week, "trend_date", "left")
         .withColumns({"sentiment_score": mean, "impact_score": F.col("mention_count") * mean})
         .withColumn("trend_direction", trend(total, scores, F.col("earlier_total"), F.col("earlier_scores")))
     )
 
 
+def nps_trend(responses: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each survey type's daily NPS over all its rated answers, against that of the seven days before."""
+    daily = (
+        valid_answers(responses, lookups)
+        .dropna(subset="response_value")
+        .groupBy("process_date", "survey_type")
+        .agg(F.count("*").alias("rated_answers"), F.sum(_promotion()).alias("balance"))
+    )
+    before = earlier_days(["survey_type"], "process_date", TREND_DAYS)
+    today = F.col("balance"), F.col("rated_answers")
+    last_week = [F.sum(column).over(before) for column in today]
+    return daily.select(
+        "process_date",
+        "survey_type",
+        "rated_answers",
+        percentage(*today).cast("decimal(5,2)").alias("nps_score"),
+        percentage(*last_week).cast("decimal(5,2)").alias("previous_nps_score"),
+        trend(*today, *last_week).alias("nps_trend"),
+    )
+
+
 def dashboard(summary: DataFrame, responses: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per day with answers: volume against target, mean scores, the negative share and the top issues."""
     day, total = F.col("metric_date"), F.col("total_responses")
@@ -180,7 +206,10 @@ def dashboard(summary: DataFrame, responses: DataFrame, lookups: DataFrame) -> D
         .agg(F.count("*").alias("total_responses"), F.count_distinct("customer_id").alias("unique_respondents"))
         .join(running, (F.year(day) == F.col("year")) & day.between(start, end), "left")
         .groupBy(day, total, "unique_respondents")
-        .agg(F.count("code").alias("active_surveys"), percentage(total, F.sum("response_target")).alias("response_rate"))
+        .agg(
+            F.count("code").alias("active_surveys"),
+            percentage(total, F.sum("response_target")).alias("response_rate"),
+        )
     )
     dated = summary.withColumnRenamed("process_date", "metric_date")
     scores = dated.groupBy(day).agg(
@@ -200,7 +229,8 @@ def run_feedback_aggregation(context: JobContext, period: Period = ALL_DAYS) ->
         recent = source.read("feedback_responses").filter(period.with_history(TREND_DAYS).holds_time(time))
         lookups = source.read("reference_data")
         with_history = materialize(daily_summary(recent, source.read("customer_profiles"), lookups))
-        summary, responses = with_history.filter(period.holds_day("process_date")), recent.filter(period.holds_time(time))
+        summary = with_history.filter(period.holds_day("process_date"))
+        responses = recent.filter(period.holds_time(time))
         context.together(
             lambda: warehouse.replace_days(SUMMARY, summary, period),
             lambda: warehouse.append_new(ALERTS, score_alerts(summary)),

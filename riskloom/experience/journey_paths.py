@@ -168,7 +168,8 @@ def top_paths(legs: DataFrame, days: int = PATH_WINDOW_DAYS, count: int = TOP_PA
         daily.withColumn("process_date", F.explode(F.sequence(day, day + (days - 1))))
         .join(F.broadcast(daily.select(day).distinct()), "process_date", "left_semi")
         .groupBy(*keys, "path")
-        .agg(F.sum("journeys").alias("journey_count"), F.expr("sum(completed) / sum(journeys)").alias("completion_rate"))
+        .agg(F.sum("journeys").alias("journey_count"), F.sum("completed").alias("completed"))
+        .withColumn("completion_rate", F.col("completed") / F.col("journey_count"))
     )
     ranked = top_rows(trailing, keys, [F.desc("journey_count"), "path"], count, "path_rank")
     return ranked.select(*keys, "path_rank", "path", "journey_count", "completion_rate")

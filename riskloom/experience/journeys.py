@@ -79,8 +79,9 @@ def mapped_journeys(legs: DataFrame) -> DataFrame:
         .filter("is_next_best")
         .selectExpr("journey_type", "from_touchpoint AS journey_stage", "to_touchpoint")
     )
-    prospects = visits.select(*stage, "process_date", chance.alias("success_probability")).join(best_moves, stage, "left")
-    mapped = journey_outcomes(legs).join(materialize(prospects), [*stage, "process_date"])
+    chances = visits.select(*stage, "process_date", chance.alias("success_probability"))
+    prospects = materialize(chances.join(best_moves, stage, "left"))
+    mapped = journey_outcomes(legs).join(prospects, [*stage, "process_date"])
     return ANALYSIS.conform(mapped.withColumn("next_best_action", F.when(~_is_completed(), F.col("to_touchpoint"))))
 
 

@@ -169,6 +169,12 @@ def feedback_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context.warehouse.read(feedback.TRENDS)
 
 
+def feedback_nps_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each survey type's daily net promoter score against that of the week before."""
+    source = Source(spark, sf_dir)
+    return feedback.nps_trend(source.read("feedback_responses"), source.read("reference_data"))
+
+
 def feedback_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's feedback volume, net promoter score, response rate, negative share and top issues."""
     context = JobContext.temporary(spark, sf_dir)

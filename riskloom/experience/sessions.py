@@ -150,7 +150,8 @@ def sequence_faults(events: DataFrame) -> DataFrame:
         )
     )
     # Events of one number are taken in time order, so time can only run backwards from one number to the next.
-    linked = with_neighbours(per_number, find_hot_keys(in_sessions, "session_id"), ["sequence_number"], F.col("earliest"))
+    hot = find_hot_keys(in_sessions, "session_id")
+    linked = with_neighbours(per_number, hot, ["sequence_number"], F.col("earliest"))
     is_valid = (numbers == events_total) & (F.min(number) == 1) & (highest == events_total)
     return linked.groupBy("session_id").agg(
         events_total.alias("event_count"),

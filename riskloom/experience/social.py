@@ -86,9 +86,11 @@ def distinct_posts(payloads: DataFrame) -> DataFrame:
     """Each post as it was first delivered. Platform, author, time and content make a post the same post."""
     identity = F.to_json(F.struct("feed", "author_handle", F.unix_micros("post_timestamp").alias("at"), "content"))
     posts = parse_posts(payloads).entries.withColumn("mention_id", F.sha2(identity, 256))
-    first = first_row(posts, ["mention_id"], DELIVERY_ORDER)
-    named = first.withColumnsRenamed({"feed": "platform", "position": "post_index"})
-    return MENTIONS.conform(named.withColumns({"mention_type": F.lit("MENTION"), "post_date": F.to_date("post_timestamp")}))
+    return MENTIONS.conform(
+        first_row(posts, ["mention_id"], DELIVERY_ORDER)
+        .withColumnsRenamed({"feed": "platform", "position": "post_index"})
+        .withColumns({"mention_type": F.lit("MENTION"), "post_date": F.to_date("post_timestamp")})
+    )
 
 
 def daily_mood(scored_posts: DataFrame) -> DataFrame:

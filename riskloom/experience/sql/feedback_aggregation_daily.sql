@@ -13,7 +13,8 @@ WITH answers AS (
 ), themes AS (
     SELECT process_date, survey_type, customer_segment,
            array_to_string(list(topic ORDER BY n DESC, topic)[:3], ', ') AS key_themes,
-           array_to_string((list(topic ORDER BY unhappy DESC, topic) FILTER (unhappy > 0))[:3], ', ') AS improvement_areas
+           array_to_string((list(topic ORDER BY unhappy DESC, topic) FILTER (unhappy > 0))[:3], ', ')
+               AS improvement_areas
     FROM (SELECT process_date, survey_type, customer_segment, topic, count(*) AS n,
                  count(*) FILTER (balance < 0) AS unhappy
           FROM answers, unnest(topics) items(topic) GROUP BY ALL)

@@ -4,7 +4,8 @@ WITH topics AS (
            bool_or(alert_threshold_met) AS alerted
     FROM sentiment_analysis_daily, unnest(string_split(topic_categories, ', ')) items(topic) GROUP BY ALL
 ), channels AS (
-    SELECT process_date, channel, sum(sentiment_score) AS total, count(*) AS n FROM sentiment_analysis_daily GROUP BY ALL
+    SELECT process_date, channel, sum(sentiment_score) AS total, count(*) AS n
+    FROM sentiment_analysis_daily GROUP BY ALL
 )
 SELECT t.process_date AS trend_date, t.channel, topic AS topic_category,
        CASE sign(t.total * w.n - w.total * t.n) WHEN 1 THEN 'IMPROVING' WHEN -1 THEN 'DECLINING' ELSE 'STABLE' END

@@ -5,8 +5,8 @@ WITH posts AS (
            timezone('UTC', try_cast(entry ->> if(feed = 'TWITTER', 'created_at', 'created_time') AS TIMESTAMPTZ))
                AS post_timestamp,
            if(feed = 'TWITTER', entry ->> 'text', coalesce(entry ->> 'message', '')) AS content,
-           coalesce((entry ->> if(feed = 'TWITTER', '$.public_metrics.like_count', '$.likes.summary.total_count'))::BIGINT,
-                    0) AS like_count,
+           coalesce((entry ->> if(feed = 'TWITTER', '$.public_metrics.like_count',
+                                  '$.likes.summary.total_count'))::BIGINT, 0) AS like_count,
            if(feed = 'TWITTER', coalesce(entry ->> 'public_metrics', '{}'), '{"likes":' || like_count || '}')
                AS reach_metrics,
            if(feed = 'TWITTER', reach_metrics, NULL) AS engagement_metrics, 'MENTION' AS mention_type

@@ -63,11 +63,13 @@ def rated_texts(responses: DataFrame) -> DataFrame:
     The `label` is true for a promoter's rating, false for a detractor's, and null for any other.
     """
     value, text = F.col("response_value"), F.col("response_text")
-    label = F.when(value.between(feedback.PROMOTER_FROM, 10), True).when(value.between(1, feedback.DETRACTOR_UP_TO), False)
+    is_promoter = value.between(feedback.PROMOTER_FROM, 10)
+    label = F.when(is_promoter | value.between(1, feedback.DETRACTOR_UP_TO), is_promoter)
     texts = responses.filter((F.length(text) <= feedback.LONGEST_ANSWER) & text.rlike(r"\p{L}")).select(
         "response_id", "submission_date", label.alias("label"), words(text).alias("words")
     )
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts).withColumn("terms", F.concat("words", "pairs"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(terms)
     return hashed.drop("words", "pairs", "terms")
 
@@ -85,7 +87,10 @@ def learned_sentiment(texts: DataFrame, classifier: Classifier) -> DataFrame:
 
 def run_sentiment_training(context: JobContext, cutoff: date) -> Report:
     """Learn sentiment from the ratings of the answers before `cutoff`, judge it on the rest, and release the model."""
-    with context.ledger.run("sentiment_model_training") as report, context.models.new_version(SENTIMENT_MODEL) as version:
+    with (
+        context.ledger.run("sentiment_model_training") as report,
+        context.models.new_version(SENTIMENT_MODEL) as version,
+    ):
         labelled = materialize(rated_texts(context.source.read("feedback_responses")).dropna(subset="label"))
         held_out, past = split(labelled, Period(first=cutoff).holds_time("submission_date"))
         estimator = LogisticRegression(maxIter=25, regParam=0.003, standardization=False, tol=1e-4)

@@ -71,6 +71,7 @@ def run_distinct_estimates(context: JobContext) -> Report:
         warehouse.upsert(ESTIMATES, estimates.filter(F.to_date("window_start").isin(*start_days)))
 
     with context.ledger.run(JOB_ID) as report:
-        follow(context, JOB_ID, "3 minutes", pane_sketches(context.source.stream("transaction_events")), write)
+        panes = pane_sketches(context.source.stream("transaction_events"))
+        follow(context, JOB_ID, "3 minutes", panes, write, output_mode="update")
         report.update(summarize(warehouse.read(ESTIMATES)))
     return report

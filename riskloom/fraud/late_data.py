@@ -17,10 +17,10 @@ from riskloom.fraud.transactions import (
     of_customers,
     transaction_date,
 )
-from riskloom.functions.arithmetic import or_zero
+from riskloom.functions.arithmetic import from_cents, in_cents
 from riskloom.functions.grading import first_match
 from riskloom.operators.quality import accepted, once, rejected
-from riskloom.operators.skew import by_key
+from riskloom.operators.skew import HotKeys, by_key
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
 from riskloom.sinks.warehouse import Table
@@ -63,18 +63,18 @@ def corrected_windows(transactions: DataFrame) -> DataFrame:
 
     Windows are always recomputed and never incremented, so correcting twice equals correcting once.
     """
-    arrival, amount = F.col("arrival"), F.col("transaction_amount")
+    arrival, cents = F.col("arrival"), F.col("cents")
 
-    def account(rows: DataFrame) -> DataFrame:
+    def account(rows: DataFrame, _hot: HotKeys) -> DataFrame:
         return (
-            in_windows(rows, velocity.WINDOW_MINUTES)
+            in_windows(rows.withColumn("cents", in_cents("transaction_amount")), velocity.WINDOW_MINUTES)
             .groupBy(*WINDOW_KEYS)
             .agg(
                 F.count_if(arrival == "ON_TIME").alias("on_time_count"),
                 F.count_if(arrival == "LATE").alias("late_count"),
                 F.count_if(arrival == "DROPPED").alias("dropped_count"),
-                or_zero(F.sum(F.when(arrival == "ON_TIME", amount))).alias("on_time_amount"),
-                or_zero(F.sum(F.when(arrival != "DROPPED", amount))).alias("corrected_amount"),
+                from_cents(F.sum(F.when(arrival == "ON_TIME", cents).otherwise(0))).alias("on_time_amount"),
+                from_cents(F.sum(F.when(arrival != "DROPPED", cents).otherwise(0))).alias("corrected_amount"),
             )
         )
 

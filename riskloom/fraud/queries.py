@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.fraud import (
     chain,
+    closed_windows,
     counters,
     detection,
     detectors,
@@ -64,6 +65,13 @@ def velocity_check_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_rows(context.warehouse, velocity.ANALYSIS).drop("batch_id")
 
 
+def velocity_closed_windows_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's hourly velocity windows that the stream's watermark has closed."""
+    context = JobContext.temporary(spark, sf_dir)
+    closed_windows.run_closed_windows(context)
+    return context.warehouse.read(closed_windows.WINDOWS).drop("window_date")
+
+
 def velocity_trailing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction with its customer's count, amount and distinct merchants over six trailing windows."""
     return velocity.trailing_velocity(Source(spark, sf_dir).read("transaction_events"))
@@ -209,6 +217,11 @@ def model_drift_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_monitors.weekly_drift(Source(spark, sf_dir).read("pattern_insights"), DRIFT_CUTOFF)
 
 
+def feature_drift_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly drift of each model feature from the rows that the models were trained on."""
+    return model_monitors.feature_drift(features.read_features(Source(spark, sf_dir)), TRAINING_CUTOFF)
+
+
 def amount_decile_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated amount deciles per transaction type and week."""
     return model_monitors.amount_deciles(Source(spark, sf_dir).read("transaction_events"))

@@ -92,14 +92,14 @@ def window_rates(observations: DataFrame, limits: RateLimits) -> DataFrame:
 
 
 def run_rate_monitor(
-    context: JobContext, limits: RateLimits = RateLimits(), rules: Sequence[FraudRule] = DEFAULT_RULES
+    context: JobContext, rate_limits: RateLimits = RateLimits(), fraud_rules: Sequence[FraudRule] = DEFAULT_RULES
 ) -> Report:
     """Keep the alert rate, error rate and delay of every two-minute window, and flag those over their limits."""
     source = context.source
 
     def process(batch: MicroBatch) -> None:
-        observations = observe(batch.rows, source.read("customer_profiles"), source.read("reference_data"), rules)
-        new = batch.admit(OBSERVATIONS, observations, "created_timestamp")
-        batch.revise(RATES, window_rates(new.with_related(["window_start"]), limits), new.days)
+        profiles, lookups = source.read("customer_profiles"), source.read("reference_data")
+        new = batch.admit(OBSERVATIONS, observe(batch.rows, profiles, lookups, fraud_rules), "created_timestamp")
+        batch.revise(RATES, window_rates(new.with_related(["window_start"]), rate_limits), new.days)
 
     return run_stream(context, JOB, source.stream("transaction_events"), process)

@@ -6,7 +6,7 @@ WITH kept AS (
     FROM distinct_transactions WHERE customer_id IS NOT NULL AND transaction_amount BETWEEN 0 AND 999999999
 )
 SELECT customer_id, feature_date,
-       sum(transaction_amount)::DOUBLE / count(*) AS avg_transaction_amount_7d,
+       (100 * sum(transaction_amount))::BIGINT / (100 * count(*)) AS avg_transaction_amount_7d,
        count(*) / 7 AS transaction_frequency_7d,
        count(DISTINCT merchant_id)::INT AS unique_merchants_7d,
        count(*) FILTER (isodow(day) >= 6) / count(*) AS weekend_activity_ratio,

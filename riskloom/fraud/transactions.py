@@ -37,8 +37,8 @@ def arrival_delay() -> Column:
     return micros_between("transaction_timestamp", "created_timestamp")
 
 
-def transaction_date(name: str = "transaction_date") -> Column:
-    return F.to_date("transaction_timestamp").alias(name)
+def transaction_date() -> Column:
+    return F.to_date("transaction_timestamp").alias("transaction_date")
 
 
 def of_customers(transactions: DataFrame) -> tuple[DataFrame, HotKeys]:

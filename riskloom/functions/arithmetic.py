@@ -10,6 +10,15 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def in_cents(amount: str) -> Column:
+    """An amount as a whole number, which sums several times faster than a wide decimal does."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    return cents * F.lit(Decimal("0.01"))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
     """A quotient rounded once, half away from zero; null when the denominator is 0 or null.
 

@@ -1,6 +1,7 @@
 """The data quality report: the share of each input table's rows that pass each declared check."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ DEFAULT_CHECKS = {
     ),
 }
 
+# An earlier date comes from a clock that was reset or a field that was mistyped.
+EARLIEST_DATE = date(2000, 1, 1)
+
 REPORT = Table(
     "data_quality_report",
     """table_name string, column_name string, check_type string, passed bigint, failed bigint, pass_rate double,
@@ -46,6 +50,23 @@ REPORT = Table(
 )
 
 
+def date_checks(as_of: date) -> dict[str, tuple[Check, ...]]:
+    """Checks that recorded dates lie between `EARLIEST_DATE` and `as_of`, and come in a possible order."""
+
+    def plausible(column: str) -> Check:
+        return Check(column, "DATE", f"to_date({column}) BETWEEN DATE '{EARLIEST_DATE}' AND DATE '{as_of}'")
+
+    def not_before(column: str, earlier: str) -> Check:
+        return Check(column, "DATE_ORDER", f"{column} >= {earlier}")
+
+    return {
+        "user_activities": (plausible("event_timestamp"),),
+        "sanctions_lists": (plausible("effective_date"),),
+        "customer_documents": (plausible("verification_date"), not_before("expiry_date", "verification_date")),
+        "case_management": (plausible("created_date"), not_before("last_activity_date", "created_date")),
+    }
+
+
 def quality_report(source: Source, checks: Mapping[str, Sequence[Check]] = DEFAULT_CHECKS) -> DataFrame:
     """One row per table and check, over all stored rows. Each table is scanned once."""
     return stack(
@@ -54,10 +75,10 @@ def quality_report(source: Source, checks: Mapping[str, Sequence[Check]] = DEFAU
     )
 
 
-def run_quality_report(context: JobContext, checks: Mapping[str, Sequence[Check]] = DEFAULT_CHECKS) -> Report:
+def run_quality_report(context: JobContext, quality_checks: Mapping[str, Sequence[Check]] = DEFAULT_CHECKS) -> Report:
     """Run the null, range, length and value-list checks over the input tables and publish their scores."""
     with context.ledger.run("data_quality_report") as report:
-        context.warehouse.publish(REPORT, quality_report(context.source, checks))
+        context.warehouse.publish(REPORT, quality_report(context.source, quality_checks))
         counters = {"checks_with_failures": "count_if(failed > 0)", "lowest_table_score": "min(table_score)"}
         report.update(summarize(context.warehouse.read(REPORT), counters))
     return report

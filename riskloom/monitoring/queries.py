@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.monitoring import data_quality, freshness
+from riskloom.monitoring import data_quality, delays, freshness
 from riskloom.plans.context import JobContext
-from riskloom.plans.defaults import RUN_TIME
+from riskloom.plans.defaults import AS_OF, RUN_TIME
 from riskloom.sources.tables import Source
 
 
@@ -15,6 +15,16 @@ def data_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context.warehouse.read(data_quality.REPORT)
 
 
+def date_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passed and failed rows for the checks that dates are plausible and in order."""
+    return data_quality.quality_report(Source(spark, sf_dir), data_quality.date_checks(AS_OF))
+
+
+def processing_delay_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hour and real-time job: the transactions that arrived later than the job's delay limit."""
+    return delays.hourly_delays(Source(spark, sf_dir).read("transaction_events"))
+
+
 def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source's volume on the last day and the age of its newest event."""
     return freshness.freshness(Source(spark, sf_dir), RUN_TIME)

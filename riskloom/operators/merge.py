@@ -37,17 +37,16 @@ def insert_missing(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> D
     return stored.unionByName(not_in(rows, stored, keys))
 
 
-def update_from(stored: DataFrame, updates: DataFrame, keys: Sequence[str], flag: str | None = None) -> DataFrame:
+def update_from(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the columns that `updates` has, nulls included, in the stored rows with its keys.
 
-    No row is added or removed. If `flag` is given, a column of that name tells which rows were updated.
+    No row is added or removed.
     """
     columns = [column for column in updates.columns if column not in keys]
     changes = require_unique(updates, keys).select(*keys, F.struct(*columns).alias("_new"))
     found = F.isnotnull("_new")
     values = {column: F.when(found, F.col("_new")[column]).otherwise(F.col(column)) for column in columns}
-    updated = stored.join(changes, list(keys), "left").withColumns(values)
-    return updated.select(*stored.columns, *([found.alias(flag)] if flag else []))
+    return stored.join(changes, list(keys), "left").withColumns(values).select(*stored.columns)
 
 
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,7 @@
 """Window functions over the ordered rows of a key that also work when one key holds much of the table.
 
 A plain window sorts each key in one task. Here a hot key is cut into blocks that are windowed in parallel, and each
-block is then told what came before it by a summary with one row per block. That summary has at most
-`hot.blocks + len(hot.hashes)` rows, which is why it may be broadcast.
+block is then told what came before it by a summary with one row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import BLOCK, HotKeys, in_blocks
+from riskloom.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,21 @@ def running_totals(rows: DataFrame, hot: HotKeys, order: Sequence[str], totals:
     within = {name: total.aggregate(total.value).over(so_far) for name, total in totals.items()}
     if not hot:
         return rows.withColumns(within)
-
     blocks = in_blocks(rows, hot, order)
+    return add_earlier_blocks(blocks.withColumns(within), blocks.filter(hot.holds), hot, totals)
+
+
+def add_earlier_blocks(within: DataFrame, blocks: DataFrame, hot: HotKeys, totals: Mapping[str, Total]) -> DataFrame:
+    """Turn totals taken `within` each block into totals since the key's first block."""
+    group = [*hot.columns, BLOCK]
     before = Window.partitionBy(*hot.columns).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.filter(hot.holds)
-        .groupBy(*group)
+        blocks.groupBy(*group)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         .select(*group, *(total.aggregate(name).over(before).alias(f"_before{name}") for name, total in totals.items()))
     )
     return (
-        blocks.withColumns(within)
-        .join(F.broadcast(carried), group, "left")
+        within.join(materialize(carried), group, "left")
         .withColumns({name: total.combine(F.col(name), F.col(f"_before{name}")) for name, total in totals.items()})
         .drop(BLOCK, *(f"_before{name}" for name in totals))
     )
@@ -68,6 +71,7 @@ def with_neighbours(rows: DataFrame, hot: HotKeys, order: Sequence[str], value:
         return rows.withColumns(within)
 
     blocks = in_blocks(rows, hot, order)
+    # There are at most MAX_BLOCKS + MAX_HOT_KEYS borders, so they may be broadcast.
     by_block = Window.partitionBy(*hot.columns).orderBy(BLOCK)
     borders = (
         blocks.filter(hot.holds)

@@ -5,6 +5,7 @@ Which keys count as hot only ever changes how the work is divided, never the res
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,88 +16,96 @@ HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 SAMPLES_PER_HOT_KEY = 200
 MAX_HOT_KEYS = 10_000
+MAX_BLOCKS = 20_000
 ROWS_PER_BLOCK = 1_000_000
 BLOCK = "_block"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The key columns of a table, the hashes of its hot keys, and the number of blocks to spread their rows over."""
+    """The values of `columns` that have more of `rows` than `spark.riskloom.hotKeyRows`; none if `rows` is None.
+
+    They are estimated from a sample when first needed. Only the `MAX_HOT_KEYS` largest are fetched, so any other
+    key holds less than one part in `MAX_HOT_KEYS` of the rows.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    blocks: int = 1
+    rows: DataFrame | None = None
+
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        """The estimated rows of each hot key, by the key's hash."""
+        if self.rows is None:
+            return {}
+        limit = int(self.rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, SAMPLES_PER_HOT_KEY / limit)
+        counts = self.rows.select(*self.columns).sample(fraction, seed=1).groupBy(F.xxhash64(*self.columns)).count()
+        largest = counts.filter(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        return {key: round(count / fraction) for key, count in largest.collect()}
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def blocks(self) -> int:
+        """How many tasks the hot keys' rows are spread over."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(MAX_BLOCKS, max(2 * cores, sum(self.sizes.values()) // ROWS_PER_BLOCK))
 
     @property
     def holds(self) -> Column:
         """Whether a row belongs to a hot key."""
-        if not self.hashes:
+        if not self:
             return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{key}L' for key in self.sizes)})")
 
     def refined(self, rows: DataFrame, *columns: str) -> "HotKeys":
         """The hot keys when further columns are added to the key. Only hot keys can have hot parts."""
-        if not self:
-            return HotKeys((*self.columns, *columns))
-        return find_hot_keys(rows.filter(self.holds), *self.columns, *columns)
+        return HotKeys((*self.columns, *columns), rows.filter(self.holds) if self else None)
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Estimate from a sample which keys have more rows than `spark.riskloom.hotKeyRows`.
+    """The hot keys of a table. Estimating them reads the key columns, so give rows that are close to their scan."""
+    return HotKeys(columns, rows)
 
-    This runs a job that reads the key columns, so give it rows close to their scan. Only the `MAX_HOT_KEYS`
-    largest keys are fetched; any other key holds less than one part in `MAX_HOT_KEYS` of the table.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLES_PER_HOT_KEY / limit)
-    sizes = rows.select(*columns).sample(fraction, seed=1).groupBy(F.xxhash64(*columns).alias("key")).count()
-    largest = sizes.filter(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    hot_rows = int(sum(row["count"] for row in largest) / fraction)
-    blocks = max(2 * spark.sparkContext.defaultParallelism, hot_rows // ROWS_PER_BLOCK)
-    return HotKeys(columns, tuple(row["key"] for row in largest), blocks)
-
-
-def by_key(
-    rows: DataFrame, hot: HotKeys, transform: Callable[[DataFrame], DataFrame], lookup: DataFrame | None = None
-) -> DataFrame:
-    """Apply a series of aggregations whose groups all include the key.
 
-    Ordinary keys are shuffled once and every step reuses that partitioning. Hot keys are left where they are, so
-    each step aggregates them partially and shuffles them on its own, finer groups.
+def by_key(rows: DataFrame, hot: HotKeys, transform: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    """Apply a series of steps whose groups all include the key, to ordinary and to hot keys separately.
 
-    A `lookup` with at most one row per key is left-joined first; only its rows for the hot keys are broadcast.
+    Ordinary keys are shuffled once and every step reuses that partitioning; `transform` is told that none is hot.
+    Hot keys are left where they are, so that each step can aggregate them partially or split them.
     """
-    ordinary, spread = rows.filter(~hot.holds).repartition(*hot.columns), rows.filter(hot.holds)
-    if lookup is not None:
-        ordinary = ordinary.join(lookup, list(hot.columns), "left")
-        spread = spread.join(F.broadcast(lookup.filter(hot.holds)), list(hot.columns), "left")
-    return transform(ordinary).unionByName(transform(spread)) if hot else transform(ordinary)
+    ordinary = transform(rows.filter(~hot.holds).repartition(*hot.columns), HotKeys(hot.columns))
+    return ordinary.unionByName(transform(rows.filter(hot.holds), hot)) if hot else ordinary
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: str, how: str = "left"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join that spreads each hot key's facts by the hash of `spread_by`.
+    """An inner, left, semi or anti equi-join in which no task gets all the facts of a hot key.
 
-    The lookup's rows for hot keys are repeated once per salt, so it should have few rows per key.
+    A lookup small enough for Spark to broadcast needs nothing more. Otherwise a hot key's facts are spread by the
+    hash of `spread_by` and its lookup rows are repeated once per salt, so there should be few of those.
     """
-    if not hot:
+    if fits_broadcast(lookup) or not hot:
         return facts.join(lookup, list(on), how)
-    salts = min(hot.blocks, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2)
-    salted = facts.withColumn("_salt", F.when(hot.holds, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.holds, salts - 1).otherwise(0))))
+    salt, last_salt = F.pmod(F.hash(spread_by), F.lit(hot.blocks)), hot.blocks - 1
+    salted = facts.withColumn("_salt", F.when(hot.holds, salt).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.holds, last_salt).otherwise(0))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def in_blocks(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add `BLOCK`, which cuts each hot key's ordered rows into consecutive blocks and is 0 for other keys.
 
-    Range partitioning makes the blocks even however the rows bunch in time. Its bounds come from a sample, so the
-    numbered rows are written out to make every later read see the same blocks.
+    Range partitioning makes the blocks even however the rows bunch. Its bounds come from a sample, so the numbered
+    rows are written out to make every later read see the same blocks.
     """
     ordinary = rows.filter(~hot.holds).withColumn(BLOCK, F.lit(0))
     if not hot:

@@ -3,16 +3,19 @@
 A trailing window is the difference of two running totals, so its cost does not depend on how many rows it holds.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import or_zero
 from riskloom.functions.dates import slot_start
-from riskloom.operators.ordered import Total, largest, running_totals, smallest, summed, with_neighbours
-from riskloom.operators.skew import HotKeys, salted_join
+from riskloom.operators.ordered import Total, add_earlier_blocks, largest, smallest, summed, with_neighbours
+from riskloom.operators.skew import BLOCK, HotKeys, salted_join
+from riskloom.scratch import materialize
 
 # Totals by the number of microseconds that they lag behind the row which reads them, then by name.
 LaggedTotals = Mapping[int, Mapping[str, Total]]
@@ -21,36 +24,65 @@ LaggedTotals = Mapping[int, Mapping[str, Total]]
 def lagged_totals(rows: DataFrame, hot: HotKeys, time: str, totals: LaggedTotals) -> DataFrame:
     """Add each total over the key's rows timed at or before this row's time minus the total's lag."""
     timed = rows.withColumn("_at", F.unix_micros(time))
-    by_time = Window.partitionBy(*hot.columns).orderBy("_at")
-    ordinary = timed.filter(~hot.holds).withColumns(
+    totalled = _windowed(timed.filter(~hot.holds), hot.columns, totals)
+    if hot:
+        totalled = totalled.unionByName(_of_hot_keys(materialize(timed.filter(hot.holds)), hot, totals))
+    return totalled.drop("_at")
+
+
+def _by_name(totals: LaggedTotals) -> dict[str, Total]:
+    return {name: total for named in totals.values() for name, total in named.items()}
+
+
+def _revalued(totals: LaggedTotals, value: Callable[[int, str, Column], Column]) -> LaggedTotals:
+    """The same totals over other values, each made from the total's lag, name and value."""
+    return {
+        lag: {name: replace(total, value=value(lag, name, total.value)) for name, total in named.items()}
+        for lag, named in totals.items()
+    }
+
+
+def _windowed(rows: DataFrame, group: Sequence[str], totals: LaggedTotals) -> DataFrame:
+    by_time = Window.partitionBy(*group).orderBy("_at")
+    return rows.withColumns(
         {
             name: total.aggregate(total.value).over(by_time.rangeBetween(Window.unboundedPreceding, -lag))
             for lag, named in totals.items()
             for name, total in named.items()
         }
     )
-    return (ordinary.unionByName(_sweep(timed.filter(hot.holds), hot, totals)) if hot else ordinary).drop("_at")
 
 
-def _sweep(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:
-    """Lagged totals of hot keys, whose blocks cannot look into each other.
+def _of_hot_keys(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:
+    """Time cannot split rows that share an instant, so where those are many they are totalled as one."""
+    ties, named = hot.refined(rows, "_at"), _by_name(totals)
+    if not ties:
+        return _in_time_blocks(rows, hot, totals)
+    pooled = (total.aggregate(total.value).alias(name) for name, total in named.items())
+    instants = materialize(rows.groupBy(*ties.columns).agg(*pooled))
+    totalled = _in_time_blocks(instants, hot, _revalued(totals, lambda _lag, name, _value: F.col(name)))
+    others = rows.drop(*named)
+    return salted_join(others, totalled, ties.columns, ties, F.struct(*others.columns), "inner")
 
-    Each row posts its values on a timeline at the instants from which they count, and reads the running totals at
-    its own instant, after everything posted there.
-    """
-    every = {name: total for named in totals.values() for name, total in named.items()}
 
-    def mark(lag: int, posted: Mapping[str, Total]) -> Column:
-        values = ((posted[name].value if name in posted else F.lit(None)).alias(name) for name in every)
-        return F.struct((F.col("_at") + lag).alias("_at"), F.lit(not posted).alias("_reads"), *values)
+def _in_time_blocks(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:
+    """Cut time at its quantiles into blocks that are windowed in parallel.
 
-    marks = F.array(*(mark(lag, named) for lag, named in totals.items() if named), mark(0, {}))
-    timeline = rows.select(
-        *hot.columns, F.struct("*").alias("_row"), F.hash(*rows.columns).alias("_tie"), F.inline(marks)
-    ).withColumn("_row", F.when(F.col("_reads"), F.col("_row")))
-    posted = {name: replace(total, value=F.col(name)) for name, total in every.items()}
-    read = running_totals(timeline, hot, ["_at", "_reads", "_tie"], posted).filter("_reads")
-    return read.select(*(f"_row.{column}" for column in rows.columns if column not in every), *every)
+    Under each lag, a row starts to count in the block that holds its time plus the lag. So it is sent to that block
+    as well as to its own, and later blocks get it as part of that block's total.
+    """
+    cuts = rows.approxQuantile("_at", [block / hot.blocks for block in range(1, hot.blocks)], 0.25 / hot.blocks)
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    counts_from = {lag: f"_from{lag}" for lag in {0, *totals}}
+    counts_in = {lag: f"_in{lag}" for lag in counts_from}
+    placer = Bucketizer(
+        splitsArray=[splits] * len(counts_in), inputCols=[*counts_from.values()], outputCols=[*counts_in.values()]
+    )
+    placed = placer.transform(rows.withColumns({column: F.col("_at") + lag for lag, column in counts_from.items()}))
+    copies = placed.withColumn(BLOCK, F.explode(F.array_distinct(F.array(*counts_in.values()).cast("array<int>"))))
+    own = _revalued(totals, lambda lag, _name, value: F.when(F.col(counts_in[lag]) == F.col(BLOCK), value))
+    within = _windowed(copies, [*hot.columns, BLOCK], own).filter(F.col(counts_in[0]) == F.col(BLOCK))
+    return add_earlier_blocks(within, copies, hot, _by_name(own)).drop(*counts_from.values(), *counts_in.values())
 
 
 def totals_as_of(
@@ -60,14 +92,10 @@ def totals_as_of(
 
     With `largest(struct(time, ...))` as the total this is an as-of join. Totals over no events are null.
     """
-    names = [name for named in totals.values() for name in named]
-    of_events = {
-        lag: {name: replace(total, value=F.when(F.isnull("_reader"), total.value)) for name, total in named.items()}
-        for lag, named in totals.items()
-    }
+    of_events = _revalued(totals, lambda _lag, _name, value: F.when(F.isnull("_reader"), value))
     asking = readers.select(*hot.columns, F.col(reader_time).alias(event_time), F.struct("*").alias("_reader"))
     answered = lagged_totals(events.unionByName(asking, allowMissingColumns=True), hot, event_time, of_events)
-    return answered.filter(F.isnotnull("_reader")).select("_reader.*", *names)
+    return answered.filter(F.isnotnull("_reader")).select("_reader.*", *_by_name(totals))
 
 
 def trailing_window(

@@ -44,7 +44,7 @@ class JobContext:
         continuous: bool = False,
     ):
         self.spark = spark
-        self.source = Source(spark, source) if isinstance(source, str) else source
+        self.source = source if isinstance(source, Source) else Source(spark, source)
         self.warehouse = Warehouse(spark, output_path)
         self.ledger = Ledger(spark, f"{self.warehouse.path}/job_ledger")
         self.models = ModelRegistry(spark, f"{self.warehouse.path}/models")

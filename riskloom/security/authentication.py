@@ -66,7 +66,10 @@ def risk_indicators(activities: DataFrame) -> DataFrame:
         .groupBy(*KEYS, "run")
         .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failures"))
         .groupBy(*KEYS)
-        .agg((F.sum("failures") / F.sum("attempts")).alias("failure_rate"), F.max("failures").alias("longest_failure_run"))
+        .agg(
+            (F.sum("failures") / F.sum("attempts")).alias("failure_rate"),
+            F.max("failures").alias("longest_failure_run"),
+        )
     )
     new_devices = (
         logins.dropna(subset="device_fingerprint")

@@ -9,7 +9,7 @@ from riskloom.functions.grading import all_matches, grade, translate
 from riskloom.operators.merge import insert_missing, stack, update_from
 from riskloom.operators.quality import accepted, not_null, once, rejected
 from riskloom.operators.ranking import first_row, top_rows
-from riskloom.operators.skew import by_key, find_hot_keys, salted_join
+from riskloom.operators.skew import HotKeys, by_key, find_hot_keys, salted_join
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -97,7 +97,7 @@ def weekly_baselines(slots: DataFrame) -> DataFrame:
     covered_weeks = Window.partitionBy("user_id").orderBy(F.unix_date("baseline_date")).rangeBetween(-reach, 0)
     covering_dates = F.array(*(F.date_add("baseline_date", days) for days in range(0, reach + 1, 7)))
 
-    def build(rows: DataFrame) -> DataFrame:
+    def build(rows: DataFrame, _hot: HotKeys) -> DataFrame:
         weekly = rows.withColumn("baseline_date", week_start("process_date") + 7)
         volumes = (
             weekly.groupBy(*keys)

@@ -1,5 +1,7 @@
 """The outside threat feed: its indicators, and the incidents and users that they point to."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def newest_indicators(payloads: DataFrame) -> DataFrame:
 def with_best_indicator(incidents: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each incident with the number of indicators then known for its source address, and the most confident one."""
     score = F.col("confidence_score")
-    ranking = F.struct(score.isNull().alias("unscored"), (-score).alias("doubt"), "indicator_id", "threat_category", score)
+    doubt = F.coalesce(-score, F.lit(math.inf)).alias("doubt")
+    ranking = F.struct(doubt, "indicator_id", "threat_category", score)
     known = indicators.dropna(subset="ip_address").withColumnRenamed("ip_address", "source_ip")
     copied = materialize(incidents.select("incident_id", "event_timestamp", "severity_level", "source_ip"))
     traceable = copied.filter(F.isnotnull("source_ip"))

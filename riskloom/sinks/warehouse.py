@@ -7,7 +7,6 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.files import Files

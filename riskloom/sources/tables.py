@@ -1,10 +1,13 @@
 """Reading the input tables, as batches or as streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.files import Files
+from riskloom.sources.connections import Connection
 from riskloom.sources.schemas import schema_of
 
 
@@ -20,30 +23,46 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Source:
     """A folder that holds each input table as `<table>.<format>`, which is one file or a folder of files.
 
+    A table that has an entry in `connections` is read from there instead.
+
     Opening a source sets the session time zone to UTC, because every job counts days and hours in UTC.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        files_per_batch: int = 0,
+        connections: Mapping[str, Connection] | None = None,
+    ):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self.file_format = file_format
         self.files_per_batch = files_per_batch
+        self.connections = connections or {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.{self.file_format}"
 
     def read(self, table: str) -> DataFrame:
+        if table in self.connections:
+            return self.connections[table].load(self.spark.read, schema_of(table))
         return self.spark.read.load(self.location(table), self.file_format, schema_of(table))
 
     def read_optional(self, table: str) -> DataFrame:
         """Read a table that a job can do without: missing or unreadable files count as no rows."""
+        if table in self.connections:
+            return self.read(table)
         if not Files(self.spark).exists(self.location(table)):
             return no_rows(self.spark, schema_of(table))
         return self.spark.read.load(self.location(table), self.file_format, schema_of(table), ignoreCorruptFiles=True)
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table's files as they land, at most `files_per_batch` at a time if that is set."""
+        if table in self.connections:
+            return self.connections[table].load(self.spark.readStream, schema_of(table))
         location = self.location(table)
         reader = self.spark.readStream.format(self.file_format).schema(schema_of(table))
         if self.files_per_batch:
@@ -53,7 +72,7 @@ class Source:
 
     def verify_types(self, table: str) -> None:
         """Raise unless the files hold every declared column with its declared type. JSON files state no types."""
-        if self.file_format == "json":
+        if self.file_format == "json" or table in self.connections:
             return
         stored = dict(self.spark.read.load(self.location(table), self.file_format).dtypes)
         faults = [

@@ -35,9 +35,14 @@ class StreamJob:
 
 
 def follow(
-    context: JobContext, job_id: str, trigger: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
+    context: JobContext,
+    job_id: str,
+    trigger: str,
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
 ) -> None:
-    """Hand each batch of new or changed rows to `write`, until the input is used up or the stream is stopped."""
+    """Hand each batch of the stream to `write`, until the input is used up or the stream is stopped."""
     files = context.warehouse.files
     checkpoint, started = f"{context.checkpoint_path}/{job_id}", f"{context.warehouse.path}/_streams/{job_id}"
     if files.exists(started) and not files.exists(checkpoint):
@@ -48,8 +53,9 @@ def follow(
             files.create_text(started, checkpoint)
         write(rows, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    query = (writer.trigger(processingTime=trigger) if context.continuous else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.queryName(f"{job_id} in {context.warehouse.path}").foreachBatch(write_batch)
+    paced = writer.trigger(processingTime=trigger) if context.continuous else writer.trigger(availableNow=True)
+    query = paced.start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -3,13 +3,55 @@
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.sources.schemas import SCHEMAS
+from riskloom import plain_sql
+from riskloom.sources.schemas import SCHEMAS, schema_of
+
+
+class SimulatedStop(RuntimeError):
+    """Raised by a test to stop a job half way."""
+
+
+def at(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def transaction(transaction_id: str, time: str, amount: str = "10.00", **columns) -> dict:
+    """A valid purchase that reached the queue at once, unless columns say otherwise."""
+    return {
+        "transaction_id": transaction_id,
+        "customer_id": "ann",
+        "account_id": "account",
+        "transaction_amount": Decimal(amount),
+        "transaction_timestamp": at(time),
+        "transaction_type": "PURCHASE",
+        "channel": "WEB",
+        "currency": "AUD",
+        "created_timestamp": at(time),
+        "process_flag": "PENDING",
+        **columns,
+    }
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Add a file of the given rows to each named table; columns left out are null, and other tables start empty."""
+    for table in SCHEMAS:
+        location = folder / f"{table}.parquet"
+        if table in tables or not location.exists():
+            location.mkdir(parents=True, exist_ok=True)
+            rows = pa.Table.from_pylist(tables.get(table, []), to_arrow_schema(schema_of(table).toNullable()))
+            delivery = location / f"delivery-{len(list(location.iterdir())):03d}.parquet"
+            pq.write_table(rows, location / ".arriving")
+            (location / ".arriving").rename(delivery)
+    return str(folder)
 
 
 def duckdb_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -22,6 +64,41 @@ def duckdb_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_sql(name: str, folder: str | Path) -> pa.Table:
+    """What the plain SQL of that name gives on a folder of input tables."""
+    with duckdb_tables(folder) as connection:
+        return connection.sql(plain_sql.statement(name)).to_arrow_table()
+
+
+def roc_auc(scored: Iterable[tuple[float, bool]]) -> float:
+    """The share of all pairs of a true and a false label that the scores put in the right order."""
+    scored = list(scored)
+    positives = [score for score, label in scored if label]
+    negatives = [score for score, label in scored if not label]
+    ordered = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
+    return ordered / (len(positives) * len(negatives))
+
+
+def stop_once(monkeypatch, owner: object, name: str, when=lambda *arguments: True, after: bool = False) -> None:
+    """Make the first matching call of a function raise `SimulatedStop`, before it runs or after it has."""
+    original, stopped = getattr(owner, name), []
+
+    def stopping(*arguments, **named):
+        if stopped or not when(*arguments):
+            return original(*arguments, **named)
+        stopped.append(True)
+        if after:
+            original(*arguments, **named)
+        raise SimulatedStop(name)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of all rows as sorted tuples, with times as naive UTC."""
+    return _sorted_rows(records(rows.select(*columns or "*")))
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
@@ -40,7 +117,7 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(map(_same, left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return type(left) is type(right) and left == right
 
 
