@@ -63,7 +63,8 @@ def test_an_unknown_section_of_the_settings_is_an_error():
 
 def test_a_stream_of_json_messages_gives_the_same_alerts(spark, awkward_folder, tmp_path):
     files = Source(spark, awkward_folder)
-    files.read("transaction_events").write.json(str(tmp_path / "topic"), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
+    to_the_microsecond = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
+    files.read("transaction_events").write.json(str(tmp_path / "topic"), timestampFormat=to_the_microsecond)
     files.read("customer_profiles").write.orc(str(tmp_path / "profiles"))
     # A message spoiled on purpose for this test.
     (tmp_path / "topic" / "spoiled.json").write_text("{not json\n")

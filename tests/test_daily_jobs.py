@@ -138,7 +138,8 @@ def test_screening_and_verification_can_be_repeated_and_their_folders_add_up(awk
     assert_tables(context, tables)
     merged = by_sql("sanctions_list_merge", context.source.path)
     assert_same_rows(read(sanctions_list.LIST), merged.drop_columns("merge_action"))
-    assert_same_rows(read(screening.MATCHED_CUSTOMERS).union(read(screening.CLEARED_CUSTOMERS)), read(screening.SCREENING))
+    matched, cleared = read(screening.MATCHED_CUSTOMERS), read(screening.CLEARED_CUSTOMERS)
+    assert_same_rows(matched.union(cleared), read(screening.SCREENING))
     assert_same_rows(read(kyc.FLAGGED).union(read(kyc.VERIFIED)), read(kyc.STATUS))
 
     written_back = ["sanction_status", "risk_rating", "last_kyc_update"]

@@ -173,17 +173,17 @@ def test_estimated_deciles_are_amounts_near_their_ranks(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
 def test_goal_probabilities_are_what_following_the_steps_converges_to(either_spark, request, folder):
     folder = request.getfixturevalue(folder)
-    steps = defaultdict(list)
+    steps = defaultdict(Counter)
     for step in records(by_sql("journey_steps", folder)):
-        steps[step["journey_type"], step["touchpoint_type"]].append((step["next_touchpoint"], step["completed"]))
+        steps[step["journey_type"], step["touchpoint_type"]][step["next_touchpoint"], step["completed"]] += 1
     ahead = dict.fromkeys(steps, np.zeros(2))
     for _ in range(400):
         for (kind, state), moves in steps.items():
-            outcomes = (n * (np.array([done, 0]) if to is None else ahead[kind, to]) for (to, done), n in Counter(moves).items())
-            ahead[kind, state] = sum(outcomes) / len(moves) + [0, 1]
+            outcomes = [[completed, 0] if target is None else ahead[kind, target] for target, completed in moves]
+            ahead[kind, state] = np.average(outcomes, axis=0, weights=list(moves.values())) + [0, 1]
 
     found = {row[:2]: row[2:] for row in values(experience.journey_goal_probability(either_spark, folder))}
-    assert found == {key: pytest.approx((len(moves), *ahead[key]), rel=1e-9) for key, moves in steps.items()}
+    assert found == {key: pytest.approx((moves.total(), *ahead[key]), rel=1e-9) for key, moves in steps.items()}
 
 
 def test_the_sentiment_classifier_ranks_held_out_answers(spark, sample_folder):
@@ -203,10 +203,15 @@ def test_the_sentiment_classifier_ranks_held_out_answers(spark, sample_folder):
 @pytest.mark.parametrize(("second_rating", "signs"), [(2, [1, -1, 1]), (10, [0, 0, 0])], ids=["two classes", "one"])
 def test_sentiment_depends_on_the_text_alone_and_needs_both_classes(spark, context_of, second_rating, signs):
     # Answers made up for the test.
-    answers = [("so very fine", 10, "2024-01-02"), ("quite awful", second_rating, "2024-01-03"), ("SO VERY FINE!", 1, "2024-02-01")]
+    answers = [
+        ("so very fine", 10, "2024-01-02"),
+        ("quite awful", second_rating, "2024-01-03"),
+        ("SO VERY FINE!", 1, "2024-02-01"),
+        ("123", 1, "2024-01-02"),
+    ]
     rows = [
         {"response_id": number, "response_text": text, "response_value": value, "submission_date": at(day)}
-        for number, (text, value, day) in enumerate([*answers, ("123", 1, "2024-01-02")])
+        for number, (text, value, day) in enumerate(answers)
     ]
     scored = experience.sentiment_classifier(spark, context_of(feedback_responses=rows).source.path)
     scores = [score for _, score in values(scored, "response_id", "sentiment_score")]

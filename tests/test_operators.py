@@ -71,7 +71,8 @@ def test_lagged_totals(either_spark, tied):
     events, lags = make_events(tied), [0, 1, 30, 1000]
     rows = frame(either_spark, events)
     totals = {lag * SECOND: {f"lag{lag}": summed(F.col("id"))} for lag in lags}
-    found = values(lagged_totals(rows, find_hot_keys(rows, "key"), "time", totals), "id", *(f"lag{lag}" for lag in lags))
+    totalled = lagged_totals(rows, find_hot_keys(rows, "key"), "time", totals)
+    found = values(totalled, "id", *(f"lag{lag}" for lag in lags))
 
     def total(key: str, until: int) -> int | None:
         earlier = [event[0] for event in events if event[1] == key and event[2] <= until]
@@ -141,10 +142,14 @@ def test_the_similarity_join_misses_no_pair(spark, min_score):
 
     right = ["".join(draw.choices(letters, k=length)) for length in [*range(28), 33, 34, 40, 60]]
     left = [edited(text) for text in right * 6]
-    tables = (spark.createDataFrame(zip([*texts, None]), f"{name} string") for name, texts in [("l", left), ("r", right)])
+    tables = spark.createDataFrame(zip([*left, None]), "l string"), spark.createDataFrame(zip(right), "r string")
 
-    scores = {(a, b): 100 - -(-100 * edit_distance(a, b) // max(len(a), len(b))) for a in left for b in right if a and b}
-    expected = sorted((*pair, score) for pair, score in scores.items() if score >= min_score)
+    def score(one: str, other: str) -> int:
+        longer = max(len(one), len(other))
+        return 100 * (longer - edit_distance(one, other)) // longer
+
+    every_pair = {(one, other, score(one, other)) for one in left for other in right if one and other}
+    expected = sorted(pair for pair in every_pair if pair[2] >= min_score)
     assert sorted(values(similar_texts(*tables, min_score))) == expected
 
 
@@ -171,10 +176,11 @@ def test_absorbing_chains(spark, monkeypatch, states_per_task):
 
 def test_a_lexicon_too_long_to_inline_scores_the_same(spark, awkward_folder, monkeypatch):
     source = Source(spark, awkward_folder)
-    texts, lookups = source.read("feedback_responses").select("response_id", "response_text"), source.read("reference_data")
+    texts = source.read("feedback_responses").select("response_id", "response_text")
+    worded, lookups = texts.select("response_id", words("response_text").alias("w")), source.read("reference_data")
 
     def results() -> list:
-        remaining = lexicon.without_stop_words(texts.select("response_id", words("response_text").alias("w")), "w", lookups)
+        remaining = lexicon.without_stop_words(worded, "w", lookups)
         return [lexicon.with_hits(texts, "response_text", lookups), remaining.withColumn("w", F.sort_array("w"))]
 
     inlined = results()

@@ -11,7 +11,8 @@ from tests.support import records, transaction, values
 
 
 def case(case_id: int, created: date, *transaction_ids: str, status: str = "ESCALATED") -> dict:
-    flags = [{"transaction_id": t, "investigation_status": "UNDER_REVIEW", "escalation_level": 4} for t in transaction_ids]
+    escalated = {"investigation_status": "UNDER_REVIEW", "escalation_level": 4}
+    flags = [{"transaction_id": transaction_id, **escalated} for transaction_id in transaction_ids]
     details = {"customer_id": "ann", "case_type": "AML", "case_status": status, "priority_level": "HIGH"}
     return {"case_id": case_id, "created_date": created, "last_activity_date": created, "flags": flags, **details}
 

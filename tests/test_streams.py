@@ -98,7 +98,8 @@ def test_late_transactions_shift_counters_that_were_written_out(context_of, monk
 
 
 def test_an_expired_counter_leaves_the_live_store(context_of, monkeypatch):
-    context = context_of(transaction_events=[transaction("a", "2024-01-01 10:00"), transaction("b", "2024-01-02 09:59")])
+    within_a_day = [transaction("a", "2024-01-01 10:00"), transaction("b", "2024-01-02 09:59")]
+    context = context_of(transaction_events=within_a_day)
     counters.run_expiring_counters(context)
     assert values(context.warehouse.read(counters.LIVE), "customer_id", "transaction_count") == [("ann", 2)]
 
@@ -171,13 +172,14 @@ def test_distinct_estimates_stay_close_across_deliveries(context_of, monkeypatch
 
 
 def test_closed_windows_wait_for_the_watermark_and_are_final(context_of):
-    context = context_of(transaction_events=[transaction("a", "2024-01-01 10:10"), transaction("b", "2024-01-01 11:00")])
-    assert closed_windows.run_closed_windows(context)["records_processed"] == 0
+    def windows_closed_by(*rows: dict) -> int:
+        return closed_windows.run_closed_windows(context_of(transaction_events=list(rows)))["records_processed"]
 
     in_time = transaction("c", "2024-01-01 10:59:30")
-    closed_windows.run_closed_windows(context_of(transaction_events=[in_time, in_time, transaction("d", "2024-01-01 11:01")]))
-    closed_windows.run_closed_windows(context_of(transaction_events=[transaction("too late", "2024-01-01 10:30")]))
-    stored = context.warehouse.read(closed_windows.WINDOWS)
+    assert windows_closed_by(transaction("a", "2024-01-01 10:10"), transaction("b", "2024-01-01 11:00")) == 0
+    assert windows_closed_by(in_time, in_time, transaction("d", "2024-01-01 11:01")) == 1
+    assert windows_closed_by(transaction("too late", "2024-01-01 10:30")) == 0
+    stored = context_of().warehouse.read(closed_windows.WINDOWS)
     assert values(stored, "window_start", "transaction_count") == [(datetime(2024, 1, 1, 10), 2)]
 
 
@@ -187,7 +189,8 @@ def test_a_late_contact_merges_two_sessions(context_of):
         return {"event_id": event_id, "customer_id": "ann", "event_timestamp": moment, "channel": channel}
 
     def stored() -> list[tuple]:
-        return values(current_rows(context.warehouse, sessions.SESSIONS), "event_count", "first_channel", "last_channel")
+        current = current_rows(context.warehouse, sessions.SESSIONS)
+        return values(current, "event_count", "first_channel", "last_channel")
 
     context = context_of(interaction_events=[contact(1, 0, "WEB"), contact(3, 20, "PHONE")])
     sessions.run_sessions(context, gap_seconds=600)

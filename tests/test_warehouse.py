@@ -55,7 +55,8 @@ def test_upserting_keeps_other_rows_and_refuses_a_repeated_key(warehouse, rows,
         warehouse.upsert(table, rows((MONDAY, "a", None), (WEDNESDAY, "c", 2)))
     with pytest.raises(PySparkException, match="more than one update"):
         warehouse.upsert(table, repeated)
-    assert values(warehouse.read(table)) == [(MONDAY, "a", None), (MONDAY, "b", 1), (TUESDAY, "a", 1), (WEDNESDAY, "c", 2)]
+    expected = [(MONDAY, "a", None), (MONDAY, "b", 1), (TUESDAY, "a", 1), (WEDNESDAY, "c", 2)]
+    assert values(warehouse.read(table)) == expected
 
 
 def test_readers_do_not_see_an_unfinished_version(warehouse, rows):
