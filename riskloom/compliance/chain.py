@@ -35,7 +35,7 @@ def run_financial_crime_chain(
         Step(kyc.JOB_ID, verify, day, needs=(screening.JOB_ID,), deadline_hours=2.5),
         Step(sar.JOB_ID, file_reports, day, needs=(aml.JOB_ID, kyc.JOB_ID), deadline_hours=1),
     ]
-    return run_chain(context, steps)
+    return run_chain(context, "financial_crime_chain", day, steps)
 
 
 def financial_crime_metrics(context: JobContext) -> DataFrame:

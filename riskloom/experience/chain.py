@@ -29,7 +29,7 @@ def run_experience_chain(context: JobContext, period: Period) -> Report:
         step(journeys.JOB_ID, journeys.run_journey_mapping, needs=(feedback.JOB_ID,), deadline_hours=2.5),
         step(sentiment.JOB_ID, sentiment.run_sentiment_analysis, needs=(journeys.JOB_ID,), deadline_hours=1.5),
     ]
-    return run_chain(context, steps)
+    return run_chain(context, "experience_chain", period, steps)
 
 
 def experience_metrics(context: JobContext, period: Period) -> DataFrame:

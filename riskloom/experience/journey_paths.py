@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import seconds_between
 from riskloom.operators.markov import absorption
-from riskloom.operators.quality import accepted, in_range, not_null, once, split
+from riskloom.operators.quality import accepted, in_range, not_null, split
 from riskloom.operators.ranking import top_rows
-from riskloom.operators.skew import BLOCK, find_hot_keys, in_blocks
+from riskloom.operators.skew import BLOCK, HotKeys, by_key, find_hot_keys, in_blocks
 from riskloom.scratch import materialize
+from riskloom.sinks.warehouse import Table
 
 CHECKS = (*not_null("customer_id", "session_id", "touchpoint_id", "touchpoint_type"), in_range("effort_score", 1, 7))
 FRICTION_EFFORT = 5
@@ -21,6 +22,17 @@ TRAITS = ("process_date", "journey_duration", "journey_type", "journey_stage", "
 
 # Steps without a sequence number come after any that an int can give.
 _UNNUMBERED = 2**31
+_STEP_ORDER = ("position", "event_timestamp", "event_id")
+_STEP = (*_STEP_ORDER, "touchpoint_type", "is_goal", "is_friction")
+
+LEGS = Table(
+    "history/journey_legs",
+    """customer_id string, session_id string, leg int, touchpoints array<string>, frictions array<string>,
+    next_touchpoint string, is_whole boolean, process_date date, journey_duration bigint, journey_type string,
+    journey_stage string, completed boolean""",
+    keys=(*JOURNEY, "leg"),
+    partition_by=("process_date",),
+)
 
 
 def journey_legs(events: DataFrame) -> DataFrame:
@@ -29,18 +41,21 @@ def journey_legs(events: DataFrame) -> DataFrame:
     A journey is one row, unless it is too long for one task: then it is several consecutive legs, `is_whole` is
     false, and `next_touchpoint` is the first touchpoint of the following leg.
     """
-    valid, order = accepted(events, CHECKS), ["position", "event_timestamp", "event_id"]
+    valid = accepted(events, CHECKS)
     marks = {
         "position": F.coalesce("sequence_number", F.lit(_UNNUMBERED)),
         "is_goal": F.col("outcome").eqNullSafe("GOAL"),
         "is_friction": (F.col("effort_score") >= FRICTION_EFFORT) | (F.col("outcome") == "FAILED"),
     }
-    steps = once(valid.withColumns(marks), "event_id", *JOURNEY, "event_timestamp", "touchpoint_type", *marks)
-    step = F.struct(*order, "touchpoint_type", "is_goal", "is_friction")
+    steps = valid.withColumns(marks).select(*JOURNEY, *_STEP)
+    return by_key(steps, find_hot_keys(valid, *JOURNEY), _legs)
+
+
+def _legs(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
     legs = (
-        in_blocks(steps, find_hot_keys(valid, *JOURNEY), order)
+        in_blocks(deliveries.distinct(), hot, _STEP_ORDER)
         .groupBy(*JOURNEY, BLOCK)
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
         .select(
             *JOURNEY,
             F.col(BLOCK).alias("leg"),
@@ -54,7 +69,7 @@ def journey_legs(events: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*JOURNEY).orderBy("leg")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     started, first_touchpoint = F.min("earliest").over(whole), F.col("touchpoints")[0]
-    described = legs.select(
+    return legs.select(
         *JOURNEY,
         "leg",
         "touchpoints",
@@ -67,7 +82,6 @@ def journey_legs(events: DataFrame) -> DataFrame:
         F.last(F.element_at("touchpoints", -1)).over(whole).alias("journey_stage"),
         F.last("ends_at_goal").over(whole).alias("completed"),
     )
-    return materialize(described)
 
 
 def whole_journeys(legs: DataFrame, steps: str, separator: str) -> DataFrame:
@@ -112,13 +126,13 @@ def funnel(legs: DataFrame) -> DataFrame:
     )
 
 
-def _moves(legs: DataFrame) -> DataFrame:
+def moves(legs: DataFrame, *within: str) -> DataFrame:
     """The `count` of moves per journey type and pair of touchpoints. A journey's last step moves to null."""
     onward = F.concat(F.slice("touchpoints", 2, F.size("touchpoints")), F.array("next_touchpoint"))
     pairs = F.arrays_zip(F.col("touchpoints").alias("from_touchpoint"), onward.alias("to_touchpoint"))
     return (
-        legs.select("journey_type", "completed", F.inline(pairs))
-        .groupBy("journey_type", "from_touchpoint", "to_touchpoint")
+        legs.select(*within, "journey_type", "completed", F.inline(pairs))
+        .groupBy(*within, "journey_type", "from_touchpoint", "to_touchpoint")
         .agg(F.count("*").alias("count"), F.count_if("completed").alias("completed_count"))
     )
 
@@ -130,7 +144,7 @@ def transitions(legs: DataFrame) -> DataFrame:
     promising = (F.col("completed_count") > 0) & (F.col("to_touchpoint") != F.col("from_touchpoint"))
     merit = F.when(promising, F.struct(-F.col("completed_count"), "to_touchpoint"))
     return (
-        _moves(legs)
+        moves(legs)
         .dropna(subset="to_touchpoint")
         .select(
             *origin,
@@ -145,7 +159,7 @@ def transitions(legs: DataFrame) -> DataFrame:
 
 def goal_probabilities(legs: DataFrame) -> DataFrame:
     """Per journey type and touchpoint: the chance of completing from there, and the moves to expect until the end."""
-    moves = _moves(legs).selectExpr(
+    chains = moves(legs).selectExpr(
         "journey_type AS chain",
         "from_touchpoint AS state",
         "to_touchpoint AS target",
@@ -153,7 +167,7 @@ def goal_probabilities(legs: DataFrame) -> DataFrame:
         "if(to_touchpoint IS NULL, completed_count, 0) AS goal_count",
     )
     names = {"chain": "journey_type", "state": "touchpoint_type", "visits": "step_count"}
-    return absorption(moves).withColumnsRenamed(names)
+    return absorption(chains).withColumnsRenamed(names)
 
 
 def top_paths(legs: DataFrame, days: int = PATH_WINDOW_DAYS, count: int = TOP_PATHS) -> DataFrame:

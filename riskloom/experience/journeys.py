@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.experience.journey_paths import CHECKS, journey_legs, stage_visits, transitions, whole_journeys
+from riskloom.experience.journey_paths import CHECKS, LEGS, journey_legs, moves, stage_visits, whole_journeys
 from riskloom.experience.sessions import sequence_faults
 from riskloom.functions.arithmetic import or_zero, percentage, rounded_mean, rounded_ratio
 from riskloom.functions.dates import earlier_days
 from riskloom.functions.grading import first_match, grade
 from riskloom.functions.text import LIST_SEPARATOR, joined, list_items
+from riskloom.operators.merge import stack
 from riskloom.operators.quality import rejected
 from riskloom.operators.ranking import most_frequent
+from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -68,21 +70,34 @@ def journey_outcomes(legs: DataFrame) -> DataFrame:
     return named.withColumn("completion_status", F.when(F.col("completed"), "COMPLETED").otherwise("ABANDONED"))
 
 
-def mapped_journeys(legs: DataFrame) -> DataFrame:
-    """The outcomes, with how journeys of earlier days fared from the same stage and what to offer an abandoned one."""
+def stage_prospects(legs: DataFrame) -> DataFrame:
+    """For each day, journey type and stage: how the journeys of earlier days fared from there, and their best move."""
     stage = ["journey_type", "journey_stage"]
     before = earlier_days(stage, "process_date")
     chance = (or_zero(F.sum("completed").over(before)) + 1) / (or_zero(F.sum("reached").over(before)) + 2)
     visits = stage_visits(legs).withColumnRenamed("touchpoint_type", "journey_stage")
-    best_moves = (
-        transitions(legs)
-        .filter("is_next_best")
-        .selectExpr("journey_type", "from_touchpoint AS journey_stage", "to_touchpoint")
+
+    # A move's running count never falls, so the best count seen before a day belongs to the leader at that time.
+    so_far = F.sum("completed_count").over(Window.partitionBy(*stage, "to_touchpoint").orderBy("process_date"))
+    standings = (
+        moves(legs.filter("completed"), "process_date")
+        .withColumnRenamed("from_touchpoint", "journey_stage")
+        .filter(F.col("to_touchpoint") != F.col("journey_stage"))
+        .select(*stage, "process_date", F.struct(-so_far, "to_touchpoint").alias("standing"))
+    )
+    return (
+        stack([visits, standings])
+        .withColumns({"success_probability": chance, "best_move": F.min("standing").over(before)["to_touchpoint"]})
+        .filter(F.isnull("standing"))
+        .select(*stage, "process_date", "success_probability", "best_move")
     )
-    chances = visits.select(*stage, "process_date", chance.alias("success_probability"))
-    prospects = materialize(chances.join(best_moves, stage, "left"))
-    mapped = journey_outcomes(legs).join(prospects, [*stage, "process_date"])
-    return ANALYSIS.conform(mapped.withColumn("next_best_action", F.when(~_is_completed(), F.col("to_touchpoint"))))
+
+
+def mapped_journeys(legs: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
+    """The outcomes of the period's journeys, with their chance of success and what to offer an abandoned one."""
+    outcomes = journey_outcomes(legs.filter(period.holds_day("process_date")))
+    mapped = outcomes.join(materialize(stage_prospects(legs)), ["journey_type", "journey_stage", "process_date"])
+    return ANALYSIS.conform(mapped.withColumn("next_best_action", F.when(~_is_completed(), F.col("best_move"))))
 
 
 def segments(journeys: DataFrame) -> DataFrame:
@@ -162,31 +177,30 @@ def daily_metrics(journeys: DataFrame, events: DataFrame) -> DataFrame:
     return combined.withColumn("top_friction_points", joined("top_friction_points"))
 
 
-def _faulty_sessions(events: DataFrame, period: Period) -> int:
-    """How many of the sessions with an event in the period are not numbered 1, 2, 3 and so on."""
-    if period != ALL_DAYS:
-        active = events.filter(period.holds_time("event_timestamp")).select("session_id").distinct()
-        events = events.join(materialize(active), "session_id", "left_semi")
-    return sequence_faults(events).filter(~F.col("is_valid")).count()
+def _of_active_sessions(events: DataFrame, period: Period) -> DataFrame:
+    """All events, of any day, of the sessions that have one in the period. A session can last any time."""
+    if period == ALL_DAYS:
+        return events
+    active = events.filter(period.holds_time("event_timestamp")).select("session_id").distinct()
+    hot = find_hot_keys(events, "session_id")
+    return salted_join(events, materialize(active), ["session_id"], hot, "event_id", "left_semi")
 
 
 def run_journey_mapping(context: JobContext, period: Period = ALL_DAYS) -> Report:
-    """Map the journeys that began in the period, and update the journey alerts, segments and profiles.
-
-    All events are read: a journey can run on past the period, and earlier ones decide its chance of success.
-    """
+    """Map the journeys that began in the period, and update the journey alerts, segments and profiles."""
     warehouse = context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
         events = context.source.read("interaction_events")
+        active = _of_active_sessions(events, period)
         legs, faulty, _ = context.together(
-            lambda: journey_legs(events),
-            lambda: _faulty_sessions(events, period),
+            lambda: context.history(LEGS, period, lambda days: journey_legs(active if days == period else events)),
+            lambda: sequence_faults(active).filter(~F.col("is_valid")).count(),
             lambda: context.quarantine(JOB_ID, rejected(events, CHECKS), period, "event_timestamp"),
         )
         outcomes = journey_outcomes(legs)
 
         def store_journeys() -> None:
-            stored = warehouse.replace_days(ANALYSIS, mapped_journeys(legs), period)
+            stored = warehouse.replace_days(ANALYSIS, mapped_journeys(legs, period), period)
             warehouse.append_new(ALERTS, optimization_alerts(stored))
             report.update(summarize(stored, COUNTERS), faulty_sequences=faulty)
 

@@ -88,7 +88,7 @@ def journey_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_top_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most travelled paths per journey type over each trailing 30 days."""
-    return journey_paths.top_paths(_legs(Source(spark, sf_dir)))
+    return journey_paths.top_paths(materialize(_legs(Source(spark, sf_dir))))
 
 
 def journey_goal_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,24 +98,25 @@ def journey_goal_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_funnel_dropoff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day and journey type: the journeys that reach each stage, and those that end there unfinished."""
-    return journey_paths.funnel(_legs(Source(spark, sf_dir)))
+    return journey_paths.funnel(materialize(_legs(Source(spark, sf_dir))))
 
 
 def journey_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers in segments by journey type, completion and friction."""
-    return journeys.segments(journeys.journey_outcomes(_legs(Source(spark, sf_dir))))
+    return journeys.segments(journeys.journey_outcomes(materialize(_legs(Source(spark, sf_dir)))))
 
 
 def journey_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's journey volume, completion rate, duration and commonest friction points."""
     source = Source(spark, sf_dir)
-    return journeys.daily_metrics(journeys.journey_outcomes(_legs(source)), source.read("interaction_events"))
+    outcomes = journeys.journey_outcomes(materialize(_legs(source)))
+    return journeys.daily_metrics(outcomes, source.read("interaction_events"))
 
 
 def journey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert for each abandoned, hard or unpromising journey."""
     context = JobContext.temporary(spark, sf_dir)
-    mapped = journeys.mapped_journeys(_legs(context.source))
+    mapped = journeys.mapped_journeys(materialize(_legs(context.source)))
     context.warehouse.append_new(journeys.ALERTS, journeys.optimization_alerts(mapped))
     return context.warehouse.read(journeys.ALERTS)
 
@@ -123,7 +124,7 @@ def journey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def journey_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's daily profile of preferred journey, completion, friction and engagement."""
     context = JobContext.temporary(spark, sf_dir)
-    outcomes = journeys.journey_outcomes(_legs(context.source))
+    outcomes = journeys.journey_outcomes(materialize(_legs(context.source)))
     context.warehouse.upsert(journeys.PROFILES, journeys.customer_profiles(outcomes))
     return context.warehouse.read(journeys.PROFILES)
 

@@ -7,7 +7,7 @@ from riskloom.functions.arithmetic import or_zero
 from riskloom.functions.dates import DAY, SECOND, micros_between, slot_start
 from riskloom.operators.ordered import with_neighbours
 from riskloom.operators.quality import accepted, not_null, once, rejected
-from riskloom.operators.skew import find_hot_keys
+from riskloom.operators.skew import HotKeys, by_key, find_hot_keys
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import Period
@@ -120,7 +120,11 @@ def channel_switches(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataF
     """Moves from one channel to the next within a session, counted by the day of the earlier contact."""
     valid, order = accepted(events, CHECKS), ["event_timestamp", "event_id"]
     contact = F.struct("event_timestamp", "channel")
-    linked = with_neighbours(once(valid, *CONTACT_COLUMNS), find_hot_keys(valid, "customer_id"), order, contact)
+    linked = by_key(
+        valid.select(*CONTACT_COLUMNS),
+        find_hot_keys(valid, "customer_id"),
+        lambda deliveries, hot: with_neighbours(deliveries.distinct(), hot, order, contact),
+    )
     pause = micros_between("event_timestamp", "following.event_timestamp")
     moves = (
         linked.filter(pause <= gap_seconds * SECOND)
@@ -137,11 +141,17 @@ def channel_switches(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataF
 
 def sequence_faults(events: DataFrame) -> DataFrame:
     """For each stored session id: how its events' sequence numbers depart from 1, 2, 3 and so on, or from time."""
-    in_sessions, number = events.dropna(subset="session_id"), F.col("sequence_number")
+    in_sessions = events.dropna(subset="session_id")
+    steps = in_sessions.select("event_id", "session_id", "sequence_number", "event_timestamp")
+    return by_key(steps, find_hot_keys(steps, "session_id"), _sequence_faults)
+
+
+def _sequence_faults(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
+    number = F.col("sequence_number")
     events_total, numbers, highest = F.sum("events"), F.count(number), F.max(number)
     unnumbered = or_zero(F.sum(F.when(number.isNull(), F.col("events"))))
     per_number = (
-        once(in_sessions, "event_id", "session_id", number, "event_timestamp")
+        deliveries.distinct()
         .groupBy("session_id", number)
         .agg(
             F.count("*").alias("events"),
@@ -150,7 +160,6 @@ def sequence_faults(events: DataFrame) -> DataFrame:
         )
     )
     # Events of one number are taken in time order, so time can only run backwards from one number to the next.
-    hot = find_hot_keys(in_sessions, "session_id")
     linked = with_neighbours(per_number, hot, ["sequence_number"], F.col("earliest"))
     is_valid = (numbers == events_total) & (F.min(number) == 1) & (highest == events_total)
     return linked.groupBy("session_id").agg(

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,14 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new, uniquely named folder that goes away when the block ends."""
+        folder = self.create_temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            system, location = self._locate(folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)

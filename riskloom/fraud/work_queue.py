@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.quality import accepted, not_null, once
+from riskloom.operators.quality import accepted, not_null
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.sinks.warehouse import Table, Warehouse
+from riskloom.streaming.runner import follow
 
 CLAIM_JOB_ID = "pending_queue_claim"
 MARK_JOB_ID = "pending_queue_mark"
@@ -23,10 +24,10 @@ CLAIMS = Table("claimed_transactions", _ENTRY, keys=("transaction_id",))
 def run_queue_claim(context: JobContext) -> Report:
     """Add newly arrived transactions to the stored queue, and write down which are pending. No flag changes."""
     warehouse = context.warehouse
+    arriving = accepted(context.source.stream("transaction_events"), not_null("transaction_id", "created_timestamp"))
+    entries = QUEUE.conform(arriving.withColumn("created_date", F.to_date("created_timestamp")))
     with context.ledger.run(CLAIM_JOB_ID) as report:
-        arrived = accepted(context.source.read("transaction_events"), not_null("transaction_id", "created_timestamp"))
-        entries = once(arrived.withColumn("created_date", F.to_date("created_timestamp")), *QUEUE.schema.names)
-        warehouse.append_new(QUEUE, entries)
+        follow(context, CLAIM_JOB_ID, None, entries, lambda rows, _: warehouse.append_new(QUEUE, rows.distinct()))
         warehouse.publish(CLAIMS, warehouse.read(QUEUE).filter(F.col("process_flag") == "PENDING"))
         report.update(summarize(warehouse.read(CLAIMS)))
     return report

@@ -31,7 +31,7 @@ def similar_texts(left: DataFrame, right: DataFrame, min_score: int) -> DataFram
         return F.xxhash64(size, segment, F.substring(text, start + shift + 1, end - start)).alias("key")
 
     index = materialize(
-        _with_letter_bits(right, "right_bits")
+        _with_letter_bits(right.distinct(), "right_bits")
         .withColumn("size", F.length(right_text))
         .withColumn("segment", F.explode(F.sequence(F.lit(0), most_edits(size))))
         .select(right_text, "right_bits", "size", segment_key(right_text, F.lit(0)))
@@ -41,8 +41,11 @@ def similar_texts(left: DataFrame, right: DataFrame, min_score: int) -> DataFram
     surplus = length - size
     # Some intact segment has exactly as many edits before it as segments, which bounds its shift from both sides.
     shifts = F.sequence(F.greatest(-segment, surplus - edits + segment), F.least(segment, surplus + edits - segment))
+    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = left.distinct().repartition(partitions, F.xxhash64(left_text))
     probes = (
-        _with_letter_bits(left, "left_bits")
+        _with_letter_bits(spread, "left_bits")
         .withColumn("size", F.explode(F.sequence(length - most_edits(length), length + most_edits(length))))
         .withColumn("edits", F.floor(F.greatest(length, size) * (100 - min_score) / 100).cast("int"))
         .filter(F.abs(surplus) <= edits)
@@ -62,7 +65,7 @@ def similar_texts(left: DataFrame, right: DataFrame, min_score: int) -> DataFram
 
 
 def _with_letter_bits(texts: DataFrame, name: str) -> DataFrame:
-    """The distinct non-empty texts, each with a bit for the first and the second character in each of 32 classes.
+    """The non-empty texts, each with a bit for the first and the second character in each of 32 classes.
 
     An edit takes away at most one bit, so counting the bits that two texts do not share rules out most candidates
     far more cheaply than computing their distance.
@@ -73,7 +76,5 @@ def _with_letter_bits(texts: DataFrame, name: str) -> DataFrame:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(character), F.lit(32)))
         return bits.bitwiseOR(bit).bitwiseOR(F.shiftleft(bits.bitwiseAND(bit), 32))
 
-    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = texts.filter(F.length(text) > 0).distinct().repartition(partitions, F.xxhash64(text))
-    return distinct.withColumn(name, F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add))
+    bits = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add)
+    return texts.filter(F.length(text) > 0).withColumn(name, bits)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -54,23 +55,25 @@ def run_step(context: JobContext, step: Step, steps: Sequence[Step]) -> Report:
     return step.run()
 
 
-def first_unfinished(context: JobContext, steps: Sequence[Step]) -> int:
-    """Where to start: at the first job that has not completed since the job before it did, else at the beginning."""
-    previous = 0
-    for index, step in enumerate(steps):
-        finished = context.ledger.completed_at(step.job_id, step.period)
-        if finished is None or finished < previous:
-            return index
-        previous = finished
-    return 0
+def steps_to_run(context: JobContext, chain_id: str, period: Period, steps: Sequence[Step]) -> list[Step]:
+    """All steps, but for the leading ones that have completed since an unfinished attempt at this period began."""
+    began = context.ledger.unfinished_since(chain_id, period)
 
+    def is_done(step: Step) -> bool:
+        return began is not None and (context.ledger.completed_at(step.job_id, step.period) or 0) >= began
 
-def run_chain(context: JobContext, steps: Sequence[Step]) -> Report:
+    return list(dropwhile(is_done, steps))
+
+
+def run_chain(context: JobContext, chain_id: str, period: Period, steps: Sequence[Step]) -> Report:
     """Run the jobs in order and return the report of each that ran.
 
     A chain that was stopped resumes at its first unfinished job; one that had finished runs again.
     """
-    reports = {step.job_id: run_step(context, step, steps) for step in steps[first_unfinished(context, steps) :]}
+    remaining = steps_to_run(context, chain_id, period, steps)
+    with context.ledger.run(chain_id, period) as reports:
+        for step in remaining:
+            reports[step.job_id] = run_step(context, step, steps)
     deadlines = {step.job_id: step.deadline_hours for step in steps if step.deadline_hours}
     if deadlines:
         run_times = context.ledger.deadlines(deadlines)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -69,8 +70,19 @@ class JobContext:
         dated = in_period.withColumn("process_date", F.to_date(time) if time else F.lit(period.last))
         self.warehouse.replace_days(Table.like(f"quarantine/{name}", dated, "process_date"), dated, period)
 
+    def history(self, table: Table, period: Period, build: Callable[[Period], DataFrame]) -> DataFrame:
+        """Daily summaries of all days up to the period's end, for a job whose rules look back without limit.
+
+        They are kept in a table, so only a first run, or one that follows a gap, reads the raw rows of earlier days.
+        """
+        job_id, earlier = table.name.replace("/", "_"), period.earlier()
+        days = period.with_history() if earlier and not self.ledger.completed_at(job_id, earlier) else period
+        with self.ledger.run(job_id, days):
+            self.warehouse.replace_days(table, build(days), days)
+        return self.warehouse.read(table, period.with_history())
+
     def together(self, *steps: Callable[[], object]) -> list:
         """Submit independent steps at once, so that small writes do not leave the cluster idle one after another."""
         with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-            futures = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            futures = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
         return [future.result() for future in futures]

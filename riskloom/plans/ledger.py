@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +55,7 @@ class Ledger:
             self._record(run, FAILED, end_time=_now(), error_message=f"{type(error).__name__}: {error}")
             raise
         counters = json.dumps(report, default=str)
-        records = report.get("records_processed", 0)
+        records = report.get("records_processed")
         self._record(run, COMPLETED, end_time=_now(), records_processed=records, report=counters)
         log.info("%s completed: %s", job_id, counters)
 
@@ -70,12 +71,7 @@ class Ledger:
 
     def completed_at(self, job_id: str, period: Period = ALL_DAYS) -> int | None:
         """When the job last finished, in epoch microseconds, if its newest run is COMPLETED for each of the days."""
-        overlaps = (F.col("first_date") <= F.lit(str(period.last))) & (F.col("last_date") >= F.lit(str(period.first)))
-        entries = self.entries().filter((F.col("job_id") == job_id) & overlaps)
-        times = {"start_time": F.unix_micros("start_time"), "end_time": F.unix_micros("end_time")}
-        history = entries.withColumns(times).drop("report", "error_message").collect()
-        history.sort(key=lambda entry: (entry.start_time, entry.job_status != RUNNING), reverse=True)
-
+        history = self._newest_first(job_id, period)
         # The newest run can only change on a day on which one starts or after one ends.
         turning_days = {period.first} | {entry.first_date for entry in history if entry.first_date in period}
         turning_days |= {entry.last_date + timedelta(1) for entry in history if entry.last_date < period.last}
@@ -85,6 +81,12 @@ class Ledger:
                 return None
         return history[0].end_time
 
+    def unfinished_since(self, job_id: str, period: Period) -> int | None:
+        """When the first attempt at exactly this period started of those that no completed one has followed."""
+        attempts = (e for e in self._newest_first(job_id, period) if Period(e.first_date, e.last_date) == period)
+        unfinished = takewhile(lambda entry: entry.job_status != COMPLETED, attempts)
+        return min((entry.start_time for entry in unfinished), default=None)
+
     def with_status(self, rows: DataFrame) -> DataFrame:
         """Add `job_status`, the newest status for each row's `job_id` and `process_date`."""
         entry = F.struct("start_time", "end_time", "first_date", "last_date", "job_status")
@@ -107,6 +109,14 @@ class Ledger:
             (seconds > allowed * 3600).alias("deadline_missed"),
         )
 
+    def _newest_first(self, job_id: str, period: Period) -> list[Row]:
+        """One job's entries that overlap a period, with their times in epoch microseconds."""
+        overlaps = (F.col("first_date") <= F.lit(str(period.last))) & (F.col("last_date") >= F.lit(str(period.first)))
+        entries = self.entries().filter((F.col("job_id") == job_id) & overlaps)
+        times = {"start_time": F.unix_micros("start_time"), "end_time": F.unix_micros("end_time")}
+        fetched = entries.withColumns(times).drop("report", "error_message").collect()
+        return sorted(fetched, key=lambda entry: (entry.start_time, entry.job_status != RUNNING), reverse=True)
+
     def _record(self, run: Mapping[str, object], status: str, **outcome: object) -> None:
         line = json.dumps({**run, "job_status": status, **outcome}, default=str)
         self.files.create_text(f"{self.path}/job_id={run['job_id']}/{run['run_id']}-{status}.json", line + "\n")

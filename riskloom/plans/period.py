@@ -34,6 +34,10 @@ class Period:
             return Period(last=self.last)
         return Period(self.first - timedelta(days), self.last)
 
+    def earlier(self) -> "Period | None":
+        """All days before this period, if there are any."""
+        return None if self.first == date.min else Period(last=self.first - timedelta(1))
+
     def holds_day(self, column: str) -> Column:
         """Whether a date column lies in the period."""
         from_first = F.lit(True) if self.first == date.min else F.col(column) >= self.first

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from riskloom.files import Files
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,13 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots:
             _roots[application] = Files(spark).create_temporary_folder(shared_folder(spark))
-    return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
+        return _roots[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope`, or the application."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables of a block when it ends, so that a stream's batches do not pile them up."""
+    with Files(spark).temporary_folder(_application_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import earlier_days, is_weekend
-from riskloom.operators.quality import Check, accepted, not_null, rejected, split
+from riskloom.operators.quality import Check, accepted, not_null, once, rejected
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -23,26 +23,33 @@ CHECKS = (
 OPENING_HOUR, CLOSING_HOUR = 7, 19
 FAMILIAR_DAYS = 30
 
-PATTERNS = Table(
-    "daily_access_patterns",
-    """process_date date, user_id string, resource_category string, access_frequency bigint,
-    avg_session_duration double, off_hours_access_count bigint, unusual_access_flag boolean,
-    privilege_escalation_flag boolean""",
+_USAGE = """process_date date, user_id string, resource_category string, access_frequency bigint,
+    avg_session_duration double, off_hours_access_count bigint"""
+USAGE = Table(
+    "history/resource_usage",
+    f"{_USAGE}, granted_level int",
     keys=("process_date", "user_id", "resource_category"),
     partition_by=("process_date",),
 )
+PATTERNS = Table(
+    "daily_access_patterns",
+    f"{_USAGE}, unusual_access_flag boolean, privilege_escalation_flag boolean",
+    keys=USAGE.keys,
+    partition_by=USAGE.partition_by,
+)
 
 
 def access_events(activities: DataFrame) -> DataFrame:
     return activities.filter(F.col("activity_type") == "ACCESS")
 
 
-def daily_access(activities: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
-    """Access per user, day of the period and resource category, judged against the user's earlier days."""
+def daily_usage(activities: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
+    """The valid accesses of the period per day, user and resource category."""
     time = "event_timestamp"
-    events = accepted(access_events(activities), CHECKS).filter(period.with_history().holds_time(time))
+    events = accepted(access_events(activities), CHECKS).filter(period.holds_time(time))
     off_hours = is_weekend(time) | (F.hour(time) < OPENING_HOUR) | (F.hour(time) >= CLOSING_HOUR)
-    narrowed = categorize(events, "resource_id", codes(lookups, "RESOURCE"), "resource_category", "OTHER").select(
+    distinct = once(
+        categorize(events, "resource_id", codes(lookups, "RESOURCE"), "resource_category", "OTHER"),
         "activity_id",
         F.to_date(time).alias("process_date"),
         "user_id",
@@ -51,24 +58,21 @@ def daily_access(activities: DataFrame, lookups: DataFrame, period: Period = ALL
         off_hours.alias("off_hours"),
         F.when(F.col("access_granted"), F.col("privilege_level")).alias("granted_level"),
     )
-    # Repeats do not matter to what history is asked, so only the period's own rows pay for removing them.
-    current, history = split(narrowed, period.holds_day("process_date"))
-    daily = (
-        current.distinct()
-        .unionByName(history)
-        .groupBy(*PATTERNS.keys)
-        .agg(
-            F.count("*").alias("access_frequency"),
-            F.avg("session_duration").alias("avg_session_duration"),
-            F.count_if("off_hours").alias("off_hours_access_count"),
-            F.max("granted_level").alias("granted_level"),
-        )
+    return distinct.groupBy(*USAGE.keys).agg(
+        F.count("*").alias("access_frequency"),
+        F.avg("session_duration").alias("avg_session_duration"),
+        F.count_if("off_hours").alias("off_hours_access_count"),
+        F.max("granted_level").alias("granted_level"),
     )
+
+
+def flagged_usage(usage: DataFrame) -> DataFrame:
+    """Each day's usage, judged against the user's earlier days."""
     was_active = F.count("*").over(earlier_days(["user_id"], "process_date", FAMILIAR_DAYS)) > 0
     is_familiar = F.count("*").over(earlier_days(["user_id", "resource_category"], "process_date", FAMILIAR_DAYS)) > 0
     escalated = F.col("granted_level") > F.max("granted_level").over(earlier_days(["user_id"], "process_date"))
     flags = {"unusual_access_flag": was_active & ~is_familiar, "privilege_escalation_flag": escalated.eqNullSafe(True)}
-    return PATTERNS.conform(daily.withColumns(flags)).filter(period.holds_day("process_date"))
+    return PATTERNS.conform(usage.withColumns(flags))
 
 
 def escalation_alerts(patterns: DataFrame) -> DataFrame:
@@ -80,10 +84,10 @@ def run_access_patterns(context: JobContext, period: Period = ALL_DAYS) -> Repor
     """Summarise the period's resource access, and alert on each escalation of privilege."""
     source, warehouse = context.source, context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        activities = source.read("user_activities")
-        patterns = daily_access(activities, source.read("reference_data"), period)
+        activities, lookups = source.read("user_activities"), source.read("reference_data")
+        usage = context.history(USAGE, period, lambda days: daily_usage(activities, lookups, days))
         stored, _ = context.together(
-            lambda: warehouse.replace_days(PATTERNS, patterns, period),
+            lambda: warehouse.replace_days(PATTERNS, flagged_usage(usage), period),
             lambda: context.quarantine(JOB_ID, rejected(access_events(activities), CHECKS), period, "event_timestamp"),
         )
         context.together(

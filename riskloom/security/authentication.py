@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import share_of
 from riskloom.operators.ordered import running_totals, summed
 from riskloom.operators.quality import accepted, in_range, not_null, once, passes_all, rejected
-from riskloom.operators.skew import find_hot_keys
+from riskloom.operators.skew import HotKeys, by_key, find_hot_keys
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -54,15 +54,12 @@ def daily_logins(activities: DataFrame) -> DataFrame:
     )
 
 
-def risk_indicators(activities: DataFrame) -> DataFrame:
-    """Per user and day: the failure rate, the longest run of failures, and the devices never seen before."""
-    logins, failed = _accepted_logins(activities), F.col("auth_result").eqNullSafe("FAILURE")
-    attempts = once(logins, "activity_id", *KEYS, "event_timestamp", "auth_result")
-
-    # The failures of one run are those with the same number of other attempts before them.
+def _failure_runs(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
+    """The failures of one run are those with the same number of other attempts before them."""
+    failed = F.col("auth_result").eqNullSafe("FAILURE")
     run_number = {"run": summed((~failed).cast("int"))}
-    failures = (
-        running_totals(attempts, find_hot_keys(logins, *KEYS), ["event_timestamp", "activity_id"], run_number)
+    return (
+        running_totals(deliveries.distinct(), hot, ["event_timestamp", "activity_id"], run_number)
         .groupBy(*KEYS, "run")
         .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failures"))
         .groupBy(*KEYS)
@@ -71,6 +68,13 @@ def risk_indicators(activities: DataFrame) -> DataFrame:
             F.max("failures").alias("longest_failure_run"),
         )
     )
+
+
+def risk_indicators(activities: DataFrame) -> DataFrame:
+    """Per user and day: the failure rate, the longest run of failures, and the devices never seen before."""
+    logins = _accepted_logins(activities)
+    attempts = logins.select("activity_id", *KEYS, "event_timestamp", "auth_result")
+    failures = by_key(attempts, find_hot_keys(attempts, *KEYS), _failure_runs)
     new_devices = (
         logins.dropna(subset="device_fingerprint")
         .groupBy("user_id", "device_fingerprint")

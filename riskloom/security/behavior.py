@@ -1,5 +1,7 @@
 """Behaviour profiles: each user's day against the hours and locations that were typical of them before."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,10 +194,16 @@ def refresh_current_baselines(warehouse: Warehouse, baselines: DataFrame, refres
     warehouse.publish(CURRENT_BASELINES, update_from(stored, updates, ["user_id"]))
 
 
+def _covered_by(period: Period) -> Period:
+    """The period and, if it holds a Monday, the earlier days that its baselines cover."""
+    days_to_monday = -period.first.weekday() % 7
+    return period.with_history(7 * BASELINE_WEEKS) if days_to_monday <= (period.last - period.first).days else period
+
+
 def run_baseline_build(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Write the weekly behaviour baselines dated in the period."""
     with context.ledger.run("behavior_baseline_build", period) as report:
-        covered = period.with_history(7 * BASELINE_WEEKS).holds_time("event_timestamp")
+        covered = _covered_by(period).holds_time("event_timestamp")
         baselines = weekly_baselines(activity_slots(context.source.read("user_activities").filter(covered)))
         report.update(summarize(context.warehouse.replace_days(BASELINES, baselines, period)))
     return report
@@ -205,12 +213,17 @@ def run_behavior_profiles(context: JobContext, period: Period = ALL_DAYS) -> Rep
     """Grade each user's days in the period, alert on anomalies, and refresh the baselines of those who changed."""
     warehouse = context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        activities = context.source.read("user_activities").filter(period.with_history().holds_time("event_timestamp"))
-        history, _ = context.together(
-            lambda: activity_slots(activities),
+        activities = context.source.read("user_activities")
+
+        @cache
+        def slots_of(days: Period) -> DataFrame:
+            return activity_slots(activities.filter(days.holds_time("event_timestamp")))
+
+        baselines, _ = context.together(
+            lambda: context.history(BASELINES, period, lambda days: weekly_baselines(slots_of(_covered_by(days)))),
             lambda: context.quarantine(JOB_ID, rejected(activities, CHECKS), period, "event_timestamp"),
         )
-        baselines, slots = materialize(weekly_baselines(history)), history.filter(period.holds_day("process_date"))
+        slots = slots_of(period)
         stored = warehouse.replace_days(PROFILES, daily_profiles(slots, baselines), period)
         context.together(
             lambda: refresh_current_baselines(warehouse, baselines, baseline_refreshes(stored, slots)),

@@ -29,7 +29,7 @@ def run_security_chain(context: JobContext, period: Period) -> Report:
         step(threats.JOB_ID, threats.run_threat_intelligence, deadline_hours=1.5),
         step(behavior.JOB_ID, behavior.run_behavior_profiles, needs=(access.JOB_ID, threats.JOB_ID), deadline_hours=2),
     ]
-    return run_chain(context, steps)
+    return run_chain(context, "security_chain", period, steps)
 
 
 def security_metrics(context: JobContext, period: Period) -> DataFrame:

@@ -19,7 +19,8 @@ def _indicators(source: Source) -> DataFrame:
 
 
 def _daily_threats(source: Source) -> DataFrame:
-    return threats.daily_threats(source.read("security_incidents"), _indicators(source), source.read("reference_data"))
+    incidents, lookups = source.read("security_incidents"), source.read("reference_data")
+    return threats.daily_threats(incidents, threats.vector_sightings(incidents, lookups), _indicators(source), lookups)
 
 
 def auth_analytics_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def security_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     activities, lookups = context.source.read("user_activities"), context.source.read("reference_data")
     slots = behavior.activity_slots(activities)
     raised = [
-        access.escalation_alerts(access.daily_access(activities, lookups, Period(last=AS_OF))),
+        access.escalation_alerts(access.flagged_usage(access.daily_usage(activities, lookups, Period(last=AS_OF)))),
         threats.critical_threat_alerts(_daily_threats(context.source)),
         behavior.anomaly_alerts(behavior.daily_profiles(slots, behavior.weekly_baselines(slots))),
     ]

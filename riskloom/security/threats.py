@@ -30,6 +30,11 @@ COUNTERS = {
     "new_threat_vectors": "count_if(new_threat_vectors > 0)",
 }
 
+SIGHTINGS = Table(
+    "history/threat_vectors",
+    "process_date date, threat_category string, threat_vector string",
+    partition_by=("process_date",),
+)
 INTELLIGENCE = Table(
     "daily_threat_intelligence",
     """process_date date, threat_category string, incident_count bigint, avg_severity double,
@@ -50,19 +55,26 @@ def distinct_incidents(incidents: DataFrame) -> DataFrame:
     return accepted(incidents, CHECKS).distinct()
 
 
+def _categorized(incidents: DataFrame, lookups: DataFrame, period: Period) -> DataFrame:
+    in_period = incidents.filter(period.holds_time("event_timestamp"))
+    dated = in_period.withColumn("process_date", F.to_date("event_timestamp"))
+    return categorize(dated, "incident_type", codes(lookups, "THREAT"), "threat_category", "OTHER")
+
+
+def vector_sightings(incidents: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
+    """The threat vectors of each day and category."""
+    with_vector = accepted(incidents, CHECKS).dropna(subset="threat_vector")
+    return SIGHTINGS.conform(_categorized(with_vector, lookups, period)).distinct()
+
+
 def daily_threats(
-    incidents: DataFrame, indicators: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS
+    incidents: DataFrame, sightings: DataFrame, indicators: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS
 ) -> DataFrame:
     """Incidents per day of the period and threat category, compared with the days before."""
-    keys, time = list(INTELLIGENCE.keys), "event_timestamp"
-
-    def categorized(rows: DataFrame, days: Period) -> DataFrame:
-        dated = rows.filter(days.holds_time(time)).withColumn("process_date", F.to_date(time))
-        return categorize(dated, "incident_type", codes(lookups, "THREAT"), "threat_category", "OTHER")
-
+    keys = list(INTELLIGENCE.keys)
     recent = F.sum("incident_count").over(earlier_days(["threat_category"], "process_date", TREND_DAYS))
     daily = (
-        categorized(distinct_incidents(incidents), period.with_history(TREND_DAYS))
+        _categorized(distinct_incidents(incidents), lookups, period.with_history(TREND_DAYS))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("incident_count"),
@@ -72,10 +84,7 @@ def daily_threats(
         .withColumn("trend_score", TREND_DAYS * F.col("incident_count") / recent)
     )
     new_vectors = (
-        categorized(accepted(incidents, CHECKS).dropna(subset="threat_vector"), period.with_history())
-        .groupBy("threat_vector", "threat_category")
-        .agg(F.min("process_date").alias("process_date"))
-        .withColumn("first_day", F.min("process_date").over(Window.partitionBy("threat_vector")))
+        sightings.withColumn("first_day", F.min("process_date").over(Window.partitionBy("threat_vector")))
         .groupBy(*keys)
         .agg(F.count_if(F.col("process_date") == F.col("first_day")).alias("new_threat_vectors"))
     )
@@ -108,12 +117,13 @@ def run_threat_intelligence(context: JobContext, period: Period = ALL_DAYS) -> R
     """Take in the threat feed, score the period's incidents by category, alert, and update the threat landscape."""
     source, warehouse = context.source, context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        incidents = source.read("security_incidents")
-        context.together(
+        incidents, lookups = source.read("security_incidents"), source.read("reference_data")
+        sightings, *_ = context.together(
+            lambda: context.history(SIGHTINGS, period, lambda days: vector_sightings(incidents, lookups, days)),
             lambda: run_threat_feed_ingest(context),
             lambda: context.quarantine(JOB_ID, rejected(incidents, CHECKS), period, "event_timestamp"),
         )
-        threats = daily_threats(incidents, warehouse.read(INDICATORS), source.read("reference_data"), period)
+        threats = daily_threats(incidents, sightings, warehouse.read(INDICATORS), lookups, period)
         stored = warehouse.replace_days(INTELLIGENCE, threats, period)
         context.together(
             lambda: warehouse.append_new(ALERTS, critical_threat_alerts(stored)),

@@ -11,6 +11,7 @@ from riskloom.functions.grading import first_match
 # The order in which entries were delivered.
 DELIVERY_ORDER = ("received_at", "payload_id", "position")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME_WITH_ZONE = r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)"
 
@@ -30,8 +31,8 @@ def strict_timestamp(text: Column) -> Column:
 class Feed:
     """The layout of one service's payloads.
 
-    `fields` declares an entry of the payload's `array`. Its scalars are read as text, so that one bad value spoils
-    nothing else, and `convert` turns the entry into a typed struct.
+    `fields` declares an entry of the payload's `array`. Entries are read one by one and their scalars as text, so
+    that one bad value spoils nothing else, and `convert` turns the entry into a typed struct.
     """
 
     name: str
@@ -40,7 +41,8 @@ class Feed:
     convert: Callable[[Column], Column]
 
     def entries(self, body: Column) -> Column:
-        return F.transform(F.from_json(body, f"{self.array} array<struct<{self.fields}>>")[self.array], self.convert)
+        texts = F.from_json(body, f"{self.array} array<string>", _STRICT_JSON)[self.array]
+        return F.transform(F.transform(texts, lambda text: F.from_json(text, self.fields)), self.convert)
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,12 @@ def parse_feeds(payloads: DataFrame, feeds: Sequence[Feed], required: Sequence[s
     body, entries = F.col("body"), F.col("entries")
     # Spark's parser stops at the end of the first value; inside brackets it has to accept all of the text.
     is_json = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
-    strict = F.from_json(body, "_fault string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_fault"})
     converted = F.coalesce(*(F.when(F.col("feed") == feed.name, feed.entries(body)) for feed in feeds))
-    outcome = F.struct((is_json & strict["_fault"].isNull()).alias("is_json"), converted.alias("entries"))
+    outcome = F.struct(is_json.alias("is_json"), converted.alias("entries"))
     # Filters are not pushed through a generator, so each body is parsed once however many conditions read it.
     parsed = payloads.filter(F.col("feed").isin([feed.name for feed in feeds])).select("*", F.inline(F.array(outcome)))
 
-    faults = {"INVALID_JSON": ~F.col("is_json"), "NO_ENTRY_ARRAY": entries.isNull()}
+    faults = {"INVALID_JSON": ~F.col("is_json"), "NO_READABLE_ARRAY": entries.isNull()}
     faults |= {f"BAD_{name.upper()}": F.exists(entries[name], F.isnull) for name in required}
     checked = parsed.withColumn("fault", first_match(faults, None))
     usable = checked.filter(F.col("fault").isNull()).select(

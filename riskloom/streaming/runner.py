@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.plans.context import Counters, JobContext, summarize
 from riskloom.plans.ledger import Report
+from riskloom.scratch import scratch_scope
 from riskloom.sinks.warehouse import Table
 from riskloom.streaming.batches import MicroBatch, current_rows
 
@@ -37,12 +38,15 @@ class StreamJob:
 def follow(
     context: JobContext,
     job_id: str,
-    trigger: str,
+    trigger: str | None,
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Hand each batch of the stream to `write`, until the input is used up or the stream is stopped."""
+    """Hand each batch of the stream to `write`, until the input is used up.
+
+    In a continuous context, a stream that has a trigger goes on until it is stopped.
+    """
     files = context.warehouse.files
     checkpoint, started = f"{context.checkpoint_path}/{job_id}", f"{context.warehouse.path}/_streams/{job_id}"
     if files.exists(started) and not files.exists(checkpoint):
@@ -51,11 +55,12 @@ def follow(
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         if not files.exists(started):
             files.create_text(started, checkpoint)
-        write(rows, batch_id)
+        with scratch_scope(context.spark):
+            write(rows, batch_id)
 
     writer = stream.writeStream.queryName(f"{job_id} in {context.warehouse.path}").foreachBatch(write_batch)
-    paced = writer.trigger(processingTime=trigger) if context.continuous else writer.trigger(availableNow=True)
-    query = paced.start(outputMode=output_mode, checkpointLocation=checkpoint)
+    pace = {"processingTime": trigger} if context.continuous and trigger else {"availableNow": True}
+    query = writer.trigger(**pace).start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -160,6 +160,7 @@ def _payloads(draw: _Draws) -> list[dict]:
     for row in rows:
         array, fields = layouts[row["feed"]]
         entries = [draw.row(**fields) for _ in range(draw.randint(0, 4))]
+        entries += draw.choice([[]] * 20 + [[None], [7]])
         body = json.dumps({array: entries}, indent=draw.choice([None, 1]))
         spoiled = [body[:-1], body + " junk", body.replace('"', "'"), f"[{body}]", "{}", "<html>", "", None]
         row["body"] = draw.choice(spoiled) if draw.random() < 0.25 else body

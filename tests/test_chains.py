@@ -76,15 +76,19 @@ def test_a_chain_resumes_where_it_stopped_and_reports_run_times(context_of):
         for name, hours in [("a", 1), ("b", 2.5), ("c", 1e-12)]
     ]
     with pytest.raises(SimulatedStop):
-        run_chain(context, steps)
+        run_chain(context, "chain", january(1, 1), steps)
     failing.clear()
-    assert list(run_chain(context, steps)) == ["b", "c"]
+    assert list(run_chain(context, "chain", january(1, 1), steps)) == ["b", "c"]
     run_times = context.warehouse.read(RUN_TIMES)
     assert values(run_times, "job_id", "deadline_missed") == [("a", False), ("b", False), ("c", True)]
 
-    assert list(run_chain(context, steps)) == ["a", "b", "c"]
-    record(context, "a")
-    assert list(run_chain(context, steps)) == ["b", "c"]
+    assert list(run_chain(context, "chain", january(1, 1), steps)) == ["a", "b", "c"]
+
+    failing.add("c")
+    with pytest.raises(SimulatedStop):
+        run_chain(context, "chain", january(1, 1), steps)
+    failing.clear()
+    assert list(run_chain(context, "chain", january(2, 2), steps)) == ["a", "b", "c"]
 
 
 def test_the_financial_crime_chain_gives_the_same_after_a_stop(awkward_context, awkward_folder, monkeypatch):

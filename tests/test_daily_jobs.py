@@ -13,7 +13,7 @@ from riskloom.plans.defaults import AS_OF
 from riskloom.plans.period import Period
 from riskloom.security import access, alerts, authentication, behavior, threat_feed, threats
 from riskloom.sources.tables import SchemaMismatch
-from tests.support import assert_same_rows, at, by_sql, values
+from tests.support import assert_same_rows, at, by_sql, values, write_tables
 
 ONE_DAY = Period.of_day(date(2024, 1, 15))
 PIECES = [Period(last=date(2024, 1, 14)), ONE_DAY, Period(first=date(2024, 1, 15))]
@@ -90,6 +90,20 @@ def test_security_alerts_and_refreshed_baselines_survive_reruns(spark, sample_fo
     assert not context.warehouse.read(behavior.REFRESHES).isEmpty()
 
 
+def test_earlier_days_are_read_raw_once_and_from_their_summaries_after_that(spark, context_of, tmp_path):
+    def granted(day: int, level: int) -> dict:
+        access_event = {"activity_type": "ACCESS", "user_id": "ann", "resource_id": "r", "access_granted": True}
+        return {**access_event, "activity_id": day, "event_timestamp": at(f"2024-01-{day}"), "privilege_level": level}
+
+    first = context_of(user_activities=[granted(10, 5), granted(15, 3)])
+    access.run_access_patterns(first, ONE_DAY)
+    without_earlier_rows = write_tables(tmp_path / "later", user_activities=[granted(16, 4), granted(17, 6)])
+    later = JobContext(spark, without_earlier_rows, first.warehouse.path)
+    access.run_access_patterns(later, Period(first=date(2024, 1, 16)))
+    flags = values(later.warehouse.read(access.PATTERNS), "process_date", "privilege_escalation_flag")
+    assert [(day.day, flag) for day, flag in flags] == [(15, False), (16, False), (17, True)]
+
+
 def test_a_day_without_input_completes_with_no_rows(awkward_context):
     report = authentication.run_auth_analytics(awkward_context, Period.of_day(date(2024, 1, 2)))
     assert report == {"records_processed": 0, "validation_pass_rate": None}
