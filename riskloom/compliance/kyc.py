@@ -10,7 +10,7 @@ from riskloom.compliance.cases import DOCUMENT_NOTICE_DAYS
 from riskloom.compliance.profiles import update_profiles
 from riskloom.functions.arithmetic import or_zero, percentage
 from riskloom.functions.grading import first_match, grade
-from riskloom.operators.quality import Check, accepted, not_null, one_of, rejected, split
+from riskloom.operators.quality import accepted, not_before, not_null, one_of, rejected, split
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import Period
@@ -20,7 +20,7 @@ JOB_ID = "kyc_verification_daily"
 CHECKS = (
     *not_null("customer_id", "document_type", "verification_status"),
     one_of("verification_status", ["VERIFIED", "PENDING", "REJECTED", "EXPIRED"]),
-    Check("verification_date", "DATE", "verification_date <= expiry_date"),
+    not_before("expiry_date", "verification_date"),
 )
 
 # Each of these is worth an equal part of the completeness score.

@@ -95,11 +95,9 @@ def run_sessions(context: JobContext, gap_seconds: int = GAP_SECONDS) -> Report:
     gap = gap_seconds * SECOND
 
     def process(batch: MicroBatch) -> None:
-        dated = accepted(batch.rows, CHECKS).withColumn("event_date", F.to_date("event_timestamp"))
-        new, _ = context.together(
-            lambda: batch.admit(JOURNAL, once(dated, *CONTACT_COLUMNS, "event_date"), "event_timestamp"),
-            lambda: batch.quarantine(rejected(batch.rows, CHECKS)),
-        )
+        day = F.to_date("event_timestamp").alias("event_date")
+        contacts = once(accepted(batch.rows, CHECKS), *CONTACT_COLUMNS, day)
+        new = batch.take_in(JOURNAL, contacts, "event_timestamp", rejected(batch.rows, CHECKS))
         if not new.days:
             return
         recent = Period(first=min(new.days)).with_history(gap // DAY + 1)

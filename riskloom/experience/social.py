@@ -126,10 +126,7 @@ def run_social_sentiment(context: JobContext) -> Report:
         posts = distinct_posts(batch.rows).filter(F.length("content").between(1, LONGEST_TEXT))
         texts = posts.select("mention_id", "platform", "post_timestamp", "post_date", "content")
         scored = with_hits(texts, "content", context.source.read("reference_data"))
-        new, _ = context.together(
-            lambda: batch.admit(SCORED_POSTS, scored, "post_timestamp"),
-            lambda: batch.quarantine(parse_posts(batch.rows).skipped),
-        )
+        new = batch.take_in(SCORED_POSTS, scored, "post_timestamp", parse_posts(batch.rows).skipped)
         batch.revise(MOOD, daily_mood(new.with_related(MOOD.keys)), new.days)
 
     return run_stream(context, JOB, context.source.stream("landed_feeds"), process)

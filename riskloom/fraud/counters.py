@@ -103,10 +103,7 @@ def run_expiring_counters(context: JobContext) -> Report:
 
     def process(batch: MicroBatch) -> None:
         transactions = once(accepted(batch.rows, checks), *velocity.INPUT_COLUMNS, transaction_date())
-        new, _ = context.together(
-            lambda: batch.admit(JOURNAL, transactions, "transaction_timestamp"),
-            lambda: batch.quarantine(rejected(batch.rows, checks)),
-        )
+        new = batch.take_in(JOURNAL, transactions, "transaction_timestamp", rejected(batch.rows, checks))
         if not new.rows.isEmpty():
             _advance(batch, new)
 

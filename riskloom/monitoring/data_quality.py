@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.merge import stack
-from riskloom.operators.quality import Check, in_range, length_in_range, not_null, one_of, score_checks
+from riskloom.operators.quality import (
+    Check,
+    in_range,
+    length_in_range,
+    not_before,
+    not_null,
+    one_of,
+    plausible_date,
+    score_checks,
+)
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.sinks.warehouse import Table
@@ -39,9 +48,6 @@ DEFAULT_CHECKS = {
     ),
 }
 
-# An earlier date comes from a clock that was reset or a field that was mistyped.
-EARLIEST_DATE = date(2000, 1, 1)
-
 REPORT = Table(
     "data_quality_report",
     """table_name string, column_name string, check_type string, passed bigint, failed bigint, pass_rate double,
@@ -51,19 +57,15 @@ REPORT = Table(
 
 
 def date_checks(as_of: date) -> dict[str, tuple[Check, ...]]:
-    """Checks that recorded dates lie between `EARLIEST_DATE` and `as_of`, and come in a possible order."""
-
-    def plausible(column: str) -> Check:
-        return Check(column, "DATE", f"to_date({column}) BETWEEN DATE '{EARLIEST_DATE}' AND DATE '{as_of}'")
-
-    def not_before(column: str, earlier: str) -> Check:
-        return Check(column, "DATE_ORDER", f"{column} >= {earlier}")
-
+    """Checks that recorded dates are plausible as of a day, and come in a possible order."""
     return {
-        "user_activities": (plausible("event_timestamp"),),
-        "sanctions_lists": (plausible("effective_date"),),
-        "customer_documents": (plausible("verification_date"), not_before("expiry_date", "verification_date")),
-        "case_management": (plausible("created_date"), not_before("last_activity_date", "created_date")),
+        "user_activities": (plausible_date("event_timestamp", as_of),),
+        "sanctions_lists": (plausible_date("effective_date", as_of),),
+        "customer_documents": (
+            plausible_date("verification_date", as_of),
+            not_before("expiry_date", "verification_date"),
+        ),
+        "case_management": (plausible_date("created_date", as_of), not_before("last_activity_date", "created_date")),
     }
 
 

@@ -8,6 +8,7 @@ from an equi-join on those segments, and only they are scored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import find_hot_keys, fits_broadcast, salted_join
 from riskloom.scratch import materialize
 
 
@@ -19,49 +20,71 @@ def similar_texts(left: DataFrame, right: DataFrame, min_score: int) -> DataFram
     """
     if not 50 < min_score <= 100:
         raise ValueError("min_score must be above 50 and at most 100")
-    (left_text,), (right_text,) = left.columns, right.columns
-    size, segment, edits = F.col("size"), F.col("segment"), F.col("edits")
-
-    def most_edits(length: Column) -> Column:
-        """The edits allowed against the longest text that can still match one of this length."""
-        return F.floor(length * (100 - min_score) / min_score).cast("int")
-
-    def segment_key(text: str, shift: Column) -> Column:
-        start, end = (F.floor(edge.cast("bigint") * size / (most_edits(size) + 1)) for edge in (segment, segment + 1))
-        return F.xxhash64(size, segment, F.substring(text, start + shift + 1, end - start)).alias("key")
-
-    index = materialize(
-        _with_letter_bits(right.distinct(), "right_bits")
-        .withColumn("size", F.length(right_text))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), most_edits(size))))
-        .select(right_text, "right_bits", "size", segment_key(right_text, F.lit(0)))
-    )
-
-    length = F.length(left_text)
-    surplus = length - size
-    # Some intact segment has exactly as many edits before it as segments, which bounds its shift from both sides.
-    shifts = F.sequence(F.greatest(-segment, surplus - edits + segment), F.least(segment, surplus + edits - segment))
-    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = left.distinct().repartition(partitions, F.xxhash64(left_text))
-    probes = (
-        _with_letter_bits(spread, "left_bits")
-        .withColumn("size", F.explode(F.sequence(length - most_edits(length), length + most_edits(length))))
-        .withColumn("edits", F.floor(F.greatest(length, size) * (100 - min_score) / 100).cast("int"))
-        .filter(F.abs(surplus) <= edits)
-        # n characters of text can have no more than the square root of 2n different lengths.
-        .join(F.broadcast(index.select("size").distinct()), "size", "left_semi")
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
-        .withColumn("shift", F.explode(shifts))
-        .select(left_text, "left_bits", "edits", segment_key(left_text, F.col("shift")))
-    )
+    (left_text,), (right_text,), edits = left.columns, right.columns, F.col("edits")
+    index = materialize(_index(right, min_score))
+    probes = _probes(left, index.select("size").distinct(), min_score)
+    # The planner takes the probes for as few as their texts, and would broadcast them rather than a large index.
+    hinted = index if fits_broadcast(index) else index.hint("merge")
+    candidates = salted_join(probes, hinted, ["key"], find_hot_keys(index, "key"), left_text, "inner")
 
     shared = F.bit_count(F.col("left_bits").bitwiseAND(F.col("right_bits")))
     unshared = F.greatest(F.bit_count("left_bits"), F.bit_count("right_bits")) - shared
     distance = F.when(unshared <= edits, F.call_function("levenshtein", F.col(left_text), F.col(right_text), edits))
-    longer = F.greatest(length, size)
+    longer = F.greatest(F.length(left_text), "size")
     score = F.floor(100 * (longer - distance) / longer).cast("int").alias("match_score")
-    return probes.join(index, "key").filter(distance >= 0).select(left_text, right_text, score).distinct()
+    return candidates.filter(distance >= 0).select(left_text, right_text, score).distinct()
+
+
+def _allowed_edits(longer_length: Column, min_score: int) -> Column:
+    return F.floor(longer_length * (100 - min_score) / 100).cast("int")
+
+
+def _longest_match(length: Column, min_score: int) -> Column:
+    return F.floor(length * 100 / min_score).cast("int")
+
+
+def _each_segment() -> Column:
+    return F.explode(F.sequence(F.lit(0), "edits"))
+
+
+def _key(text: str, shift: Column | int) -> Column:
+    """The hash of what stands `shift` places from where a text of `size` characters has its `segment`."""
+    segment, size = F.col("segment"), F.col("size").cast("bigint")
+    start, end = (F.floor(edge * size / (F.col("edits") + 1)) for edge in (segment, segment + 1))
+    return F.xxhash64(size, "edits", segment, F.substring(text, start + shift + 1, end - start)).alias("key")
+
+
+def _index(texts: DataFrame, min_score: int) -> DataFrame:
+    """The keys of each text, for each number of edits that a partner's length can allow."""
+    (text,), size = texts.columns, F.col("size")
+    edits = F.sequence(_allowed_edits(size, min_score), _allowed_edits(_longest_match(size, min_score), min_score))
+    sized = _with_letter_bits(texts.distinct(), "right_bits").withColumn("size", F.length(text))
+    segmented = sized.withColumn("edits", F.explode(edits)).withColumn("segment", _each_segment())
+    return segmented.select(text, "right_bits", size, _key(text, 0))
+
+
+def _probes(texts: DataFrame, sizes: DataFrame, min_score: int) -> DataFrame:
+    """The keys under which each text's partners can stand in the index, which has texts of the given `sizes`.
+
+    Some intact segment has no more edits before it, and no more after it, than segments. Each edit moves what
+    follows by at most one place, which leaves few shifts to try.
+    """
+    (text,), size = texts.columns, F.col("size")
+    length, before, after = F.length(text), F.col("segment"), F.col("edits") - F.col("segment")
+    shifts = F.sequence(F.greatest(-before, length - size - after), F.least(before, length - size + after))
+    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partner_sizes = F.sequence(length - _allowed_edits(length, min_score), _longest_match(length, min_score))
+    return (
+        _with_letter_bits(texts.distinct().repartition(partitions, F.xxhash64(text)), "left_bits")
+        .withColumn("size", F.explode(partner_sizes))
+        # n characters of text can have no more than the square root of 2n different lengths.
+        .join(F.broadcast(sizes), "size", "left_semi")
+        .withColumn("edits", _allowed_edits(F.greatest(length, size), min_score))
+        .withColumn("segment", _each_segment())
+        .withColumn("shift", F.explode(shifts))
+        .select(text, "left_bits", "edits", _key(text, F.col("shift")))
+    )
 
 
 def _with_letter_bits(texts: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -46,6 +47,15 @@ def one_of(column: str, values: Iterable[str]) -> Check:
     return Check(column, "ENUM", f"{column} IN ({', '.join(map(repr, values))})")
 
 
+def plausible_date(column: str, latest: date) -> Check:
+    """A date or time before the year 2000 comes from a clock that was reset or a field that was mistyped."""
+    return Check(column, "DATE", f"to_date({column}) BETWEEN DATE '2000-01-01' AND DATE '{latest}'")
+
+
+def not_before(column: str, earlier: str) -> Check:
+    return Check(column, "DATE_ORDER", f"{column} >= {earlier}")
+
+
 def passes_all(checks: Sequence[Check]) -> Column:
     return reduce(and_, (check.passes for check in checks), F.lit(True))
 

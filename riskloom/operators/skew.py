@@ -90,10 +90,12 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all the facts of a hot key.
 
-    A lookup small enough for Spark to broadcast needs nothing more. Otherwise a hot key's facts are spread by the
-    hash of `spread_by` and its lookup rows are repeated once per salt, so there should be few of those.
+    A lookup that is small enough is broadcast. Otherwise a hot key's facts are spread by the hash of `spread_by`
+    and its lookup rows are repeated once per salt.
     """
-    if fits_broadcast(lookup) or not hot:
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    if not hot:
         return facts.join(lookup, list(on), how)
     salt, last_salt = F.pmod(F.hash(spread_by), F.lit(hot.blocks)), hot.blocks - 1
     salted = facts.withColumn("_salt", F.when(hot.holds, salt).otherwise(0))

@@ -1,14 +1,12 @@
 """Where a job reads, writes and keeps its checkpoints, and the few steps that all jobs share."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.ml.registry import ModelRegistry
 from riskloom.plans.ledger import Ledger, Report
 from riskloom.plans.period import Period
@@ -82,7 +80,4 @@ class JobContext:
         return self.warehouse.read(table, period.with_history())
 
     def together(self, *steps: Callable[[], object]) -> list:
-        """Submit independent steps at once, so that small writes do not leave the cluster idle one after another."""
-        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-            futures = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        return together(self.spark, *steps)

@@ -1,10 +1,12 @@
 """Access patterns: who used which kind of resource, and whether that was unusual or an escalation of privilege."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import earlier_days, is_weekend
-from riskloom.operators.quality import Check, accepted, not_null, once, rejected
+from riskloom.operators.quality import accepted, not_null, once, plausible_date, rejected
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -15,11 +17,6 @@ from riskloom.sources.lookups import categorize, codes
 JOB_ID = "access_patterns_daily"
 COUNTERS = {"unusual_access": "count_if(unusual_access_flag)"}
 
-# An earlier time comes from a clock that was reset.
-CHECKS = (
-    *not_null("user_id", "resource_id"),
-    Check("event_timestamp", "DATE", "event_timestamp >= TIMESTAMP '2000-01-01 00:00:00Z'"),
-)
 OPENING_HOUR, CLOSING_HOUR = 7, 19
 FAMILIAR_DAYS = 30
 
@@ -39,14 +36,17 @@ PATTERNS = Table(
 )
 
 
-def access_events(activities: DataFrame) -> DataFrame:
-    return activities.filter(F.col("activity_type") == "ACCESS")
+def validate(activities: DataFrame, as_of: date = date.max) -> tuple[DataFrame, DataFrame]:
+    """The valid resource accesses, and the others with their `dq_errors`. None can lie after `as_of`."""
+    accesses = activities.filter(F.col("activity_type") == "ACCESS")
+    checks = (*not_null("user_id", "resource_id"), plausible_date("event_timestamp", as_of))
+    return accepted(accesses, checks), rejected(accesses, checks)
 
 
-def daily_usage(activities: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
+def daily_usage(valid: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
     """The valid accesses of the period per day, user and resource category."""
     time = "event_timestamp"
-    events = accepted(access_events(activities), CHECKS).filter(period.holds_time(time))
+    events = valid.filter(period.holds_time(time))
     off_hours = is_weekend(time) | (F.hour(time) < OPENING_HOUR) | (F.hour(time) >= CLOSING_HOUR)
     distinct = once(
         categorize(events, "resource_id", codes(lookups, "RESOURCE"), "resource_category", "OTHER"),
@@ -80,15 +80,15 @@ def escalation_alerts(patterns: DataFrame) -> DataFrame:
     return as_alerts(patterns.filter("privilege_escalation_flag"), "PRIVILEGE_ESCALATION", JOB_ID, **details)
 
 
-def run_access_patterns(context: JobContext, period: Period = ALL_DAYS) -> Report:
+def run_access_patterns(context: JobContext, period: Period = ALL_DAYS, as_of: date = date.max) -> Report:
     """Summarise the period's resource access, and alert on each escalation of privilege."""
     source, warehouse = context.source, context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        activities, lookups = source.read("user_activities"), source.read("reference_data")
-        usage = context.history(USAGE, period, lambda days: daily_usage(activities, lookups, days))
+        valid, invalid = validate(source.read("user_activities"), as_of)
+        usage = context.history(USAGE, period, lambda days: daily_usage(valid, source.read("reference_data"), days))
         stored, _ = context.together(
             lambda: warehouse.replace_days(PATTERNS, flagged_usage(usage), period),
-            lambda: context.quarantine(JOB_ID, rejected(access_events(activities), CHECKS), period, "event_timestamp"),
+            lambda: context.quarantine(JOB_ID, invalid, period, "event_timestamp"),
         )
         context.together(
             lambda: warehouse.append_new(ALERTS, escalation_alerts(stored)),

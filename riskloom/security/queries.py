@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.merge import stack
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import AS_OF, REPORTING_PERIOD
-from riskloom.plans.period import Period
 from riskloom.scratch import materialize
 from riskloom.security import access, alerts, authentication, behavior, chain, threat_feed, threats
 from riskloom.sources.tables import Source
@@ -43,7 +42,7 @@ def auth_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def access_patterns_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resource access per user, day and category, with unusual access and privilege escalation flagged."""
     context = JobContext.temporary(spark, sf_dir)
-    access.run_access_patterns(context, Period(last=AS_OF))
+    access.run_access_patterns(context, as_of=AS_OF)
     return context.warehouse.read(access.PATTERNS)
 
 
@@ -109,9 +108,10 @@ def security_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The privilege, threat and behaviour alerts of all days."""
     context = JobContext.temporary(spark, sf_dir)
     activities, lookups = context.source.read("user_activities"), context.source.read("reference_data")
+    accesses, _ = access.validate(activities, AS_OF)
     slots = behavior.activity_slots(activities)
     raised = [
-        access.escalation_alerts(access.flagged_usage(access.daily_usage(activities, lookups, Period(last=AS_OF)))),
+        access.escalation_alerts(access.flagged_usage(access.daily_usage(accesses, lookups))),
         threats.critical_threat_alerts(_daily_threats(context.source)),
         behavior.anomaly_alerts(behavior.daily_profiles(slots, behavior.weekly_baselines(slots))),
     ]

@@ -17,6 +17,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.operators.merge import not_in, stack
 from riskloom.operators.ranking import last_row
 from riskloom.plans.period import ALL_DAYS
@@ -113,6 +114,11 @@ class MicroBatch:
         added = self.warehouse.read(journal, days).filter(F.col("batch_id") == self.batch_id)
         return Admitted(self.warehouse, self.batch_id, (journal,), days, added)
 
+    def take_in(self, journal: Table, rows: DataFrame, time: str, rejected: DataFrame) -> Admitted:
+        """Admit the batch's usable rows, and quarantine its rejected ones meanwhile."""
+        steps = (lambda: self.admit(journal, rows, time)), (lambda: self.quarantine(rejected))
+        return together(self.warehouse.spark, *steps)[0]
+
     def append(self, table: Table, rows: DataFrame, days: Container[date]) -> None:
         """Append rows that no other batch produces and that all lie in the given days."""
         replayed = self.warehouse.read(table, days).filter(F.col("batch_id") == self.batch_id)
