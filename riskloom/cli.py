@@ -31,7 +31,7 @@ from riskloom.fraud import (
     velocity,
     work_queue,
 )
-from riskloom.fraud.chain import run_realtime_chain
+from riskloom.fraud.chain import run_realtime_chain, run_settling
 from riskloom.fraud.closed_windows import run_closed_windows
 from riskloom.monitoring import data_quality, freshness
 from riskloom.plans.context import JobContext
@@ -45,6 +45,7 @@ from riskloom.sources.tables import Source
 
 JOBS = {
     "realtime-chain": run_realtime_chain,
+    "realtime-settling": run_settling,
     "fraud-detection": detection.run_fraud_detection,
     "fraud-rate-monitor": rate_monitor.run_rate_monitor,
     "velocity-baselines": velocity.run_baseline_build,

@@ -9,8 +9,9 @@ from riskloom.functions.grading import first_match
 from riskloom.operators.merge import insert_missing
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
+from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, strict_date
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, payloads_since, strict_date
 
 JOB_ID = "sanctions_list_merge"
 ENTRY_FIELDS = ("entity_name", "entity_type", "effective_date", "sanction_type")
@@ -70,12 +71,12 @@ def merge_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
     return MERGE_LOG.conform(both.withColumns(changes))
 
 
-def run_list_merge(context: JobContext) -> Report:
-    """Upsert the landed sanctions feeds into the stored list. Without usable feeds the list stays as it is."""
-    source, warehouse = context.source, context.warehouse
-    with context.ledger.run(JOB_ID) as report:
+def run_list_merge(context: JobContext, period: Period = ALL_DAYS) -> Report:
+    """Upsert the sanctions feeds landed since the period began into the stored list. Missing feeds are no error."""
+    source, warehouse, days = context.source, context.warehouse, context.ledger.outstanding(JOB_ID, period)
+    with context.ledger.run(JOB_ID, days) as report:
         stored = insert_missing(warehouse.read(LIST), LIST.conform(source.read("sanctions_lists")), LIST.keys)
-        parsed = parse_listings(source.read_optional("landed_feeds"))
+        parsed = parse_listings(payloads_since(source, days.first))
         context.together(
             lambda: warehouse.publish(MERGE_LOG, merge_listings(stored, parsed.entries)),
             lambda: context.quarantine("sanctions_payloads", parsed.skipped),

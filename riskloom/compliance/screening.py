@@ -172,7 +172,10 @@ def run_sanctions_screening(context: JobContext, as_of: date) -> Report:
     source, warehouse, day = context.source, context.warehouse, Period.of_day(as_of)
     with context.ledger.run(JOB_ID, day) as report:
         profiles, cases = source.read("customer_profiles"), source.read_optional("case_management")
-        named, _ = context.together(lambda: with_name(profiles, "customer_name"), lambda: run_list_merge(context))
+        named, _ = context.together(
+            lambda: with_name(profiles, "customer_name"),
+            lambda: run_list_merge(context, Period.of_day(as_of - timedelta(1))),
+        )
         entries = warehouse.read(LIST)
         stored = warehouse.replace_days(SCREENING, screen_customers(named, entries, as_of), day)
         matched, cleared = split(stored, F.col("total_matches") > 0)

@@ -172,7 +172,7 @@ def run_sentiment_analysis(context: JobContext, period: Period = ALL_DAYS) -> Re
         events = source.read("interaction_events").filter(period.with_history(TREND_DAYS).holds_time(time))
         with_history, *_ = context.together(
             lambda: materialize(daily_sentiment(scored_messages(events, source.read("reference_data")))),
-            lambda: social.run_social_ingest(context),
+            lambda: social.run_social_ingest(context, period),
             lambda: context.quarantine(JOB_ID, rejected(communications(events), CHECKS), period, time),
         )
         analysis = with_history.filter(period.holds_day("process_date"))

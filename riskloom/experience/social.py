@@ -7,11 +7,14 @@ from riskloom.experience.lexicon import ALERT_SCORE, LONGEST_TEXT, hit_balance,
 from riskloom.operators.ranking import first_row
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
+from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, strict_timestamp
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, payloads_since, strict_timestamp
 from riskloom.streaming.batches import MicroBatch
 from riskloom.streaming.runner import StreamJob, run_stream
 
+INGEST_JOB_ID = "social_mentions_ingest"
+
 MENTIONS = Table(
     "social_media_mentions",
     """payload_id bigint, post_index int, platform string, author_handle string, post_timestamp timestamp,
@@ -106,11 +109,11 @@ def daily_mood(scored_posts: DataFrame) -> DataFrame:
     )
 
 
-def run_social_ingest(context: JobContext) -> Report:
-    """Insert the landed social posts that are not stored yet. Missing or unusable feeds are no error."""
-    warehouse = context.warehouse
-    with context.ledger.run("social_mentions_ingest") as report:
-        payloads, stored_before = context.source.read_optional("landed_feeds"), warehouse.read(MENTIONS).count()
+def run_social_ingest(context: JobContext, period: Period = ALL_DAYS) -> Report:
+    """Insert the social posts landed since the period began that are not stored yet. Missing feeds are no error."""
+    warehouse, days = context.warehouse, context.ledger.outstanding(INGEST_JOB_ID, period)
+    with context.ledger.run(INGEST_JOB_ID, days) as report:
+        payloads, stored_before = payloads_since(context.source, days.first), warehouse.read(MENTIONS).count()
         context.together(
             lambda: warehouse.append_new(MENTIONS, distinct_posts(payloads)),
             lambda: context.quarantine("social_payloads", parse_posts(payloads).skipped),

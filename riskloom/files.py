@@ -60,19 +60,21 @@ class Files:
 
     def create_temporary_folder(self, parent: str) -> str:
         """Make a new, uniquely named folder that goes away when the application ends."""
-        folder = f"{parent.rstrip('/')}/riskloom-{uuid.uuid4().hex}"
+        folder = self._create_unique_folder(parent)
         system, location = self._locate(folder)
-        system.mkdirs(location)
         system.deleteOnExit(location)
         return folder
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new, uniquely named folder that goes away when the block ends."""
-        folder = self.create_temporary_folder(parent)
-        try:
-            yield folder
-        finally:
-            system, location = self._locate(folder)
-            system.cancelDeleteOnExit(location)
-            system.delete(location, True)
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that goes away if the block succeeds."""
+        folder = self._create_unique_folder(parent)
+        yield folder
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
+    def _create_unique_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/riskloom-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        return folder

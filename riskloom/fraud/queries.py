@@ -31,6 +31,12 @@ from riskloom.sources.tables import Source
 from riskloom.streaming.batches import current_rows
 
 
+def _narrowed(rows: DataFrame, amount: str, *counts: str) -> DataFrame:
+    """The velocity tables leave room for any customer's totals; their results are given in the usual types."""
+    types = {amount: "decimal(15,2)", **dict.fromkeys(counts, "int")}
+    return rows.withColumns({column: F.col(column).cast(kind) for column, kind in types.items()})
+
+
 def fraud_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A graded alert for every transaction of the payment stream."""
     context = JobContext.temporary(spark, sf_dir)
@@ -54,7 +60,8 @@ def velocity_baseline_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's usual transaction pace."""
     context = JobContext.temporary(spark, sf_dir)
     velocity.run_baseline_build(context)
-    return context.warehouse.read(velocity.BASELINES)
+    baselines = context.warehouse.read(velocity.BASELINES)
+    return _narrowed(baselines, "avg_daily_amount", "avg_daily_transactions", "max_hourly_transactions")
 
 
 def velocity_check_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +69,8 @@ def velocity_check_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     context = JobContext.temporary(spark, sf_dir)
     velocity.run_baseline_build(context, TRAINING_CUTOFF)
     velocity.run_velocity_check(context)
-    return current_rows(context.warehouse, velocity.ANALYSIS).drop("batch_id")
+    windows = current_rows(context.warehouse, velocity.ANALYSIS).drop("batch_id")
+    return _narrowed(windows, "total_amount", "transaction_count")
 
 
 def velocity_closed_windows_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

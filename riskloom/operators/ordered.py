@@ -1,7 +1,8 @@
 """Window functions over the ordered rows of a key that also work when one key holds much of the table.
 
 A plain window sorts each key in one task. Here a hot key is cut into blocks that are windowed in parallel, and each
-block is then told what came before it by a summary with one row per block.
+block is then told what came before it by a summary with one row per block. Rows with a null in their key
+get no reliable result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -36,7 +37,7 @@ def smallest(value: Column) -> Total:
 
 
 def running_totals(rows: DataFrame, hot: HotKeys, order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """Add, under each name, the total over the key's rows up to and including this one. Keys must not be null."""
+    """Add, under each name, the total over the key's rows up to and including this one."""
     group = [*hot.columns, BLOCK] if hot else hot.columns
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: total.aggregate(total.value).over(so_far) for name, total in totals.items()}

@@ -56,10 +56,10 @@ class JobContext:
         return cls(spark, source, scratch_path(spark, "warehouse"))
 
     def quarantine(self, name: str, rejected: DataFrame, period: Period | None = None, time: str | None = None) -> None:
-        """Store a run's rejected rows, so that a rerun replaces them.
+        """Store a run's rejected rows, so that a rerun does not double them.
 
-        A run over a period files them under the day of their `time`, or under its last day if they have none. A run
-        over all of its input publishes them as a whole.
+        A run over a period files them under the day of their `time`, or under its last day if they have none. Any
+        other run publishes them as a new version.
         """
         if period is None:
             self.warehouse.publish(Table.like(f"quarantine/{name}", rejected), rejected)
@@ -73,8 +73,8 @@ class JobContext:
 
         They are kept in a table, so only a first run, or one that follows a gap, reads the raw rows of earlier days.
         """
-        job_id, earlier = table.name.replace("/", "_"), period.earlier()
-        days = period.with_history() if earlier and not self.ledger.completed_at(job_id, earlier) else period
+        job_id = table.name.replace("/", "_")
+        days = self.ledger.outstanding(job_id, period)
         with self.ledger.run(job_id, days):
             self.warehouse.replace_days(table, build(days), days)
         return self.warehouse.read(table, period.with_history())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.files import Files
-from riskloom.functions.dates import seconds_between
+from riskloom.functions.dates import SECOND, midnight, seconds_between
 from riskloom.functions.grading import translate
 from riskloom.operators.ranking import last_row
 from riskloom.plans.period import ALL_DAYS, Period
@@ -81,6 +81,15 @@ class Ledger:
                 return None
         return history[0].end_time
 
+    def outstanding(self, job_id: str, period: Period) -> Period:
+        """The days that a job which builds on its earlier days has to cover in order to do a period.
+
+        That is the period alone if the job has completed all earlier days since they ended, and else those too.
+        """
+        earlier = period.earlier()
+        finished = earlier and self.completed_at(job_id, earlier)
+        return period if finished and finished >= midnight(period.first).timestamp() * SECOND else period.with_history()
+
     def unfinished_since(self, job_id: str, period: Period) -> int | None:
         """When the first attempt at exactly this period started of those that no completed one has followed."""
         attempts = (e for e in self._newest_first(job_id, period) if Period(e.first_date, e.last_date) == period)

@@ -43,7 +43,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch tables of a block when it ends, so that a stream's batches do not pile them up."""
-    with Files(spark).temporary_folder(_application_folder(spark)) as folder:
+    with Files(spark).working_folder(_application_folder(spark)) as folder:
         outer = _scope.set(folder)
         try:
             yield

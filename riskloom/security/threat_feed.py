@@ -13,9 +13,10 @@ from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.operators.temporal import totals_as_of, trailing_window
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
+from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, parse_feeds, strict_timestamp
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, parse_feeds, payloads_since, strict_timestamp
 
 JOB_ID = "threat_feed_ingest"
 ENTRY_CHECKS = (
@@ -27,6 +28,13 @@ ENTRY_CHECKS = (
 # Activity this long before or after an indicator's first sighting is a hit.
 CORRELATION_REACH = DAY
 
+ENTRIES = Table(
+    "history/threat_entries",
+    """received_at timestamp, payload_id bigint, position int, indicator_id string, ip_address string,
+    threat_category string, confidence_score double, first_seen timestamp, received_month date""",
+    keys=("payload_id", "position", "received_month"),
+    partition_by=("received_month",),
+)
 INDICATORS = Table(
     "threat_indicators",
     """indicator_id string, ip_address string, threat_category string, confidence_score double,
@@ -54,9 +62,12 @@ FEED = Feed(
 )
 
 
-def newest_indicators(payloads: DataFrame) -> DataFrame:
-    """Each indicator as its last valid entry gave it, and how many valid entries it had."""
-    entries = accepted(parse_feeds(payloads, [FEED]).entries, ENTRY_CHECKS)
+def valid_entries(payloads: DataFrame) -> DataFrame:
+    return accepted(parse_feeds(payloads, [FEED]).entries, ENTRY_CHECKS)
+
+
+def newest_indicators(entries: DataFrame) -> DataFrame:
+    """Each indicator as its last entry gave it, and how many entries it had."""
     last = F.max(F.struct(*DELIVERY_ORDER, "ip_address", "threat_category", "confidence_score", "first_seen"))
     newest = entries.groupBy("indicator_id").agg(last.alias("last"), F.count("*").alias("deliveries"))
     return INDICATORS.conform(newest.select("*", "last.*"))
@@ -126,15 +137,21 @@ def correlated_users(indicators: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def run_threat_feed_ingest(context: JobContext) -> Report:
-    """Upsert the newest state of each indicator in the landed threat feed. A missing feed is no error."""
-    with context.ledger.run(JOB_ID) as report:
-        payloads = context.source.read_optional("landed_feeds")
+def run_threat_feed_ingest(context: JobContext, period: Period = ALL_DAYS) -> Report:
+    """Take in the threat feed landed since the period began, and upsert each indicator's newest state.
+
+    A missing feed is no error.
+    """
+    warehouse, days = context.warehouse, context.ledger.outstanding(JOB_ID, period)
+    with context.ledger.run(JOB_ID, days) as report:
+        payloads = payloads_since(context.source, days.first)
         parsed = parse_feeds(payloads, [FEED])
+        valid = valid_entries(payloads).withColumn("received_month", F.trunc("received_at", "month"))
         context.together(
-            lambda: context.warehouse.upsert(INDICATORS, newest_indicators(payloads)),
+            lambda: warehouse.append_new(ENTRIES, valid),
             lambda: context.quarantine("threat_payloads", parsed.skipped),
             lambda: context.quarantine("threat_entries", rejected(parsed.entries, ENTRY_CHECKS)),
         )
-        report.update(summarize(context.warehouse.read(INDICATORS)))
+        warehouse.upsert(INDICATORS, newest_indicators(warehouse.read(ENTRIES)))
+        report.update(summarize(warehouse.read(INDICATORS)))
     return report

@@ -120,7 +120,7 @@ def run_threat_intelligence(context: JobContext, period: Period = ALL_DAYS) -> R
         incidents, lookups = source.read("security_incidents"), source.read("reference_data")
         sightings, *_ = context.together(
             lambda: context.history(SIGHTINGS, period, lambda days: vector_sightings(incidents, lookups, days)),
-            lambda: run_threat_feed_ingest(context),
+            lambda: run_threat_feed_ingest(context, period),
             lambda: context.quarantine(JOB_ID, rejected(incidents, CHECKS), period, "event_timestamp"),
         )
         threats = daily_threats(incidents, sightings, warehouse.read(INDICATORS), lookups, period)

@@ -1,5 +1,6 @@
 """Parquet output tables whose writes can all be repeated without changing the outcome."""
 
+import secrets
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
@@ -94,10 +95,13 @@ class Warehouse:
             table.conform(rows).write.mode("overwrite").parquet(folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._partitioned(table, rows).mode("append").parquet(self.location(table))
+        # Writes share one attempt folder by default, so a commit would also publish what a killed write left there.
+        writer = self._partitioned(table, rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.location(table))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. After a stop half way, a rerun adds just what is missing."""
+        self._finish_swaps(table)
         rows = table.conform(rows)
         if self.stored_days(table):
             rows = materialize(rows)
@@ -120,6 +124,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by key, rewriting only the days they touch. A key given twice is an error."""
+        self._finish_swaps(table)
         rows = table.conform(rows)
         if not table.partition_by:
             rows = materialize(rows) if self._versions(table) else rows
@@ -127,7 +132,9 @@ class Warehouse:
         elif self.stored_days(table):
             rows = materialize(rows)
             stored = self.read(table, days_of(rows, table.day))
-            self._overwrite_partitions(table, merge.upsert(stored, rows, table.keys))
+            with self.files.working_folder(self._swaps(table)) as swap:
+                merge.upsert(stored, rows, table.keys).write.parquet(f"{swap}/rows")
+                self._finish_swaps(table)
         else:
             self.append(table, merge.require_unique(rows, table.keys))
 
@@ -139,8 +146,18 @@ class Warehouse:
     def _versions(self, table: Table) -> list[int]:
         return [int(version) for version in self._folder_values(table, "version")]
 
+    def _swaps(self, table: Table) -> str:
+        return f"{self.path}/swaps/{table.name}"
+
+    def _finish_swaps(self, table: Table) -> None:
+        """Swapping a day is not atomic, so an upsert first stores the new content for any later write to apply."""
+        for name in self.files.children(self._swaps(table)):
+            swap = f"{self._swaps(table)}/{name}"
+            if self.files.is_complete(f"{swap}/rows") and not self.files.exists(f"{swap}/applied"):
+                self._overwrite_partitions(table, self.spark.read.schema(table.schema).parquet(f"{swap}/rows"))
+                self.files.create_text(f"{swap}/applied", "")
+
     def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Spark stages the new files and swaps partitions at commit, so `rows` may be read from the table itself."""
         writer = self._partitioned(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location(table))
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.grading import first_match
+from riskloom.plans.period import Period
+from riskloom.sources.tables import Source
 
 # The order in which entries were delivered.
 DELIVERY_ORDER = ("received_at", "payload_id", "position")
@@ -53,6 +56,11 @@ class ParsedFeeds:
     skipped: DataFrame
 
 
+def payloads_since(source: Source, day: date) -> DataFrame:
+    """The payloads received on or after a day; none if the feeds are missing."""
+    return source.read_optional("landed_feeds").filter(Period(first=day).holds_time("received_at"))
+
+
 def parse_feeds(payloads: DataFrame, feeds: Sequence[Feed], required: Sequence[str] = ()) -> ParsedFeeds:
     """Bring feeds that convert to the same struct into one table of entries.
 

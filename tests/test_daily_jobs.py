@@ -13,6 +13,7 @@ from riskloom.plans.defaults import AS_OF
 from riskloom.plans.period import Period
 from riskloom.security import access, alerts, authentication, behavior, threat_feed, threats
 from riskloom.sources.tables import SchemaMismatch
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, by_sql, values, write_tables
 
 ONE_DAY = Period.of_day(date(2024, 1, 15))
@@ -136,6 +137,19 @@ def test_jobs_go_on_without_their_feeds(spark, awkward_folder, tmp_path, spoiled
     assert social.run_social_ingest(context) == {"records_processed": 0}
 
 
+def test_feeds_taken_in_day_by_day_catch_up_after_a_gap(context_of, awkward_folder):
+    tables = awkward_tables()
+    context, waiting = context_of(sanctions_lists=tables["sanctions_lists"]), tables["landed_feeds"]
+    for day in date(2024, 1, 7), date(2024, 1, 8), date(2024, 1, 9), date(2024, 2, 20):
+        context_of(landed_feeds=[payload for payload in waiting if payload["received_at"].date() <= day])
+        waiting = [payload for payload in waiting if payload["received_at"].date() > day]
+        for run in sanctions_list.run_list_merge, threat_feed.run_threat_feed_ingest, social.run_social_ingest:
+            run(context, Period.of_day(day))
+    assert_tables(context, {threat_feed.INDICATORS: "threat_feed_ingest", social.MENTIONS: "social_mentions_ingest"})
+    merged = by_sql("sanctions_list_merge", awkward_folder).drop_columns("merge_action")
+    assert_same_rows(context.warehouse.read(sanctions_list.LIST), merged)
+
+
 def test_screening_and_verification_can_be_repeated_and_their_folders_add_up(awkward_context):
     context, read = awkward_context, awkward_context.warehouse.read
     for _ in range(2):

@@ -1,6 +1,7 @@
 """Streams give the same final result however their rows are delivered, and wherever they are stopped."""
 
 import json
+import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.experience import sessions, social
 from riskloom.fraud import (
+    chain,
     closed_windows,
     counters,
     detection,
@@ -27,10 +29,13 @@ from riskloom.fraud import (
 from riskloom.ml.registry import ModelNotFound
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import TRAINING_CUTOFF
+from riskloom.plans.period import ALL_DAYS
+from riskloom.scratch import scratch_path
 from riskloom.sinks.warehouse import Warehouse
 from riskloom.sources.tables import Source
 from riskloom.streaming.batches import current_rows
 from riskloom.streaming.runner import CheckpointMissing
+from riskloom.streaming.settling import settled
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, by_sql, duckdb_tables, stop_once, transaction, values
 
@@ -250,3 +255,16 @@ def test_a_continuous_stream_follows_its_trigger_until_stopped(spark, context_of
             for query in spark.streams.active:
                 query.stop()
     assert running.result()["records_processed"] == 2
+
+
+def test_a_settled_copy_has_one_row_per_window_and_batches_leave_no_scratch_tables(spark, context_of):
+    scratch = posixpath.dirname(scratch_path(spark, "unused"))
+    before = context_of().warehouse.files.children(scratch)
+    for name in "ab":
+        context = context_of(transaction_events=[transaction(name, "2024-01-02 12:00")])
+        velocity.run_velocity_check(context)
+    assert context.warehouse.files.children(scratch) == before
+
+    assert chain.run_settling(context, ALL_DAYS)["records_processed"] == len(velocity.WINDOW_MINUTES)
+    copy = spark.read.parquet(context.warehouse.location(settled(velocity.ANALYSIS)))
+    assert set(values(copy, "transaction_count")) == {(2,)}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from riskloom.operators import merge
 from riskloom.plans.period import Period
 from riskloom.sinks.warehouse import Table, Warehouse
-from tests.support import values
+from tests.support import SimulatedStop, values
 
 COLUMNS = "day date, name string, score int"
 DAILY = Table("daily", COLUMNS, keys=("day", "name"), partition_by=("day",))
@@ -59,6 +59,27 @@ def test_upserting_keeps_other_rows_and_refuses_a_repeated_key(warehouse, rows,
     assert values(warehouse.read(table)) == expected
 
 
+def test_what_a_killed_write_left_uncommitted_is_never_published(warehouse, rows):
+    finished_task = f"{warehouse.location(DAILY)}/_temporary/0/task_202401010000_0001_m_000000"
+    rows((MONDAY, "a", 1)).drop("day").write.parquet(f"{finished_task}/day={MONDAY}")
+    warehouse.append_new(DAILY, rows((MONDAY, "a", 1)))
+    assert values(warehouse.read(DAILY)) == [(MONDAY, "a", 1)]
+
+
+def test_an_upsert_that_stopped_while_swapping_a_day_loses_no_other_row(warehouse, rows, monkeypatch):
+    def clear_the_day_and_stop(self, table, _rows):
+        rows().drop("day").write.mode("overwrite").parquet(f"{self.location(table)}/day={MONDAY}")
+        raise SimulatedStop
+
+    warehouse.upsert(DAILY, rows((MONDAY, "a", 1), (MONDAY, "b", 1)))
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(Warehouse, "_overwrite_partitions", clear_the_day_and_stop)
+        warehouse.upsert(DAILY, rows((MONDAY, "a", 2)))
+    for score in 3, 4:
+        warehouse.upsert(DAILY, rows((MONDAY, f"c{score}", score)))
+    assert values(warehouse.read(DAILY), "name", "score") == [("a", 2), ("b", 1), ("c3", 3), ("c4", 4)]
+
+
 def test_readers_do_not_see_an_unfinished_version(warehouse, rows):
     warehouse.publish(WHOLE, rows((MONDAY, "old", 1)))
     warehouse.files.create_text(f"{warehouse.location(WHOLE)}/version=2/part-0.parquet", "cut off")
