@@ -50,15 +50,15 @@ def verdicts(warehouse: Warehouse, period: Period = ALL_DAYS) -> DataFrame:
 
 def run_validation(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Split the period's transactions, each once, into a valid table and a quarantine, and count failures per check."""
-    source, warehouse = context.source, context.warehouse
+    source, warehouse, time = context.source, context.warehouse, "transaction_timestamp"
 
     def store(table: Table, deliveries: DataFrame) -> DataFrame:
         distinct = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
-        return warehouse.replace_days(table, distinct, period)
+        return warehouse.replace_days(table, distinct.withColumn("process_date", period.day_of(time)), period)
 
     with context.ledger.run(JOB_ID, period) as report:
         source.verify_types("transaction_events")
-        transactions = source.read("transaction_events").filter(period.holds_time("transaction_timestamp"))
+        transactions = source.read("transaction_events").filter(period.holds_time(time) | F.isnull(time))
         good, bad = validate(transactions, source.read("reference_data"))
         context.together(lambda: store(VALID, good), lambda: store(QUARANTINED, bad))
         failures = {c.reason: f"count_if(array_contains(dq_errors, '{c.reason}'))" for c in transaction_checks()}

@@ -21,7 +21,7 @@ from riskloom.sources.lookups import categorize, codes
 JOB_ID = "feedback_aggregation_daily"
 LONGEST_ANSWER = 2000
 CHECKS = (
-    *not_null("customer_id", "survey_id"),
+    *not_null("customer_id", "survey_id", "submission_date"),
     in_range("response_value", 1, 10),
     length_in_range("response_text", 0, LONGEST_ANSWER),
 )

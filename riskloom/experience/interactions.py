@@ -15,7 +15,7 @@ from riskloom.sources.lookups import codes
 
 JOB_ID = "customer_interactions_daily"
 CHECKS = (
-    *not_null("customer_id", "channel"),
+    *not_null("customer_id", "channel", "event_timestamp"),
     in_range("satisfaction_score", 1, 10),
     one_of("resolution_status", ["RESOLVED", "PENDING", "ESCALATED"]),
 )

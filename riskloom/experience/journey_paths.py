@@ -11,7 +11,10 @@ from riskloom.operators.skew import BLOCK, HotKeys, by_key, find_hot_keys, in_bl
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table
 
-CHECKS = (*not_null("customer_id", "session_id", "touchpoint_id", "touchpoint_type"), in_range("effort_score", 1, 7))
+CHECKS = (
+    *not_null("customer_id", "session_id", "touchpoint_id", "touchpoint_type", "event_timestamp"),
+    in_range("effort_score", 1, 7),
+)
 FRICTION_EFFORT = 5
 PATH_SEPARATOR = " > "
 PATH_WINDOW_DAYS = 30

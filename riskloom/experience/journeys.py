@@ -37,6 +37,12 @@ ANALYSIS = Table(
     keys=("customer_id", "session_id"),
     partition_by=("process_date",),
 )
+SEQUENCE_FAULTS = Table(
+    "journey_sequence_faults",
+    """session_id string, event_count bigint, null_numbers bigint, repeated_numbers bigint, missing_numbers bigint,
+    time_reversals bigint""",
+    keys=("session_id",),
+)
 SEGMENTS = Table(
     "journey_segments",
     """customer_id string, journey_type string, completion_status string, friction_band string, journey_count bigint,
@@ -192,9 +198,9 @@ def run_journey_mapping(context: JobContext, period: Period = ALL_DAYS) -> Repor
     with context.ledger.run(JOB_ID, period) as report:
         events = context.source.read("interaction_events")
         active = _of_active_sessions(events, period)
-        legs, faulty, _ = context.together(
+        legs, *_ = context.together(
             lambda: context.history(LEGS, period, lambda days: journey_legs(active if days == period else events)),
-            lambda: sequence_faults(active).filter(~F.col("is_valid")).count(),
+            lambda: warehouse.publish(SEQUENCE_FAULTS, sequence_faults(active).filter(~F.col("is_valid"))),
             lambda: context.quarantine(JOB_ID, rejected(events, CHECKS), period, "event_timestamp"),
         )
         outcomes = journey_outcomes(legs)
@@ -202,7 +208,7 @@ def run_journey_mapping(context: JobContext, period: Period = ALL_DAYS) -> Repor
         def store_journeys() -> None:
             stored = warehouse.replace_days(ANALYSIS, mapped_journeys(legs, period), period)
             warehouse.append_new(ALERTS, optimization_alerts(stored))
-            report.update(summarize(stored, COUNTERS), faulty_sequences=faulty)
+            report.update(summarize(stored, COUNTERS), faulty_sequences=warehouse.read(SEQUENCE_FAULTS).count())
 
         context.together(
             store_journeys,

@@ -19,7 +19,7 @@ from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table
 
 JOB_ID = "sentiment_analysis_daily"
-CHECKS = (*not_null("customer_id"), length_in_range("message_content", 1, lexicon.LONGEST_TEXT))
+CHECKS = (*not_null("customer_id", "event_timestamp"), length_in_range("message_content", 1, lexicon.LONGEST_TEXT))
 TREND_DAYS = 7
 
 # The scores at or below which an alert, and a customer's mean, get each grade.

@@ -86,7 +86,7 @@ def learned_sentiment(texts: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def run_sentiment_training(context: JobContext, cutoff: date) -> Report:
-    """Learn sentiment from the ratings of the answers before `cutoff`, judge it on the rest, and release the model."""
+    """Learn sentiment from the rated answers before `cutoff`, evaluate it on the rest, and release the model."""
     with (
         context.ledger.run("sentiment_model_training") as report,
         context.models.new_version(SENTIMENT_MODEL) as version,

@@ -78,8 +78,9 @@ def run_chain(context: JobContext, chain_id: str, period: Period, steps: Sequenc
     if deadlines:
         run_times = context.ledger.deadlines(deadlines)
         context.warehouse.upsert(RUN_TIMES, run_times)
-        for late in run_times.filter("deadline_missed").collect():
-            log.warning("%s took %.0f s, over its %s hours", late.job_id, late.run_seconds, late.deadline_hours)
+        for run in run_times.collect():
+            level = logging.WARNING if run.deadline_missed else logging.INFO
+            log.log(level, "%s took %.0f s of its %s hours", run.job_id, run.run_seconds, run.deadline_hours)
     return reports
 
 

@@ -64,8 +64,8 @@ class JobContext:
         if period is None:
             self.warehouse.publish(Table.like(f"quarantine/{name}", rejected), rejected)
             return
-        in_period = rejected.filter(period.holds_time(time)) if time else rejected
-        dated = in_period.withColumn("process_date", F.to_date(time) if time else F.lit(period.last))
+        in_period = rejected.filter(period.holds_time(time) | F.isnull(time)) if time else rejected
+        dated = in_period.withColumn("process_date", period.day_of(time) if time else F.lit(period.last))
         self.warehouse.replace_days(Table.like(f"quarantine/{name}", dated, "process_date"), dated, period)
 
     def history(self, table: Table, period: Period, build: Callable[[Period], DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ AS_OF = date(2024, 2, 12)
 RUN_TIME = midnight(AS_OF)
 REPORTING_PERIOD = Period(date(2024, 1, 1), AS_OF)
 
-# Models and baselines learn from the days before this one and are judged on the rest.
+# Models and baselines learn from the days before this one and are evaluated on the rest.
 TRAINING_CUTOFF = date(2024, 1, 29)
 
 # Score drift is measured against the days before this one.

@@ -50,6 +50,10 @@ class Period:
             return from_first
         return from_first & (F.col(column) < midnight(self.last + timedelta(1)))
 
+    def day_of(self, column: str) -> Column:
+        """The day of a timestamp column; a row without a time is filed under the period's last day."""
+        return F.coalesce(F.to_date(column), F.lit(self.last))
+
     def calendar(self, spark: SparkSession, column: str) -> DataFrame:
         """One row per day."""
         if self.first == date.min or self.last == date.max:

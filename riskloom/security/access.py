@@ -39,7 +39,7 @@ PATTERNS = Table(
 def validate(activities: DataFrame, as_of: date = date.max) -> tuple[DataFrame, DataFrame]:
     """The valid resource accesses, and the others with their `dq_errors`. None can lie after `as_of`."""
     accesses = activities.filter(F.col("activity_type") == "ACCESS")
-    checks = (*not_null("user_id", "resource_id"), plausible_date("event_timestamp", as_of))
+    checks = (*not_null("user_id", "resource_id", "event_timestamp"), plausible_date("event_timestamp", as_of))
     return accepted(accesses, checks), rejected(accesses, checks)
 
 
@@ -67,7 +67,7 @@ def daily_usage(valid: DataFrame, lookups: DataFrame, period: Period = ALL_DAYS)
 
 
 def flagged_usage(usage: DataFrame) -> DataFrame:
-    """Each day's usage, judged against the user's earlier days."""
+    """Each day's usage, compared with the user's earlier days."""
     was_active = F.count("*").over(earlier_days(["user_id"], "process_date", FAMILIAR_DAYS)) > 0
     is_familiar = F.count("*").over(earlier_days(["user_id", "resource_category"], "process_date", FAMILIAR_DAYS)) > 0
     escalated = F.col("granted_level") > F.max("granted_level").over(earlier_days(["user_id"], "process_date"))

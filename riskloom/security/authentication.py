@@ -13,7 +13,7 @@ from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.sinks.warehouse import Table
 
 JOB_ID = "auth_analytics_daily"
-CHECKS = (*not_null("user_id"), in_range("risk_score", 0, 100))
+CHECKS = (*not_null("user_id", "event_timestamp"), in_range("risk_score", 0, 100))
 KEYS = ["process_date", "user_id"]
 USUAL_NETWORKS = 2
 HISTORY_DAYS = 7

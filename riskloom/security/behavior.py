@@ -1,7 +1,5 @@
 """Behaviour profiles: each user's day against the hours and locations that were typical of them before."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from riskloom.security.alerts import ALERTS, as_alerts
 from riskloom.sinks.warehouse import Table, Warehouse
 
 JOB_ID = "behavior_profiles_daily"
-CHECKS = not_null("user_id", "activity_type")
+CHECKS = not_null("user_id", "activity_type", "event_timestamp")
 
 BASELINE_WEEKS = 4
 TYPICAL_VALUES = 3
@@ -214,16 +212,13 @@ def run_behavior_profiles(context: JobContext, period: Period = ALL_DAYS) -> Rep
     warehouse = context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
         activities = context.source.read("user_activities")
-
-        @cache
-        def slots_of(days: Period) -> DataFrame:
-            return activity_slots(activities.filter(days.holds_time("event_timestamp")))
-
-        baselines, _ = context.together(
-            lambda: context.history(BASELINES, period, lambda days: weekly_baselines(slots_of(_covered_by(days)))),
+        covered = _covered_by(context.ledger.outstanding(BASELINES.name, period)).holds_time("event_timestamp")
+        with_history, _ = context.together(
+            lambda: activity_slots(activities.filter(covered)),
             lambda: context.quarantine(JOB_ID, rejected(activities, CHECKS), period, "event_timestamp"),
         )
-        slots = slots_of(period)
+        baselines = context.history(BASELINES, period, lambda _days: weekly_baselines(with_history))
+        slots = with_history.filter(period.holds_day("process_date"))
         stored = warehouse.replace_days(PROFILES, daily_profiles(slots, baselines), period)
         context.together(
             lambda: refresh_current_baselines(warehouse, baselines, baseline_refreshes(stored, slots)),

@@ -24,7 +24,7 @@ ALERT_SEVERITY = 9
 HIGH_CONFIDENCE = 80
 TREND_DAYS = 7
 
-CHECKS = (*not_null("incident_id", "severity_level"), one_of("severity_level", SEVERITY_WORTH))
+CHECKS = (*not_null("incident_id", "severity_level", "event_timestamp"), one_of("severity_level", SEVERITY_WORTH))
 COUNTERS = {
     "critical_threats": f"count_if(avg_severity >= {CRITICAL_SEVERITY})",
     "new_threat_vectors": "count_if(new_threat_vectors > 0)",

@@ -14,7 +14,7 @@ from riskloom.plans.period import Period
 from riskloom.security import access, alerts, authentication, behavior, threat_feed, threats
 from riskloom.sources.tables import SchemaMismatch
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, by_sql, values, write_tables
+from tests.support import assert_same_rows, at, by_sql, transaction, values, write_tables
 
 ONE_DAY = Period.of_day(date(2024, 1, 15))
 PIECES = [Period(last=date(2024, 1, 14)), ONE_DAY, Period(first=date(2024, 1, 15))]
@@ -202,6 +202,18 @@ def test_validation_counts_failures_per_check(awkward_context):
         assert report[reason] == sum(reason in failed for failed in errors) > 0
 
 
+@pytest.mark.parametrize("period", [Period(), ONE_DAY], ids=["all days", "one day"])
+def test_a_row_without_a_time_is_quarantined_too(spark, context_of, period):
+    context = context_of(
+        transaction_events=[transaction("t", "2024-01-15", transaction_timestamp=None, channel=None)],
+        user_activities=[{"activity_id": 1, "activity_type": "LOGIN", "user_id": "ann"}],
+    )
+    report = validation.run_validation(context, period)
+    assert (report["quarantined"], report["NOT_NULL:transaction_timestamp"], report["NOT_NULL:channel"]) == (1, 1, 1)
+    assert authentication.run_auth_analytics(context, period)["records_processed"] == 0
+    assert spark.read.parquet(f"{context.warehouse.path}/quarantine/{authentication.JOB_ID}").count() == 1
+
+
 def test_validation_refuses_a_table_of_other_types(awkward_context, spark, tmp_path):
     transactions = awkward_context.source.read("transaction_events")
     retyped = transactions.withColumn("transaction_amount", transactions.transaction_amount.cast("double"))

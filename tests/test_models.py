@@ -66,7 +66,7 @@ def test_later_labels_and_row_order_change_no_score(awkward_context):
     assert awkward_context.models.versions("test") == ["v000001", "v000002"]
 
 
-def test_a_saved_model_scores_as_it_did_when_it_was_judged(awkward_context):
+def test_a_saved_model_scores_as_it_did_when_it_was_evaluated(awkward_context):
     rows = materialize(features.read_features(awkward_context.source))
     models.train(awkward_context, "test", list(models.ENSEMBLE), rows, TRAINING_CUTOFF)
     version, held_out = awkward_context.models.load("test"), rows.filter(F.col("feature_date") >= TRAINING_CUTOFF)
