@@ -226,8 +226,8 @@ def run_feedback_aggregation(context: JobContext, period: Period = ALL_DAYS) ->
     """Summarise the period's answers, and update the feedback alerts, segments, trends and dashboard."""
     source, warehouse, time = context.source, context.warehouse, "submission_date"
     with context.ledger.run(JOB_ID, period) as report:
-        recent = source.read("feedback_responses").filter(period.with_history(TREND_DAYS).holds_time(time))
-        lookups = source.read("reference_data")
+        delivered, lookups = source.read("feedback_responses"), source.read("reference_data")
+        recent = delivered.filter(period.with_history(TREND_DAYS).holds_time(time))
         with_history = materialize(daily_summary(recent, source.read("customer_profiles"), lookups))
         summary = with_history.filter(period.holds_day("process_date"))
         responses = recent.filter(period.holds_time(time))
@@ -237,7 +237,7 @@ def run_feedback_aggregation(context: JobContext, period: Period = ALL_DAYS) ->
             lambda: warehouse.upsert(SEGMENTS, customer_segments(responses)),
             lambda: warehouse.upsert(TRENDS, theme_trends(with_history).filter(period.holds_day("trend_date"))),
             lambda: warehouse.upsert(DASHBOARD, dashboard(summary, responses, lookups)),
-            lambda: context.quarantine(JOB_ID, rejected(responses, CHECKS), period, time),
+            lambda: context.quarantine(JOB_ID, rejected(delivered, CHECKS), period, time),
             lambda: report.update(summarize(summary, COUNTERS)),
         )
     return report

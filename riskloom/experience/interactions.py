@@ -98,8 +98,8 @@ def run_customer_interactions(context: JobContext, period: Period = ALL_DAYS) ->
     """Validate the period's contacts and summarise them per customer and per channel."""
     source, warehouse = context.source, context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        events = source.read("interaction_events").filter(period.with_history(TREND_DAYS).holds_time("event_timestamp"))
-        usage = materialize(channel_usage(events))
+        events = source.read("interaction_events")
+        usage = materialize(channel_usage(events.filter(period.with_history(TREND_DAYS).holds_time("event_timestamp"))))
         stored, *_ = context.together(
             lambda: warehouse.replace_days(DAILY, daily_interactions(usage), period),
             lambda: warehouse.replace_days(CHANNELS, channel_performance(usage, source.read("reference_data")), period),

@@ -169,9 +169,10 @@ def run_sentiment_analysis(context: JobContext, period: Period = ALL_DAYS) -> Re
     """Take in social posts, score the period's messages, and update alerts, profiles, trends and the dashboard."""
     source, warehouse, time = context.source, context.warehouse, "event_timestamp"
     with context.ledger.run(JOB_ID, period) as report:
-        events = source.read("interaction_events").filter(period.with_history(TREND_DAYS).holds_time(time))
+        events = source.read("interaction_events")
+        recent = events.filter(period.with_history(TREND_DAYS).holds_time(time))
         with_history, *_ = context.together(
-            lambda: materialize(daily_sentiment(scored_messages(events, source.read("reference_data")))),
+            lambda: materialize(daily_sentiment(scored_messages(recent, source.read("reference_data")))),
             lambda: social.run_social_ingest(context, period),
             lambda: context.quarantine(JOB_ID, rejected(communications(events), CHECKS), period, time),
         )

@@ -45,7 +45,7 @@ class Period:
 
     def holds_time(self, column: str) -> Column:
         """Whether a timestamp column lies in the period, as a plain range that reaches the file scan."""
-        from_first = F.lit(True) if self.first == date.min else F.col(column) >= midnight(self.first)
+        from_first = F.isnotnull(column) if self.first == date.min else F.col(column) >= midnight(self.first)
         if self.last == date.max:
             return from_first
         return from_first & (F.col(column) < midnight(self.last + timedelta(1)))

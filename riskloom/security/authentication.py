@@ -102,11 +102,12 @@ def volume_anomalies(daily: DataFrame) -> DataFrame:
 def run_auth_analytics(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Validate the period's login attempts and summarise them per user and day."""
     with context.ledger.run(JOB_ID, period) as report:
-        attempts = login_attempts(context.source.read("user_activities")).filter(period.holds_time("event_timestamp"))
+        logins = login_attempts(context.source.read("user_activities"))
+        attempts = logins.filter(period.holds_time("event_timestamp"))
         stored, pass_rate, _ = context.together(
             lambda: context.warehouse.replace_days(ANALYTICS, daily_logins(attempts), period),
             lambda: attempts.agg(share_of(passes_all(CHECKS))).first()[0],
-            lambda: context.quarantine(JOB_ID, rejected(attempts, CHECKS), period, "event_timestamp"),
+            lambda: context.quarantine(JOB_ID, rejected(logins, CHECKS), period, "event_timestamp"),
         )
         report.update(summarize(stored), validation_pass_rate=pass_rate)
     return report
