@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.experience import lexicon, social
-from riskloom.functions.arithmetic import or_zero, percentage, rounded_mean, trend
+from riskloom.functions.arithmetic import or_zero, percentage, rounded_deviation, rounded_mean, trend
 from riskloom.functions.dates import earlier_days
 from riskloom.functions.grading import first_match
 from riskloom.functions.text import joined, list_items
@@ -118,7 +118,7 @@ def customer_profiles(analysis: DataFrame) -> DataFrame:
     risks = {level: F.sum(score) <= F.count(score) * ceiling for level, ceiling in RISK_CEILINGS.items()}
     moods = dated.groupBy(*keys).agg(
         rounded_mean(score, 3).alias("avg_sentiment"),
-        F.round(F.stddev_samp(score), 3).alias("sentiment_volatility"),
+        rounded_deviation(score, 3).alias("sentiment_volatility"),
         first_match(risks, "LOW").alias("risk_level"),
     )
     emotions = dated.select(*keys, list_items("emotion_indicators").alias("emotion"))

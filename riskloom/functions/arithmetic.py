@@ -35,6 +35,13 @@ def rounded_mean(value: Column | str, decimals: int) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), decimals)
 
 
+def rounded_deviation(value: Column, decimals: int) -> Column:
+    """Aggregate: the sample standard deviation of values with so many decimals, computed from exact sums."""
+    units, count = (value * 10**decimals).cast("bigint"), F.count(value)
+    variance = F.try_divide(count * F.sum(units * units) - F.sum(units) * F.sum(units), count * (count - 1))
+    return F.round(F.sqrt(variance)) / 10**decimals
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`, to two decimals."""
     return rounded_ratio(part * 100, whole, 2)

@@ -9,10 +9,14 @@ from riskloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# Tiny tables spend their time compiling and starting things, which these settings keep short.
+# Tiny tables spend their time on compiling, allocating and file handling, which these settings keep short.
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",

@@ -29,7 +29,7 @@ AT_SCALE = {
     "spark.sql.session.timeZone": "Australia/Sydney",
 }
 SETUPS = {
-    "sample": ("sample_folder", {"spark.sql.codegen.wholeStage": "true"}),
+    "sample": ("sample_folder", {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}),
     "awkward": ("awkward_folder", {}),
     "awkward at scale": ("awkward_folder", AT_SCALE),
     "empty": ("empty_folder", {}),
