@@ -127,6 +127,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job. A parameter without a default becomes a required option."""
     parser = argparse.ArgumentParser(prog="riskloom", description="Run one job, or one chain of jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -149,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> Report:
+    """Call the chosen job with the options and settings that are named like its parameters."""
     settings = Settings.parse(Files(spark).read_text(arguments.settings)) if arguments.settings else Settings()
     source = Source(spark, arguments.input, arguments.format, arguments.files_per_batch, settings.connections)
     context = JobContext(spark, source, arguments.output, arguments.checkpoint, arguments.continuous)

@@ -147,6 +147,7 @@ def rating_updates(status: DataFrame) -> DataFrame:
 
 
 def dashboard(status: DataFrame, as_of: date) -> DataFrame:
+    """One row with the day's completion, customers with pending documents, and high-risk customers."""
     return status.agg(
         F.lit(as_of).alias("metric_date"),
         F.count("*").alias("total_profiles"),

@@ -130,6 +130,7 @@ def screen_customers(named: DataFrame, entries: DataFrame, as_of: date) -> DataF
 
 
 def review_alerts(screening: DataFrame) -> DataFrame:
+    """One alert per customer who needs review, however many lists they match."""
     return screening.filter("requires_manual_review").selectExpr(
         "customer_id",
         "process_date AS alert_date",

@@ -96,6 +96,7 @@ def daily_sentiment(messages: DataFrame) -> DataFrame:
 
 
 def negative_alerts(analysis: DataFrame) -> DataFrame:
+    """A graded alert with a recommended action for each row that met the alert threshold."""
     extreme, strong = (F.col("sentiment_score") <= ceiling for ceiling in (EXTREMELY_NEGATIVE, HIGHLY_NEGATIVE))
     declining = F.col("trend_direction") == "DECLINING"
     kinds = {"EXTREMELY_NEGATIVE": extreme, "HIGHLY_NEGATIVE": strong, "NEGATIVE_TREND": declining}

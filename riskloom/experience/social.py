@@ -97,6 +97,7 @@ def distinct_posts(payloads: DataFrame) -> DataFrame:
 
 
 def daily_mood(scored_posts: DataFrame) -> DataFrame:
+    """Posts pooled per platform and day, flagged where the balance is clearly negative."""
     return (
         scored_posts.groupBy(*MOOD.keys)
         .agg(

@@ -167,6 +167,7 @@ def _with_word_counts(messages: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def train_topics(context: JobContext, messages: DataFrame) -> ModelVersion:
+    """Fit a topic model to the messages' words and release it as a new version."""
     with context.models.new_version(TOPIC_MODEL) as version:
         model = TopicModel.fit(messages)
         model.save(version)

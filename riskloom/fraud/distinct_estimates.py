@@ -50,6 +50,7 @@ def pane_sketches(transactions: DataFrame) -> DataFrame:
 
 
 def sliding_estimates(panes: DataFrame) -> DataFrame:
+    """The estimates of every window that one of the panes lies in."""
     window = F.window("pane_start", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     return panes.groupBy("channel", window).agg(
         F.col("window.start").alias("window_start"),

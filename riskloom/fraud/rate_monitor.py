@@ -73,6 +73,7 @@ def observe(transactions: DataFrame, profiles: DataFrame, lookups: DataFrame, ru
 
 
 def window_rates(observations: DataFrame, limits: RateLimits) -> DataFrame:
+    """Each window's counts, rates and longest delay, and which of them are over their limits."""
     windows = observations.groupBy("window_start", "window_date").agg(
         F.count("*").alias("transaction_count"),
         F.count_if("is_error").alias("error_count"),

@@ -1,8 +1,7 @@
 """Window functions over the ordered rows of a key that also work when one key holds much of the table.
 
 A plain window sorts each key in one task. Here a hot key is cut into blocks that are windowed in parallel, and each
-block is then told what came before it by a summary with one row per block. Rows with a null in their key
-get no reliable result.
+block is then told what came before it by a summary with one row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -47,19 +46,25 @@ def running_totals(rows: DataFrame, hot: HotKeys, order: Sequence[str], totals:
     return add_earlier_blocks(blocks.withColumns(within), blocks.filter(hot.holds), hot, totals)
 
 
+def _block_of(hot: HotKeys) -> Column:
+    """A row's key and block as one value, which joins even where part of the key is null."""
+    return F.struct(*hot.columns, BLOCK).alias("_key_block")
+
+
 def add_earlier_blocks(within: DataFrame, blocks: DataFrame, hot: HotKeys, totals: Mapping[str, Total]) -> DataFrame:
     """Turn totals taken `within` each block into totals since the key's first block."""
-    group = [*hot.columns, BLOCK]
     before = Window.partitionBy(*hot.columns).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.struct(*(total.aggregate(name).over(before).alias(name) for name, total in totals.items()))
     carried = (
-        blocks.groupBy(*group)
+        blocks.groupBy(*hot.columns, BLOCK)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(*group, *(total.aggregate(name).over(before).alias(f"_before{name}") for name, total in totals.items()))
+        .select(_block_of(hot), earlier.alias("_earlier"))
     )
     return (
-        within.join(materialize(carried), group, "left")
-        .withColumns({name: total.combine(F.col(name), F.col(f"_before{name}")) for name, total in totals.items()})
-        .drop(BLOCK, *(f"_before{name}" for name in totals))
+        within.select("*", _block_of(hot))
+        .join(materialize(carried), "_key_block", "left")
+        .withColumns({name: total.combine(F.col(name), F.col("_earlier")[name]) for name, total in totals.items()})
+        .drop(BLOCK, "_key_block", "_earlier")
     )
 
 
@@ -78,11 +83,13 @@ def with_neighbours(rows: DataFrame, hot: HotKeys, order: Sequence[str], value:
         blocks.filter(hot.holds)
         .groupBy(*group)
         .agg(F.min_by(value, F.struct(*order)).alias("head"), F.max_by(value, F.struct(*order)).alias("tail"))
-        .select(*group, F.lag("tail").over(by_block).alias("_before"), F.lead("head").over(by_block).alias("_after"))
+        .withColumns({"_before": F.lag("tail").over(by_block), "_after": F.lead("head").over(by_block)})
+        .select(_block_of(hot), "_before", "_after")
     )
     return (
         blocks.withColumns(within)
-        .join(F.broadcast(borders), group, "left")
+        .select("*", _block_of(hot))
+        .join(F.broadcast(borders), "_key_block", "left")
         .withColumns({"previous": F.coalesce("previous", "_before"), "following": F.coalesce("following", "_after")})
-        .drop(BLOCK, "_before", "_after")
+        .drop(BLOCK, "_key_block", "_before", "_after")
     )

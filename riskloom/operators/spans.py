@@ -15,7 +15,7 @@ INSTANTS_PER_LAP = 1000
 
 
 def with_span(events: DataFrame, hot: HotKeys, time: str, length: int, name: str) -> DataFrame:
-    """Add `name`: the time at which the event's span of `length` microseconds was opened."""
+    """Add `name`: the time at which the event's span of `length` microseconds was opened. Keys are not null."""
     instants = events.select(*hot.columns, F.unix_micros(time).alias("at"))
     ordinary = instants.filter(~hot.holds).repartition(*hot.columns)
     walks = [ordinary.groupBy(*hot.columns).agg(_walk(length).alias("opened"))]

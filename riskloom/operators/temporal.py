@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import or_zero
 from riskloom.functions.dates import slot_start
 from riskloom.operators.ordered import Total, add_earlier_blocks, largest, smallest, summed, with_neighbours
-from riskloom.operators.skew import BLOCK, HotKeys, salted_join
+from riskloom.operators.skew import BLOCK, HotKeys, find_hot_keys, salted_join
 from riskloom.scratch import materialize
 
 # Totals by the number of microseconds that they lag behind the row which reads them, then by name.
@@ -55,14 +55,15 @@ def _windowed(rows: DataFrame, group: Sequence[str], totals: LaggedTotals) -> Da
 
 def _of_hot_keys(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:
     """Time cannot split rows that share an instant, so where those are many they are totalled as one."""
-    ties, named = hot.refined(rows, "_at"), _by_name(totals)
+    stamped, named = rows.withColumn("_instant", F.struct(*hot.columns, "_at")), _by_name(totals)
+    ties = find_hot_keys(stamped, "_instant")
     if not ties:
         return _in_time_blocks(rows, hot, totals)
     pooled = (total.aggregate(total.value).alias(name) for name, total in named.items())
-    instants = materialize(rows.groupBy(*ties.columns).agg(*pooled))
+    instants = materialize(stamped.groupBy("_instant").agg(*pooled).select("*", "_instant.*"))
     totalled = _in_time_blocks(instants, hot, _revalued(totals, lambda _lag, name, _value: F.col(name)))
-    others = rows.drop(*named)
-    return salted_join(others, totalled, ties.columns, ties, F.struct(*others.columns), "inner")
+    others, lookup = stamped.drop(*named), totalled.select("_instant", *named)
+    return salted_join(others, lookup, ["_instant"], ties, F.struct(*others.columns)).drop("_instant")
 
 
 def _in_time_blocks(rows: DataFrame, hot: HotKeys, totals: LaggedTotals) -> DataFrame:

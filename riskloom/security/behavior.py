@@ -158,6 +158,7 @@ def daily_profiles(slots: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def anomaly_alerts(profiles: DataFrame) -> DataFrame:
+    """An alert for each user's day with a very high deviation or a high risk category."""
     anomalous = profiles.filter((F.col("deviation_score") >= ALERT_DEVIATION) | (F.col("risk_category") == "HIGH"))
     return as_alerts(
         anomalous,

@@ -14,7 +14,7 @@ from riskloom.experience import lexicon
 from riskloom.functions.arithmetic import rounded_ratio
 from riskloom.functions.dates import SECOND
 from riskloom.functions.text import normalized_name, words
-from riskloom.operators import markov, spans
+from riskloom.operators import markov, merge, spans
 from riskloom.operators.fuzzy import similar_texts
 from riskloom.operators.graph import connected_components
 from riskloom.operators.ordered import largest, running_totals, summed, with_neighbours
@@ -25,13 +25,14 @@ from riskloom.sources.tables import Source
 from tests.support import assert_same_rows, at, records, values
 
 START = at("1969-12-31 23:58")
+WITH_NULL_KEY = [*"hhhhhhhhhabc", None, None, None]
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
-def make_events(tied: int = 0) -> list[tuple]:
+def make_events(tied: int = 0, keys=(*"hhhhhhhhhhhhabc",)) -> list[tuple]:
     """Rows of id, key, second and value: one key has most of them, `tied` of which share an instant."""
     draw = random.Random(3)
-    rows = [(draw.choice("hhhhhhhhhhhhabc"), draw.randrange(300), draw.choice([None, -4, 1, 7])) for _ in range(150)]
+    rows = [(draw.choice(keys), draw.randrange(300), draw.choice([None, -4, 1, 7])) for _ in range(150)]
     return [(number, *row) for number, row in enumerate(rows + [("h", 100, 2)] * tied)]
 
 
@@ -49,14 +50,14 @@ def test_a_hot_key_is_cut_into_even_blocks_even_at_one_instant(eager_spark):
 
 
 def test_running_totals_and_neighbours(either_spark):
-    events = make_events(tied=20)
+    events = make_events(tied=20, keys=WITH_NULL_KEY)
     rows, order = frame(either_spark, events), ["second", "id"]
     hot = find_hot_keys(rows, "key")
     totalled = running_totals(rows, hot, order, {"sum": summed(F.col("value")), "max": largest(F.col("value"))})
     found = values(with_neighbours(totalled, hot, order, F.col("id")), "id", "sum", "max", "previous", "following")
 
     expected = set()
-    for key in "habc":
+    for key in set(WITH_NULL_KEY):
         own = sorted((event for event in events if event[1] == key), key=lambda event: (event[2], event[0]))
         ids = [None, *(event[0] for event in own), None]
         for position in range(1, len(own) + 1):
@@ -68,7 +69,7 @@ def test_running_totals_and_neighbours(either_spark):
 
 @pytest.mark.parametrize("tied", [0, 40])
 def test_lagged_totals(either_spark, tied):
-    events, lags = make_events(tied), [0, 1, 30, 1000]
+    events, lags = make_events(tied, WITH_NULL_KEY), [0, 1, 30, 1000]
     rows = frame(either_spark, events)
     totals = {lag * SECOND: {f"lag{lag}": summed(F.col("id"))} for lag in lags}
     totalled = lagged_totals(rows, find_hot_keys(rows, "key"), "time", totals)
@@ -189,6 +190,18 @@ def test_a_lexicon_too_long_to_inline_scores_the_same(spark, awkward_folder, mon
         assert_same_rows(joined, expected)
 
 
+keyed_rows = st.dictionaries(st.none() | st.integers(0, 6), st.none() | st.integers(0, 3))
+
+
+@few_examples
+@example({None: 1, 2: 2, 3: 3}, {None: None, 3: 0, 4: 0})
+@given(keyed_rows, keyed_rows)
+def test_merges_agree_with_dictionaries(spark, stored, incoming):
+    tables = [spark.createDataFrame(list(rows.items()), "key int, value int") for rows in (stored, incoming)]
+    assert Counter(values(merge.upsert(*tables, ["key"]))) == Counter((stored | incoming).items())
+    assert Counter(values(merge.insert_missing(*tables, ["key"]))) == Counter((incoming | stored).items())
+
+
 @few_examples
 @example([(5, 1), (-5, 1), (4999999999, 10**9), (1005, 1), (15, -3), (7, 0)])
 @given(st.lists(st.tuples(st.integers(-(10**17), 10**17), st.integers(-(10**12), 10**12)), min_size=20, max_size=40))
@@ -200,6 +213,7 @@ def test_ratios_are_rounded_once_and_half_away_from_zero(spark, pairs):
 
 
 def test_names_lose_case_accents_punctuation_and_order(spark):
+    # Names made up for the test.
     expected = {
         "Zoë  d'Ámbra": "AMBRA D ZOE",
         "ÁMBRA, zoë (d)": "AMBRA D ZOE",
