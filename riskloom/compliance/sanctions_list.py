@@ -76,7 +76,7 @@ def run_list_merge(context: JobContext, period: Period = ALL_DAYS) -> Report:
     source, warehouse, days = context.source, context.warehouse, context.ledger.outstanding(JOB_ID, period)
     with context.ledger.run(JOB_ID, days) as report:
         stored = insert_missing(warehouse.read(LIST), LIST.conform(source.read("sanctions_lists")), LIST.keys)
-        parsed = parse_listings(payloads_since(source, days.first))
+        parsed = parse_listings(payloads_since(source, days.first)).materialized()
         context.together(
             lambda: warehouse.publish(MERGE_LOG, merge_listings(stored, parsed.entries)),
             lambda: context.quarantine("sanctions_payloads", parsed.skipped),

@@ -64,7 +64,7 @@ def run_feedback_items(context: JobContext, period: Period = ALL_DAYS) -> Report
         items = feedback_items(
             source.read("feedback_responses").filter(period.holds_time("submission_date")),
             source.read("interaction_events").filter(period.holds_time("event_timestamp")),
-            social.distinct_posts(source.read_optional("landed_feeds")),
+            social.distinct_posts(social.parse_posts(source.read_optional("landed_feeds"))),
         )
         report.update(summarize(context.warehouse.replace_days(ITEMS, items, period)))
     return report

@@ -247,7 +247,7 @@ def sentiment_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's mean sentiment, distribution, alerts and source volumes."""
     context = JobContext.temporary(spark, sf_dir)
     source = context.source
-    mentions = social.distinct_posts(source.read_optional("landed_feeds"))
+    mentions = social.distinct_posts(social.parse_posts(source.read_optional("landed_feeds")))
     figures = sentiment.dashboard(_daily_sentiment(source), source.read("interaction_events"), mentions)
     context.warehouse.upsert(sentiment.DASHBOARD, figures)
     return context.warehouse.read(sentiment.DASHBOARD)

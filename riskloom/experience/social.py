@@ -85,10 +85,10 @@ def parse_posts(payloads: DataFrame) -> ParsedFeeds:
     return parse_feeds(payloads, FEEDS, required=["post_timestamp", "content"])
 
 
-def distinct_posts(payloads: DataFrame) -> DataFrame:
+def distinct_posts(parsed: ParsedFeeds) -> DataFrame:
     """Each post as it was first delivered. Platform, author, time and content make a post the same post."""
     identity = F.to_json(F.struct("feed", "author_handle", F.unix_micros("post_timestamp").alias("at"), "content"))
-    posts = parse_posts(payloads).entries.withColumn("mention_id", F.sha2(identity, 256))
+    posts = parsed.entries.withColumn("mention_id", F.sha2(identity, 256))
     return MENTIONS.conform(
         first_row(posts, ["mention_id"], DELIVERY_ORDER)
         .withColumnsRenamed({"feed": "platform", "position": "post_index"})
@@ -114,10 +114,11 @@ def run_social_ingest(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Insert the social posts landed since the period began that are not stored yet. Missing feeds are no error."""
     warehouse, days = context.warehouse, context.ledger.outstanding(INGEST_JOB_ID, period)
     with context.ledger.run(INGEST_JOB_ID, days) as report:
-        payloads, stored_before = payloads_since(context.source, days.first), warehouse.read(MENTIONS).count()
+        parsed = parse_posts(payloads_since(context.source, days.first)).materialized()
+        stored_before = warehouse.read(MENTIONS).count()
         context.together(
-            lambda: warehouse.append_new(MENTIONS, distinct_posts(payloads)),
-            lambda: context.quarantine("social_payloads", parse_posts(payloads).skipped),
+            lambda: warehouse.append_new(MENTIONS, distinct_posts(parsed)),
+            lambda: context.quarantine("social_payloads", parsed.skipped),
         )
         report.update(records_processed=warehouse.read(MENTIONS).count() - stored_before)
     return report
@@ -127,10 +128,11 @@ def run_social_sentiment(context: JobContext) -> Report:
     """Follow the mood of social posts per platform and day as feed payloads land."""
 
     def process(batch: MicroBatch) -> None:
-        posts = distinct_posts(batch.rows).filter(F.length("content").between(1, LONGEST_TEXT))
+        parsed = parse_posts(batch.rows).materialized()
+        posts = distinct_posts(parsed).filter(F.length("content").between(1, LONGEST_TEXT))
         texts = posts.select("mention_id", "platform", "post_timestamp", "post_date", "content")
         scored = with_hits(texts, "content", context.source.read("reference_data"))
-        new = batch.take_in(SCORED_POSTS, scored, "post_timestamp", parse_posts(batch.rows).skipped)
+        new = batch.take_in(SCORED_POSTS, scored, "post_timestamp", parsed.skipped)
         batch.revise(MOOD, daily_mood(new.with_related(MOOD.keys)), new.days)
 
     return run_stream(context, JOB, context.source.stream("landed_feeds"), process)

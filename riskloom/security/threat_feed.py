@@ -144,9 +144,8 @@ def run_threat_feed_ingest(context: JobContext, period: Period = ALL_DAYS) -> Re
     """
     warehouse, days = context.warehouse, context.ledger.outstanding(JOB_ID, period)
     with context.ledger.run(JOB_ID, days) as report:
-        payloads = payloads_since(context.source, days.first)
-        parsed = parse_feeds(payloads, [FEED])
-        valid = valid_entries(payloads).withColumn("received_month", F.trunc("received_at", "month"))
+        parsed = parse_feeds(payloads_since(context.source, days.first), [FEED]).materialized()
+        valid = accepted(parsed.entries, ENTRY_CHECKS).withColumn("received_month", F.trunc("received_at", "month"))
         context.together(
             lambda: warehouse.append_new(ENTRIES, valid),
             lambda: context.quarantine("threat_payloads", parsed.skipped),

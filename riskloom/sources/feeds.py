@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.grading import first_match
 from riskloom.plans.period import Period
+from riskloom.scratch import materialize
 from riskloom.sources.tables import Source
 
 # The order in which entries were delivered.
@@ -50,10 +51,27 @@ class Feed:
 
 @dataclass(frozen=True)
 class ParsedFeeds:
-    """`entries` has a row per entry of a usable payload; `skipped` has the other payloads with `dq_errors`."""
+    """Payloads with either their `entries`, or a `fault` and their `body`."""
 
-    entries: DataFrame
-    skipped: DataFrame
+    payloads: DataFrame
+
+    @property
+    def entries(self) -> DataFrame:
+        """One row per entry of a usable payload."""
+        usable = self.payloads.filter(F.isnull("fault"))
+        return usable.select("*", F.posexplode("entries").alias("position", "entry")).select(
+            "feed", *DELIVERY_ORDER, "entry.*"
+        )
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The other payloads, with `dq_errors`."""
+        faulty = self.payloads.filter(F.isnotnull("fault"))
+        return faulty.withColumn("dq_errors", F.array("fault")).drop("entries", "fault")
+
+    def materialized(self) -> "ParsedFeeds":
+        """For a job that reads both the entries and the skipped payloads, and should parse only once."""
+        return ParsedFeeds(materialize(self.payloads))
 
 
 def payloads_since(source: Source, day: date) -> DataFrame:
@@ -76,11 +94,5 @@ def parse_feeds(payloads: DataFrame, feeds: Sequence[Feed], required: Sequence[s
 
     faults = {"INVALID_JSON": ~F.col("is_json"), "NO_READABLE_ARRAY": entries.isNull()}
     faults |= {f"BAD_{name.upper()}": F.exists(entries[name], F.isnull) for name in required}
-    checked = parsed.withColumn("fault", first_match(faults, None))
-    usable = checked.filter(F.col("fault").isNull()).select(
-        "feed", "received_at", "payload_id", F.posexplode(entries).alias("position", "entry")
-    )
-    return ParsedFeeds(
-        usable.select("feed", *DELIVERY_ORDER, "entry.*"),
-        checked.filter(F.col("fault").isNotNull()).select(*payloads.columns, F.array("fault").alias("dq_errors")),
-    )
+    checked = parsed.withColumn("fault", first_match(faults, None)).drop("is_json")
+    return ParsedFeeds(checked.withColumn("body", F.when(F.isnotnull("fault"), body)))
