@@ -17,6 +17,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def days_later(day: date, days: int) -> date:
+    """A day moved either way, but not beyond the calendar, whose ends often stand in for an unknown date."""
+    return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))
+
+
 def slot_start(micros: Column, length: Column | int) -> Column:
     """The start of the epoch-aligned slot of `length` microseconds that holds an instant, also before 1970."""
     return micros - F.pmod(micros, F.lit(length))

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import midnight
+from riskloom.functions.dates import days_later, midnight
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,7 @@ class Period:
 
     def with_history(self, days: int | None = None) -> "Period":
         """This period and the given number of days before it, or all of them."""
-        if days is None or self.first == date.min:
-            return Period(last=self.last)
-        return Period(self.first - timedelta(days), self.last)
+        return Period(date.min if days is None else days_later(self.first, -days), self.last)
 
     def earlier(self) -> "Period | None":
         """All days before this period, if there are any."""

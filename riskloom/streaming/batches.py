@@ -12,12 +12,13 @@ A batch that is replayed after a stop finds what it had written already and adds
 from collections import Counter
 from collections.abc import Container, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
+from riskloom.functions.dates import days_later
 from riskloom.operators.merge import not_in, stack
 from riskloom.operators.ranking import last_row
 from riskloom.plans.period import ALL_DAYS
@@ -28,7 +29,7 @@ _REVISED_MARKER = "_REVISED"
 
 
 def days_around(days: set[date], before: int, after: int) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in range(-before, after + 1)}
+    return {days_later(day, offset) for day in days for offset in range(-before, after + 1)}
 
 
 def current_rows(

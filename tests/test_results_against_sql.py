@@ -66,3 +66,24 @@ def test_result_equals_plain_sql(results, request, name, setup):
 @pytest.mark.parametrize("setup", ["empty"])
 def test_learned_and_estimated_results_are_empty_without_input(results, name, setup):
     assert results[name, setup].result().num_rows == 0
+
+
+# Results that SQL cannot state: the statement that gives their rows, and how many leading columns identify one.
+ROWS_OF = {
+    "fraud_random_forest": ("customer_weeks", 2),
+    "fraud_boosted_trees": ("customer_weeks", 2),
+    "isolation_forest_anomalies": ("customer_weeks", 2),
+    "pattern_analysis_stream": ("customer_weeks", 2),
+    "risk_scoring_stream": ("labelled_insights", 3),
+    "sar_regulator_filings": ("sar_packages", 1),
+}
+
+
+@pytest.mark.parametrize("name", ROWS_OF)
+@pytest.mark.parametrize("setup", ["awkward at scale"])
+def test_learned_and_rendered_results_leave_out_no_awkward_row(results, awkward_folder, name, setup):
+    statement, key_columns = ROWS_OF[name]
+    expected = by_sql(statement, awkward_folder).select(range(key_columns))
+    found = results[name, setup].result().select(range(key_columns))
+    assert expected.num_rows > 0
+    assert_same_rows(found.rename_columns(expected.schema.names), expected)

@@ -226,6 +226,16 @@ def test_a_run_reports_its_own_rows_with_those_rejected_and_late(context_of):
     assert detection.run_fraud_detection(context, rules)["records_processed"] == 0
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stall_a_stream(context_of):
+    ends = {"first": "0001-01-01 12:00", "last": "9999-12-31 12:00"}
+    insight = {"customer_id": "ann", "fraud_probability": 0.5}
+    context = context_of(
+        transaction_events=[transaction(name, moment) for name, moment in ends.items()],
+        pattern_insights=[{**insight, "insight_id": name, "insight_timestamp": at(ends[name])} for name in ends],
+    )
+    assert insights.run_insight_join(context)["records_processed"] == 2
+
+
 def test_a_stream_refuses_output_whose_checkpoint_is_gone(context_of, tmp_path):
     context = context_of(transaction_events=[transaction("a", "2024-01-02 12:00")])
     detection.run_fraud_detection(context)
