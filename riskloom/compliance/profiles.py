@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.merge import insert_missing, update_from
+from riskloom.operators.merge import update_from
 from riskloom.plans.context import JobContext
 from riskloom.sinks.warehouse import Table
 from riskloom.sources.schemas import SCHEMAS
 
 PROFILES = Table("customer_profiles", SCHEMAS["customer_profiles"], keys=("customer_id",))
+WRITTEN_BACK = ("sanction_status", "risk_rating", "last_kyc_update")
 
 
 def update_profiles(context: JobContext, *updates: DataFrame) -> None:
-    """Apply updates to the copy, after adding the source's new customers to it. The source itself never changes."""
-    profiles = insert_missing(context.warehouse.read(PROFILES), context.source.read("customer_profiles"), PROFILES.keys)
-    for update in updates:
+    """Copy the source's current profiles, keep what was written back so far, and apply the updates."""
+    profiles = context.source.read("customer_profiles")
+    for update in context.warehouse.read(PROFILES).select(*PROFILES.keys, *WRITTEN_BACK), *updates:
         profiles = update_from(profiles, update, PROFILES.keys)
     context.warehouse.publish(PROFILES, profiles)

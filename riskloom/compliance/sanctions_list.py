@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.grading import first_match
-from riskloom.operators.merge import insert_missing
 from riskloom.plans.context import JobContext, summarize
+from riskloom.plans.intake import feed_run
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, payloads_since, strict_date
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, strict_date
+from riskloom.sources.tables import Source
 
 JOB_ID = "sanctions_list_merge"
 ENTRY_FIELDS = ("entity_name", "entity_type", "effective_date", "sanction_type")
@@ -23,6 +24,13 @@ LIST = Table(
     keys=("entity_name", "list_source"),
 )
 MERGE_LOG = replace(LIST, name="sanctions_list_merges", columns=f"{LIST.columns}, merge_action string")
+_DELIVERY = "received_at: timestamp, payload_id: bigint, position: int"
+DELIVERED = Table(
+    "history/sanctions_listings",
+    f"""entity_name string, list_source string, first struct<{_DELIVERY}, entity_type: string, sanction_type: string>,
+    last struct<{_DELIVERY}, effective_date: date>""",
+    keys=LIST.keys,
+)
 
 
 def _listing(name: Column, entity_type: Column, listed_on: Column, sanction_type: Column) -> Column:
@@ -50,16 +58,26 @@ def parse_listings(payloads: DataFrame) -> ParsedFeeds:
     return parse_feeds(payloads, FEEDS, required=ENTRY_FIELDS)
 
 
-def merge_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
-    """The list after all listings, with each entry's `merge_action`.
+def first_and_last(listings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each entry's `first` and `last` listing, among the given ones and those that were `known` in this form.
 
-    A new entry takes its details from its first listing. After that only the date changes, so the last listing gives
-    it. Both are found by one aggregation, however often a name is listed.
+    Neither the order in which listings are taken in nor taking one in twice changes the outcome.
     """
-    delivered = listings.groupBy("entity_name", F.col("feed").alias("list_source")).agg(
-        F.min(F.struct(*DELIVERY_ORDER, "entity_type", "sanction_type")).alias("first"),
-        F.max(F.struct(*DELIVERY_ORDER, "effective_date")).alias("last"),
+    ends = listings.select(
+        "entity_name",
+        F.col("feed").alias("list_source"),
+        F.struct(*DELIVERY_ORDER, "entity_type", "sanction_type").alias("first"),
+        F.struct(*DELIVERY_ORDER, "effective_date").alias("last"),
     )
+    ends = ends if known is None else ends.unionByName(known)
+    return ends.groupBy(*LIST.keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def merge_listings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored list with the `first_and_last` listings laid over it, and each entry's `merge_action`.
+
+    A new entry takes its details from its first listing. After that only the date changes, which the last one gives.
+    """
     both = stored.withColumn("is_stored", F.lit(True)).join(delivered, list(LIST.keys), "full")
     is_new = F.isnull("is_stored")
     changes = {
@@ -71,16 +89,25 @@ def merge_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
     return MERGE_LOG.conform(both.withColumns(changes))
 
 
+def read_merged(source: Source) -> DataFrame:
+    """The source's list after all its feeds, without storing anything."""
+    listings = parse_listings(source.read_optional("landed_feeds").rows).entries
+    return merge_listings(source.read("sanctions_lists"), first_and_last(listings))
+
+
 def run_list_merge(context: JobContext, period: Period = ALL_DAYS) -> Report:
-    """Upsert the sanctions feeds landed since the period began into the stored list. Missing feeds are no error."""
-    source, warehouse, days = context.source, context.warehouse, context.ledger.outstanding(JOB_ID, period)
-    with context.ledger.run(JOB_ID, days) as report:
-        stored = insert_missing(warehouse.read(LIST), LIST.conform(source.read("sanctions_lists")), LIST.keys)
-        parsed = parse_listings(payloads_since(source, days.first)).materialized()
+    """Take in the sanctions feeds landed since the period began, and lay all listings over the source's list.
+
+    The list is rebuilt from the source's current rows, so edits to them take effect. Missing feeds are no error.
+    """
+    warehouse = context.warehouse
+    with feed_run(context, JOB_ID, period) as (payloads, report):
+        parsed = parse_listings(payloads).materialized()
         context.together(
-            lambda: warehouse.publish(MERGE_LOG, merge_listings(stored, parsed.entries)),
+            lambda: warehouse.publish(DELIVERED, first_and_last(parsed.entries, warehouse.read(DELIVERED))),
             lambda: context.quarantine("sanctions_payloads", parsed.skipped),
         )
+        warehouse.publish(MERGE_LOG, merge_listings(context.source.read("sanctions_lists"), warehouse.read(DELIVERED)))
         merged = warehouse.read(MERGE_LOG)
         warehouse.publish(LIST, merged)
         counters = {action.lower(): f"count_if(merge_action = '{action}')" for action in ("INSERTED", "UPDATED")}

@@ -61,10 +61,11 @@ def run_feedback_items(context: JobContext, period: Period = ALL_DAYS) -> Report
     """Write the period's answers, messages and social posts to one table partitioned by day."""
     source = context.source
     with context.ledger.run("feedback_sources_union", period) as report:
+        payloads, faults = source.read_optional("landed_feeds")
         items = feedback_items(
             source.read("feedback_responses").filter(period.holds_time("submission_date")),
             source.read("interaction_events").filter(period.holds_time("event_timestamp")),
-            social.distinct_posts(social.parse_posts(source.read_optional("landed_feeds"))),
+            social.distinct_posts(social.parse_posts(payloads)),
         )
-        report.update(summarize(context.warehouse.replace_days(ITEMS, items, period)))
+        report.update(summarize(context.warehouse.replace_days(ITEMS, items, period)), unreadable_files=len(faults))
     return report

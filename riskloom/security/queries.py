@@ -14,7 +14,7 @@ from riskloom.sources.tables import Source
 
 
 def _indicators(source: Source) -> DataFrame:
-    return threat_feed.newest_indicators(threat_feed.valid_entries(source.read_optional("landed_feeds")))
+    return threat_feed.newest_indicators(threat_feed.valid_entries(source.read_optional("landed_feeds").rows))
 
 
 def _daily_threats(source: Source) -> DataFrame:

@@ -12,11 +12,12 @@ from riskloom.operators.quality import Check, accepted, in_range, not_null, once
 from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.operators.temporal import totals_as_of, trailing_window
 from riskloom.plans.context import JobContext, summarize
+from riskloom.plans.intake import feed_run
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, parse_feeds, payloads_since, strict_timestamp
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, parse_feeds, strict_timestamp
 
 JOB_ID = "threat_feed_ingest"
 ENTRY_CHECKS = (
@@ -59,6 +60,7 @@ FEED = Feed(
     "indicators",
     "indicator_id string, ip_address string, threat_category string, confidence_score string, first_seen string",
     _indicator,
+    needs_array=True,
 )
 
 
@@ -142,9 +144,9 @@ def run_threat_feed_ingest(context: JobContext, period: Period = ALL_DAYS) -> Re
 
     A missing feed is no error.
     """
-    warehouse, days = context.warehouse, context.ledger.outstanding(JOB_ID, period)
-    with context.ledger.run(JOB_ID, days) as report:
-        parsed = parse_feeds(payloads_since(context.source, days.first), [FEED]).materialized()
+    warehouse = context.warehouse
+    with feed_run(context, JOB_ID, period) as (payloads, report):
+        parsed = parse_feeds(payloads, [FEED]).materialized()
         valid = accepted(parsed.entries, ENTRY_CHECKS).withColumn("received_month", F.trunc("received_at", "month"))
         context.together(
             lambda: warehouse.append_new(ENTRIES, valid),

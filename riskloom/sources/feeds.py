@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.grading import first_match
-from riskloom.plans.period import Period
 from riskloom.scratch import materialize
-from riskloom.sources.tables import Source
 
 # The order in which entries were delivered.
 DELIVERY_ORDER = ("received_at", "payload_id", "position")
@@ -36,16 +33,21 @@ class Feed:
     """The layout of one service's payloads.
 
     `fields` declares an entry of the payload's `array`. Entries are read one by one and their scalars as text, so
-    that one bad value spoils nothing else, and `convert` turns the entry into a typed struct.
+    that one bad value spoils nothing else, and `convert` turns the entry into a typed struct. A payload without the
+    array has no entries, unless the feed `needs_array`.
     """
 
     name: str
     array: str
     fields: str
     convert: Callable[[Column], Column]
+    needs_array: bool = False
 
     def entries(self, body: Column) -> Column:
         texts = F.from_json(body, f"{self.array} array<string>", _STRICT_JSON)[self.array]
+        if not self.needs_array:
+            is_missing = F.from_json(body, f"{self.array} string", _STRICT_JSON)[self.array].isNull()
+            texts = F.coalesce(texts, F.when(is_missing, F.array().cast("array<string>")))
         return F.transform(F.transform(texts, lambda text: F.from_json(text, self.fields)), self.convert)
 
 
@@ -74,15 +76,10 @@ class ParsedFeeds:
         return ParsedFeeds(materialize(self.payloads))
 
 
-def payloads_since(source: Source, day: date) -> DataFrame:
-    """The payloads received on or after a day; none if the feeds are missing."""
-    return source.read_optional("landed_feeds").filter(Period(first=day).holds_time("received_at"))
-
-
 def parse_feeds(payloads: DataFrame, feeds: Sequence[Feed], required: Sequence[str] = ()) -> ParsedFeeds:
     """Bring feeds that convert to the same struct into one table of entries.
 
-    A payload is skipped whole if it is not valid JSON, lacks its array, or has an entry without a `required` field.
+    A payload is skipped whole if it is not valid JSON, its array is unusable, or an entry lacks a `required` field.
     """
     body, entries = F.col("body"), F.col("entries")
     # Spark's parser stops at the end of the first value; inside brackets it has to accept all of the text.

@@ -52,6 +52,10 @@ SCHEMAS = {
         response_id bigint NOT NULL, customer_id string, survey_id string, question_id string, response_value int,
         response_text string, submission_date timestamp NOT NULL, channel_source string""",
     "landed_feeds": "payload_id bigint NOT NULL, feed string NOT NULL, received_at timestamp NOT NULL, body string",
+    "verification_verdicts": """
+        verdict_id bigint NOT NULL, service string NOT NULL, customer_id string, document_id bigint,
+        received_at timestamp NOT NULL, outcome string, verification_date date, expiry_date date, identity_score int,
+        address_verified boolean, income_verified boolean, source_of_funds_verified boolean""",
     "reference_data": """
         code string NOT NULL, kind string NOT NULL, category string, polarity int, emotion string,
         cost_per_interaction decimal(15,2), effectiveness_rating double, active_period_start date,

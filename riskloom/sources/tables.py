@@ -1,8 +1,13 @@
 """Reading the input tables, as batches or as streams."""
 
+import logging
+import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +15,22 @@ from riskloom.files import Files
 from riskloom.sources.connections import Connection
 from riskloom.sources.schemas import schema_of
 
+_FAILED_FILE = re.compile(r"\[(?P<reason>FAILED_READ_FILE[\w.]*)\] .*? file (?P<path>\S+)\. ")
+
+log = logging.getLogger(__name__)
+
+
+class Salvage(NamedTuple):
+    """The rows of a table's readable files, and why each other file could not be read."""
+
+    rows: DataFrame
+    faults: dict[str, str]
+
+
+def _as_listed(path: str) -> str:
+    """Errors write a path without a host as `file:///a`, and file metadata as `file:/a`."""
+    return path.replace(":///", ":/", 1)
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -51,13 +72,27 @@ class Source:
             return self.connections[table].load(self.spark.read, schema_of(table))
         return self.spark.read.load(self.location(table), self.file_format, schema_of(table))
 
-    def read_optional(self, table: str) -> DataFrame:
-        """Read a table that a job can do without: missing or unreadable files count as no rows."""
+    def read_optional(self, table: str, wanted: Column | str = "true") -> Salvage:
+        """The wanted rows of a table that a job can do without, and those of its files that cannot be read.
+
+        The rows are read once on trial. A file that fails is left out whole, logged and named to the caller.
+        """
         if table in self.connections:
-            return self.read(table)
+            return Salvage(self.read(table).filter(wanted), {})
         if not Files(self.spark).exists(self.location(table)):
-            return no_rows(self.spark, schema_of(table))
-        return self.spark.read.load(self.location(table), self.file_format, schema_of(table), ignoreCorruptFiles=True)
+            return Salvage(no_rows(self.spark, schema_of(table)), {})
+        listed, faults = self.read(table), {}
+        while True:
+            rows = listed.filter(~F.col("_metadata.file_path").isin(list(faults))).filter(wanted)
+            try:
+                rows.agg(F.max(F.xxhash64(*rows.columns))).collect()
+                return Salvage(rows, faults)
+            except (PySparkException, Py4JJavaError) as error:
+                failure = _FAILED_FILE.search(str(error))
+                if not failure or (path := _as_listed(failure["path"])) in faults:
+                    raise
+                faults[path] = failure["reason"]
+                log.warning("%s: going on without the unreadable file %s", table, path)
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table's files as they land, at most `files_per_batch` at a time if that is set."""
