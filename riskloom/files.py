@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,13 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def completed_by(self, pattern: str, time: datetime) -> list[str]:
+        """The folders that match a glob pattern and into which a Spark write had committed by the given time."""
+        system, location = self._locate(f"{pattern}/_SUCCESS")
+        markers = system.globStatus(location) or []
+        early = (marker for marker in markers if marker.getModificationTime() <= time.timestamp() * 1000)
+        return [marker.getPath().getParent().toString() for marker in early]
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -1,13 +1,17 @@
 """Parquet output tables whose writes can all be repeated without changing the outcome."""
 
+import posixpath
 import secrets
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.files import Files
@@ -22,13 +26,15 @@ class Table:
     """The declaration of an output table.
 
     A partitioned table has a date as its first partition column and is read and written by day. A table without
-    partitions is a series of whole versions, of which readers see the newest complete one.
+    partitions is a series of whole versions, of which readers see the newest complete one. The files of a partition
+    are ordered by `sort_by`, so that a filter on those columns skips most of their pages.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, *partition_by: str) -> Self:
@@ -67,16 +73,26 @@ class Warehouse:
     def stored_days(self, table: Table) -> set[date]:
         return {date.fromisoformat(day) for day in self._folder_values(table, table.day)}
 
-    def read(self, table: Table, days: Container[date] = ALL_DAYS) -> DataFrame:
-        """The table's rows; none if it was never written. Only the folders of the given days are listed."""
+    def read(self, table: Table, days: Container[date] = ALL_DAYS, with_file: bool = False) -> DataFrame:
+        """The table's rows; none if it was never written. Only the folders of the given days are listed.
+
+        `with_file` adds to each row of a partitioned table the `file_path` that holds it.
+        """
         if not table.partition_by:
             return self.read_version(table)
-        root = self.location(table)
-        folders = [f"{root}/{table.day}={day}" for day in sorted(self.stored_days(table)) if day in days]
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", root)
-        return reader.parquet(*folders).select(*table.schema.names)
+        if folders := self._day_folders(table, days):
+            reader = self.spark.read.schema(table.schema).option("basePath", self.location(table))
+            rows, file = reader.parquet(*folders), F.col("_metadata.file_path")
+        else:
+            rows, file = no_rows(self.spark, table.schema), F.lit("")
+        return rows.select(*table.schema.names, *([file.alias("file_path")] if with_file else []))
+
+    def data_files(self, table: Table, days: Container[date] = ALL_DAYS) -> DataFrame:
+        """The `file_path` and `file_size` of each file of a partitioned table, from the listing alone."""
+        if not (folders := self._day_folders(table, days)):
+            return no_rows(self.spark, StructType.fromDDL("file_path string, file_size bigint"))
+        listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listing.select("_metadata.file_path", "_metadata.file_size")
 
     def read_version(self, table: Table, before: int | None = None) -> DataFrame:
         """The newest complete version of a table without partitions, or the newest one below `before`."""
@@ -96,12 +112,12 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         # Writes share one attempt folder by default, so a commit would also publish what a killed write left there.
-        writer = self._partitioned(table, rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.location(table))
+        writer = self._laid_out(table, rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*table.partition_by).parquet(self.location(table))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. After a stop half way, a rerun adds just what is missing."""
-        self._finish_swaps(table)
+        self.finish_swaps(table)
         rows = table.conform(rows)
         if self.stored_days(table):
             rows = materialize(rows)
@@ -112,19 +128,21 @@ class Warehouse:
     def replace_days(self, table: Table, rows: DataFrame, period: Period) -> DataFrame:
         """Make the period's days hold exactly the given rows of those days, and return them as stored."""
         rows = table.conform(rows).filter(period.holds_day(table.day))
-        outdated = {day for day in self.stored_days(table) if day in period}
-        if outdated:
-            rows = materialize(rows)
-            outdated -= days_of(rows, table.day)
-        self._overwrite_partitions(table, rows)
-        for day in outdated:
-            nothing = no_rows(self.spark, table.schema).drop(table.day)
-            nothing.write.mode("overwrite").parquet(f"{self.location(table)}/{table.day}={day}")
+        stored_files = self.read(table, period).inputFiles()
+        self._overwrite_partitions(table, self._laid_out(table, materialize(rows) if stored_files else rows))
+        self._empty_unwritten(table, stored_files)
         return self.read(table, period)
 
+    def rewrite_partitions(self, table: Table, rows: DataFrame, bundle: Column, old_files: Sequence[str]) -> None:
+        """Make the partitions of the given files hold exactly the rows, in a file per partition and `bundle`."""
+        with self.files.working_folder(self._swaps(table)) as swap:
+            self.files.create_text(f"{swap}/old_files", "\n".join(old_files))
+            rows.select(*table.schema.names, bundle.alias("bundle")).write.parquet(f"{swap}/rows")
+            self.finish_swaps(table)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by key, rewriting only the days they touch. A key given twice is an error."""
-        self._finish_swaps(table)
+        self.finish_swaps(table)
         rows = table.conform(rows)
         if not table.partition_by:
             rows = materialize(rows) if self._versions(table) else rows
@@ -134,10 +152,33 @@ class Warehouse:
             stored = self.read(table, days_of(rows, table.day))
             with self.files.working_folder(self._swaps(table)) as swap:
                 merge.upsert(stored, rows, table.keys).write.parquet(f"{swap}/rows")
-                self._finish_swaps(table)
+                self.finish_swaps(table)
         else:
             self.append(table, merge.require_unique(rows, table.keys))
 
+    def superseded(self, by: datetime) -> list[str]:
+        """The versions of all tables that had two successors by a time. A replayed batch still needs the first."""
+        versions = defaultdict(list)
+        for depth in "*", "*/*":
+            for folder in self.files.completed_by(f"{self.path}/{depth}/version=*", by):
+                table, _, version = folder.rpartition("/version=")
+                versions[table].append(int(version))
+        return [f"{table}/version={version}" for table in sorted(versions) for version in sorted(versions[table])[:-2]]
+
+    def finish_swaps(self, table: Table) -> None:
+        """Swapping partitions is not atomic, so their new content is stored first, for any later writer to apply."""
+        for name in self.files.children(self._swaps(table)):
+            swap = f"{self._swaps(table)}/{name}"
+            if not self.files.is_complete(f"{swap}/rows") or self.files.exists(f"{swap}/applied"):
+                continue
+            rows = self.spark.read.schema(f"{table.columns}, bundle bigint").parquet(f"{swap}/rows")
+            if self.files.exists(f"{swap}/old_files"):
+                self._overwrite_partitions(table, table.conform(rows.repartition(*table.partition_by, "bundle")))
+                self._empty_unwritten(table, self.files.read_text(f"{swap}/old_files").splitlines())
+            else:
+                self._overwrite_partitions(table, self._laid_out(table, rows))
+            self.files.create_text(f"{swap}/applied", "")
+
     def _folder_values(self, table: Table, column: str) -> list[str]:
         prefix = f"{column}="
         names = self.files.children(self.location(table))
@@ -149,19 +190,22 @@ class Warehouse:
     def _swaps(self, table: Table) -> str:
         return f"{self.path}/swaps/{table.name}"
 
-    def _finish_swaps(self, table: Table) -> None:
-        """Swapping a day is not atomic, so an upsert first stores the new content for any later write to apply."""
-        for name in self.files.children(self._swaps(table)):
-            swap = f"{self._swaps(table)}/{name}"
-            if self.files.is_complete(f"{swap}/rows") and not self.files.exists(f"{swap}/applied"):
-                self._overwrite_partitions(table, self.spark.read.schema(table.schema).parquet(f"{swap}/rows"))
-                self.files.create_text(f"{swap}/applied", "")
+    def _day_folders(self, table: Table, days: Container[date]) -> list[str]:
+        return [f"{self.location(table)}/{table.day}={day}" for day in sorted(self.stored_days(table)) if day in days]
 
     def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        writer = self._partitioned(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.partitionBy(*table.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location(table))
 
+    def _empty_unwritten(self, table: Table, old_files: Iterable[str]) -> None:
+        """An overwrite passes over the partitions that get no rows. They are those that still hold an old file."""
+        nothing = no_rows(self.spark, table.schema).drop(*table.partition_by)
+        for folder, file in {posixpath.dirname(file): file for file in map(unquote, old_files)}.items():
+            if self.files.exists(file):
+                nothing.write.mode("overwrite").parquet(folder)
+
     @staticmethod
-    def _partitioned(table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return table.conform(rows).hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
+        balanced = table.conform(rows).hint("rebalance", *table.partition_by)
+        return balanced.sortWithinPartitions(*table.partition_by, *table.sort_by)

@@ -39,6 +39,13 @@ def test_a_rerun_replaces_only_its_days_even_with_nothing(warehouse, rows):
     assert values(warehouse.read(DAILY)) == [(MONDAY, "a", 1), (TUESDAY, "b", 9)]
 
 
+def test_a_rerun_replaces_the_whole_day_of_a_table_with_two_partition_columns(warehouse, rows):
+    table = Table("by level", COLUMNS, partition_by=("day", "name"))
+    warehouse.replace_days(table, rows((MONDAY, "a/b%", 1), (MONDAY, None, 2), (TUESDAY, "low", 3)), Period())
+    warehouse.replace_days(table, rows((MONDAY, "high", 1)), Period.of_day(MONDAY))
+    assert values(warehouse.read(table)) == [(MONDAY, "high", 1), (TUESDAY, "low", 3)]
+
+
 def test_appending_adds_each_key_once_and_changes_no_stored_row(warehouse, rows):
     warehouse.append_new(DAILY, rows((MONDAY, "a", 1), (MONDAY, None, 1)))
     warehouse.append_new(DAILY, rows((MONDAY, "a", 2), (MONDAY, None, 2), (TUESDAY, "a", 2)))
