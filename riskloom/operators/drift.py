@@ -1,8 +1,9 @@
 """The population stability index (PSI): how far a period's values have moved from those of a baseline."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arithmetic import or_zero
 from riskloom.operators.ordered import running_totals, summed
 from riskloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from riskloom.scratch import materialize
@@ -19,16 +20,40 @@ def stability_index(rows: DataFrame, series: str, period: str, value: str, is_ba
     tallies, count = materialize(rows.groupBy(series, period, value, is_baseline).count()), F.col("count")
     hot = find_hot_keys(tallies, series)
     edges = materialize(_decile_edges(tallies.filter(is_baseline), hot, value))
-    own_bin = sum((F.col("edges")[index] < F.col(value)).cast("int") for index in range(BINS - 1))
-    binned = salted_join(tallies, edges, [series], hot, value).withColumn("bin", own_bin)
-
-    in_bin = (F.sum(F.when(F.col("bin") == index, count)) for index in range(BINS))
-    shares = F.array(*(F.greatest(part / F.sum(count), F.lit(SMALLEST_SHARE)) for part in in_bin))
-    expected = binned.filter(is_baseline).groupBy(series).agg(shares.alias("expected"))
-    observed = binned.groupBy(series, period).agg(F.sum(count).alias("count"), shares.alias("observed"))
-    terms = F.zip_with("observed", "expected", lambda seen, usual: (seen - usual) * F.ln(seen / usual))
-    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return observed.join(expected, series, "left").select(series, period, count, psi.alias("psi"))
+    binned = salted_join(tallies, edges, [series], hot, value).withColumn("bin", bin_of(value, F.col("edges")))
+    expected = binned.filter(is_baseline).groupBy(series).agg(bin_counts(count).alias("expected"))
+    observed = binned.groupBy(series, period).agg(F.sum(count).alias("count"), bin_counts(count).alias("observed"))
+    index = psi(F.col("observed"), F.col("expected")).alias("psi")
+    return observed.join(expected, series, "left").select(series, period, count, index)
+
+
+def decile_edges(tallies: DataFrame, value: str) -> list | None:
+    """The exact deciles of one series of values with their `count`; none if it is empty."""
+    series = tallies.withColumn("series", F.lit(0))
+    found = _decile_edges(series, find_hot_keys(series, "series"), value).first()
+    return found and found.edges
+
+
+def bin_of(value: str, edges: Column) -> Column:
+    """The number of edges strictly below a value."""
+    return sum((edges[index] < F.col(value)).cast("int") for index in range(BINS - 1))
+
+
+def bin_counts(weight: Column) -> Column:
+    """Aggregate: the rows' weight in each `bin`."""
+    return F.array(*(or_zero(F.sum(F.when(F.col("bin") == index, weight))) for index in range(BINS)))
+
+
+def psi(observed: Column, expected: Column) -> Column:
+    """The index of two arrays of `bin_counts`."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def shares(counts: Column) -> Column:
+        return F.transform(counts, lambda count: F.greatest(F.try_divide(count, total(counts)), F.lit(SMALLEST_SHARE)))
+
+    return total(F.zip_with(shares(observed), shares(expected), lambda seen, usual: (seen - usual) * F.ln(seen / usual)))
 
 
 def _decile_edges(tallies: DataFrame, hot: HotKeys, value: str) -> DataFrame:

@@ -3,6 +3,9 @@
 It follows Pass-Join (Li, Deng, Wang and Feng, VLDB 2011): when a text is cut into more segments than edits are
 allowed, any text close to it contains one of the segments unchanged, near its original position. Candidates come
 from an equi-join on those segments, and only they are scored.
+
+That holds for any choice of cuts. Each text is cut so that its segments are equally rare, and a common word such as
+"Holdings" is thus no key of its own, unless the text has nothing rarer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,21 +21,30 @@ def similar_texts(left: DataFrame, right: DataFrame, min_score: int) -> DataFram
     Each side is one text column, under different names, and may repeat texts. The score is
     100 * (L - d) / L, rounded down, for Levenshtein distance d and longer length L. Empty texts match nothing.
     """
-    if not 50 < min_score <= 100:
-        raise ValueError("min_score must be above 50 and at most 100")
     (left_text,), (right_text,), edits = left.columns, right.columns, F.col("edits")
-    index = materialize(_index(right, min_score))
-    probes = _probes(left, index.select("size").distinct(), min_score)
-    # The planner takes the probes for as few as their texts, and would broadcast them rather than a large index.
-    hinted = index if fits_broadcast(index) else index.hint("merge")
-    candidates = salted_join(probes, hinted, ["key"], find_hot_keys(index, "key"), left_text, "inner")
-
     shared = F.bit_count(F.col("left_bits").bitwiseAND(F.col("right_bits")))
     unshared = F.greatest(F.bit_count("left_bits"), F.bit_count("right_bits")) - shared
-    distance = F.when(unshared <= edits, F.call_function("levenshtein", F.col(left_text), F.col(right_text), edits))
-    longer = F.greatest(F.length(left_text), "size")
+    likely = candidates(left, right, min_score).filter(unshared <= edits)
+    pairs = likely.groupBy(left_text, right_text).agg(F.max(edits).alias("edits"))
+
+    distance = F.call_function("levenshtein", F.col(left_text), F.col(right_text), edits)
+    longer = F.greatest(F.length(left_text), F.length(right_text))
     score = F.floor(100 * (longer - distance) / longer).cast("int").alias("match_score")
-    return candidates.filter(distance >= 0).select(left_text, right_text, score).distinct()
+    return pairs.filter(distance >= 0).select(left_text, right_text, score)
+
+
+def candidates(left: DataFrame, right: DataFrame, min_score: int) -> DataFrame:
+    """A row for each segment of a right text that stands in a left text where the allowed edits can have moved it."""
+    if not 50 < min_score <= 100:
+        raise ValueError("min_score must be above 50 and at most 100")
+    (left_text,), length = left.columns, F.col("length")
+    texts = materialize(_with_letter_bits(left.distinct(), "left_bits").withColumn("length", F.length(left_text)))
+    index = materialize(_index(right, texts.select(left_text), min_score))
+    probes = _probes(texts, left_text, index, min_score)
+    # The planner takes the probes for as few as their texts, and would broadcast them rather than a large index.
+    hinted = index if fits_broadcast(index) else index.hint("merge")
+    found = salted_join(probes, hinted, ["key"], find_hot_keys(probes, "key"), left_text, "inner")
+    return found.filter(_suits(length, min_score))
 
 
 def _allowed_edits(longer_length: Column, min_score: int) -> Column:
@@ -43,57 +55,89 @@ def _longest_match(length: Column, min_score: int) -> Column:
     return F.floor(length * 100 / min_score).cast("int")
 
 
-def _each_segment() -> Column:
-    return F.explode(F.sequence(F.lit(0), "edits"))
+def _key(piece: Column) -> Column:
+    return F.xxhash64("place", piece)
 
 
-def _key(text: str, shift: Column | int) -> Column:
-    """The hash of what stands `shift` places from where a text of `size` characters has its `segment`."""
-    segment, size = F.col("segment"), F.col("size").cast("bigint")
-    start, end = (F.floor(edge * size / (F.col("edits") + 1)) for edge in (segment, segment + 1))
-    return F.xxhash64(size, "edits", segment, F.substring(text, start + shift + 1, end - start)).alias("key")
+def _suits(length: Column, min_score: int) -> Column:
+    """Whether an index row is meant for partners of a length.
 
+    Some intact segment has no more edits before it, and no more after it, than segments. Each edit moves what
+    follows by at most one place, which leaves few shifts to try.
+    """
+    edits, growth = F.col("edits"), length - F.col("size")
+    is_allowed = (edits == _allowed_edits(F.greatest(length, "size"), min_score)) & (F.abs(growth) <= edits)
+    return is_allowed & (F.abs(growth - F.col("shift")) <= edits - F.col("segment"))
 
-def _index(texts: DataFrame, min_score: int) -> DataFrame:
-    """The keys of each text, for each number of edits that a partner's length can allow."""
-    (text,), size = texts.columns, F.col("size")
-    edits = F.sequence(_allowed_edits(size, min_score), _allowed_edits(_longest_match(size, min_score), min_score))
-    sized = _with_letter_bits(texts.distinct(), "right_bits").withColumn("size", F.length(text))
-    segmented = sized.withColumn("edits", F.explode(edits)).withColumn("segment", _each_segment())
-    return segmented.select(text, "right_bits", size, _key(text, 0))
 
+def _with_rarities(texts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each distinct text with its `words`, each as its `letters` and its `rarity` among the partners."""
+    (text,), (partner,) = texts.columns, partners.columns
+    uses = partners.select(F.explode(F.array_distinct(F.split(partner, " "))).alias("word")).groupBy("word").count()
+    rarity = F.log((partners.count() + 2) / (F.coalesce("count", F.lit(0)) + 1))
+    word = F.struct("number", F.length("word").alias("letters"), rarity.alias("rarity"))
+    worded = texts.distinct().select(text, F.posexplode(F.split(text, " ")).alias("number", "word"))
+    return worded.join(uses, "word", "left").groupBy(text).agg(F.sort_array(F.collect_list(word)).alias("words"))
 
-def _probes(texts: DataFrame, sizes: DataFrame, min_score: int) -> DataFrame:
-    """The keys under which each text's partners can stand in the index, which has texts of the given `sizes`.
 
-    Some intact segment has no more edits before it, and no more after it, than segments. Each edit moves what
-    follows by at most one place, which leaves few shifts to try.
-    """
-    (text,), size = texts.columns, F.col("size")
-    length, before, after = F.length(text), F.col("segment"), F.col("edits") - F.col("segment")
-    shifts = F.sequence(F.greatest(-before, length - size - after), F.least(before, length - size + after))
-    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partner_sizes = F.sequence(length - _allowed_edits(length, min_score), _longest_match(length, min_score))
+def _cuts() -> Column:
+    """Where a text's `edits` + 1 segments begin and end. Each gets an equal part of its rarity, and none is empty."""
+    parts, whole = F.col("edits") + 1, F.aggregate("words.rarity", F.lit(0.0), lambda total, rarity: total + rarity)
+
+    def spend(state: Column, word: Column) -> Column:
+        letters = F.least(F.ceil(word["letters"] * state["left"] / word["rarity"]), word["letters"] + 1)
+        place = state["place"] + F.greatest(letters, F.lit(0)).cast("int")
+        return F.struct((state["left"] - word["rarity"]).alias("left"), place.alias("place"))
+
+    def cut(cuts: Column, number: Column) -> Column:
+        start = F.struct((whole * number / parts).alias("left"), F.lit(0).alias("place"))
+        place = F.greatest(F.aggregate("words", start, spend)["place"], F.element_at(cuts, -1) + 1)
+        return F.array_append(cuts, F.least(place, F.col("size") - parts + number))
+
+    return F.aggregate(F.sequence(F.lit(1), parts), F.array(F.lit(0)), cut)
+
+
+def _index(texts: DataFrame, partners: DataFrame, min_score: int) -> DataFrame:
+    """Each text's segments at every `place` they can move to, for each number of edits that a partner can allow."""
+    (text,), size, segment, cuts = texts.columns, F.col("size"), F.col("segment"), F.col("cuts")
+    edits = F.sequence(_allowed_edits(size, min_score), _allowed_edits(_longest_match(size, min_score), min_score))
     return (
-        _with_letter_bits(texts.distinct().repartition(partitions, F.xxhash64(text)), "left_bits")
-        .withColumn("size", F.explode(partner_sizes))
-        # n characters of text can have no more than the square root of 2n different lengths.
-        .join(F.broadcast(sizes), "size", "left_semi")
-        .withColumn("edits", _allowed_edits(F.greatest(length, size), min_score))
-        .withColumn("segment", _each_segment())
-        .withColumn("shift", F.explode(shifts))
-        .select(text, "left_bits", "edits", _key(text, F.col("shift")))
+        _with_letter_bits(_with_rarities(texts, partners), "right_bits")
+        .withColumn("size", F.length(text))
+        .withColumn("edits", F.explode(edits))
+        .withColumn("cuts", _cuts())
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), "edits")))
+        .withColumn("shift", F.explode(F.sequence(-segment, segment)))
+        .withColumns({"place": cuts[segment] + F.col("shift"), "width": cuts[segment + 1] - cuts[segment]})
+        .withColumn("key", _key(F.substring(text, cuts[segment] + 1, F.col("width"))))
+        .drop("words", "cuts")
     )
 
 
+def _probes(texts: DataFrame, text: str, index: DataFrame, min_score: int) -> DataFrame:
+    """The keys of each text: what stands at every place and width that the index has for its length."""
+    size, length, place, width = F.col("size"), F.col("length"), F.col("place"), F.col("width")
+    shapes = materialize(
+        index.select("size", "edits", "segment", "shift", place, width)
+        .distinct()
+        .withColumn("length", F.explode(F.sequence(size - F.col("edits"), size + F.col("edits"))))
+        .filter(_suits(length, min_score) & (place + width <= length))
+        .select(length, place, width)
+        .distinct()
+    )
+    # Few bytes stand for much work here, so the partitions are fixed instead of being merged by their size.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(text))
+    shaped = salted_join(spread, shapes, ["length"], find_hot_keys(texts, "length"), text, "inner")
+    return shaped.select(text, "left_bits", length, _key(F.substring(text, place + 1, width)).alias("key"))
+
+
 def _with_letter_bits(texts: DataFrame, name: str) -> DataFrame:
     """The non-empty texts, each with a bit for the first and the second character in each of 32 classes.
 
     An edit takes away at most one bit, so counting the bits that two texts do not share rules out most candidates
     far more cheaply than computing their distance.
     """
-    (text,) = texts.columns
+    text = texts.columns[0]
 
     def add(bits: Column, character: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(character), F.lit(32)))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.scratch import materialize
@@ -10,6 +10,9 @@ from riskloom.scratch import materialize
 # A chain up to this size is one linear system of at most 32 MB; larger ones are iterated with joins.
 MAX_STATES_PER_TASK = 2000
 TOLERANCE = 1e-12
+NEGLIGIBLE_SHARE = 1e-24
+# Equations are substituted into each other while that joins at most so many rows per observed move.
+SUBSTITUTION_GROWTH = 64
 
 
 def absorption(moves: DataFrame) -> DataFrame:
@@ -56,21 +59,54 @@ def _solve_directly(moves: DataFrame) -> DataFrame:
 
 
 def _iterate(moves: DataFrame) -> DataFrame:
-    """Look one move further ahead in each pass, until next to no probability is still under way."""
-    visits = F.sum("count")
-    values = materialize(
-        moves.groupBy("chain", "state")
-        .agg(visits.alias("visits"))
-        .withColumns({"goal_probability": F.lit(0.0), "expected_moves": F.lit(0.0), "under_way": F.lit(1.0)})
-    )
+    """Solve each state's equation: its value is the sum of its rows' constants and `share` times the target's value.
+
+    Substituting all equations into each other doubles how far they look ahead and turns cycles into loops, which are
+    solved outright. So a chain that takes n moves to end needs about log n passes. Where states are so well connected
+    that this would multiply the rows, the values are passed on move by move instead.
+    """
+    visits = F.sum("count").over(Window.partitionBy("chain", "state"))
+    constants = {"goal": F.col("goal_count") / visits, "steps": F.col("count") / visits}
+    observed = moves.withColumns({"share": F.col("count") / visits, **constants})
+    equations, most_rows = materialize(_without_loops(observed)), SUBSTITUTION_GROWTH * moves.count()
+    while 0 < _substituted_rows(equations) <= most_rows:
+        equations = materialize(_without_loops(_substituted(equations)))
+
+    states = moves.groupBy("chain", "state").agg(F.sum("count").alias("visits"))
+    values = states.withColumns({"goal_probability": F.lit(0.0), "expected_moves": F.lit(0.0), "under_way": F.lit(1.0)})
     while values.agg(F.max("under_way")).first()[0] > TOLERANCE:
-        ahead = moves.join(values.withColumnRenamed("state", "target"), ["chain", "target"], "left").fillna(0.0)
+        ahead = equations.join(values.withColumnRenamed("state", "target"), ["chain", "target"], "left").fillna(0.0)
         values = materialize(
             ahead.groupBy("chain", "state").agg(
-                visits.alias("visits"),
-                (F.expr("sum(goal_count + count * goal_probability)") / visits).alias("goal_probability"),
-                (F.expr("sum(count * expected_moves)") / visits + 1).alias("expected_moves"),
-                (F.expr("sum(count * under_way)") / visits).alias("under_way"),
+                F.expr("least(1.0D, sum(goal + share * goal_probability))").alias("goal_probability"),
+                F.expr("greatest(1.0D, sum(steps + share * expected_moves))").alias("expected_moves"),
+                F.expr("sum(share * under_way)").alias("under_way"),
             )
         )
-    return values.drop("under_way")
+    return states.join(values.drop("under_way"), ["chain", "state"])
+
+
+def _without_loops(equations: DataFrame) -> DataFrame:
+    """Divide each equation by the share that leaves its state. The constants gather in the row without a target."""
+    share, target = F.col("share"), F.col("target")
+    leaves = ~target.eqNullSafe(F.col("state"))
+    row_type, zero = "struct<target: string, share: double, goal: double, steps: double>", F.lit(0)
+    onward = F.struct(F.when(leaves & (share > NEGLIGIBLE_SHARE), target), share * leaves.cast("int"), zero, zero)
+    parts = F.array(onward.cast(row_type), F.struct(F.lit(None), zero, "goal", "steps").cast(row_type))
+    summed = equations.select("chain", "state", F.inline(parts)).groupBy("chain", "state", "target").sum()
+    leaving = F.sum("sum(share)").over(Window.partitionBy("chain", "state"))
+    scaled = ((F.col(f"sum({name})") / leaving).alias(name) for name in ("share", "goal", "steps"))
+    return summed.select("chain", "state", "target", *scaled)
+
+
+def _substituted(equations: DataFrame) -> DataFrame:
+    first_moves = equations.selectExpr("chain", "state AS origin", "target AS state", "share AS weight")
+    two_moves = first_moves.join(equations, ["chain", "state"])
+    weighted = two_moves.selectExpr("chain", "origin", "target", "weight * share", "weight * goal", "weight * steps")
+    return equations.filter(F.isnull("target")).union(weighted)
+
+
+def _substituted_rows(equations: DataFrame) -> int:
+    arriving, leaving = (equations.groupBy("chain", F.col(end).alias("via")).count() for end in ("target", "state"))
+    both = arriving.join(leaving.withColumnRenamed("count", "onward"), ["chain", "via"])
+    return both.agg(F.sum(F.col("count") * F.col("onward"))).first()[0] or 0

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from string import ascii_uppercase
 
 import pytest
 from hypothesis import example, given, settings
@@ -15,11 +16,12 @@ from riskloom.functions.arithmetic import rounded_ratio
 from riskloom.functions.dates import SECOND
 from riskloom.functions.text import normalized_name, words
 from riskloom.operators import markov, merge, spans
-from riskloom.operators.fuzzy import similar_texts
+from riskloom.operators.fuzzy import candidates, similar_texts
 from riskloom.operators.graph import connected_components
 from riskloom.operators.ordered import largest, running_totals, summed, with_neighbours
 from riskloom.operators.skew import BLOCK, find_hot_keys, in_blocks
 from riskloom.operators.temporal import lagged_totals, mark_preceded, trailing_window
+from riskloom.scratch import materialize
 from riskloom.sources.feeds import strict_date, strict_timestamp
 from riskloom.sources.tables import Source
 from tests.support import assert_same_rows, at, records, values
@@ -154,9 +156,29 @@ def test_the_similarity_join_misses_no_pair(spark, min_score):
     assert sorted(values(similar_texts(*tables, min_score))) == expected
 
 
-@pytest.mark.parametrize("states_per_task", [10, 2], ids=["solved", "iterated"])
-def test_absorbing_chains(spark, monkeypatch, states_per_task):
+@pytest.mark.parametrize(("letters", "share"), [(9, 0.06), (18, 0.02)])
+def test_common_words_do_not_make_every_pair_a_candidate(spark, letters, share):
+    draw, count = random.Random(letters), 500
+    names = [f"HOLDINGS INTERNATIONAL {''.join(draw.choices(ascii_uppercase, k=letters))}" for _ in range(2 * count)]
+    tables = spark.createDataFrame(zip(names[:count]), "l string"), spark.createDataFrame(zip(names[count:]), "r string")
+    assert candidates(*tables, 85).count() < share * count**2
+
+
+def test_a_large_chain_with_slow_loops_and_cycles_takes_few_passes(spark, monkeypatch):
+    moves = [("slow", f"s{n}", f"s{target}", count, 0) for n in range(6) for target, count in ((n, 999), (n + 1, 1))]
+    moves += [("slow", "s6", "s4", 9_990, 0), ("slow", "s6", None, 10, 3)]
+    table = spark.createDataFrame(moves, "chain string, state string, target string, count long, goal_count long")
+    solved, passes = markov.absorption(table), []
+    monkeypatch.setattr(markov, "MAX_STATES_PER_TASK", 2)
+    monkeypatch.setattr(markov, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    assert_same_rows(markov.absorption(table), solved)
+    assert len(passes) < 30
+
+
+@pytest.mark.parametrize(("states_per_task", "growth"), [(10, 0), (2, 64), (2, 0)], ids=["solved", "squared", "iterated"])
+def test_absorbing_chains(spark, monkeypatch, states_per_task, growth):
     monkeypatch.setattr(markov, "MAX_STATES_PER_TASK", states_per_task)
+    monkeypatch.setattr(markov, "SUBSTITUTION_GROWTH", growth)
     moves = [
         ("big", "start", "form", 3, 0),
         ("big", "start", "lost", 1, 0),
