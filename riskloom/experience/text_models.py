@@ -5,19 +5,18 @@ from datetime import date
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF, NGram
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.experience import feedback, lexicon, sentiment
 from riskloom.functions.grading import first_match
 from riskloom.functions.text import words
-from riskloom.ml.classifiers import Classifier, evaluate, in_training_order
+from riskloom.ml.classifiers import Classifier, evaluate
 from riskloom.ml.registry import ModelVersion
+from riskloom.ml.topics import Topics
 from riskloom.operators.quality import accepted, once, split
-from riskloom.operators.ranking import top_rows
+from riskloom.operators.ranking import first_row, top_rows
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import Period
@@ -31,9 +30,8 @@ HASHED_TERMS = 2**16
 
 TOPIC_MODEL = "message_topics"
 TOPICS = 8
-VOCABULARY_SIZE = 20_000
-TOPIC_UPDATES = 12
-MESSAGES_PER_UPDATE = 4000
+WORD_BUCKETS = 2**18
+TOPIC_PASSES = 15
 
 
 def key_terms(responses: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -108,70 +106,55 @@ def message_words(events: DataFrame, lookups: DataFrame) -> DataFrame:
     return materialize(lexicon.without_stop_words(worded, "words", lookups)).filter(F.size("words") > 0)
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
+
+
+def _with_buckets(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("buckets", F.transform("words", _bucket))
+
+
 @dataclass(frozen=True)
 class TopicModel:
-    """Latent Dirichlet allocation over the most widespread words. There is no `model` if there were no words."""
+    """Latent Dirichlet allocation over all words, each hashed to a bucket, and the `leading_terms` of each topic."""
 
-    vocabulary: list[str]
-    model: LocalLDAModel | None
-
-    @classmethod
-    def fit(cls, messages: DataFrame) -> Self:
-        spread = messages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        vocabulary = [row.word for row in spread.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-        if not vocabulary:
-            return cls(vocabulary, None)
-        count = messages.count()
-        # The updates together read as many messages as there are, and more than that if there are few.
-        share = min(1.0, max(1 / TOPIC_UPDATES, MESSAGES_PER_UPDATE / count))
-        estimator = LDA(k=TOPICS, maxIter=TOPIC_UPDATES, subsamplingRate=share, learningOffset=1.0, seed=1)
-        counted = _with_word_counts(in_training_order(messages, ["event_id"], count), vocabulary)
-        return cls(vocabulary, estimator.fit(counted.select("features")))
+    topics: Topics
+    leading_terms: list[list[str]]
 
     @classmethod
     def load(cls, version: ModelVersion) -> Self:
-        vocabulary = version.read_json("vocabulary")["words"]
-        return cls(vocabulary, LocalLDAModel.load(f"{version.path}/topics") if vocabulary else None)
-
-    def save(self, version: ModelVersion) -> None:
-        version.write_json("vocabulary", {"words": self.vocabulary})
-        if self.model:
-            self.model.save(f"{version.path}/topics")
-
-    def leading_terms(self) -> list[list[str]]:
-        if not self.model:
-            return [[]] * TOPICS
-        leaders = (-self.model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:TOP_TERMS].T
-        return [[self.vocabulary[index] for index in topic] for topic in leaders]
+        return cls(Topics.load(version, "topics"), version.metrics["topics"])
 
     def assign(self, messages: DataFrame) -> DataFrame:
-        """Each message's topic shares and main topic. One with no word of the vocabulary has equal shares."""
-        weighted, equal = messages, F.lit([1 / TOPICS] * TOPICS)
-        weights = equal
-        if self.model:
-            weighted = self.model.transform(_with_word_counts(messages, self.vocabulary))
-            learned = vector_to_array(F.col("topicDistribution"))
-            weights = F.when(F.array_max(learned) > 0, learned).otherwise(equal)
+        """Each message's topic shares and main topic. One with only words that training never saw has equal shares."""
         main_topic = (F.array_position("topic_weights", F.array_max("topic_weights")) - 1).cast("int")
-        return weighted.withColumn("topic_weights", weights).select(
+        return self.topics.with_shares(_with_buckets(messages), "topic_weights").select(
             "event_id",
             F.size("words").alias("word_count"),
             main_topic.alias("topic_id"),
             "topic_weights",
-            F.lit(self.leading_terms()).cast("array<array<string>>")[main_topic].alias("topic_terms"),
+            F.lit(self.leading_terms).cast("array<array<string>>")[main_topic].alias("topic_terms"),
         )
 
 
-def _with_word_counts(messages: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(messages)
+def read_vocabulary(spark: SparkSession, version: ModelVersion) -> DataFrame:
+    """Every `word` that a topic model was trained on, with its `count` and `bucket`."""
+    return spark.read.parquet(f"{version.path}/vocabulary")
 
 
 def train_topics(context: JobContext, messages: DataFrame) -> ModelVersion:
-    """Fit a topic model to the messages' words and release it as a new version."""
+    """Fit a topic model to all words of all messages, and release it with its vocabulary as a new version."""
     with context.models.new_version(TOPIC_MODEL) as version:
-        model = TopicModel.fit(messages)
-        model.save(version)
-        version.metrics.update(vocabulary_size=len(model.vocabulary), topics=model.leading_terms())
+        counted = messages.select(F.explode("words").alias("word")).groupBy("word").count()
+        counted.withColumn("bucket", _bucket(F.col("word"))).write.parquet(f"{version.path}/vocabulary")
+        topics = Topics.fit(_with_buckets(messages), TOPICS, TOPIC_PASSES)
+        topics.save(version, "topics")
+
+        vocabulary, leaders = read_vocabulary(context.spark, version), topics.leading_buckets(TOP_TERMS)
+        leading = vocabulary.filter(F.col("bucket").isin([bucket for topic in leaders for bucket in topic]))
+        commonest = dict(first_row(leading, ["bucket"], [F.desc("count"), "word"]).select("bucket", "word").collect())
+        terms = [[commonest[bucket] for bucket in topic] for topic in leaders]
+        version.metrics.update(vocabulary_size=vocabulary.count(), topics=terms)
     return version
 
 

@@ -237,3 +237,14 @@ def test_a_message_of_unknown_words_has_equal_topic_shares(spark, awkward_folder
     model = text_models.TopicModel.load(context.models.load(text_models.TOPIC_MODEL))
     unknown = spark.createDataFrame([(1, ["unheard", "unheard"])], "event_id long, words array<string>")
     assert values(model.assign(unknown), "word_count", "topic_id", "topic_weights") == [(2, 0, (0.125,) * 8)]
+
+
+def test_messages_of_the_rarest_words_get_learned_topic_shares(spark, context_of):
+    rows = [(n, [f"theme{n % 8}"] * 6 + [f"rare{n}x{place}" for place in range(5)]) for n in range(5_000)]
+    columns = "event_id long, words array<string>"
+    version = text_models.train_topics(context_of(), spark.createDataFrame(rows, columns))
+    assert text_models.read_vocabulary(spark, version).count() == 25_008
+
+    only_rare = spark.createDataFrame([(event_id, words[6:]) for event_id, words in rows], columns)
+    shares = values(text_models.TopicModel.load(version).assign(only_rare), "topic_weights")
+    assert all(max(weights) > 0.25 for (weights,) in shares)
