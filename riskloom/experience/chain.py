@@ -1,11 +1,13 @@
 """The customer-experience chain: interactions, feedback, journeys and sentiment, each after the one before."""
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.experience import feedback, interactions, journeys, sentiment
+from riskloom.experience.lexicon import ALERT_SCORE
 from riskloom.operators.merge import stack
 from riskloom.plans.chain import Step, daily_metrics, run_chain
 from riskloom.plans.context import JobContext
@@ -20,14 +22,15 @@ OUTPUTS = (
 )
 
 
-def run_experience_chain(context: JobContext, period: Period) -> Report:
+def run_experience_chain(context: JobContext, period: Period, sentiment_alert_score: Decimal = ALERT_SCORE) -> Report:
     """Run or backfill the four customer-experience jobs in order. Each takes the whole period in one pass."""
     step = partial(Step.over, context, period)
+    analyse_sentiment = partial(sentiment.run_sentiment_analysis, sentiment_alert_score=sentiment_alert_score)
     steps = [
         step(interactions.JOB_ID, interactions.run_customer_interactions, deadline_hours=2),
         step(feedback.JOB_ID, feedback.run_feedback_aggregation, needs=(interactions.JOB_ID,), deadline_hours=2),
         step(journeys.JOB_ID, journeys.run_journey_mapping, needs=(feedback.JOB_ID,), deadline_hours=2.5),
-        step(sentiment.JOB_ID, sentiment.run_sentiment_analysis, needs=(journeys.JOB_ID,), deadline_hours=1.5),
+        step(sentiment.JOB_ID, analyse_sentiment, needs=(journeys.JOB_ID,), deadline_hours=1.5),
     ]
     return run_chain(context, "experience_chain", period, steps)
 

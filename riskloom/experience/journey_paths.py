@@ -25,8 +25,8 @@ TRAITS = ("process_date", "journey_duration", "journey_type", "journey_stage", "
 
 # Steps without a sequence number come after any that an int can give.
 _UNNUMBERED = 2**31
-_STEP_ORDER = ("position", "event_timestamp", "event_id")
-_STEP = (*_STEP_ORDER, "touchpoint_type", "is_goal", "is_friction")
+STEP_ORDER = ("position", "event_timestamp", "event_id")
+_STEP = (*STEP_ORDER, "touchpoint_type", "is_goal", "is_friction")
 
 LEGS = Table(
     "history/journey_legs",
@@ -38,25 +38,30 @@ LEGS = Table(
 )
 
 
+def journey_steps(events: DataFrame) -> DataFrame:
+    """The valid events, each with its `position` and whether it `is_goal` or `is_friction`."""
+    return accepted(events, CHECKS).withColumns(
+        {
+            "position": F.coalesce("sequence_number", F.lit(_UNNUMBERED)),
+            "is_goal": F.col("outcome").eqNullSafe("GOAL"),
+            "is_friction": (F.col("effort_score") >= FRICTION_EFFORT) | (F.col("outcome") == "FAILED"),
+        }
+    )
+
+
 def journey_legs(events: DataFrame) -> DataFrame:
     """Each journey's ordered `touchpoints` and `frictions`, with the `TRAITS` of the journey as a whole.
 
     A journey is one row, unless it is too long for one task: then it is several consecutive legs, `is_whole` is
     false, and `next_touchpoint` is the first touchpoint of the following leg.
     """
-    valid = accepted(events, CHECKS)
-    marks = {
-        "position": F.coalesce("sequence_number", F.lit(_UNNUMBERED)),
-        "is_goal": F.col("outcome").eqNullSafe("GOAL"),
-        "is_friction": (F.col("effort_score") >= FRICTION_EFFORT) | (F.col("outcome") == "FAILED"),
-    }
-    steps = valid.withColumns(marks).select(*JOURNEY, *_STEP)
-    return by_key(steps, find_hot_keys(valid, *JOURNEY), _legs)
+    steps = journey_steps(events).select(*JOURNEY, *_STEP)
+    return by_key(steps, find_hot_keys(steps, *JOURNEY), _legs)
 
 
 def _legs(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
     legs = (
-        in_blocks(deliveries.distinct(), hot, _STEP_ORDER)
+        in_blocks(deliveries.distinct(), hot, STEP_ORDER)
         .groupBy(*JOURNEY, BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
         .select(
@@ -174,19 +179,25 @@ def goal_probabilities(legs: DataFrame) -> DataFrame:
 
 
 def top_paths(legs: DataFrame, days: int = PATH_WINDOW_DAYS, count: int = TOP_PATHS) -> DataFrame:
-    """For each day with journeys: the most travelled paths of each journey type over the trailing days."""
+    """For each day with journeys: the most travelled paths of each journey type over the trailing days.
+
+    Paths are counted by a digest. Their text, which can be long, is fetched only for the leaders and their ties.
+    """
     day, keys = F.col("process_date"), ["process_date", "journey_type"]
     daily = materialize(
         whole_journeys(legs, "touchpoints", PATH_SEPARATOR)
         .groupBy(*keys, F.col("text").alias("path"))
         .agg(F.count("*").alias("journeys"), F.count_if("completed").alias("completed"))
+        .withColumn("digest", F.unhex(F.sha2("path", 256)))
     )
-    trailing = (
+    leaders = (
         daily.withColumn("process_date", F.explode(F.sequence(day, day + (days - 1))))
         .join(F.broadcast(daily.select(day).distinct()), "process_date", "left_semi")
-        .groupBy(*keys, "path")
-        .agg(F.sum("journeys").alias("journey_count"), F.sum("completed").alias("completed"))
-        .withColumn("completion_rate", F.col("completed") / F.col("journey_count"))
+        .groupBy(*keys, "digest")
+        .agg(F.sum("journeys").alias("journey_count"), (F.sum("completed") / F.sum("journeys")).alias("completion_rate"))
+        .withColumn("standing", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("journey_count"))))
+        .filter(F.col("standing") <= count)
+        .join(daily.select("digest", "path").distinct(), "digest")
     )
-    ranked = top_rows(trailing, keys, [F.desc("journey_count"), "path"], count, "path_rank")
+    ranked = top_rows(leaders, keys, [F.desc("journey_count"), "path"], count, "path_rank")
     return ranked.select(*keys, "path_rank", "path", "journey_count", "completion_rate")

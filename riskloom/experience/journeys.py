@@ -1,9 +1,22 @@
 """Journey mapping: each journey's outcome, friction and prospects, and the alerts, segments and profiles from them."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.experience.journey_paths import CHECKS, LEGS, journey_legs, moves, stage_visits, whole_journeys
+from riskloom.experience.journey_paths import (
+    CHECKS,
+    LEGS,
+    PATH_WINDOW_DAYS,
+    journey_legs,
+    moves,
+    stage_visits,
+    top_paths,
+    whole_journeys,
+)
 from riskloom.experience.sessions import sequence_faults
 from riskloom.functions.arithmetic import or_zero, percentage, rounded_mean, rounded_ratio
 from riskloom.functions.dates import earlier_days
@@ -17,7 +30,7 @@ from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.scratch import materialize
-from riskloom.sinks.warehouse import Table
+from riskloom.sinks.warehouse import Table, days_of
 
 JOB_ID = "journey_mapping_daily"
 COUNTERS = {"friction_point_count": "sum(friction_count)"}
@@ -63,6 +76,29 @@ PROFILES = Table(
     keys=("customer_id", "profile_date"),
     partition_by=("profile_date",),
 )
+PATHS = Table(
+    "journey_top_paths",
+    "process_date date, journey_type string, path_rank int, path string, journey_count bigint, completion_rate double",
+    keys=("process_date", "journey_type", "path_rank"),
+    partition_by=("process_date",),
+)
+
+# What a run needs to know of all earlier days, kept so that it reads neither their events nor their journeys.
+_daily = partial(Table, partition_by=("process_date",))
+SESSION_DAYS = _daily("history/session_days", "session_id string, process_date date", sort_by=("session_id",))
+STAGE_TOTALS = _daily(
+    "history/journey_stages",
+    "journey_type string, touchpoint_type string, reached bigint, completed bigint, process_date date",
+)
+MOVE_TOTALS = _daily(
+    "history/journey_moves",
+    "journey_type string, from_touchpoint string, to_touchpoint string, completed_count bigint, process_date date",
+)
+CUSTOMER_TOTALS = _daily(
+    "history/customer_journeys",
+    """customer_id string, journey_type string, completion_status string, friction_band string, journeys bigint,
+    frictions bigint, process_date date""",
+)
 
 
 def _is_completed() -> Column:
@@ -76,18 +112,31 @@ def journey_outcomes(legs: DataFrame) -> DataFrame:
     return named.withColumn("completion_status", F.when(F.col("completed"), "COMPLETED").otherwise("ABANDONED"))
 
 
-def stage_prospects(legs: DataFrame) -> DataFrame:
+def completed_moves(legs: DataFrame) -> DataFrame:
+    return moves(legs.filter("completed"), "process_date")
+
+
+def customer_totals(legs: DataFrame) -> DataFrame:
+    """Each customer's `journeys` and their `frictions` per day, type, outcome and friction band."""
+    return (
+        journey_outcomes(legs)
+        .withColumn("friction_band", grade(F.col("friction_count"), FRICTION_FLOORS, "NONE"))
+        .groupBy(*SEGMENTS.keys, "process_date")
+        .agg(F.count("*").alias("journeys"), F.sum("friction_count").alias("frictions"))
+    )
+
+
+def stage_prospects(stage_totals: DataFrame, move_totals: DataFrame) -> DataFrame:
     """For each day, journey type and stage: how the journeys of earlier days fared from there, and their best move."""
     stage = ["journey_type", "journey_stage"]
     before = earlier_days(stage, "process_date")
     chance = (or_zero(F.sum("completed").over(before)) + 1) / (or_zero(F.sum("reached").over(before)) + 2)
-    visits = stage_visits(legs).withColumnRenamed("touchpoint_type", "journey_stage")
+    visits = stage_totals.withColumnRenamed("touchpoint_type", "journey_stage")
 
     # A move's running count never falls, so the best count seen before a day belongs to the leader at that time.
     so_far = F.sum("completed_count").over(Window.partitionBy(*stage, "to_touchpoint").orderBy("process_date"))
     standings = (
-        moves(legs.filter("completed"), "process_date")
-        .withColumnRenamed("from_touchpoint", "journey_stage")
+        move_totals.withColumnRenamed("from_touchpoint", "journey_stage")
         .filter(F.col("to_touchpoint") != F.col("journey_stage"))
         .select(*stage, "process_date", F.struct(-so_far, "to_touchpoint").alias("standing"))
     )
@@ -99,21 +148,17 @@ def stage_prospects(legs: DataFrame) -> DataFrame:
     )
 
 
-def mapped_journeys(legs: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
-    """The outcomes of the period's journeys, with their chance of success and what to offer an abandoned one."""
-    outcomes = journey_outcomes(legs.filter(period.holds_day("process_date")))
-    mapped = outcomes.join(materialize(stage_prospects(legs)), ["journey_type", "journey_stage", "process_date"])
+def mapped_journeys(legs: DataFrame, prospects: DataFrame) -> DataFrame:
+    """The journeys' outcomes, with their chance of success and what to offer an abandoned one."""
+    mapped = journey_outcomes(legs).join(materialize(prospects), ["journey_type", "journey_stage", "process_date"])
     return ANALYSIS.conform(mapped.withColumn("next_best_action", F.when(~_is_completed(), F.col("best_move"))))
 
 
-def segments(journeys: DataFrame) -> DataFrame:
+def segments(totals: DataFrame) -> DataFrame:
     """Each customer's journeys by type, outcome and friction band, and how many customers share that segment."""
     segment = list(SEGMENTS.keys[1:])
-    members = materialize(
-        journeys.withColumn("friction_band", grade(F.col("friction_count"), FRICTION_FLOORS, "NONE"))
-        .groupBy(*SEGMENTS.keys)
-        .agg(F.count("*").alias("journey_count"), F.max("process_date").alias("last_date"))
-    )
+    over_all_days = F.sum("journeys").alias("journey_count"), F.max("process_date").alias("last_date")
+    members = materialize(totals.groupBy(*SEGMENTS.keys).agg(*over_all_days))
     sizes = materialize(members.groupBy(*segment).agg(F.count("*").alias("segment_customers")))
     return SEGMENTS.conform(members.join(sizes, segment))
 
@@ -137,13 +182,14 @@ def optimization_alerts(journeys: DataFrame) -> DataFrame:
     )
 
 
-def customer_profiles(journeys: DataFrame) -> DataFrame:
+def customer_profiles(totals: DataFrame) -> DataFrame:
     """Per customer and day: completion, friction and engagement, and the type most often completed so far."""
-    per_type = journeys.groupBy("customer_id", F.col("process_date").alias("profile_date"), "journey_type").agg(
-        F.count("*").alias("journeys"),
-        F.count_if(_is_completed()).alias("completed"),
-        F.count_if(F.col("friction_count") > 0).alias("with_friction"),
-        F.sum("friction_count").alias("frictions"),
+    journeys = F.col("journeys")
+    per_type = totals.groupBy("customer_id", F.col("process_date").alias("profile_date"), "journey_type").agg(
+        F.sum(journeys).alias("journeys"),
+        F.sum(F.when(_is_completed(), journeys).otherwise(0)).alias("completed"),
+        F.sum(F.when(F.col("frictions") > 0, journeys).otherwise(0)).alias("with_friction"),
+        F.sum("frictions").alias("frictions"),
     )
     # A type's running count never falls, so the best count seen up to a day belongs to that day's leader.
     so_far = F.sum("completed").over(Window.partitionBy("customer_id", "journey_type").orderBy("profile_date"))
@@ -183,36 +229,64 @@ def daily_metrics(journeys: DataFrame, events: DataFrame) -> DataFrame:
     return combined.withColumn("top_friction_points", joined("top_friction_points"))
 
 
-def _of_active_sessions(events: DataFrame, period: Period) -> DataFrame:
-    """All events, of any day, of the sessions that have one in the period. A session can last any time."""
+def active_session_events(context: JobContext, period: Period) -> DataFrame:
+    """All events, of any day, of the sessions that have one in the period. A session can last any time.
+
+    A stored index of each session's days tells which of the earlier days have to be read.
+    """
+    events, time = context.source.read("interaction_events"), "event_timestamp"
+
+    def session_days(days: Period) -> DataFrame:
+        dated = events.filter(days.holds_time(time)).select("session_id", F.to_date(time).alias("process_date"))
+        return dated.dropna().distinct()
+
     if period == ALL_DAYS:
         return events
-    active = events.filter(period.holds_time("event_timestamp")).select("session_id").distinct()
-    hot = find_hot_keys(events, "session_id")
-    return salted_join(events, materialize(active), ["session_id"], hot, "event_id", "left_semi")
+    index = context.history(SESSION_DAYS, period, session_days)
+    active = materialize(index.filter(period.holds_day("process_date")).select("session_id").distinct())
+    began = days_of(index.filter(~period.holds_day("process_date")).join(active, "session_id", "semi"), "process_date")
+    touched = [Period(first=period.first), *map(Period.of_day, began)]
+    in_reach = events.filter(reduce(or_, (days.holds_time(time) for days in touched)))
+    return salted_join(in_reach, active, ["session_id"], find_hot_keys(in_reach, "session_id"), "event_id", "left_semi")
 
 
 def run_journey_mapping(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Map the journeys that began in the period, and update the journey alerts, segments and profiles."""
     warehouse = context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
-        events = context.source.read("interaction_events")
-        active = _of_active_sessions(events, period)
-        legs, *_ = context.together(
+        events, active = context.source.read("interaction_events"), active_session_events(context, period)
+        context.together(
             lambda: context.history(LEGS, period, lambda days: journey_legs(active if days == period else events)),
             lambda: warehouse.publish(SEQUENCE_FAULTS, sequence_faults(active).filter(~F.col("is_valid"))),
             lambda: context.quarantine(JOB_ID, rejected(events, CHECKS), period, "event_timestamp"),
         )
-        outcomes = journey_outcomes(legs)
+
+        def daily(table: Table, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return context.history(table, period, lambda days: add_up(warehouse.read(LEGS, days)))
 
         def store_journeys() -> None:
-            stored = warehouse.replace_days(ANALYSIS, mapped_journeys(legs, period), period)
+            sums = partial(daily, STAGE_TOTALS, stage_visits), partial(daily, MOVE_TOTALS, completed_moves)
+            mapped = mapped_journeys(warehouse.read(LEGS, period), stage_prospects(*context.together(*sums)))
+            stored = warehouse.replace_days(ANALYSIS, mapped, period)
             warehouse.append_new(ALERTS, optimization_alerts(stored))
             report.update(summarize(stored, COUNTERS), faulty_sequences=warehouse.read(SEQUENCE_FAULTS).count())
 
-        context.together(
-            store_journeys,
-            lambda: warehouse.publish(SEGMENTS, segments(outcomes)),
-            lambda: warehouse.upsert(PROFILES, customer_profiles(outcomes).filter(period.holds_day("profile_date"))),
-        )
+        def store_customers() -> None:
+            totals = daily(CUSTOMER_TOTALS, customer_totals)
+            of_period = totals.join(warehouse.read(CUSTOMER_TOTALS, period), "customer_id", "left_semi")
+            profiles = customer_profiles(of_period).filter(period.holds_day("profile_date"))
+            context.together(
+                lambda: warehouse.publish(SEGMENTS, segments(totals)), lambda: warehouse.upsert(PROFILES, profiles)
+            )
+
+        context.together(store_journeys, store_customers)
+    return report
+
+
+def run_top_paths(context: JobContext, period: Period = ALL_DAYS, path_window_days: int = PATH_WINDOW_DAYS) -> Report:
+    """Rank the paths of the mapped journeys over the trailing days of each day of the period."""
+    warehouse = context.warehouse
+    with context.ledger.run("journey_top_paths", period) as report:
+        ranked = top_paths(warehouse.read(LEGS, period.with_history(path_window_days - 1)), path_window_days)
+        report.update(summarize(warehouse.replace_days(PATHS, ranked, period)))
     return report

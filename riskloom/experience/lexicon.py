@@ -110,7 +110,11 @@ def hit_balance() -> Column:
     return F.col("positive_hits") - F.col("negative_hits")
 
 
+def rounded_score(positive: Column, negative: Column) -> Column:
+    """The balance of so many hits from -1 to 1, to three decimals; 0 without hits."""
+    return or_zero(rounded_ratio(positive - negative, positive + negative, 3)).cast("decimal(4,3)")
+
+
 def pooled_score() -> Column:
-    """Aggregate: the balance of all the rows' hits from -1 to 1, to three decimals; 0 without hits."""
-    hits = F.sum(F.col("positive_hits") + F.col("negative_hits"))
-    return or_zero(rounded_ratio(F.sum(hit_balance()), hits, 3)).cast("decimal(4,3)")
+    """Aggregate: the `rounded_score` of all the rows' hits."""
+    return rounded_score(F.sum("positive_hits"), F.sum("negative_hits"))

@@ -11,6 +11,7 @@ from riskloom.experience import (
     feedback_sources,
     interactions,
     journey_paths,
+    journey_sentiment,
     journeys,
     sentiment,
     sessions,
@@ -103,7 +104,7 @@ def journey_funnel_dropoff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers in segments by journey type, completion and friction."""
-    return journeys.segments(journeys.journey_outcomes(materialize(_legs(Source(spark, sf_dir)))))
+    return journeys.segments(journeys.customer_totals(materialize(_legs(Source(spark, sf_dir)))))
 
 
 def journey_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +117,9 @@ def journey_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def journey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert for each abandoned, hard or unpromising journey."""
     context = JobContext.temporary(spark, sf_dir)
-    mapped = journeys.mapped_journeys(materialize(_legs(context.source)))
+    legs = materialize(_legs(context.source))
+    prospects = journeys.stage_prospects(journey_paths.stage_visits(legs), journeys.completed_moves(legs))
+    mapped = journeys.mapped_journeys(legs, prospects)
     context.warehouse.append_new(journeys.ALERTS, journeys.optimization_alerts(mapped))
     return context.warehouse.read(journeys.ALERTS)
 
@@ -124,11 +127,18 @@ def journey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def journey_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's daily profile of preferred journey, completion, friction and engagement."""
     context = JobContext.temporary(spark, sf_dir)
-    outcomes = journeys.journey_outcomes(materialize(_legs(context.source)))
-    context.warehouse.upsert(journeys.PROFILES, journeys.customer_profiles(outcomes))
+    totals = journeys.customer_totals(materialize(_legs(context.source)))
+    context.warehouse.upsert(journeys.PROFILES, journeys.customer_profiles(totals))
     return context.warehouse.read(journeys.PROFILES)
 
 
+def journey_sentiment_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each journey with the sentiment of its messages and the touchpoint at which the mood first drops."""
+    context = JobContext.temporary(spark, sf_dir)
+    journey_sentiment.run_journey_sentiment(context)
+    return context.warehouse.read(journey_sentiment.MOODS)
+
+
 def feedback_aggregation_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Satisfaction, net promoter score, sentiment and themes per day, survey type and customer segment."""
     context = JobContext.temporary(spark, sf_dir)
@@ -197,7 +207,7 @@ def social_sentiment_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mood of social posts per platform and day."""
     context = JobContext.temporary(spark, sf_dir)
     social.run_social_sentiment(context)
-    return current_rows(context.warehouse, social.MOOD).drop("batch_id")
+    return current_rows(context.warehouse, social.MOOD).drop("positive_hits", "negative_hits", "batch_id")
 
 
 def message_sentiment_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -247,7 +257,7 @@ def sentiment_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's mean sentiment, distribution, alerts and source volumes."""
     context = JobContext.temporary(spark, sf_dir)
     source = context.source
-    mentions = social.distinct_posts(social.parse_posts(source.read_optional("landed_feeds")))
+    mentions = social.distinct_posts(social.parse_posts(source.read_optional("landed_feeds").rows))
     figures = sentiment.dashboard(_daily_sentiment(source), source.read("interaction_events"), mentions)
     context.warehouse.upsert(sentiment.DASHBOARD, figures)
     return context.warehouse.read(sentiment.DASHBOARD)

@@ -70,18 +70,18 @@ def communications(events: DataFrame) -> DataFrame:
     return events.filter(F.isnotnull("message_content"))
 
 
-def scored_messages(events: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each valid message with its hits, score, category, emotions and topics."""
+def scored_messages(events: DataFrame, lookups: DataFrame, *carried: str) -> DataFrame:
+    """Each valid message with its hits, score, category, emotions and topics, and any `carried` columns."""
     day = F.to_date("event_timestamp").alias("process_date")
     channel = F.coalesce("channel", F.lit("UNKNOWN")).alias("channel")
     valid = accepted(communications(events), CHECKS)
-    messages = once(valid, "event_id", "customer_id", day, channel, "message_content")
+    messages = once(valid, "event_id", "customer_id", day, channel, "message_content", *carried)
     score = or_zero(F.try_divide(lexicon.hit_balance(), F.col("positive_hits") + F.col("negative_hits")))
     verdict = {"sentiment_score": score, "sentiment_category": lexicon.sentiment_category(score)}
     return lexicon.with_hits(messages, "message_content", lookups).withColumns(verdict)
 
 
-def daily_sentiment(messages: DataFrame) -> DataFrame:
+def daily_sentiment(messages: DataFrame, alert_score: Decimal = lexicon.ALERT_SCORE) -> DataFrame:
     """Scored messages pooled per day, customer and channel, and compared with the customer's seven days before."""
     emotions, topics = (F.array_distinct(F.flatten(F.collect_set(labels))) for labels in ("emotions", "topics"))
     daily = messages.groupBy(*ANALYSIS.keys).agg(
@@ -92,7 +92,7 @@ def daily_sentiment(messages: DataFrame) -> DataFrame:
     )
     score, before = F.col("sentiment_score"), earlier_days(["customer_id"], "process_date", TREND_DAYS)
     direction = trend(score, F.lit(1), F.sum(score).over(before), F.count(score).over(before))
-    return daily.withColumns({"trend_direction": direction, "alert_threshold_met": score <= lexicon.ALERT_SCORE})
+    return daily.withColumns({"trend_direction": direction, "alert_threshold_met": score <= alert_score})
 
 
 def negative_alerts(analysis: DataFrame) -> DataFrame:
@@ -166,14 +166,17 @@ def dashboard(analysis: DataFrame, events: DataFrame, mentions: DataFrame) -> Da
     return days.fillna(0, ["customer_communications", "social_mentions", "total_analyzed", "critical_alerts"])
 
 
-def run_sentiment_analysis(context: JobContext, period: Period = ALL_DAYS) -> Report:
+def run_sentiment_analysis(
+    context: JobContext, period: Period = ALL_DAYS, sentiment_alert_score: Decimal = lexicon.ALERT_SCORE
+) -> Report:
     """Take in social posts, score the period's messages, and update alerts, profiles, trends and the dashboard."""
     source, warehouse, time = context.source, context.warehouse, "event_timestamp"
     with context.ledger.run(JOB_ID, period) as report:
         events = source.read("interaction_events")
         recent = events.filter(period.with_history(TREND_DAYS).holds_time(time))
+        messages = scored_messages(recent, source.read("reference_data"))
         with_history, *_ = context.together(
-            lambda: materialize(daily_sentiment(scored_messages(recent, source.read("reference_data")))),
+            lambda: materialize(daily_sentiment(messages, sentiment_alert_score)),
             lambda: social.run_social_ingest(context, period),
             lambda: context.quarantine(JOB_ID, rejected(communications(events), CHECKS), period, time),
         )

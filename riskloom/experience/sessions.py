@@ -1,10 +1,13 @@
 """Sessions: a customer's contacts across channels, up to a silence longer than the gap."""
 
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import or_zero
-from riskloom.functions.dates import DAY, SECOND, micros_between, slot_start
+from riskloom.functions.dates import DAY, SECOND, micros_between, slot_start, window_start
 from riskloom.operators.ordered import with_neighbours
 from riskloom.operators.quality import accepted, not_null, once, rejected
 from riskloom.operators.skew import HotKeys, by_key, find_hot_keys
@@ -14,6 +17,7 @@ from riskloom.plans.period import Period
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table
 from riskloom.streaming.batches import MicroBatch
+from riskloom.streaming.pruning import time_ranges
 from riskloom.streaming.runner import StreamJob, run_stream
 
 GAP_SECONDS = 1800
@@ -90,6 +94,21 @@ def sessions(parts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return _merge(numbered, "session").withColumns(derived)
 
 
+def _within_gap(contacts: DataFrame, gap: int, stored: DataFrame) -> DataFrame:
+    """The stored sessions that may touch their customer's contacts, which are taken together hour by hour."""
+    time = "event_timestamp"
+    overlaps = (
+        (F.col("session_end") >= F.timestamp_micros(F.lit(first - gap)))
+        & (F.col("session_start") <= F.timestamp_micros(F.lit(last + gap)))
+        for first, last in time_ranges(contacts, time)
+    )
+    hours = contacts.groupBy(F.col("customer_id").alias("contact"), window_start(time, 60).alias("hour"))
+    spans = materialize(hours.agg(F.min(time).alias("since"), F.max(time).alias("until")))
+    apart = F.greatest(micros_between("session_end", "since"), micros_between("until", "session_start"))
+    nearby = stored.filter(reduce(or_, overlaps, F.lit(False)))
+    return nearby.join(spans, (F.col("customer_id") == F.col("contact")) & (apart <= gap), "left_semi")
+
+
 def run_sessions(context: JobContext, gap_seconds: int = GAP_SECONDS) -> Report:
     """Group the contact stream into sessions. A late contact extends or merges sessions that were written before."""
     gap = gap_seconds * SECOND
@@ -103,11 +122,7 @@ def run_sessions(context: JobContext, gap_seconds: int = GAP_SECONDS) -> Report:
         recent = Period(first=min(new.days)).with_history(gap // DAY + 1)
         parts, reopened = fragments(new.rows, gap_seconds), None
         if batch.batch_id:
-            time = "event_timestamp"
-            spans = new.rows.groupBy("customer_id").agg(F.min(time).alias("since"), F.max(time).alias("until"))
-            apart = F.greatest(micros_between("session_end", "since"), micros_between("until", "session_start"))
-            nearby = batch.state(SESSIONS, recent).join(spans, "customer_id").filter(apart <= gap)
-            reopened = materialize(nearby.drop("since", "until"))
+            reopened = materialize(batch.state(SESSIONS, recent, partial(_within_gap, new.rows, gap)))
             parts = parts.unionByName(reopened.select(*parts.columns))
         batch.revise(SESSIONS, sessions(parts, gap_seconds), recent, replacing=reopened)
 

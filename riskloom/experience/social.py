@@ -1,19 +1,23 @@
 """Social media mentions: the posts of two feeds in one table, and their mood per platform and day."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.experience.lexicon import ALERT_SCORE, LONGEST_TEXT, hit_balance, pooled_score, with_hits
+from riskloom.experience.lexicon import ALERT_SCORE, LONGEST_TEXT, hit_balance, rounded_score, with_hits
 from riskloom.operators.ranking import first_row
 from riskloom.plans.context import JobContext
+from riskloom.plans.intake import feed_run
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.sinks.warehouse import Table
-from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, payloads_since, strict_timestamp
+from riskloom.sources.feeds import DELIVERY_ORDER, Feed, ParsedFeeds, parse_feeds, strict_timestamp
 from riskloom.streaming.batches import MicroBatch
 from riskloom.streaming.runner import StreamJob, run_stream
 
 INGEST_JOB_ID = "social_mentions_ingest"
+MERGES = dict.fromkeys(["post_count", "positive_posts", "negative_posts", "positive_hits", "negative_hits"], F.sum)
 
 MENTIONS = Table(
     "social_media_mentions",
@@ -33,7 +37,8 @@ SCORED_POSTS = Table(
 MOOD = Table(
     "social_sentiment",
     """platform string, post_date date, post_count bigint, positive_posts bigint, negative_posts bigint,
-    sentiment_score decimal(4,3), alert_threshold_met boolean, batch_id bigint""",
+    sentiment_score decimal(4,3), alert_threshold_met boolean, positive_hits bigint, negative_hits bigint,
+    batch_id bigint""",
     keys=("platform", "post_date"),
     partition_by=("post_date",),
 )
@@ -96,25 +101,27 @@ def distinct_posts(parsed: ParsedFeeds) -> DataFrame:
     )
 
 
-def daily_mood(scored_posts: DataFrame) -> DataFrame:
-    """Posts pooled per platform and day, flagged where the balance is clearly negative."""
-    return (
-        scored_posts.groupBy(*MOOD.keys)
-        .agg(
-            F.count("*").alias("post_count"),
-            F.count_if(hit_balance() > 0).alias("positive_posts"),
-            F.count_if(hit_balance() < 0).alias("negative_posts"),
-            pooled_score().alias("sentiment_score"),
-        )
-        .withColumn("alert_threshold_met", F.col("sentiment_score") <= ALERT_SCORE)
+def daily_totals(scored_posts: DataFrame) -> DataFrame:
+    return scored_posts.groupBy(*MOOD.keys).agg(
+        F.count("*").alias("post_count"),
+        F.count_if(hit_balance() > 0).alias("positive_posts"),
+        F.count_if(hit_balance() < 0).alias("negative_posts"),
+        F.sum("positive_hits").alias("positive_hits"),
+        F.sum("negative_hits").alias("negative_hits"),
     )
 
 
+def with_mood(totals: DataFrame, alert_score: Decimal = ALERT_SCORE) -> DataFrame:
+    """Add each platform and day's score, flagged where the balance is clearly negative."""
+    score = rounded_score(F.col("positive_hits"), F.col("negative_hits"))
+    return totals.withColumns({"sentiment_score": score, "alert_threshold_met": score <= alert_score})
+
+
 def run_social_ingest(context: JobContext, period: Period = ALL_DAYS) -> Report:
     """Insert the social posts landed since the period began that are not stored yet. Missing feeds are no error."""
-    warehouse, days = context.warehouse, context.ledger.outstanding(INGEST_JOB_ID, period)
-    with context.ledger.run(INGEST_JOB_ID, days) as report:
-        parsed = parse_posts(payloads_since(context.source, days.first)).materialized()
+    warehouse = context.warehouse
+    with feed_run(context, INGEST_JOB_ID, period) as (payloads, report):
+        parsed = parse_posts(payloads).materialized()
         stored_before = warehouse.read(MENTIONS).count()
         context.together(
             lambda: warehouse.append_new(MENTIONS, distinct_posts(parsed)),
@@ -124,7 +131,7 @@ def run_social_ingest(context: JobContext, period: Period = ALL_DAYS) -> Report:
     return report
 
 
-def run_social_sentiment(context: JobContext) -> Report:
+def run_social_sentiment(context: JobContext, sentiment_alert_score: Decimal = ALERT_SCORE) -> Report:
     """Follow the mood of social posts per platform and day as feed payloads land."""
 
     def process(batch: MicroBatch) -> None:
@@ -133,6 +140,7 @@ def run_social_sentiment(context: JobContext) -> Report:
         texts = posts.select("mention_id", "platform", "post_timestamp", "post_date", "content")
         scored = with_hits(texts, "content", context.source.read("reference_data"))
         new = batch.take_in(SCORED_POSTS, scored, "post_timestamp", parsed.skipped)
-        batch.revise(MOOD, daily_mood(new.with_related(MOOD.keys)), new.days)
+        totals = batch.with_earlier_totals(MOOD, daily_totals(new.rows), new.days, MERGES)
+        batch.revise(MOOD, with_mood(totals, sentiment_alert_score), new.days)
 
     return run_stream(context, JOB, context.source.stream("landed_feeds"), process)

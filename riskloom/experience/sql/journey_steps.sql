@@ -1,5 +1,5 @@
 -- uses: distinct_contacts
-SELECT customer_id, session_id, event_timestamp, touchpoint_type,
+SELECT event_id, customer_id, session_id, event_timestamp, touchpoint_type,
        effort_score >= 5 OR outcome = 'FAILED' AS friction,
        row_number() OVER w AS step, lead(touchpoint_type) OVER w AS next_touchpoint,
        min(process_date) OVER w AS process_date, first(touchpoint_type) OVER w AS journey_type,

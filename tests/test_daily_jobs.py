@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from riskloom.compliance import aml, kyc, profiles, sanctions_list, screening, validation
-from riskloom.experience import feedback, feedback_sources, interactions, journeys, sentiment, social
+from riskloom.experience import feedback, feedback_sources, interactions, journey_sentiment, journeys, sentiment, social
+from riskloom.experience.journey_paths import LEGS
 from riskloom.fraud import features
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import AS_OF
@@ -45,6 +46,7 @@ JOBS = {
         journeys.SEGMENTS: "journey_segments",
         journeys.PROFILES: "journey_profiles",
     },
+    journey_sentiment.run_journey_sentiment: {journey_sentiment.MOODS: "journey_sentiment_daily"},
     feedback.run_feedback_aggregation: {
         feedback.SUMMARY: "feedback_aggregation_daily",
         feedback.ALERTS: "feedback_alerts",
@@ -105,6 +107,26 @@ def test_earlier_days_are_read_raw_once_and_from_their_summaries_after_that(spar
     assert [(day.day, flag) for day, flag in flags] == [(15, False), (16, False), (17, True)]
 
 
+def test_a_day_of_journeys_needs_only_the_days_of_its_sessions_and_stored_totals(spark, context_of):
+    def step(day: int, session: str) -> dict:
+        touchpoint = {"customer_id": "ann", "touchpoint_id": "t", "touchpoint_type": "FORM", "outcome": "GOAL"}
+        return {**touchpoint, "event_id": day, "session_id": session, "event_timestamp": at(f"2024-01-{day}")}
+
+    context = context_of(interaction_events=[step(10, "old"), step(12, "long"), step(15, "long"), step(16, "new")])
+    journeys.run_journey_mapping(context, Period(last=date(2024, 1, 14)))
+    (old_legs,) = Path(context.warehouse.location(LEGS)).glob("process_date=2024-01-10/*.parquet")
+    # Corrupted on purpose for this test.
+    old_legs.write_text("reading these journeys again would fail")
+
+    days = Period(date(2024, 1, 15), date(2024, 1, 16))
+    assert values(journeys.active_session_events(context, days), "event_id") == [(12,), (15,), (16,)]
+    journeys.run_journey_mapping(context, days)
+    journeys.run_top_paths(context, days, path_window_days=5)
+    assert values(context.warehouse.read(journeys.ANALYSIS, days), "success_probability") == [(0.75,)]
+    assert values(context.warehouse.read(journeys.SEGMENTS), "journey_count") == [(3,)]
+    assert values(context.warehouse.read(journeys.PATHS), "path") == [("FORM",), ("FORM > FORM",)]
+
+
 def test_a_day_without_input_completes_with_no_rows(awkward_context):
     report = authentication.run_auth_analytics(awkward_context, Period.of_day(date(2024, 1, 2)))
     assert report == {"records_processed": 0, "validation_pass_rate": None}
@@ -133,8 +155,9 @@ def test_jobs_go_on_without_their_feeds(spark, awkward_folder, tmp_path, spoiled
     context = JobContext.temporary(spark, str(tmp_path))
 
     assert threats.run_threat_intelligence(context)["records_processed"] > 0
-    assert sanctions_list.run_list_merge(context) == {"records_processed": 8, "inserted": 0, "updated": 0}
-    assert social.run_social_ingest(context) == {"records_processed": 0}
+    counted = {"unreadable_files": int(spoiled)}
+    assert sanctions_list.run_list_merge(context) == {"records_processed": 8, "inserted": 0, "updated": 0, **counted}
+    assert social.run_social_ingest(context) == {"records_processed": 0, **counted}
 
 
 def test_feeds_taken_in_day_by_day_catch_up_after_a_gap(context_of, awkward_folder):
