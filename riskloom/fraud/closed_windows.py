@@ -1,64 +1,128 @@
-"""Velocity windows from Spark's own stream state, each written once, when the watermark has passed its end.
+"""Velocity windows that are written once and never revised, for readers that cannot take corrections.
 
-This is the light way to watch velocity: nothing is read back and nothing is revised. The price is that a transaction
-behind the watermark is left out, and that the last windows wait for more input. The velocity check has neither limit.
+A window closes when the newest arrival is more than the late limit past its end, because no transaction that still
+counts can follow then. Every transaction ends up in a closed window, in an open one, or counted in quarantine.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.fraud import velocity
-from riskloom.fraud.transactions import WITHIN_LATE_LIMIT, intake_checks
-from riskloom.operators.quality import accepted
+from riskloom.fraud.transactions import LATE_LIMIT, WITHIN_LATE_LIMIT, intake_checks, transaction_date
+from riskloom.functions.dates import MINUTE, window_start
+from riskloom.operators.merge import stack
+from riskloom.operators.quality import Check, accepted, once, rejected
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
+from riskloom.plans.period import Period
 from riskloom.scratch import materialize
-from riskloom.sinks.warehouse import Table
-from riskloom.streaming.runner import follow
+from riskloom.sinks.warehouse import Table, Warehouse, days_of
+from riskloom.streaming.batches import Admitted, MicroBatch
+from riskloom.streaming.pruning import matching
+from riskloom.streaming.runner import StreamJob, run_stream
 
-JOB_ID = "velocity_closed_windows_stream"
+WINDOW_MINUTES = 60
+NOT_AHEAD = Check(
+    "transaction_timestamp",
+    "RANGE",
+    f"unix_micros(transaction_timestamp) - unix_micros(created_timestamp) <= {LATE_LIMIT}",
+    "AHEAD_OF_ARRIVAL",
+)
 
+JOURNAL = replace(
+    velocity.JOURNAL,
+    name="journals/closing_transactions",
+    columns=f"{velocity.JOURNAL.columns}, created_timestamp timestamp, window_start timestamp, window_end timestamp",
+    sort_by=("window_end",),
+)
 WINDOWS = Table(
     "closed_velocity_windows",
     """customer_id string, window_start timestamp, window_end timestamp, transaction_count bigint,
-    total_amount decimal(25,2), unique_merchants bigint, window_date date""",
-    keys=("customer_id", "window_start", "window_date"),
+    total_amount decimal(25,2), unique_merchants bigint, window_date date, batch_id bigint""",
+    keys=("customer_id", "window_start"),
     partition_by=("window_date",),
+    sort_by=("customer_id",),
+)
+CLOSED_BEFORE = Table("closed_velocity_clock", "time timestamp")
+JOB = StreamJob(
+    "velocity_closed_windows_stream",
+    trigger="3 minutes",
+    event_time="transaction_timestamp",
+    watermark="45 seconds",
+    output=WINDOWS,
+    counters={"closed_transactions": "coalesce(sum(transaction_count), 0)"},
 )
 
 
-def closed_windows(stream: DataFrame, minutes: int) -> DataFrame:
-    """Each customer's tumbling windows. Counting per merchant first keeps every state row small."""
-    time = velocity.JOB.event_time
+def window_totals(transactions: DataFrame) -> DataFrame:
+    """Each customer's windows. Counting per merchant first spreads a busy customer over many tasks."""
+    window = [*WINDOWS.keys, "window_end"]
     return (
-        accepted(stream, (*intake_checks(), WITHIN_LATE_LIMIT))
-        .select(*velocity.INPUT_COLUMNS)
-        .withWatermark(time, velocity.JOB.watermark)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-        .groupBy("customer_id", "merchant_id", F.window(time, f"{minutes} minutes"))
+        transactions.groupBy(*window, "merchant_id")
         .agg(F.count("*").alias("transactions"), F.sum("transaction_amount").alias("amount"))
-        .groupBy("customer_id", "window")
+        .groupBy(*window)
         .agg(
             F.sum("transactions").alias("transaction_count"),
-            F.sum("amount").alias("total_amount"),
+            F.sum("amount").cast("decimal(25,2)").alias("total_amount"),
             F.count("merchant_id").alias("unique_merchants"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("window_date", F.to_date("window_start"))
-        .drop("window")
     )
 
 
-def run_closed_windows(context: JobContext, window_minutes: int = 60) -> Report:
-    """Write each customer's velocity windows as the watermark closes them, leaving out what arrives behind it."""
-    with context.ledger.run(JOB_ID) as report:
-        report["records_processed"] = 0
+def all_windows(warehouse: Warehouse) -> DataFrame:
+    """The closed windows, and the open ones as they stand now, told apart by `is_closed`."""
+    closed = warehouse.read(WINDOWS).drop("window_date", "batch_id")
+    still_open = window_totals(_in_open_windows(warehouse, warehouse.read(CLOSED_BEFORE)))
+    return stack([closed.withColumn("is_closed", F.lit(True)), still_open.withColumn("is_closed", F.lit(False))])
+
+
+def _ends_before(clock: DataFrame) -> tuple[Column, Period]:
+    """Whether a window ends before the clock's time, and the days in which the other windows lie."""
+    micros, day = clock.agg(F.unix_micros(F.max("time")), F.to_date(F.max("time"))).first()
+    if micros is None:
+        return F.lit(False), Period()
+    return F.col("window_end") < F.timestamp_micros(F.lit(micros)), Period(first=day).with_history(1)
+
+
+def _in_open_windows(warehouse: Warehouse, clock: DataFrame) -> DataFrame:
+    is_closed, open_days = _ends_before(clock)
+    return warehouse.read(JOURNAL, open_days).filter(~is_closed)
+
+
+def _close_windows(batch: MicroBatch, new: Admitted) -> DataFrame:
+    """Write the windows that are over, and return the new transactions whose window had been written before.
+
+    A straggler whose window was never written still gets one, so even a wrong arrival time far ahead stalls nothing.
+    """
+    warehouse, keys = batch.warehouse, list(WINDOWS.keys)
+    earlier = warehouse.read_version(CLOSED_BEFORE, before=batch.batch_id)
+    arrivals = new.rows.select(F.timestamp_micros(F.unix_micros("created_timestamp") - LATE_LIMIT))
+    warehouse.publish(CLOSED_BEFORE, earlier.union(arrivals).agg(F.max("time").alias("time")), batch.batch_id)
+
+    is_over, _ = _ends_before(warehouse.read(CLOSED_BEFORE))
+    waiting = _in_open_windows(warehouse, earlier).filter(F.col("batch_id") < batch.batch_id)
+    over = materialize(new.rows.unionByName(waiting).filter(is_over))
+    days = days_of(over, "transaction_date")
+    written = materialize(batch.state(WINDOWS, days, lambda stored: matching(stored, over, keys)))
+    closing = window_totals(over).join(written, keys, "left_anti")
+    batch.append(WINDOWS, closing.withColumn("window_date", F.to_date("window_start")), days)
+    return over.join(written, keys, "left_semi").select(*velocity.INPUT_COLUMNS, "created_timestamp")
+
+
+def run_closed_windows(context: JobContext, window_minutes: int = WINDOW_MINUTES) -> Report:
+    """Write each customer's velocity windows once, as they close, and count every transaction that is left out."""
+    if velocity.MINUTES_PER_DAY % window_minutes:
+        raise ValueError("the length of a window must divide a day")
+    checks = (*intake_checks(), WITHIN_LATE_LIMIT, NOT_AHEAD)
+    start = window_start("transaction_timestamp", window_minutes)
+    window = {"window_start": start, "window_end": F.timestamp_micros(F.unix_micros(start) + window_minutes * MINUTE)}
 
-        def write(windows: DataFrame, _batch_id: int) -> None:
-            closed = materialize(windows)
-            context.warehouse.append_new(WINDOWS, closed)
-            report["records_processed"] += closed.count()
+    def process(batch: MicroBatch) -> None:
+        usable = once(accepted(batch.rows, checks), *velocity.INPUT_COLUMNS, "created_timestamp", transaction_date())
+        stragglers = _close_windows(batch, batch.admit(JOURNAL, usable.withColumns(window), "transaction_timestamp"))
+        shut_out = stragglers.withColumn("dq_errors", F.lit(["WINDOW_CLOSED"]))
+        batch.quarantine(stack([rejected(batch.rows, checks), shut_out]))
 
-        stream = closed_windows(context.source.stream("transaction_events"), window_minutes)
-        follow(context, JOB_ID, velocity.JOB.trigger, stream, write)
-    return report
+    return run_stream(context, JOB, context.source.stream("transaction_events"), process)

@@ -1,6 +1,7 @@
 """A running counter per customer that expires 24 hours of event time after it was opened."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.fraud import velocity
 from riskloom.fraud.transactions import LATE_LIMIT, WITHIN_LATE_LIMIT, intake_checks, of_customers, transaction_date
 from riskloom.functions.dates import DAY
-from riskloom.operators.merge import not_in
+from riskloom.operators.merge import not_in, stack
 from riskloom.operators.quality import accepted, once, rejected, split
 from riskloom.operators.spans import with_span
 from riskloom.plans.context import JobContext
@@ -17,23 +18,28 @@ from riskloom.plans.period import Period
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table, Warehouse
 from riskloom.streaming.batches import Admitted, MicroBatch, current_rows
+from riskloom.streaming.pruning import matching
 from riskloom.streaming.runner import StreamJob, run_stream
 
 LIFETIME = DAY
 
 JOURNAL = replace(velocity.JOURNAL, name="journals/counted_transactions")
-LIVE = Table(
-    "live_velocity_counters",
+COUNTERS = Table(
+    "velocity_counters",
     """customer_id string, opened_at timestamp, expires_at timestamp, last_seen timestamp, transaction_count bigint,
     total_amount decimal(25,2)""",
     keys=("customer_id", "opened_at"),
 )
-EXPIRED = Table(
-    "expired_velocity_counters",
-    f"{LIVE.columns}, opened_date date, retracted boolean, batch_id bigint",
-    keys=LIVE.keys,
+LIVE = Table(
+    "live_velocity_counters",
+    f"{COUNTERS.columns}, opened_date date, retracted boolean, batch_id bigint",
+    keys=COUNTERS.keys,
     partition_by=("opened_date",),
+    sort_by=("customer_id",),
 )
+EXPIRED = replace(LIVE, name="expired_velocity_counters")
+STORES = (EXPIRED, LIVE)
+CLOCK = Table("velocity_counter_clock", "now timestamp")
 JOB = StreamJob(
     "velocity_counters_expiry",
     trigger="3 minutes",
@@ -47,7 +53,7 @@ def expiring_counters(transactions: DataFrame) -> DataFrame:
     """The counters that distinct transactions open: the first at or after an expiry opens the next."""
     known, hot = of_customers(transactions)
     counted = known.select("customer_id", "transaction_timestamp", "transaction_amount")
-    return LIVE.conform(
+    return COUNTERS.conform(
         with_span(counted, hot, "transaction_timestamp", LIFETIME, "opened_at")
         .groupBy("customer_id", "opened_at")
         .agg(
@@ -61,7 +67,7 @@ def expiring_counters(transactions: DataFrame) -> DataFrame:
 
 def all_counters(warehouse: Warehouse) -> DataFrame:
     """The expired counters and those still live."""
-    return LIVE.conform(current_rows(warehouse, EXPIRED)).unionByName(warehouse.read(LIVE))
+    return COUNTERS.conform(stack(current_rows(warehouse, table) for table in (EXPIRED, LIVE)))
 
 
 def _recount(new: Admitted, stored: DataFrame, recent: Period) -> tuple[DataFrame, DataFrame]:
@@ -79,22 +85,30 @@ def _recount(new: Admitted, stored: DataFrame, recent: Period) -> tuple[DataFram
 
 
 def _advance(batch: MicroBatch, new: Admitted) -> None:
-    """Count the new transactions, then move the counters that can get no more from the live store to the output."""
-    recent = Period(first=min(new.days)).with_history(1)
+    """Count the new transactions, then move the counters that can get no more from the live store to the output.
+
+    Only the counters of the batch's customers, and those that have fallen due since the last batch, are written.
+    """
+    warehouse = batch.warehouse
+    times = warehouse.read_version(CLOCK, before=batch.batch_id).union(new.rows.select("transaction_timestamp"))
+    now, earliest = times.agg(F.unix_micros(F.max("now")), F.to_date(F.min("now"))).first()
+    recent = Period(first=earliest).with_history(2)
+    is_due = F.col("expires_at") <= F.timestamp_micros(F.lit(now - LATE_LIMIT))
     if batch.batch_id:
-        live = batch.warehouse.read_version(LIVE, before=batch.batch_id)
-        stored = live.unionByName(batch.state(EXPIRED, recent), allowMissingColumns=True)
+        of_batch = partial(matching, rows=new.rows, on=["customer_id"])
+        stored = stack(batch.state(table, recent, of_batch).withColumn("store", F.lit(table.name)) for table in STORES)
         obsolete, recounted = _recount(new, stored, recent)
-        counters = materialize(not_in(live, obsolete, LIVE.keys).unionByName(recounted))
-        written_out = obsolete.filter(F.isnotnull("opened_date"))
+        fallen_due = not_in(batch.state(LIVE, recent, lambda live: live.filter(is_due)), obsolete, LIVE.keys)
+        fallen_due = materialize(fallen_due.withColumn("store", F.lit(LIVE.name)))
+        counters, leaving = recounted.unionByName(COUNTERS.conform(fallen_due)), obsolete.unionByName(fallen_due)
     else:
-        counters, written_out = materialize(expiring_counters(new.rows)), None
+        counters, leaving = expiring_counters(new.rows), None
 
-    now, oldest = counters.agg(F.unix_micros(F.max("last_seen")), F.to_date(F.min("opened_at"))).first()
-    expired, still_live = split(counters, F.unix_micros("expires_at") <= now - LATE_LIMIT)
-    days = Period(first=min(oldest, recent.first))
-    batch.revise(EXPIRED, expired.withColumn("opened_date", F.to_date("opened_at")), days, replacing=written_out)
-    batch.warehouse.publish(LIVE, still_live, version=batch.batch_id)
+    dated = materialize(counters.withColumn("opened_date", F.to_date("opened_at")))
+    for table, rows in zip(STORES, split(dated, is_due)):
+        replacing = None if leaving is None else leaving.filter(F.col("store") == table.name)
+        batch.revise(table, rows, recent, replacing)
+    warehouse.publish(CLOCK, times.agg(F.max("now").alias("now")), version=batch.batch_id)
 
 
 def run_expiring_counters(context: JobContext) -> Report:

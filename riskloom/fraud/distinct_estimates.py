@@ -1,7 +1,8 @@
 """Distinct customers and merchants per channel in sliding windows, estimated with HyperLogLog sketches.
 
 The stream keeps one sketch per channel and two-hour pane, and a window is the union of its twelve panes. So each
-transaction updates one sketch instead of twelve, and a repeated transaction changes nothing.
+transaction updates one sketch instead of twelve. A batch's sketches are merged into the stored ones, so the stream
+holds no state of its own, and a repeated transaction or a replayed batch changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -30,13 +31,15 @@ PANES = Table(
 )
 ESTIMATES = Table(
     "channel_distinct_estimates",
-    "channel string, window_start timestamp, unique_customers bigint, unique_merchants bigint, last_seen timestamp",
+    """channel string, window_start timestamp, unique_customers bigint, unique_merchants bigint, last_seen timestamp,
+    window_date date""",
     keys=("channel", "window_start"),
+    partition_by=("window_date",),
 )
 
 
 def pane_sketches(transactions: DataFrame) -> DataFrame:
-    """Sketches per channel and pane; works on a batch or a stream."""
+    """Sketches per channel and pane."""
     return (
         transactions.filter(F.isnotnull("transaction_timestamp"))
         .groupBy("channel", window_start("transaction_timestamp", SLIDE_MINUTES).alias("pane_start"))
@@ -49,11 +52,20 @@ def pane_sketches(transactions: DataFrame) -> DataFrame:
     )
 
 
+def merged_panes(panes: DataFrame) -> DataFrame:
+    return panes.groupBy(*PANES.keys, "pane_date").agg(
+        F.hll_union_agg("customers").alias("customers"),
+        F.hll_union_agg("merchants").alias("merchants"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def sliding_estimates(panes: DataFrame) -> DataFrame:
     """The estimates of every window that one of the panes lies in."""
     window = F.window("pane_start", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     return panes.groupBy("channel", window).agg(
         F.col("window.start").alias("window_start"),
+        F.to_date("window.start").alias("window_date"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("unique_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("merchants")).alias("unique_merchants"),
         F.max("last_seen").alias("last_seen"),
@@ -64,15 +76,17 @@ def run_distinct_estimates(context: JobContext) -> Report:
     """Estimate each channel's distinct customers and merchants over sliding 24-hour windows of the payment stream."""
     warehouse = context.warehouse
 
-    def write(changed_panes: DataFrame, _batch_id: int) -> None:
-        changed_panes = materialize(changed_panes)
-        warehouse.upsert(PANES, changed_panes)
-        start_days = days_around(days_of(changed_panes, "pane_date"), before=1, after=0)
+    def write(transactions: DataFrame, _batch_id: int) -> None:
+        warehouse.finish_swaps(PANES)
+        new_panes = materialize(pane_sketches(transactions))
+        days = days_of(new_panes, "pane_date")
+        warehouse.upsert(PANES, merged_panes(new_panes.unionByName(warehouse.read(PANES, days))))
+        start_days = days_around(days, before=1, after=0)
         estimates = sliding_estimates(warehouse.read(PANES, days_around(start_days, before=0, after=1)))
-        warehouse.upsert(ESTIMATES, estimates.filter(F.to_date("window_start").isin(*start_days)))
+        warehouse.upsert(ESTIMATES, estimates.filter(F.col("window_date").isin(start_days)))
 
     with context.ledger.run(JOB_ID) as report:
-        panes = pane_sketches(context.source.stream("transaction_events"))
-        follow(context, JOB_ID, "3 minutes", panes, write, output_mode="update")
+        columns = "channel", "transaction_timestamp", "customer_id", "merchant_id"
+        follow(context, JOB_ID, "3 minutes", context.source.stream("transaction_events").select(*columns), write)
         report.update(summarize(warehouse.read(ESTIMATES)))
     return report

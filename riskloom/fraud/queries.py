@@ -13,12 +13,14 @@ from riskloom.fraud import (
     detection,
     detectors,
     distinct_estimates,
+    error_monitor,
     features,
     insights,
     late_data,
     model_monitors,
     models,
     patterns,
+    prediction_monitor,
     rate_monitor,
     scoring,
     velocity,
@@ -56,6 +58,13 @@ def fraud_rate_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_rows(context.warehouse, rate_monitor.RATES).drop("window_date", "batch_id")
 
 
+def realtime_error_rate_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of their input that the velocity check and risk scoring cannot use, per trigger interval."""
+    context = JobContext.temporary(spark, sf_dir)
+    error_monitor.run_error_monitor(context)
+    return current_rows(context.warehouse, error_monitor.RATES).drop("window_date", "batch_id")
+
+
 def velocity_baseline_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's usual transaction pace."""
     context = JobContext.temporary(spark, sf_dir)
@@ -74,10 +83,10 @@ def velocity_check_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def velocity_closed_windows_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's hourly velocity windows that the stream's watermark has closed."""
+    """Each customer's hourly velocity windows: those that are closed and final, and the last ones still open."""
     context = JobContext.temporary(spark, sf_dir)
     closed_windows.run_closed_windows(context)
-    return context.warehouse.read(closed_windows.WINDOWS).drop("window_date")
+    return closed_windows.all_windows(context.warehouse)
 
 
 def velocity_trailing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +113,7 @@ def velocity_distinct_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct customers and merchants per channel and sliding 24-hour window."""
     context = JobContext.temporary(spark, sf_dir)
     distinct_estimates.run_distinct_estimates(context)
-    return context.warehouse.read(distinct_estimates.ESTIMATES)
+    return context.warehouse.read(distinct_estimates.ESTIMATES).drop("window_date")
 
 
 def pattern_features_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -186,6 +195,15 @@ def pattern_analysis_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_rows(context.warehouse, patterns.PREDICTIONS).drop("flagged_by", "batch_id")
 
 
+def pattern_prediction_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily accuracy and score drift of the predictions that pattern analysis has stored."""
+    context = JobContext.temporary(spark, sf_dir)
+    models.run_pattern_training(context, TRAINING_CUTOFF)
+    patterns.run_pattern_analysis(context)
+    prediction_monitor.run_prediction_monitor(context, TRAINING_CUTOFF)
+    return context.warehouse.read(prediction_monitor.QUALITY)
+
+
 def latest_customer_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's newest fraud, velocity and pattern signal in one row."""
     source = Source(spark, sf_dir)

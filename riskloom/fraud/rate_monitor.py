@@ -18,6 +18,7 @@ from riskloom.streaming.batches import MicroBatch
 from riskloom.streaming.runner import StreamJob, run_stream
 
 WINDOW_MINUTES = 2
+MERGES = {"transaction_count": F.sum, "error_count": F.sum, "fraud_count": F.sum, "max_delay_seconds": F.max}
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,17 @@ def observe(transactions: DataFrame, profiles: DataFrame, lookups: DataFrame, ru
     )
 
 
-def window_rates(observations: DataFrame, limits: RateLimits) -> DataFrame:
-    """Each window's counts, rates and longest delay, and which of them are over their limits."""
-    windows = observations.groupBy("window_start", "window_date").agg(
+def window_totals(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("window_start", "window_date").agg(
         F.count("*").alias("transaction_count"),
         F.count_if("is_error").alias("error_count"),
         F.count_if("is_alert").alias("fraud_count"),
         F.max("delay_seconds").alias("max_delay_seconds"),
     )
+
+
+def with_rates(windows: DataFrame, limits: RateLimits) -> DataFrame:
+    """Add each window's rates, and which of them and of its longest delay are over their limits."""
     fraud_rate, error_rate = (F.col(count) / F.col("transaction_count") for count in ("fraud_count", "error_count"))
     return windows.withColumns(
         {
@@ -101,6 +105,7 @@ def run_rate_monitor(
     def process(batch: MicroBatch) -> None:
         profiles, lookups = source.read("customer_profiles"), source.read("reference_data")
         new = batch.admit(OBSERVATIONS, observe(batch.rows, profiles, lookups, fraud_rules), "created_timestamp")
-        batch.revise(RATES, window_rates(new.with_related(["window_start"]), rate_limits), new.days)
+        totals = batch.with_earlier_totals(RATES, window_totals(new.rows), new.days, MERGES)
+        batch.revise(RATES, with_rates(totals, rate_limits), new.days)
 
     return run_stream(context, JOB, source.stream("transaction_events"), process)

@@ -10,11 +10,11 @@ A batch that is replayed after a stop finds what it had written already and adds
 """
 
 from collections import Counter
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
@@ -24,21 +24,22 @@ from riskloom.operators.ranking import last_row
 from riskloom.plans.period import ALL_DAYS
 from riskloom.scratch import materialize
 from riskloom.sinks.warehouse import Table, Warehouse, days_of
+from riskloom.streaming.pruning import is_near, matching, time_ranges
 
 _REVISED_MARKER = "_REVISED"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def days_around(days: set[date], before: int, after: int) -> set[date]:
     return {days_later(day, offset) for day in days for offset in range(-before, after + 1)}
 
 
 def current_rows(
-    warehouse: Warehouse, table: Table, days: Container[date] = ALL_DAYS, before: int | None = None
+    warehouse: Warehouse, table: Table, days: Container[date] = ALL_DAYS, narrow: Narrowing = lambda rows: rows
 ) -> DataFrame:
-    """The current row of each key of a stream's table, or the one that was current before a batch."""
-    rows = warehouse.read(table, days)
-    if before is not None:
-        rows = rows.filter(F.col("batch_id") < before)
+    """The current row of each key of a stream's table, among the stored rows that `narrow` keeps."""
+    rows = narrow(warehouse.read(table, days))
     if warehouse.files.exists(f"{warehouse.location(table)}/{_REVISED_MARKER}"):
         rows = last_row(rows, table.keys, ["batch_id"])
     return rows.filter(~F.col("retracted")).drop("retracted") if "retracted" in rows.columns else rows
@@ -70,8 +71,7 @@ class Admitted:
         """The new rows, and the earlier rows of the same days that agree with one of them on the given columns."""
         if not self.batch_id:
             return self.rows
-        touched = materialize(self.rows.select(*on).distinct())
-        return self.rows.unionByName(self.earlier(self.days).join(touched, list(on), "left_semi"))
+        return materialize(self.rows.unionByName(matching(self.earlier(self.days), self.rows, on)))
 
 
 @dataclass
@@ -136,9 +136,21 @@ class MicroBatch:
             changes.append(not_in(replacing, rows, table.keys).withColumn("retracted", F.lit(True)))
         self.append(table, stack(changes), days)
 
-    def state(self, table: Table, days: Container[date]) -> DataFrame:
-        """A revised table as it stood before this batch."""
-        return current_rows(self.warehouse, table, days, before=self.batch_id).drop("batch_id")
+    def state(self, table: Table, days: Container[date], narrow: Narrowing) -> DataFrame:
+        """Some keys of a revised table as they stood before this batch. `narrow` keeps all rows of a key or none."""
+        is_earlier = F.col("batch_id") < self.batch_id
+        return current_rows(self.warehouse, table, days, lambda rows: narrow(rows.filter(is_earlier))).drop("batch_id")
+
+    def with_earlier_totals(
+        self, table: Table, totals: DataFrame, days: Container[date], merges: Mapping[str, Callable[[str], Column]]
+    ) -> DataFrame:
+        """Merge this batch's totals per key with those that a revised table holds, so that nothing is counted again."""
+        if not self.batch_id:
+            return totals
+        totals = materialize(totals)
+        earlier = self.state(table, days, lambda stored: stored.join(totals, list(table.keys), "left_semi"))
+        both = totals.unionByName(earlier.select(*totals.columns))
+        return both.groupBy(*totals.drop(*merges).columns).agg(*(merges[name](name).alias(name) for name in merges))
 
     def _stamped(self, table: Table, rows: DataFrame) -> DataFrame:
         return table.conform(rows.withColumn("batch_id", F.lit(self.batch_id)))
@@ -146,11 +158,11 @@ class MicroBatch:
     def _possible_copies(self, journal: Table, rows: DataFrame, time: str, days: set[date]) -> DataFrame:
         """The stored keys that the rows may repeat, found without shuffling whole days.
 
-        Rows ahead of the watermark can only repeat the journal's newest rows. The few behind it are looked up by key.
+        Rows ahead of the watermark can only repeat the journal's newest rows. The others are looked up by time and key.
         """
         is_late = F.col(time) < self.watermark
-        late = materialize(rows.filter(is_late).select(*journal.keys))
+        late = materialize(rows.filter(is_late).select(*journal.keys, time))
         self.tally[f"{journal.name} behind watermark"] += late.count()
         stored = self.warehouse.read(journal, days)
-        looked_up = stored.filter(is_late).join(late, list(journal.keys), "left_semi")
+        looked_up = stored.filter(is_late & is_near(time, time_ranges(late, time))).join(late, [*journal.keys], "semi")
         return stored.filter(~is_late).unionByName(looked_up).select(*journal.keys)

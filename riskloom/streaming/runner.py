@@ -1,11 +1,10 @@
 """Starting a stream on its trigger and checkpoint, and recording it in the job ledger."""
 
-import json
 import logging
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from riskloom.scratch import scratch_scope
 from riskloom.sinks.warehouse import Table
 from riskloom.streaming.batches import MicroBatch, current_rows
 
+EPOCH = datetime.fromtimestamp(0, UTC)
+
 log = logging.getLogger(__name__)
 
 
@@ -55,8 +56,13 @@ def follow(
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         if not files.exists(started):
             files.create_text(started, checkpoint)
-        with scratch_scope(context.spark):
-            write(rows, batch_id)
+        # Most batches are read several times, and the source should deliver them only once.
+        rows.persist()
+        try:
+            with scratch_scope(context.spark):
+                write(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.queryName(f"{job_id} in {context.warehouse.path}").foreachBatch(write_batch)
     pace = {"processingTime": trigger} if context.continuous and trigger else {"availableNow": True}
@@ -80,7 +86,7 @@ def run_stream(context: JobContext, job: StreamJob, stream: DataFrame, process:
 
     def write(rows: DataFrame, batch_id: int) -> None:
         batch = MicroBatch(job.job_id, batch_id, rows, _watermark(context, job, batch_id), warehouse)
-        process(batch)
+        context.together(lambda: process(batch), lambda: _advance_watermark(context, job, batch))
         days = {day for day in warehouse.stored_days(job.output) if day in batch.written.get(job.output, ())}
         batch_ids.append(batch_id)
         run_days.update(days)
@@ -89,12 +95,24 @@ def run_stream(context: JobContext, job: StreamJob, stream: DataFrame, process:
             log.info("%s batch %d: %s", job.job_id, batch_id, {**counters_since(batch_id, days), **batch.tally})
 
     with context.ledger.run(job.job_id) as report:
-        follow(context, job.job_id, job.trigger, stream.withWatermark(job.event_time, job.watermark), write)
+        warehouse.finish_swaps(job.output)
+        follow(context, job.job_id, job.trigger, stream, write)
         report.update(counters_since(min(batch_ids, default=0), run_days), **tally)
     return report
 
 
+def _watermark_file(context: JobContext, job: StreamJob, batch_id: int) -> str:
+    return f"{context.checkpoint_path}/{job.job_id}/watermarks/{batch_id}"
+
+
 def _watermark(context: JobContext, job: StreamJob, batch_id: int) -> datetime:
-    """The watermark that Spark noted for a batch. `foreachBatch` is not told it, so it is read from the checkpoint."""
-    offsets = context.warehouse.files.read_text(f"{context.checkpoint_path}/{job.job_id}/offsets/{batch_id}")
-    return datetime.fromtimestamp(json.loads(offsets.splitlines()[1])["batchWatermarkMs"] / 1000, UTC)
+    """The newest event time of the earlier batches, less the job's allowance. `foreachBatch` is not told Spark's."""
+    files, path = context.warehouse.files, _watermark_file(context, job, batch_id)
+    return datetime.fromisoformat(files.read_text(path)) if files.exists(path) else EPOCH
+
+
+def _advance_watermark(context: JobContext, job: StreamJob, batch: MicroBatch) -> None:
+    files, path = context.warehouse.files, _watermark_file(context, job, batch.batch_id + 1)
+    if not files.exists(path):
+        (micros,) = batch.rows.agg(F.unix_micros(F.max(job.event_time) - F.expr(f"INTERVAL {job.watermark}"))).first()
+        files.create_text(path, max(batch.watermark, EPOCH + timedelta(microseconds=max(micros or 0, 0))).isoformat())

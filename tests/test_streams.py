@@ -18,10 +18,12 @@ from riskloom.fraud import (
     counters,
     detection,
     distinct_estimates,
+    error_monitor,
     insights,
     late_data,
     models,
     patterns,
+    prediction_monitor,
     rate_monitor,
     scoring,
     velocity,
@@ -29,7 +31,7 @@ from riskloom.fraud import (
 from riskloom.ml.registry import ModelNotFound
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import TRAINING_CUTOFF
-from riskloom.plans.period import ALL_DAYS
+from riskloom.plans.period import ALL_DAYS, Period
 from riskloom.scratch import scratch_path
 from riskloom.sinks.warehouse import Warehouse
 from riskloom.sources.tables import Source
@@ -61,11 +63,12 @@ def deliver_in_parts(context_of, monkeypatch, run, output, streamed=STREAMED) ->
     [
         (detection.JOB, detection.run_fraud_detection),
         (rate_monitor.JOB, rate_monitor.run_rate_monitor),
+        (error_monitor.JOB, error_monitor.run_error_monitor),
         (insights.JOB, insights.run_insight_join),
         (sessions.JOB, sessions.run_sessions),
         (social.JOB, social.run_social_sentiment),
     ],
-    ids=["alerts", "rates", "pairs", "sessions", "mood"],
+    ids=["alerts", "rates", "errors", "pairs", "sessions", "mood"],
 )
 def test_deliveries_and_restarts_do_not_change_the_result(context_of, monkeypatch, awkward_folder, job, run):
     context = deliver_in_parts(context_of, monkeypatch, run, job.output)
@@ -106,17 +109,26 @@ def test_an_expired_counter_leaves_the_live_store(context_of, monkeypatch):
     within_a_day = [transaction("a", "2024-01-01 10:00"), transaction("b", "2024-01-02 09:59")]
     context = context_of(transaction_events=within_a_day)
     counters.run_expiring_counters(context)
-    assert values(context.warehouse.read(counters.LIVE), "customer_id", "transaction_count") == [("ann", 2)]
+    assert values(current_rows(context.warehouse, counters.LIVE), "customer_id", "transaction_count") == [("ann", 2)]
 
     context_of(transaction_events=[transaction("c", "2024-01-02 10:05", customer_id="bob")])
     stop_once(monkeypatch, Warehouse, "publish", after=True)
     with pytest.raises(StreamingQueryException):
         counters.run_expiring_counters(context)
     counters.run_expiring_counters(context)
-    assert values(context.warehouse.read(counters.LIVE), "customer_id") == [("bob",)]
+    assert values(current_rows(context.warehouse, counters.LIVE), "customer_id") == [("bob",)]
     assert values(context.warehouse.read(counters.EXPIRED), "customer_id", "total_amount") == [("ann", Decimal(20))]
 
 
+def test_a_batch_writes_only_the_counters_that_it_changes(context_of):
+    many = [transaction(str(number), "2024-01-01 10:00", customer_id=str(number)) for number in range(50)]
+    counters.run_expiring_counters(context_of(transaction_events=many))
+    context = context_of(transaction_events=[transaction("more", "2024-01-01 11:00", customer_id="7")])
+    counters.run_expiring_counters(context)
+    assert values(context.warehouse.read(counters.LIVE).filter("batch_id = 1"), "transaction_count") == [(2,)]
+    assert counters.all_counters(context.warehouse).count() == 50
+
+
 def test_pattern_predictions_do_not_depend_on_delivery(context_of, monkeypatch, spark, awkward_folder):
     at_once = JobContext.temporary(spark, awkward_folder)
     models.run_pattern_training(at_once, TRAINING_CUTOFF)
@@ -130,6 +142,12 @@ def test_pattern_predictions_do_not_depend_on_delivery(context_of, monkeypatch,
     assert_same_rows(*(current_rows(c.warehouse, patterns.PREDICTIONS).drop("batch_id") for c in (in_parts, at_once)))
     assert at_once.models.versions(models.MODEL_NAME) == ["v000001"]
 
+    for period in Period(last=TRAINING_CUTOFF), Period(first=TRAINING_CUTOFF):
+        prediction_monitor.run_prediction_monitor(in_parts, TRAINING_CUTOFF, period)
+    weeks = by_sql("customer_weeks", awkward_folder).group_by("feature_date").aggregate([([], "count_all")])
+    counted = in_parts.warehouse.read(prediction_monitor.QUALITY).select("prediction_date", "prediction_count")
+    assert_same_rows(counted.toDF(*weeks.schema.names), weeks)
+
 
 def test_risk_scores_do_not_depend_on_delivery_and_are_published_once(context_of, monkeypatch, spark, awkward_folder):
     at_once = JobContext.temporary(spark, awkward_folder)
@@ -159,7 +177,7 @@ def test_distinct_estimates_stay_close_across_deliveries(context_of, monkeypatch
     rows = tables.sql("FROM transaction_events ORDER BY hash(transaction_id)").to_arrow_table().to_pylist()
     distinct_estimates.run_distinct_estimates(context_of(transaction_events=rows[:-3]))
     context = context_of(transaction_events=rows[-5:])
-    stop_once(monkeypatch, Warehouse, "publish")
+    stop_once(monkeypatch, Warehouse, "_overwrite_partitions", after=True)
     with pytest.raises(StreamingQueryException):
         distinct_estimates.run_distinct_estimates(context)
     distinct_estimates.run_distinct_estimates(context)
@@ -176,16 +194,25 @@ def test_distinct_estimates_stay_close_across_deliveries(context_of, monkeypatch
             assert abs(estimated - counted) <= (max(2, 0.05 * counted) if counted else 0)
 
 
-def test_closed_windows_wait_for_the_watermark_and_are_final(context_of):
-    def windows_closed_by(*rows: dict) -> int:
-        return closed_windows.run_closed_windows(context_of(transaction_events=list(rows)))["records_processed"]
+def test_closed_windows_are_final_and_every_transaction_is_accounted_for(context_of, monkeypatch):
+    def deliver(*rows: dict) -> dict:
+        return closed_windows.run_closed_windows(context_of(transaction_events=list(rows)))
+
+    late = transaction("c", "2024-01-01 10:59:30", created_timestamp=at("2024-01-01 11:04:30"))
+    assert deliver(transaction("a", "2024-01-01 10:10"), transaction("b", "2024-01-01 11:04"))["records_processed"] == 0
+    stop_once(monkeypatch, Warehouse, "append", lambda _, table, rows: table == closed_windows.WINDOWS, after=True)
+    with pytest.raises(StreamingQueryException):
+        deliver(late, late, transaction("d", "2024-01-01 11:06"))
+    assert deliver()["closed_transactions"] == 2
+
+    misdated = transaction("e", "2030-01-01", created_timestamp=at("2024-01-01 11:07"))
+    report = deliver(misdated, transaction("f", "2024-01-01 10:30"), late)
+    assert (report["rejected AHEAD_OF_ARRIVAL"], report["rejected WINDOW_CLOSED"]) == (1, 1)
+    windows = values(closed_windows.all_windows(context_of().warehouse), "window_start", "transaction_count", "is_closed")
+    assert windows == [(datetime(2024, 1, 1, 10), 2, True), (datetime(2024, 1, 1, 11), 2, False)]
 
-    in_time = transaction("c", "2024-01-01 10:59:30")
-    assert windows_closed_by(transaction("a", "2024-01-01 10:10"), transaction("b", "2024-01-01 11:00")) == 0
-    assert windows_closed_by(in_time, in_time, transaction("d", "2024-01-01 11:01")) == 1
-    assert windows_closed_by(transaction("too late", "2024-01-01 10:30")) == 0
-    stored = context_of().warehouse.read(closed_windows.WINDOWS)
-    assert values(stored, "window_start", "transaction_count") == [(datetime(2024, 1, 1, 10), 2)]
+    assert deliver(transaction("arrived in the future", "2030-01-01"))["records_processed"] == 1
+    assert deliver(*(transaction(str(hour), f"2024-01-02 0{hour}:00") for hour in range(10)))["records_processed"] == 10
 
 
 def test_a_late_contact_merges_two_sessions(context_of):
