@@ -1,6 +1,7 @@
 """Anti-money-laundering monitoring: large amounts, structuring and laundering patterns, graded into daily alerts."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,11 @@ JOB_ID = "aml_monitoring_daily"
 
 @dataclass(frozen=True)
 class AmlLimits:
-    """The limits of the rules. Amounts are in the home currency."""
+    """The rules and their limits. Amounts are in the home currency.
+
+    `extra_patterns` are further patterns by name, each a SQL condition on a transaction. `disabled_rules` names alert
+    types or patterns that are switched off.
+    """
 
     reporting_threshold: int = 10_000
     structuring_floor: int = 5_000
@@ -39,6 +44,12 @@ class AmlLimits:
     rapid_hours: int = 24
     round_amount: int = 1_000
     report_due_days: int = 10
+    extra_patterns: Mapping[str, str] = field(default_factory=dict)
+    disabled_rules: Sequence[str] = ()
+
+    def __post_init__(self):
+        if unknown := sorted({*self.disabled_rules} - {*TYPE_POINTS, *PATTERNS, *self.extra_patterns}):
+            raise ValueError(f"cannot switch off the unknown rules {unknown}")
 
     @property
     def lookback_days(self) -> int:
@@ -80,10 +91,12 @@ def watched_transactions(transactions: DataFrame, lookups: DataFrame, limits: Am
     """The distinct valid transactions that some rule could match, computed once for all the rules."""
     valid, _ = validate(transactions, lookups)
     smallest = min(limits.reporting_threshold, limits.structuring_floor, limits.round_amount)
-    relevant = valid.filter((F.col("transaction_amount") >= smallest) | F.col("transaction_type").isin(*FANS))
+    extra = all_matches({name: F.expr(condition) for name, condition in limits.extra_patterns.items()})
+    is_relevant = (F.col("transaction_amount") >= smallest) | F.col("transaction_type").isin(*FANS)
+    relevant = valid.filter(is_relevant | (F.size(extra) > 0)).withColumn("extra_patterns", extra)
     marked = mark_listed(relevant, "location_country", codes(lookups, "RISK_COUNTRY"), "risky_country")
     details = "transaction_timestamp", "transaction_amount", "transaction_type", "counterparty_id", "risky_country"
-    return materialize(once(marked, "transaction_id", "customer_id", "process_date", *details))
+    return materialize(once(marked, "transaction_id", "customer_id", "process_date", *details, "extra_patterns"))
 
 
 def structuring(watched: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
@@ -115,8 +128,9 @@ def laundering_patterns(watched: DataFrame, limits: AmlLimits = AmlLimits()) ->
             fanned.withColumn("transaction_pattern", translate(kind, FANS)),
             passed_on.drop("rapid").withColumn("transaction_pattern", F.lit("RAPID_MOVEMENT")),
             even.withColumn("transaction_pattern", F.lit("ROUND_AMOUNT")),
+            watched.withColumn("transaction_pattern", F.explode("extra_patterns")),
         ]
-    )
+    ).filter(~F.col("transaction_pattern").isin(*limits.disabled_rules))
 
 
 def daily_alerts(watched: DataFrame, profiles: DataFrame, limits: AmlLimits = AmlLimits()) -> DataFrame:
@@ -126,9 +140,10 @@ def daily_alerts(watched: DataFrame, profiles: DataFrame, limits: AmlLimits = Am
         "STRUCTURING": structuring(watched, limits),
         "PATTERN": laundering_patterns(watched, limits),
     }
-    shown = {pattern: F.bool_or(F.col("transaction_pattern") == pattern) for pattern in PATTERNS}
+    shown = {name: F.bool_or(F.col("transaction_pattern") == name) for name in (*PATTERNS, *limits.extra_patterns)}
     alerts = (
         stack(rows.withColumn("alert_type", F.lit(alert_type)) for alert_type, rows in raised.items())
+        .filter(~F.col("alert_type").isin(*limits.disabled_rules))
         .groupBy(*ALERTS.keys)
         .agg(
             F.count_distinct("transaction_id").alias("transaction_count"),
@@ -186,7 +201,7 @@ def run_aml_monitoring(context: JobContext, period: Period = ALL_DAYS, aml_limit
 
         def report_false_positives() -> None:
             if days := [day for day in warehouse.stored_days(ALERTS) if day in period]:
-                rate = false_positive_rate(source.read_optional("case_management"), "AML", max(days) + timedelta(1))
+                rate = false_positive_rate(source.read("case_management"), "AML", max(days) + timedelta(1))
                 report.update(rate.first().asDict())
 
         over_threshold = stored.filter(F.col("alert_type") == "THRESHOLD")

@@ -21,14 +21,18 @@ OUTPUTS = (
 
 
 def run_financial_crime_chain(
-    context: JobContext, as_of: date, period: Period = ALL_DAYS, aml_limits: aml.AmlLimits = aml.AmlLimits()
+    context: JobContext,
+    as_of: date,
+    period: Period = ALL_DAYS,
+    aml_limits: aml.AmlLimits = aml.AmlLimits(),
+    kyc_rules: kyc.KycRules = kyc.KycRules(),
+    match_score: int = screening.MATCH_SCORE,
 ) -> Report:
     """Monitor the period's transactions, then screen, verify and report as of a day."""
     day = Period.of_day(as_of)
-    screen, verify, file_reports = (
-        partial(job, context, as_of)
-        for job in (screening.run_sanctions_screening, kyc.run_kyc_verification, sar.run_sar_generation)
-    )
+    screen = partial(screening.run_sanctions_screening, context, as_of, match_score)
+    verify = partial(kyc.run_kyc_verification, context, as_of, kyc_rules)
+    file_reports = partial(sar.run_sar_generation, context, as_of)
     steps = [
         Step(aml.JOB_ID, partial(aml.run_aml_monitoring, context, period, aml_limits), period, deadline_hours=3),
         Step(screening.JOB_ID, screen, day, deadline_hours=2),

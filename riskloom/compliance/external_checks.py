@@ -1,8 +1,8 @@
 """KYC checks by outside document, identity and exposed-person services.
 
-The exchange goes through folders. One job writes new requests to an outbox as JSON lines, whatever talks to the
-services leaves their verdicts in an inbox, and a second job merges them. Spark may run a task twice, so calling a
-paid service from inside one is avoided, and a service that is down only delays its answers.
+One job writes new requests to an outbox as JSON lines. Whatever talks to the services lands their answers in
+`verification_verdicts`, and a second job merges them. Spark may run a task twice, so calling a paid service from
+inside one is avoided, and a service that is down only delays its answers.
 """
 
 from dataclasses import replace
@@ -10,29 +10,35 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.compliance import kyc
-from riskloom.functions.grading import translate
-from riskloom.operators.merge import stack, update_from
-from riskloom.operators.quality import Check, accepted, not_null, rejected
+from riskloom.functions.dates import midnight
+from riskloom.functions.grading import first_match, translate
+from riskloom.operators.merge import stack
+from riskloom.operators.quality import Check, accepted, not_before, not_null, one_of, rejected
 from riskloom.operators.ranking import last_row
+from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import Period
-from riskloom.sinks.warehouse import Table, Warehouse
-from riskloom.sources.tables import no_rows
+from riskloom.scratch import materialize
+from riskloom.sinks.warehouse import Table
 
-OUTBOX, INBOX = "verification_outbox", "verification_inbox"
-VERDICT_COLUMNS = "request_id string, verdict string, score int, answered_at timestamp"
+OUTBOX = "verification_outbox"
 
-# What each service may answer. An identity verdict comes with a score.
-VERDICTS = {"DOCUMENT": ["VERIFIED", "REJECTED", "EXPIRED"], "IDENTITY": ["SCORED"], "PEP": ["CLEAR", "HIT"]}
+# What each service may answer, and what any of them says when it could not.
+ANSWERS = {"DOCUMENT": ["VERIFIED", "REJECTED", "EXPIRED"], "IDENTITY": ["CHECKED"], "PEP": ["CLEAR", "HIT"]}
+FAILURES = ["ERROR", "TIMEOUT"]
+DOCUMENT_DETAILS = ("verification_date", "expiry_date")
+IDENTITY_DETAILS = ("identity_score", "address_verified", "income_verified", "source_of_funds_verified")
+DETAILS = DOCUMENT_DETAILS + IDENTITY_DETAILS
 VERDICT_CHECKS = (
-    *not_null("verdict", "answered_at"),
-    Check("request_id", "CODE", "service IS NOT NULL", "UNKNOWN_REQUEST"),
-    Check("verdict", "ENUM", "array_contains(allowed_verdicts, verdict)"),
-    Check("score", "RANGE", "service <> 'IDENTITY' OR coalesce(score BETWEEN 0 AND 100, false)"),
+    *not_null("outcome", "received_at"),
+    one_of("service", ANSWERS),
+    Check("request_id", "CODE", "request_id IS NOT NULL", "NOT_REQUESTED"),
+    Check("outcome", "ENUM", "array_contains(allowed_outcomes, outcome)"),
+    Check("identity_score", "RANGE", "outcome <> 'CHECKED' OR coalesce(identity_score BETWEEN 0 AND 100, false)"),
+    not_before("expiry_date", "verification_date"),
 )
 
 REQUESTS = Table(
@@ -44,7 +50,8 @@ REQUESTS = Table(
 OUTCOMES = Table(
     "verification_outcomes",
     """request_id string, service string, customer_id string, document_id bigint, check_status string,
-    verdict string, score int, answered_at timestamp""",
+    verdict_id bigint, outcome string, received_at timestamp, verification_date date, expiry_date date,
+    identity_score int, address_verified boolean, income_verified boolean, source_of_funds_verified boolean""",
     keys=("request_id",),
 )
 CHECKED_STATUS = replace(kyc.STATUS, name="checked_kyc_status")
@@ -71,26 +78,42 @@ def open_requests(documents: DataFrame, profiles: DataFrame) -> DataFrame:
     return stack(requests).select("request_id", "service", "customer_id", "document_id", "subject")
 
 
-def with_verdicts(documents: DataFrame, profiles: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents and profiles as the answered checks leave them."""
+def _about() -> Column:
+    """What a request or a verdict is about: a document for the document service, and a customer for the others."""
+    subject = F.when(F.col("service") == "DOCUMENT", F.col("document_id").cast("string")).otherwise(F.col("customer_id"))
+    return F.struct("service", subject.alias("subject"))
+
+
+def addressed_verdicts(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each verdict with the `request_id` that it answers, if any, and what else `VERDICT_CHECKS` need."""
+    allowed = translate("service", {service: answers + FAILURES for service, answers in ANSWERS.items()})
+    keyed = verdicts.withColumns({"about": _about(), "allowed_outcomes": allowed})
+    asked = requests.select(_about().alias("about"), "request_id")
+    return salted_join(keyed, asked, ["about"], find_hot_keys(keyed, "about"), "verdict_id").drop("about")
 
-    def answers(service: str, key: str, *values: Column) -> DataFrame:
-        return outcomes.filter((F.col("service") == service) & F.isnotnull("verdict")).select(key, *values)
 
-    verdict = F.col("verdict")
-    papers = answers("DOCUMENT", "document_id", verdict.alias("verification_status"))
-    identities = answers("IDENTITY", "customer_id", F.col("score").alias("identity_score"))
-    exposures = answers("PEP", "customer_id", verdict.alias("pep_check_status"))
-    scored = update_from(profiles, identities, ["customer_id"])
-    return update_from(documents, papers, ["document_id"]), update_from(scored, exposures, ["customer_id"])
+def check_outcomes(requests: DataFrame, addressed: DataFrame) -> DataFrame:
+    """Each request with its newest valid answer, or else its newest failure. At equal times the higher id is newer."""
+    valid = accepted(addressed, VERDICT_CHECKS).withColumn("is_answer", ~F.col("outcome").isin(FAILURES))
+    newest = last_row(valid, ["request_id"], ["is_answer", "received_at", "verdict_id"])
+    status = first_match({"ANSWERED": F.col("is_answer"), "FAILED": ~F.col("is_answer")}, "WAITING")
+    outcomes = requests.join(newest.drop("service", "customer_id", "document_id"), "request_id", "left")
+    return OUTCOMES.conform(outcomes.withColumn("check_status", status))
+
+
+def with_verdicts(documents: DataFrame, profiles: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents and profiles as the answered checks leave them. What a verdict does not state stays as it was."""
 
+    def merge(rows: DataFrame, key: str, service: str, *details: str, **renamed: str) -> DataFrame:
+        answered = outcomes.filter((F.col("service") == service) & (F.col("check_status") == "ANSWERED"))
+        sources = dict(zip(details, details)) | renamed
+        merged = {column: F.coalesce(f"verdict.{source}", column) for column, source in sources.items()}
+        joined = rows.join(answered.select(key, F.struct("outcome", *DETAILS).alias("verdict")), key, "left")
+        return joined.withColumns(merged).select(*rows.columns)
 
-def _received(warehouse: Warehouse) -> DataFrame:
-    """The lines of the inbox, each with the service that its request went to."""
-    spark, inbox, schema = warehouse.spark, f"{warehouse.path}/{INBOX}", StructType.fromDDL(VERDICT_COLUMNS)
-    lines = spark.read.json(inbox, schema) if warehouse.files.exists(inbox) else no_rows(spark, schema)
-    addressed = lines.join(warehouse.read(REQUESTS).select("request_id", "service"), "request_id", "left")
-    return addressed.withColumn("allowed_verdicts", translate("service", VERDICTS))
+    papers = merge(documents, "document_id", "DOCUMENT", *DOCUMENT_DETAILS, verification_status="outcome")
+    identified = merge(profiles, "customer_id", "IDENTITY", *IDENTITY_DETAILS)
+    return papers, merge(identified, "customer_id", "PEP", pep_check_status="outcome")
 
 
 def run_check_requests(context: JobContext, as_of: date) -> Report:
@@ -107,22 +130,22 @@ def run_check_requests(context: JobContext, as_of: date) -> Report:
     return report
 
 
-def run_verdict_merge(context: JobContext, as_of: date) -> Report:
-    """Merge the inbox's newest verdict on each open check, and write the KYC status that the verdicts lead to."""
+def run_verdict_merge(context: JobContext, as_of: date, kyc_rules: kyc.KycRules = kyc.KycRules()) -> Report:
+    """Merge the verdicts received before the day into the open checks, and write the KYC status that they lead to."""
     source, warehouse, day = context.source, context.warehouse, Period.of_day(as_of)
     with context.ledger.run("kyc_verdict_merge", day) as report:
         documents, profiles = source.read("customer_documents"), source.read("customer_profiles")
-        received = _received(warehouse)
-        newest = last_row(accepted(received, VERDICT_CHECKS), ["request_id"], ["answered_at", "verdict", "score"])
-        checks = open_requests(documents, profiles).join(newest.drop("service"), "request_id", "left")
-        state = F.when(F.isnull("verdict"), "WAITING").otherwise("ANSWERED")
-        warehouse.publish(OUTCOMES, checks.withColumn("check_status", state))
+        requests, is_known = materialize(open_requests(documents, profiles)), F.col("received_at") < midnight(as_of)
+        received = source.read("verification_verdicts").filter(is_known | F.isnull("received_at"))
+        addressed = addressed_verdicts(received, requests)
+        warehouse.publish(OUTCOMES, check_outcomes(requests, addressed))
 
         outcomes = warehouse.read(OUTCOMES)
-        status = kyc.kyc_status(*with_verdicts(documents, profiles, outcomes), as_of)
+        status = kyc.kyc_status(*with_verdicts(documents, profiles, outcomes), as_of, kyc_rules)
+        counters = {state.lower(): f"count_if(check_status = '{state}')" for state in ("WAITING", "FAILED")}
         context.together(
             lambda: warehouse.replace_days(CHECKED_STATUS, status, day),
-            lambda: context.quarantine("kyc_verdicts", rejected(received, VERDICT_CHECKS).drop("allowed_verdicts")),
-            lambda: report.update(summarize(outcomes, {"waiting": "count_if(check_status = 'WAITING')"})),
+            lambda: context.quarantine("kyc_verdicts", rejected(addressed, VERDICT_CHECKS).drop("allowed_outcomes")),
+            lambda: report.update(summarize(outcomes, counters)),
         )
     return report

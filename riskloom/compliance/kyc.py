@@ -1,6 +1,7 @@
 """Know your customer: each customer's verification status, risk score and review date, and what follows from them."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,26 @@ CHECKS = (
     not_before("expiry_date", "verification_date"),
 )
 
-# Each of these is worth an equal part of the completeness score.
-EVIDENCE = ("document_verified", "address_verified", "income_verified", "source_of_funds_verified")
-INCOMPLETE_BELOW = 50
-EXPOSED_PERSON_POINTS = 20
-REVIEW_DAYS = 365
+
+@dataclass(frozen=True)
+class KycRules:
+    """Each item of `evidence` is worth an equal part of the completeness score.
+
+    It is a SQL condition on a customer's profile and on `document_verified`. A refresh is due `notice_days` before a
+    document expires. The three scores are floors of the risk score.
+    """
+
+    evidence: Sequence[str] = ("document_verified", "address_verified", "income_verified", "source_of_funds_verified")
+    incomplete_below: int = 50
+    exposed_person_points: int = 20
+    review_days: int = 365
+    notice_days: int = DOCUMENT_NOTICE_DAYS
+    medium_risk_score: int = 60
+    high_risk_score: int = 80
+    alert_score: int = 80
+
+
 LEVEL_FLOORS = {"STANDARD": 50, "ENHANCED": 100}
-RISK_FLOORS = {"MEDIUM": 60, "HIGH": 80}
 OVERDUE_TEXT = "KYC refresh overdue. Last update: "
 COUNTERS = {"incomplete_kyc": "count_if(kyc_status <> 'COMPLETE')", "refresh_required": "count_if(refresh_required)"}
 
@@ -66,18 +80,18 @@ def _is_complete() -> Column:
     return F.col("kyc_status") == "COMPLETE"
 
 
-def _is_high_risk() -> Column:
-    return F.col("risk_assessment_score") >= RISK_FLOORS["HIGH"]
+def _risk_reaches(score: int) -> Column:
+    return F.col("risk_assessment_score") >= score
 
 
-def needs_attention() -> Column:
-    return ~_is_complete() | F.col("refresh_required") | _is_high_risk()
+def needs_attention(rules: KycRules = KycRules()) -> Column:
+    return ~_is_complete() | F.col("refresh_required") | _risk_reaches(rules.alert_score)
 
 
-def kyc_status(documents: DataFrame, profiles: DataFrame, as_of: date) -> DataFrame:
+def kyc_status(documents: DataFrame, profiles: DataFrame, as_of: date, rules: KycRules = KycRules()) -> DataFrame:
     """The status of each customer who has a valid document or an identity score."""
     state = F.col("verification_status")
-    expiring = (state == "EXPIRED") | (F.col("expiry_date") <= as_of + timedelta(DOCUMENT_NOTICE_DAYS))
+    expiring = (state == "EXPIRED") | (F.col("expiry_date") <= as_of + timedelta(rules.notice_days))
     papers = (
         accepted(documents, CHECKS)
         .groupBy("customer_id")
@@ -89,12 +103,12 @@ def kyc_status(documents: DataFrame, profiles: DataFrame, as_of: date) -> DataFr
         )
     )
     known = papers.join(profiles, "customer_id", "full").filter(F.isnotnull("pending") | F.isnotnull("identity_score"))
-    completeness = sum(F.when(F.col(evidence), 100 // len(EVIDENCE)).otherwise(0) for evidence in EVIDENCE)
+    completeness = F.floor(sum(F.when(F.expr(item), 100).otherwise(0) for item in rules.evidence) / len(rules.evidence))
     progress = {
         "COMPLETE": (completeness == 100) & (F.col("pending") == 0),
-        "INCOMPLETE": completeness < INCOMPLETE_BELOW,
+        "INCOMPLETE": completeness < rules.incomplete_below,
     }
-    exposure = F.when(F.col("pep_check_status") == "HIT", EXPOSED_PERSON_POINTS).otherwise(0)
+    exposure = F.when(F.col("pep_check_status") == "HIT", rules.exposed_person_points).otherwise(0)
     risk = 100 - or_zero("identity_score").cast("bigint") + exposure
     findings = {
         "process_date": F.lit(as_of),
@@ -103,20 +117,20 @@ def kyc_status(documents: DataFrame, profiles: DataFrame, as_of: date) -> DataFr
         "kyc_status": first_match(progress, "PARTIAL"),
         "refresh_required": F.col("expiring").eqNullSafe(True),
         "risk_assessment_score": F.greatest(F.lit(0), F.least(risk, F.lit(100))),
-        "next_review_date": F.coalesce(F.date_add("last_verified", REVIEW_DAYS), F.lit(as_of)),
+        "next_review_date": F.coalesce(F.date_add("last_verified", rules.review_days), F.lit(as_of)),
         "verification_level": grade(completeness, LEVEL_FLOORS, "BASIC"),
     }
     return STATUS.conform(known.withColumns(findings))
 
 
-def attention_alerts(status: DataFrame) -> DataFrame:
+def attention_alerts(status: DataFrame, rules: KycRules = KycRules()) -> DataFrame:
     """An alert for each customer whose KYC is unfinished, due for refresh or high risk."""
     reasons = {
         "INCOMPLETE_KYC": F.col("kyc_status") == "INCOMPLETE",
         "KYC_REFRESH_REQUIRED": F.col("refresh_required"),
-        "HIGH_RISK_KYC": _is_high_risk(),
+        "HIGH_RISK_KYC": _risk_reaches(rules.alert_score),
     }
-    return status.filter(needs_attention()).select(
+    return status.filter(needs_attention(rules)).select(
         "customer_id",
         first_match(reasons, "DOCUMENT_PENDING").alias("alert_type"),
         F.col("risk_assessment_score").alias("risk_score"),
@@ -138,15 +152,14 @@ def overdue_notifications(status: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def rating_updates(status: DataFrame) -> DataFrame:
+def rating_updates(status: DataFrame, rules: KycRules = KycRules()) -> DataFrame:
     """The profile columns that a verification sets."""
-    risk = F.col("risk_assessment_score")
-    ratings = {"HIGH": _is_high_risk(), "MEDIUM": risk >= RISK_FLOORS["MEDIUM"], "LOW": _is_complete()}
-    rating = first_match(ratings, "PENDING").alias("risk_rating")
+    by_risk = {"HIGH": _risk_reaches(rules.high_risk_score), "MEDIUM": _risk_reaches(rules.medium_risk_score)}
+    rating = first_match({**by_risk, "LOW": _is_complete()}, "PENDING").alias("risk_rating")
     return status.select("customer_id", rating, F.col("process_date").alias("last_kyc_update"))
 
 
-def dashboard(status: DataFrame, as_of: date) -> DataFrame:
+def dashboard(status: DataFrame, as_of: date, rules: KycRules = KycRules()) -> DataFrame:
     """One row with the day's completion, customers with pending documents, and high-risk customers."""
     return status.agg(
         F.lit(as_of).alias("metric_date"),
@@ -154,25 +167,25 @@ def dashboard(status: DataFrame, as_of: date) -> DataFrame:
         F.count_if(_is_complete()).alias("complete_kyc"),
         F.count_if(~_is_complete()).alias("incomplete_kyc"),
         F.count_if(F.col("documents_pending") > 0).alias("pending_documents"),
-        F.count_if(_is_high_risk()).alias("high_risk_profiles"),
+        F.count_if(_risk_reaches(rules.high_risk_score)).alias("high_risk_profiles"),
         percentage(F.count_if(_is_complete()), F.count("*")).alias("completion_rate"),
     )
 
 
-def run_kyc_verification(context: JobContext, as_of: date) -> Report:
+def run_kyc_verification(context: JobContext, as_of: date, kyc_rules: KycRules = KycRules()) -> Report:
     """Work out every customer's KYC status, raise alerts and notifications, and write the ratings back."""
     source, warehouse, day = context.source, context.warehouse, Period.of_day(as_of)
     with context.ledger.run(JOB_ID, day) as report:
         documents, profiles = source.read("customer_documents"), source.read("customer_profiles")
-        stored = warehouse.replace_days(STATUS, kyc_status(documents, profiles, as_of), day)
-        flagged, verified = split(stored, needs_attention())
+        stored = warehouse.replace_days(STATUS, kyc_status(documents, profiles, as_of, kyc_rules), day)
+        flagged, verified = split(stored, needs_attention(kyc_rules))
         context.together(
             lambda: warehouse.replace_days(FLAGGED, flagged, day),
             lambda: warehouse.replace_days(VERIFIED, verified, day),
-            lambda: warehouse.append_new(ALERTS, attention_alerts(stored)),
+            lambda: warehouse.append_new(ALERTS, attention_alerts(stored, kyc_rules)),
             lambda: warehouse.append_new(NOTIFICATIONS, overdue_notifications(stored, profiles)),
-            lambda: warehouse.upsert(DASHBOARD, dashboard(stored, as_of)),
-            lambda: update_profiles(context, rating_updates(stored)),
+            lambda: warehouse.upsert(DASHBOARD, dashboard(stored, as_of, kyc_rules)),
+            lambda: update_profiles(context, rating_updates(stored, kyc_rules)),
             lambda: context.quarantine(JOB_ID, rejected(documents, CHECKS), day),
             lambda: report.update(summarize(stored, COUNTERS)),
         )

@@ -6,7 +6,19 @@ Where a result is a stored table, it is written to a temporary warehouse the way
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.compliance import aml, cases, chain, filings, kyc, profiles, sanctions_list, sar, screening, validation
+from riskloom.compliance import (
+    aml,
+    cases,
+    chain,
+    external_checks,
+    filings,
+    kyc,
+    profiles,
+    sanctions_list,
+    sar,
+    screening,
+    validation,
+)
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import AS_OF, REPORTING_PERIOD
 from riskloom.plans.period import Period
@@ -18,11 +30,6 @@ def _watched(source: Source) -> DataFrame:
     return aml.watched_transactions(source.read("transaction_events"), source.read("reference_data"))
 
 
-def _merged_list(source: Source) -> DataFrame:
-    listings = sanctions_list.parse_listings(source.read_optional("landed_feeds")).entries
-    return sanctions_list.merge_listings(source.read("sanctions_lists"), listings)
-
-
 def _screening(source: Source, entries: DataFrame) -> DataFrame:
     customers = source.read("customer_profiles").select("customer_id", "customer_name", "home_country")
     return screening.screen_customers(screening.with_name(customers, "customer_name"), entries, AS_OF)
@@ -120,7 +127,7 @@ def sanctions_screening_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sanctions_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A pending alert for each customer with a sanctions match that needs review."""
     context = JobContext.temporary(spark, sf_dir)
-    screened = _screening(context.source, _merged_list(context.source))
+    screened = _screening(context.source, sanctions_list.read_merged(context.source))
     context.warehouse.append_new(screening.ALERTS, screening.review_alerts(screened))
     return context.warehouse.read(screening.ALERTS)
 
@@ -129,7 +136,7 @@ def sanctions_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The day's screening volume, reviews, coverage, false positives and list freshness."""
     context = JobContext.temporary(spark, sf_dir)
     source = context.source
-    entries = materialize(_merged_list(source))
+    entries = materialize(sanctions_list.read_merged(source))
     figures = screening.dashboard(
         _screening(source, entries), source.read("customer_profiles"), entries, source.read("case_management"), AS_OF
     )
@@ -171,11 +178,20 @@ def kyc_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context.warehouse.read(kyc.DASHBOARD)
 
 
+def kyc_external_verification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every check sent to an outside service, with the verdict that was merged, or as FAILED or still WAITING."""
+    context = JobContext.temporary(spark, sf_dir)
+    external_checks.run_check_requests(context, AS_OF)
+    external_checks.run_verdict_merge(context, AS_OF)
+    return context.warehouse.read(external_checks.OUTCOMES).drop("request_id", *external_checks.DETAILS)
+
+
 def customer_profile_risk_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each profile's risk columns after the day's sanctions and KYC findings were written back."""
     context = JobContext.temporary(spark, sf_dir)
     source, warehouse = context.source, context.warehouse
-    warehouse.replace_days(screening.SCREENING, _screening(source, _merged_list(source)), Period.of_day(AS_OF))
+    screened = _screening(source, sanctions_list.read_merged(source))
+    warehouse.replace_days(screening.SCREENING, screened, Period.of_day(AS_OF))
     updates = {
         "sanctions_updated": screening.status_updates(warehouse, AS_OF),
         "kyc_updated": materialize(kyc.rating_updates(_kyc_status(source))),

@@ -79,13 +79,13 @@ def with_name(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.withColumn("name", normalized_name(column)))
 
 
-def list_matches(named: DataFrame, entries: DataFrame) -> DataFrame:
+def list_matches(named: DataFrame, entries: DataFrame, match_score: int = MATCH_SCORE) -> DataFrame:
     """Each distinct `name` with the list entries that it matches, by the best score over their name and aliases."""
     spellings = F.concat(F.array("entity_name"), F.split(F.coalesce("aliases", F.lit("")), ";"))
     details = [column for column in ("list_id", *LIST.keys, "jurisdiction") if column in entries.columns]
     spelled = with_name(entries.select(*details, F.explode(spellings).alias("spelling")), "spelling")
     listed = spelled.withColumnRenamed("name", "listed_name")
-    pairs = similar_texts(named.select("name"), listed.select("listed_name"), MATCH_SCORE)
+    pairs = similar_texts(named.select("name"), listed.select("listed_name"), match_score)
     best = F.max("match_score").alias("match_score")
     return materialize(pairs.join(listed, "listed_name").groupBy("name", *details).agg(best))
 
@@ -103,13 +103,13 @@ def customer_matches(profiles: DataFrame, entries: DataFrame) -> DataFrame:
     return matched.select("customer_id", "list_id", *LIST.keys, "match_score", is_auto_cleared().alias("auto_cleared"))
 
 
-def screen_customers(named: DataFrame, entries: DataFrame, as_of: date) -> DataFrame:
+def screen_customers(named: DataFrame, entries: DataFrame, as_of: date, match_score: int = MATCH_SCORE) -> DataFrame:
     """The outcome for each profile with a `name`. Customers who share name and country share one evaluation."""
     customers = accepted(named, CHECKS).withColumn("identity", F.struct("name", "home_country"))
     outcomes = (
         customers.select("identity", "name", "home_country")
         .distinct()
-        .join(list_matches(customers, entries), "name")
+        .join(list_matches(customers, entries, match_score), "name")
         .groupBy("identity")
         .agg(
             F.count("*").alias("total_matches"),
@@ -168,17 +168,17 @@ def dashboard(
     return figures.withColumns({"metric_date": F.lit(as_of), "coverage_pct": coverage})
 
 
-def run_sanctions_screening(context: JobContext, as_of: date) -> Report:
+def run_sanctions_screening(context: JobContext, as_of: date, match_score: int = MATCH_SCORE) -> Report:
     """Update the sanctions list, screen every customer against it, and write results, alerts and statuses."""
     source, warehouse, day = context.source, context.warehouse, Period.of_day(as_of)
     with context.ledger.run(JOB_ID, day) as report:
-        profiles, cases = source.read("customer_profiles"), source.read_optional("case_management")
+        profiles, cases = source.read("customer_profiles"), source.read("case_management")
         named, _ = context.together(
             lambda: with_name(profiles, "customer_name"),
             lambda: run_list_merge(context, Period.of_day(as_of - timedelta(1))),
         )
         entries = warehouse.read(LIST)
-        stored = warehouse.replace_days(SCREENING, screen_customers(named, entries, as_of), day)
+        stored = warehouse.replace_days(SCREENING, screen_customers(named, entries, as_of, match_score), day)
         matched, cleared = split(stored, F.col("total_matches") > 0)
         context.together(
             lambda: warehouse.replace_days(MATCHED_CUSTOMERS, matched, day),
@@ -192,7 +192,7 @@ def run_sanctions_screening(context: JobContext, as_of: date) -> Report:
     return report
 
 
-def run_party_screening(context: JobContext, period: Period = ALL_DAYS) -> Report:
+def run_party_screening(context: JobContext, period: Period = ALL_DAYS, match_score: int = MATCH_SCORE) -> Report:
     """Screen the counterparties of the period's transactions, and write the matched and the cleared ones apart.
 
     Each spelling is matched once, however many transactions carry it.
@@ -205,7 +205,8 @@ def run_party_screening(context: JobContext, period: Period = ALL_DAYS) -> Repor
             .withColumn("process_date", F.to_date("transaction_timestamp"))
         )
         spellings = with_name(transfers.select(*party).distinct(), "counterparty_name")
-        matches = materialize(spellings.join(list_matches(spellings, source.read("sanctions_lists")), "name"))
+        listed = list_matches(spellings, source.read("sanctions_lists"), match_score)
+        matches = materialize(spellings.join(listed, "name"))
         screened, hot = once(transfers, *CLEARED_PARTIES.schema.names), find_hot_keys(transfers, *party)
 
         def store(table: Table, how: str) -> int:

@@ -284,6 +284,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             last_activity_date=draw.day,
             flags=lambda: draw.choice([None, [], [flag()], [flag() for _ in range(6)]]),
         ),
+        "verification_verdicts": draw.table(
+            "verdict_id",
+            range(1500),
+            service=["DOCUMENT", "DOCUMENT", "IDENTITY", "PEP", "pep"],
+            customer_id=CUSTOMERS + people,
+            document_id=[*range(120), None],
+            received_at=[at("2024-02-01"), at("2024-02-11 23:59:59"), at("2024-02-12")],
+            outcome=["VERIFIED", "REJECTED", "CHECKED", "CLEAR", "HIT", "ERROR", "TIMEOUT", "hit", " CLEAR", None],
+            verification_date=draw.day,
+            expiry_date=draw.day,
+            identity_score=[0, 100, 101, None],
+        ),
         "feedback_responses": draw.table(
             "response_id",
             range(600),

@@ -1,13 +1,12 @@
 """What leaves the bank and what comes back: SAR filings and outside KYC checks. All people here are made up."""
 
-import json
 from datetime import date, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
 
 from riskloom.compliance import external_checks, filings, sar
 from riskloom.plans.defaults import AS_OF
-from tests.support import records, transaction, values
+from tests.support import at, records, transaction, values
 
 
 def case(case_id: int, created: date, *transaction_ids: str, status: str = "ESCALATED") -> dict:
@@ -63,15 +62,18 @@ def test_checks_are_requested_once_and_their_newest_valid_verdicts_count(spark,
     sent = {row["service"]: row for row in records(spark.read.json(f"{warehouse.path}/{external_checks.OUTBOX}"))}
     assert sent["PEP"]["subject"]["customer_name"] == "Ann"
 
-    def answer(service: str, verdict: str, hour: int, score: int | None = None) -> str:
-        fields = {"verdict": verdict, "score": score, "answered_at": f"2024-02-12T0{hour}:00:00Z"}
-        return json.dumps({"request_id": sent[service]["request_id"], **fields})
+    def verdict(service: str, outcome: str, day: int, **details) -> dict:
+        about = {"customer_id": "ann", "document_id": 1, "received_at": at(f"2024-02-{day:02}")}
+        return {**about, "verdict_id": 99 - day, "service": service, "outcome": outcome, **details}
 
-    lines = [answer("DOCUMENT", "VERIFIED", 2), answer("DOCUMENT", "REJECTED", 1), answer("IDENTITY", "SCORED", 1, 90)]
-    spoiled = [answer("IDENTITY", "SCORED", 2, 900), answer("PEP", "VERIFIED", 1), "cut off {"]
-    warehouse.files.create_text(f"{warehouse.path}/{external_checks.INBOX}/answers.json", "\n".join(lines + spoiled))
+    valid = [verdict("DOCUMENT", "VERIFIED", 2), verdict("DOCUMENT", "REJECTED", 1), verdict("DOCUMENT", "ERROR", 3)]
+    valid += [verdict("IDENTITY", "CHECKED", 1, identity_score=90), verdict("PEP", "TIMEOUT", 1)]
+    spoiled = [verdict("IDENTITY", "CHECKED", 2, identity_score=900), verdict("PEP", "VERIFIED", 2)]
+    spoiled += [verdict("DOCUMENT", "VERIFIED", 1, document_id=2), verdict("PEP", "HIT", 1, customer_id=None)]
+    context_of(verification_verdicts=[*valid, *valid, *spoiled, verdict("PEP", "HIT", 12)])
 
-    assert external_checks.run_verdict_merge(context, AS_OF) == {"records_processed": 3, "waiting": 1}
-    status = warehouse.read(external_checks.CHECKED_STATUS)
-    assert values(status, "kyc_status", "risk_assessment_score") == [("COMPLETE", 10)]
+    assert external_checks.run_verdict_merge(context, AS_OF) == {"records_processed": 3, "waiting": 0, "failed": 1}
     assert spark.read.parquet(f"{warehouse.path}/quarantine/kyc_verdicts").count() == len(spoiled)
+    assert external_checks.run_verdict_merge(context, AS_OF + timedelta(1))["failed"] == 0
+    status = warehouse.read(external_checks.CHECKED_STATUS)
+    assert values(status, "kyc_status", "risk_assessment_score") == [("COMPLETE", 10), ("COMPLETE", 30)]
