@@ -13,6 +13,7 @@ from riskloom.compliance import aml, external_checks, filings, kyc, sanctions_li
 from riskloom.compliance.chain import run_financial_crime_chain
 from riskloom.experience import feedback, feedback_sources, interactions, journeys, sentiment, sessions, social
 from riskloom.experience.chain import run_experience_chain
+from riskloom.experience.journey_sentiment import run_journey_sentiment
 from riskloom.experience.text_models import run_sentiment_training, run_topic_training
 from riskloom.files import Files
 from riskloom.fraud import (
@@ -20,12 +21,15 @@ from riskloom.fraud import (
     detection,
     detectors,
     distinct_estimates,
+    error_monitor,
     features,
     insights,
     landing,
     late_data,
+    maintenance,
     models,
     patterns,
+    prediction_monitor,
     rate_monitor,
     scoring,
     velocity,
@@ -33,7 +37,7 @@ from riskloom.fraud import (
 )
 from riskloom.fraud.chain import run_realtime_chain, run_settling
 from riskloom.fraud.closed_windows import run_closed_windows
-from riskloom.monitoring import data_quality, freshness
+from riskloom.monitoring import data_quality, freshness, rule_trials
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import Period
@@ -46,8 +50,10 @@ from riskloom.sources.tables import Source
 JOBS = {
     "realtime-chain": run_realtime_chain,
     "realtime-settling": run_settling,
+    "realtime-maintenance": maintenance.run_maintenance,
     "fraud-detection": detection.run_fraud_detection,
     "fraud-rate-monitor": rate_monitor.run_rate_monitor,
+    "error-rate-monitor": error_monitor.run_error_monitor,
     "velocity-baselines": velocity.run_baseline_build,
     "velocity-check": velocity.run_velocity_check,
     "velocity-closed-windows": run_closed_windows,
@@ -57,6 +63,7 @@ JOBS = {
     "feature-store": features.run_feature_store,
     "pattern-training": models.run_pattern_training,
     "pattern-analysis": patterns.run_pattern_analysis,
+    "prediction-monitor": prediction_monitor.run_prediction_monitor,
     "merchant-links": detectors.run_merchant_links,
     "fraud-rings": detectors.run_fraud_rings,
     "insight-join": insights.run_insight_join,
@@ -88,6 +95,8 @@ JOBS = {
     "customer-interactions": interactions.run_customer_interactions,
     "interaction-sessions": sessions.run_sessions,
     "journey-mapping": journeys.run_journey_mapping,
+    "journey-paths": journeys.run_top_paths,
+    "journey-sentiment": run_journey_sentiment,
     "feedback-aggregation": feedback.run_feedback_aggregation,
     "feedback-items": feedback_sources.run_feedback_items,
     "social-mentions": social.run_social_ingest,
@@ -97,6 +106,7 @@ JOBS = {
     "topic-training": run_topic_training,
     "data-quality": data_quality.run_quality_report,
     "source-freshness": freshness.run_freshness_check,
+    "rule-trials": rule_trials.run_rule_trials,
 }
 
 
@@ -123,6 +133,7 @@ OPTIONS = {
     "grace_minutes": (float, "claimed rows younger than this stay pending"),
     "window_minutes": (int, "the length of a window"),
     "target_file_bytes": (int, "the file size to compact towards"),
+    "retention_hours": (float, "how long superseded versions and files stay off the list of expired paths"),
 }
 
 

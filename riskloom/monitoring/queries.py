@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.monitoring import data_quality, delays, freshness
+from riskloom.monitoring import data_quality, delays, freshness, rule_trials
 from riskloom.plans.context import JobContext
 from riskloom.plans.defaults import AS_OF, RUN_TIME
 from riskloom.sources.tables import Source
@@ -28,3 +28,10 @@ def processing_delay_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source's volume on the last day and the age of its newest event."""
     return freshness.freshness(Source(spark, sf_dir), RUN_TIME)
+
+
+def rule_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many findings each of five proposed changes to rules and limits would add and remove."""
+    context = JobContext.temporary(spark, sf_dir)
+    rule_trials.run_rule_trials(context, AS_OF)
+    return context.warehouse.read(rule_trials.IMPACT)

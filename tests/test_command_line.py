@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom import cli
-from riskloom.compliance import aml
+from riskloom.compliance import aml, kyc, screening
 from riskloom.fraud import detection
 from riskloom.plans.context import JobContext
 from riskloom.plans.period import Period
@@ -56,6 +56,26 @@ def test_settings_change_rules_and_limits(context_of):
     assert run(context, "data-quality", "--settings", EXAMPLE_SETTINGS)["records_processed"] == 1
 
 
+def test_settings_reach_screening_verification_and_sentiment(context_of):
+    lexicon = [{"kind": "WORD", "code": "good", "polarity": 1}, {"kind": "WORD", "code": "bad", "polarity": -1}]
+    message = {"event_id": 1, "customer_id": "ann", "event_timestamp": at("2024-01-02")}
+    context = context_of(
+        customer_profiles=[{"customer_id": "ann", "customer_name": "Abcde", "identity_score": 50}],
+        sanctions_lists=[{"list_id": 1, "entity_name": "Abcdx", "list_source": "UN"}],
+        interaction_events=[{**message, "message_content": "good bad bad"}],
+        reference_data=lexicon,
+    )
+    for job in "sanctions-screening", "kyc-verification", "rule-trials":
+        report = run(context, job, "--settings", EXAMPLE_SETTINGS, "--as-of", "2024-01-03")
+    assert report == {"records_processed": 2, "added": 0, "removed": 1}
+    assert values(context.warehouse.read(screening.ALERTS), "match_score") == [(80,)]
+    assert values(context.warehouse.read(kyc.STATUS), "completeness_score") == [(33,)]
+
+    analyse = "sentiment-analysis", "--period", "2024-01-02"
+    assert run(context, *analyse, "--settings", EXAMPLE_SETTINGS)["negative_sentiment_alerts"] == 0
+    assert run(context, *analyse)["negative_sentiment_alerts"] == 1
+
+
 def test_an_unknown_section_of_the_settings_is_an_error():
     with pytest.raises(ValueError, match="aml_limit"):
         Settings.parse("[aml_limit]")

@@ -65,7 +65,11 @@ def test_result_equals_plain_sql(results, request, name, setup):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 @pytest.mark.parametrize("setup", ["empty"])
 def test_learned_and_estimated_results_are_empty_without_input(results, name, setup):
-    assert results[name, setup].result().num_rows == 0
+    rows = results[name, setup].result().to_pylist()
+    if name == "rule_change_impact":
+        assert [list(row.values())[1:] for row in rows] == [[0, 0, 0, 0]] * 5
+    else:
+        assert not rows
 
 
 # Results that SQL cannot state: the statement that gives their rows, and how many leading columns identify one.
