@@ -40,7 +40,9 @@ WINDOWS = Table(
     batch_id bigint""",
     keys=WINDOW_KEYS,
     partition_by=("window_date",),
+    sort_by=("customer_id",),
 )
+MERGES = dict.fromkeys(["on_time_count", "late_count", "dropped_count", "on_time_amount", "corrected_amount"], F.sum)
 JOB = StreamJob(
     "velocity_late_correction",
     trigger="3 minutes",
@@ -59,10 +61,7 @@ def with_arrival(transactions: DataFrame) -> DataFrame:
 
 
 def corrected_windows(transactions: DataFrame) -> DataFrame:
-    """Every velocity window with its transactions counted by `arrival`, and its amount before and after correction.
-
-    Windows are always recomputed and never incremented, so correcting twice equals correcting once.
-    """
+    """Every velocity window with its transactions per `arrival`, and its amount before and after correction."""
     arrival, cents = F.col("arrival"), F.col("cents")
 
     def account(rows: DataFrame, _hot: HotKeys) -> DataFrame:
@@ -98,7 +97,7 @@ def run_late_correction(context: JobContext) -> Report:
             *(partial(route, arrival) for arrival in ROUTES), lambda: batch.quarantine(rejected(batch.rows, checks))
         )
         new = Admitted.combine(routed)
-        windows = corrected_windows(new.with_related(["customer_id", "transaction_date"]))
-        batch.revise(WINDOWS, velocity.windows_holding(windows, new.rows) if batch.batch_id else windows, new.days)
+        windows = batch.with_earlier_totals(WINDOWS, corrected_windows(new.rows), new.days, MERGES)
+        batch.revise(WINDOWS, windows, new.days)
 
     return run_stream(context, JOB, context.source.stream("transaction_events"), process)

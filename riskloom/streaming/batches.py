@@ -67,12 +67,6 @@ class Admitted:
         stored = stack(self.warehouse.read(journal, days if self.batch_id else ()) for journal in self.journals)
         return stored.filter(F.col("batch_id") < self.batch_id)
 
-    def with_related(self, on: Sequence[str]) -> DataFrame:
-        """The new rows, and the earlier rows of the same days that agree with one of them on the given columns."""
-        if not self.batch_id:
-            return self.rows
-        return materialize(self.rows.unionByName(matching(self.earlier(self.days), self.rows, on)))
-
 
 @dataclass
 class MicroBatch:
@@ -148,7 +142,7 @@ class MicroBatch:
         if not self.batch_id:
             return totals
         totals = materialize(totals)
-        earlier = self.state(table, days, lambda stored: stored.join(totals, list(table.keys), "left_semi"))
+        earlier = self.state(table, days, lambda stored: matching(stored, totals, table.keys))
         both = totals.unionByName(earlier.select(*totals.columns))
         return both.groupBy(*totals.drop(*merges).columns).agg(*(merges[name](name).alias(name) for name in merges))
 
