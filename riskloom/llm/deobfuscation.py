@@ -172,7 +172,8 @@ def _join_spaced_letters(words: Words) -> Words:
     members, runs = singles[np.repeat(is_spaced, lengths)], bounds_of(lengths[is_spaced])
     if not len(members):
         return words
-    forms = pa.concat_arrays([words.distinct, Words(words.distinct, words.index[members], runs).joined(), pa.array([""])])
+    spaced = Words(words.distinct, words.index[members], runs).joined()
+    forms = pa.concat_arrays([words.distinct, spaced, pa.array([""])])
     index = words.index.copy()
     index[members] = len(forms) - 1
     index[members[runs[:-1]]] = len(words.distinct) + np.arange(len(runs) - 1)

@@ -57,7 +57,8 @@ def remove_repeated_lines(documents: DataFrame, max_distance: int = 3, min_simil
     joined, found = look_up(documents, document_key(), removals)
     removed = F.col(found)["lines"]
     cleaned = F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed))
-    return joined.withColumns({"text": cleaned, "lines_removed": F.coalesce(F.array_size(removed), F.lit(0))}).drop(found)
+    count = F.coalesce(F.array_size(removed), F.lit(0))
+    return joined.withColumns({"text": cleaned, "lines_removed": count}).drop(found)
 
 
 def normalised_words(lines: pa.Array) -> Words:

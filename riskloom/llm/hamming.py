@@ -128,8 +128,8 @@ def _bucket_entries(fingerprints: DataFrame, ring: Ring, bucket_rows: int) -> tu
     """Each fingerprint once per bucket, with the number of entries. Crowded buckets are split until none is left."""
     spark = fingerprints.sparkSession
     bits = F.col("fingerprint").bitwiseAND(F.col("fixed"))
-    segments = F.lit(split_bits(ALL_BITS, ring.parts)).cast("array<long>")
-    entries = fingerprints.select("fingerprint", F.posexplode(segments).alias("start", "fixed")).withColumn("bits", bits)
+    segments = F.posexplode(F.lit(split_bits(ALL_BITS, ring.parts)).cast("array<long>"))
+    entries = fingerprints.select("fingerprint", segments.alias("start", "fixed")).withColumn("bits", bits)
     settled, size = entries.limit(0), fingerprints.count() * ring.parts
     while True:
         crowded = stored(entries.groupBy(*BUCKET).count().filter(F.col("count") > bucket_rows))

@@ -98,8 +98,9 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 def _letter_words(texts: pa.Array) -> Words:
     """Each word as its runs of letters, every run led by the mark of a word's start."""
     words = split_words(texts)
-    runs = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", WORD_START), WORD_START)
-    return words.rewritten(pc.utf8_rtrim(pc.binary_join_element_wise(WORD_START, runs, ""), WORD_START))
+    runs = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", WORD_START)
+    marked = pc.binary_join_element_wise(WORD_START, pc.utf8_ltrim(runs, WORD_START), "")
+    return words.rewritten(pc.utf8_rtrim(marked, WORD_START))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,7 @@ class EntityKind:
     identity: Callable[[Column], Column]
 
 
-# Possessive repeats and look-behinds change no match. They keep long runs of letters or digits linear and off the stack.
+# Possessive repeats and look-behinds change no match. They keep long runs of characters linear and off the stack.
 KINDS = (
     EntityKind(
         "email",

@@ -54,7 +54,9 @@ def keeping_columns(rows: DataFrame, needed: Sequence[str], step: Callable[[Data
     return step(rows.toDF(*hidden)).select(*hidden).toDF(*rows.columns)
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An equi-join that salts the facts' hot keys. They are found from a sample, so give facts that are stored."""
     return salted_join(facts, lookup, on, find_hot_keys(facts, *on), spread_by, how)
 

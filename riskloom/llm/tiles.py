@@ -25,7 +25,13 @@ class Tiling:
 
 
 def search_in_tiles(
-    queries: DataFrame, candidates: DataFrame, k: int, search: TileSearch, score_type: str, usable: Column, tiling: Tiling
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    search: TileSearch,
+    score_type: str,
+    usable: Column,
+    tiling: Tiling,
 ) -> DataFrame:
     """Each query's `k` best hits over all tiles: `query_id`, `rank`, `vec_id` and `score`, ties to the smaller id.
 

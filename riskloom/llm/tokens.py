@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskloom.llm.words import ArrayFunction, PerWorker, WordMemo, bounds_of, flat_lists, lists_of, split_words
+from riskloom.llm.words import ArrayFunction, PerWorker, WordMemo, flat_lists, lists_of, split_words
 
 WORDS_PER_CALL = 128
 SEPARATOR = "^"

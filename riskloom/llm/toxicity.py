@@ -100,7 +100,7 @@ def _term_cells(words: Words) -> np.ndarray:
 
 
 def _term_evidence(examples: DataFrame, gain: float, loss: float) -> np.ndarray:
-    """Per term, the log likelihood ratio of "marks toxic text" against "says nothing"; -inf if it is clearly harmless."""
+    """Per term, the log likelihood ratio of "marks toxic text" against "says nothing"; -inf if it is harmless."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros((2, 1 << TERM_BITS), np.int32)

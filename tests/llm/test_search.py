@@ -45,8 +45,8 @@ def test_ties_and_unusable_vectors_across_many_tiles(spark, name):
 
 
 def test_few_ragged_and_huge_vectors(spark):
-    huge = 2.0**22
-    vectors = spark.createDataFrame([(0, [huge, 1 / 256]), (1, [huge, 1 / 256]), (2, [2.0**90]), (None, [1.0])], COLUMNS)
+    huge = [2.0**22, 1 / 256]
+    vectors = spark.createDataFrame([(0, huge), (1, huge), (2, [2.0**90]), (None, [1.0])], COLUMNS)
     asking = vectors.filter("vec_id = 0")
     assert values(top_inner_products(asking, vectors)) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**60 + 1)]
     assert values(nearest_by_cosine(asking, vectors)) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]

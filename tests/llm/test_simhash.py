@@ -5,7 +5,6 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
@@ -80,7 +79,8 @@ def test_the_sample_with_edited_copies_equals_brute_force(spark, tmp_path, sampl
 def test_one_document_of_a_hot_group_stays(cluster_like):
     text = prose(1, 4_000)
     rows = [(n, text if n % 2 else f"{text} {n}") for n in range(10, 70)] + [(n, prose(n, 50)) for n in range(2, 6)]
-    assert sorted(values(drop_near_duplicates(documents(cluster_like, rows)), "doc_id")) == [(2,), (3,), (4,), (5,), (10,)]
+    kept = drop_near_duplicates(documents(cluster_like, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 5, 10]
 
 
 def test_odd_rows_and_empty_tables(spark):

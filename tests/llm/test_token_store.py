@@ -35,7 +35,9 @@ def test_odd_rows_get_the_ids_that_the_tokenizer_gives_their_whole_text(spark, t
     assert {tuple(row.metadata) for row in rows} == {("mine", "mine")}
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_have_the_layout_and_ranges_can_be_read(cluster_like, tmp_path, encoding, stored_as):
     rows, path = [(doc_id, prose(doc_id, 150, "abc")) for doc_id in range(240)], str(tmp_path)
     layout = Layout(encoding, row_group_bytes=16_384, page_bytes=4_096, page_rows=4)

@@ -23,7 +23,7 @@ DISGUISES = {
     "idioooooot!!!": "idiot",
     "l 0 s 3 r": "loser",
     "$tup*d": "stupid",
-    "stu​pid,loser": "stupid loser",
+    "stu\u200bpid,loser": "stupid loser",
     "w0rthle$$": "worthless",
     "wwworthlesssss": "worthless",
     "s t u p i d l o s e r": "stupid loser",
