@@ -80,8 +80,8 @@ def open_requests(documents: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _about() -> Column:
     """What a request or a verdict is about: a document for the document service, and a customer for the others."""
-    subject = F.when(F.col("service") == "DOCUMENT", F.col("document_id").cast("string")).otherwise(F.col("customer_id"))
-    return F.struct("service", subject.alias("subject"))
+    document = F.when(F.col("service") == "DOCUMENT", F.col("document_id").cast("string"))
+    return F.struct("service", document.otherwise(F.col("customer_id")).alias("subject"))
 
 
 def addressed_verdicts(verdicts: DataFrame, requests: DataFrame) -> DataFrame:

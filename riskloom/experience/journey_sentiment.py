@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.experience.journey_paths import CHECKS, JOURNEY, STEP_ORDER, journey_steps
+from riskloom.experience.journey_paths import JOURNEY, STEP_ORDER, journey_steps
 from riskloom.experience.journeys import active_session_events
 from riskloom.experience.lexicon import ALERT_SCORE, hit_balance
 from riskloom.experience.sentiment import scored_messages

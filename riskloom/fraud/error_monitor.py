@@ -74,7 +74,7 @@ def observe(transactions: DataFrame, insights: DataFrame) -> DataFrame:
 
 def with_alarms(windows: DataFrame, limits: ErrorLimits) -> DataFrame:
     rate = F.col("error_count") / F.col("record_count")
-    limit = translate("job_id", {velocity.JOB.job_id: float(limits.velocity), scoring.JOB.job_id: float(limits.scoring)})
+    limit = translate("job_id", {velocity.JOB.job_id: limits.velocity, scoring.JOB.job_id: limits.scoring})
     return windows.withColumns({"error_rate": rate, "error_breach": rate > limit})
 
 

@@ -69,7 +69,10 @@ def daily_quality(labelled: DataFrame, baseline: DataFrame, limits: PredictionLi
 
 
 def run_prediction_monitor(
-    context: JobContext, cutoff: date, period: Period = ALL_DAYS, prediction_limits: PredictionLimits = PredictionLimits()
+    context: JobContext,
+    cutoff: date,
+    period: Period = ALL_DAYS,
+    prediction_limits: PredictionLimits = PredictionLimits(),
 ) -> Report:
     """Hold the period's stored predictions against confirmed fraud, and against the scores before `cutoff`."""
     warehouse = context.warehouse

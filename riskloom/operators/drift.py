@@ -53,7 +53,8 @@ def psi(observed: Column, expected: Column) -> Column:
     def shares(counts: Column) -> Column:
         return F.transform(counts, lambda count: F.greatest(F.try_divide(count, total(counts)), F.lit(SMALLEST_SHARE)))
 
-    return total(F.zip_with(shares(observed), shares(expected), lambda seen, usual: (seen - usual) * F.ln(seen / usual)))
+    terms = F.zip_with(shares(observed), shares(expected), lambda seen, usual: (seen - usual) * F.ln(seen / usual))
+    return total(terms)
 
 
 def _decile_edges(tallies: DataFrame, hot: HotKeys, value: str) -> DataFrame:

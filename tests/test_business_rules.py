@@ -120,7 +120,8 @@ def test_kyc_ladders(result):
     papers[-1]["expiry_date"] = date(2024, 3, 13)
 
     status = result(compliance.kyc_verification_daily, customer_profiles=people, customer_documents=papers)
-    rated = status.join(kyc.rating_updates(status), "customer_id").join(kyc.attention_alerts(status), "customer_id", "left")
+    ratings, alerts = kyc.rating_updates(status), kyc.attention_alerts(status)
+    rated = status.join(ratings, "customer_id").join(alerts, "customer_id", "left")
     columns = "kyc_status", "verification_level", "risk_assessment_score", "risk_rating", "alert_type"
     assert by_key(rated, "customer_id", *columns) == {
         "low": ("COMPLETE", "ENHANCED", 59, "LOW", None),
@@ -232,7 +233,8 @@ def test_nps_is_compared_with_the_seven_days_before(result):
 
 
 def test_sentiment_ladders(result):
-    hits = {"-0.7": (3, 17), "-0.6": (1, 4), "-0.5": (1, 3), "-0.4": (3, 7), "-0.3": (7, 13), "-0.2": (2, 3), "1": (1, 0)}
+    hits = {"-0.7": (3, 17), "-0.6": (1, 4), "-0.5": (1, 3), "-0.4": (3, 7), "-0.3": (7, 13)}
+    hits |= {"-0.2": (2, 3), "1": (1, 0)}
     rows = [contact(n, name, "not bad " * good + "BAD " * bad) for n, (name, (good, bad)) in enumerate(hits.items())]
     analysis = result(experience.sentiment_analysis_daily, interaction_events=rows)
     graded = sentiment.customer_profiles(analysis).join(sentiment.negative_alerts(analysis), "customer_id", "left")
@@ -252,7 +254,8 @@ def test_sentiment_ladders(result):
 def test_a_mood_drops_at_the_first_bad_message_after_a_better_one(result):
     texts = ["bad", "plain", None, "good " * 7 + "bad " * 13, "good", "bad"]
     rows = [contact(number, "ann", text) for number, text in enumerate(texts)]
-    rows += [contact(7, "bob", "good", effort_score=9), contact(8, "bob", "bad"), contact(9, "cy", None, outcome="GOAL")]
+    rows += [contact(7, "bob", "good", effort_score=9), contact(8, "bob", "bad")]
+    rows += [contact(9, "cy", None, outcome="GOAL")]
     moods = result(experience.journey_sentiment_daily, interaction_events=rows[::-1] + rows)
     assert by_key(moods, "customer_id", "completion_status", "message_count", "sentiment_score", "drop_stage") == {
         "ann": ("ABANDONED", 5, -7 / 23, "step 3"),

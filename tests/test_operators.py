@@ -160,7 +160,7 @@ def test_the_similarity_join_misses_no_pair(spark, min_score):
 def test_common_words_do_not_make_every_pair_a_candidate(spark, letters, share):
     draw, count = random.Random(letters), 500
     names = [f"HOLDINGS INTERNATIONAL {''.join(draw.choices(ascii_uppercase, k=letters))}" for _ in range(2 * count)]
-    tables = spark.createDataFrame(zip(names[:count]), "l string"), spark.createDataFrame(zip(names[count:]), "r string")
+    tables = spark.createDataFrame(zip(names[::2]), "l string"), spark.createDataFrame(zip(names[1::2]), "r string")
     assert candidates(*tables, 85).count() < share * count**2
 
 
@@ -175,7 +175,9 @@ def test_a_large_chain_with_slow_loops_and_cycles_takes_few_passes(spark, monkey
     assert len(passes) < 30
 
 
-@pytest.mark.parametrize(("states_per_task", "growth"), [(10, 0), (2, 64), (2, 0)], ids=["solved", "squared", "iterated"])
+@pytest.mark.parametrize(
+    ("states_per_task", "growth"), [(10, 0), (2, 64), (2, 0)], ids=["solved", "substituted", "iterated"]
+)
 def test_absorbing_chains(spark, monkeypatch, states_per_task, growth):
     monkeypatch.setattr(markov, "MAX_STATES_PER_TASK", states_per_task)
     monkeypatch.setattr(markov, "SUBSTITUTION_GROWTH", growth)

@@ -208,7 +208,8 @@ def test_closed_windows_are_final_and_every_transaction_is_accounted_for(context
     misdated = transaction("e", "2030-01-01", created_timestamp=at("2024-01-01 11:07"))
     report = deliver(misdated, transaction("f", "2024-01-01 10:30"), late)
     assert (report["rejected AHEAD_OF_ARRIVAL"], report["rejected WINDOW_CLOSED"]) == (1, 1)
-    windows = values(closed_windows.all_windows(context_of().warehouse), "window_start", "transaction_count", "is_closed")
+    stored = closed_windows.all_windows(context_of().warehouse)
+    windows = values(stored, "window_start", "transaction_count", "is_closed")
     assert windows == [(datetime(2024, 1, 1, 10), 2, True), (datetime(2024, 1, 1, 11), 2, False)]
 
     assert deliver(transaction("arrived in the future", "2030-01-01"))["records_processed"] == 1
