@@ -30,6 +30,7 @@ from riskloom.llm.words import (
     sum_runs,
 )
 
+FEW_DIGITS = 0.2
 LINE = ["fingerprint", "line_hash"]
 PLACE = ["id", "digest", "line"]
 
@@ -71,11 +72,19 @@ def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each line's SimHash, and a hash of its words in their order. Together they identify the normalised line.
 
     A word's second use in a line is a feature of its own. Frequent words would otherwise outvote all others, and all
-    long lines of a language would get near fingerprints.
+    long lines of a language would get near fingerprints. In a line with few digits all numbers are the same feature,
+    because one changed word, such as a date, would move the fingerprint of a short line too far.
     """
-    hashes = hash_words(words.distinct)[:, 0]
+    line, forms = owners_of(words.bounds), pc.replace_substring_regex(words.distinct, r"\pN+", "0")
+    lengths, digits = (
+        sum_runs(counts.to_numpy()[words.index], words.bounds)
+        for counts in (pc.utf8_length(words.distinct), pc.count_substring_regex(words.distinct, r"\pN"))
+    )
+    both = pc.dictionary_encode(pa.concat_arrays([words.distinct, forms]))
+    folded = both.indices.to_numpy()[len(forms) :]
+    hashes = hash_words(both.dictionary)[:, 0]
     in_order = scramble(hashes[words.index] + offsets_in(words.bounds).view(np.uint64))
-    by_word = np.sort(owners_of(words.bounds) << 32 | words.index)
+    by_word = np.sort(line << 32 | np.where((digits <= FEW_DIGITS * lengths)[line], folded[words.index], words.index))
     features = scramble(hashes[by_word & 0xFFFFFFFF] + offsets_in(runs_of(by_word)).view(np.uint64))
     return majority_bits(features, words.bounds), sum_runs(in_order, words.bounds).view(np.int64)
 

@@ -44,6 +44,12 @@ def test_the_first_occurrence_stays_as_it_was_written(spark):
     ]
 
 
+def test_short_lines_that_differ_in_a_date_are_one_but_rows_of_figures_are_not(spark):
+    rows = [(day, f"This page was last updated on {day} March 2024\n{day} {day**2} {day**3}") for day in range(1, 32)]
+    cleaned = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [rows[0][1], *(text.partition("\n")[2] for _, text in rows[1:])]
+
+
 def test_groups_equal_those_from_verifying_all_near_pairs(cluster_like):
     draw, lines = random.Random(8), []
     for seed in range(4):
