@@ -96,7 +96,7 @@ def run_stream(context: JobContext, job: StreamJob, stream: DataFrame, process:
 
     with context.ledger.run(job.job_id) as report:
         warehouse.finish_swaps(job.output)
-        follow(context, job.job_id, job.trigger, stream, write)
+        follow(context, job.job_id, job.trigger, stream.withWatermark(job.event_time, job.watermark), write)
         report.update(counters_since(min(batch_ids, default=0), run_days), **tally)
     return report
 
@@ -106,7 +106,7 @@ def _watermark_file(context: JobContext, job: StreamJob, batch_id: int) -> str:
 
 
 def _watermark(context: JobContext, job: StreamJob, batch_id: int) -> datetime:
-    """The newest event time of the earlier batches, less the job's allowance. `foreachBatch` is not told Spark's."""
+    """The stream's watermark as of a batch. `foreachBatch` is not told it, so the job keeps its own record."""
     files, path = context.warehouse.files, _watermark_file(context, job, batch_id)
     return datetime.fromisoformat(files.read_text(path)) if files.exists(path) else EPOCH
 
