@@ -50,7 +50,8 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
     """Add to each of `cut_pieces` its `sequence_id` and its `offset` there. No pieces give no sequences.
 
     Pieces are dealt in turn to shards of about `shard_pieces`, so that every shard has the same mix of lengths and
-    none can be hot, and each shard is packed on its own. The deal is stored first, so a retried task repeats it.
+    none can be hot. The deal is stored first, so a retried task repeats it. Each shard is packed with as many free bins
+    as it needs at the least, and with none; the packing with fewer sequences is kept.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = spare_name(pieces)
@@ -58,7 +59,9 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
 
     def pack(table: pa.Table) -> pa.Table:
-        sequences, offsets = sum_of_squares_packing(table["length"].to_numpy(), capacity)
+        lengths = table["length"].to_numpy()
+        packings = (sum_of_squares_packing(lengths, capacity, free) for free in (-(-lengths.sum() // capacity), 0))
+        sequences, offsets = min(packings, key=lambda packing: packing[0].max())
         sequence_ids = sequences * shards + table[shard][0].as_py()
         return table.drop_columns(shard).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
@@ -81,21 +84,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares_packing(lengths: np.ndarray, capacity: int, free_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and offset. Items go, longest first, where the sum of N(gap)² over all gaps becomes smallest.
 
     N(gap) counts the open bins with that much room; full bins do not count. Ties go to the tightest fit. A new bin
-    competes like any other until as many exist as the items need at the least; after that it is the last resort.
+    competes like any other until `free_bins` have been opened; after that it is the last resort.
     """
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
     counts = np.zeros(capacity + 1, np.int32)
     with_gap = defaultdict(list)
-    opened, needed = 0, math.ceil(lengths.sum() / capacity)
+    opened = 0
     for item in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[item])
         # Entry i is what the sum gains if a gap of length + i shrinks to i; the last entry is a new bin.
         gains = np.where(counts[length:] > 0, 1 - 2 * counts[length:], NO_FIT)
-        gains[-1] = 0 if opened < needed else NO_FIT // 2
+        gains[-1] = 0 if opened < free_bins else NO_FIT // 2
         gains[1:] += 2 * counts[1 : len(gains)] + 1
         left = int(gains.argmin())
         gap = left + length

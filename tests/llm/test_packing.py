@@ -13,23 +13,23 @@ from riskloom.llm.tokens import text_encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, crc, documents, odd_documents, plain_ids
 
 
-def gaps_by_trying_every_bin(lengths: list[int], capacity: int) -> list[int]:
+def gaps_by_trying_every_bin(lengths: list[int], capacity: int, free_bins: int) -> list[int]:
     def squares(gaps: list[int]) -> int:
         return sum(count**2 for gap, count in Counter(gaps).items() if gap)
 
     gaps = []
     for length in sorted(lengths, reverse=True):
         choices = [[*gaps[:at], *gaps[at + 1 :], gap - length] for at, gap in enumerate(gaps) if gap >= length]
-        if not choices or len(gaps) < math.ceil(sum(lengths) / capacity):
+        if not choices or len(gaps) < free_bins:
             choices.append([*gaps, capacity - length])
         gaps = min(choices, key=lambda after: (squares(after), after[-1]))
     return sorted(gaps)
 
 
-@given(st.lists(st.integers(1, 12), max_size=60))
-def test_every_item_goes_where_the_sum_of_squares_is_smallest(lengths):
-    bins, _ = sum_of_squares_packing(np.array(lengths, int), 12)
-    assert sorted(12 - np.bincount(bins, lengths)) == gaps_by_trying_every_bin(lengths, 12)
+@given(st.lists(st.integers(1, 12), max_size=60), st.integers(0, 60))
+def test_every_item_goes_where_the_sum_of_squares_is_smallest(lengths, free_bins):
+    bins, _ = sum_of_squares_packing(np.array(lengths, int), 12, free_bins)
+    assert sorted(12 - np.bincount(bins, lengths)) == gaps_by_trying_every_bin(lengths, 12, free_bins)
 
 
 def test_all_pieces_lie_gapless_in_nearly_the_fewest_sequences(spark, sample_folder, sample_documents):
@@ -45,7 +45,7 @@ def test_all_pieces_lie_gapless_in_nearly_the_fewest_sequences(spark, sample_fol
     for row in placed:
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
-    assert max(filled.values()) <= 2048 and len(filled) <= 1.01 * math.ceil(sum(filled.values()) / 2048)
+    assert max(filled.values()) <= 2048 and len(filled) <= 1.005 * math.ceil(sum(filled.values()) / 2048)
 
 
 def test_odd_rows_can_be_read_back_from_the_sequences_of_many_shards(spark):
