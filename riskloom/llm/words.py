@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 6 << 20
 MEMO_BYTES = 64 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -43,9 +44,13 @@ def map_texts(function: ArrayFunction, result_type: str, text: Column | str = "t
 
 
 class PerWorker:
-    """The function `build(*arguments)`, built once in each Python worker from broadcast arguments of bounded size."""
+    """The function `build(*arguments)`, built once in each Python worker from broadcast arguments of bounded size.
+
+    Such a function takes up memory of its own, so Spark is asked for small batches unless the session names a size.
+    """
 
     def __init__(self, spark: SparkSession, build: Callable[..., ArrayFunction], *arguments):
+        spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
         self._build = build
         self._shared = spark.sparkContext.broadcast({"arguments": arguments})
 
