@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import linked_groups
 from riskloom.llm.edit_distance import are_similar
 from riskloom.llm.hamming import Ring, majority_bits, near_fingerprints
-from riskloom.llm.rows import document_key, let, look_up, spread_join, stored
+from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread_join, stored
 from riskloom.llm.words import (
     Words,
     bounds_of,
@@ -137,12 +137,12 @@ def _similar_groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_s
 def _with_wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch the `wording` of the given lines from the documents in which they come first."""
     line = F.struct("fingerprint", "lead", F.col("first").alias("place"))
-    wanted = lines.groupBy(_document_of("first")).agg(F.collect_list(line).alias("wanted"))
+    wanted = stored(lines.groupBy(_document_of("first")).agg(F.collect_list(line).alias("wanted")))
 
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("wording", all_lines[entry["place"]["line"]]))
 
-    return texts.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), fetch)))
+    return possibly_among(texts, wanted, "key").join(wanted, "key").select(F.inline(let(F.split("text", "\n"), fetch)))
 
 
 def _likeliest_pairs(members: DataFrame, suspects: DataFrame, neighbours: DataFrame) -> DataFrame:

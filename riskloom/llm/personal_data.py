@@ -12,14 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.rows import document_key, let, look_up, spread_join, stored
+from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread_join, stored
 
 TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 ENCLOSED_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
 REMOVED = "[REMOVED]"
 SPANS_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string>>"
-FILTER_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -91,10 +90,8 @@ def sanitise(documents: DataFrame, terms: DataFrame) -> DataFrame:
     of them. A null text has no spans and stays null. Every row is treated by its text alone, so ids may be null or
     repeated, and an empty table gives an empty result.
     """
-    # At most FILTER_CELLS numbers are broadcast. They let nearly all harmless terms be dropped before any shuffle.
-    cell = F.pmod(F.hash("term"), F.lit(FILTER_CELLS)).alias("cell")
     used = documents.select(document_key().alias("key"), "text").select("key", F.explode(_terms("text")).alias("term"))
-    likely = used.withColumn("cell", cell).join(F.broadcast(terms.select(cell).distinct()), "cell", "left_semi")
+    likely = possibly_among(used, terms, "term")
     entries = F.collect_set(F.struct("term", "replacement"))
     per_document = likely.join(terms, "term").groupBy("key").agg(F.map_from_entries(entries).alias("terms"))
 

@@ -11,6 +11,7 @@ from riskloom.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LAST_ID = 2**63 - 1
+FILTER_CELLS = 1 << 22
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def spare_name(rows: DataFrame) -> str:
-    """A column name that the rows do not use."""
-    taken = {name.lower() for name in rows.columns}
+    """A column name that is not even part of one that the rows use."""
+    taken = " ".join(rows.columns).lower()
     return next(name for number in count() if (name := f"_spare{number}") not in taken)
 
 
@@ -61,6 +62,12 @@ def spread_join(
     return salted_join(facts, lookup, on, find_hot_keys(facts, *on), spread_by, how)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose value is not wanted. At most `FILTER_CELLS` hashes are broadcast."""
+    cell = F.pmod(F.hash(column), F.lit(FILTER_CELLS)).alias("cell")
+    return rows.select("*", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi").drop("cell")
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame, spread_by: Column | None = None) -> tuple[DataFrame, str]:
     """Give each row the table's row with its `key`, as one struct column whose unused name is returned.
 
