@@ -89,8 +89,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, map_texts(identify, "lang_pred string, score double"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Those rows of `identify_languages` that are, with at least `min_score`, in a learned language."""
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.99) -> DataFrame:
+    """Those rows of `identify_languages` that are, with at least `min_score`, in a learned language.
+
+    A posterior over a whole text is all but 1 after a sentence, so anything less means real doubt.
+    """
     identified = identify_languages(documents, model)
     return identified.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
