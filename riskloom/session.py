@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every adaptive step, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
