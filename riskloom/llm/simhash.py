@@ -41,9 +41,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`: one with its smallest id."""
     _, groups = _fingerprint_groups(documents, shingle_words, max_distance)
-    key = spare_name(documents)
-    keepers = groups.filter("holds_first").select(F.col("first").alias(key))
-    return documents.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Keys of plain numbers let the join and the removal of repeated rows share one shuffle.
+    keys = {f"{spare_name(documents)}_{field}": document_key()[field] for field in ("id", "digest")}
+    keepers = groups.filter("holds_first").select("first.*").toDF(*keys)
+    return documents.withColumns(keys).join(keepers, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
