@@ -81,7 +81,7 @@ def run_stream(context: JobContext, job: StreamJob, stream: DataFrame, process:
     tally = Counter()
 
     def counters_since(first_batch: int, days: set[date]) -> Report:
-        written = current_rows(warehouse, job.output, days).filter(F.col("batch_id") >= first_batch)
+        written = current_rows(warehouse, job.output, days, lambda rows: rows.filter(F.col("batch_id") >= first_batch))
         return summarize(written, job.counters)
 
     def write(rows: DataFrame, batch_id: int) -> None:
