@@ -63,14 +63,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labels: int = 100_
     gain, loss = np.log(MARKER_PRECISION / base_rate), np.log((1 - MARKER_PRECISION) / (1 - base_rate))
     evidence = _term_evidence(examples, float(gain), float(loss))
     # Each example is described by the evidence of the others only, as a new document would be.
-    others = spark.sparkContext.broadcast({True: _strengths(evidence - gain), False: _strengths(evidence - loss)})
+    describers = {
+        label: PerWorker(spark, _describer, _strengths(evidence - own)) for label, own in ((True, gain), (False, loss))
+    }
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            for label, strengths in others.value.items():
+            for label, describer in describers.items():
                 rows = batch.filter(batch["toxic"].to_numpy(zero_copy_only=False) == label)
-                features = pa.array(list(_features(split_words(rows["text"]), strengths)), pa.list_(pa.float64()))
-                yield rows.drop_columns("text").append_column("features", features)
+                yield rows.drop_columns("text").append_column("features", describer(rows["text"]))
 
     described = examples.withColumn("doc_id", F.col("doc_id").cast("long"))
     described = described.mapInArrow(describe, "doc_id long, toxic boolean, features array<double>")
@@ -90,6 +91,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", map_texts(scorer, "double"))
 
 
+def _describer(strengths: np.ndarray) -> ArrayFunction:
+    return lambda texts: pa.array(list(_features(split_words(texts), strengths)), pa.list_(pa.float64()))
+
+
 def _scorer(character_counts: np.ndarray, strengths: np.ndarray, coefficients: np.ndarray) -> ArrayFunction:
     restore = Restorer(character_counts)
     return lambda texts: pa.array(_sigmoid(_features(split_words(restore(texts)), strengths) @ coefficients))

@@ -1,5 +1,7 @@
 """Array helpers for the tasks that work on text, which do their costly steps once per distinct word."""
 
+import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -52,12 +54,13 @@ class PerWorker:
     def __init__(self, spark: SparkSession, build: Callable[..., ArrayFunction], *arguments):
         spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
         self._build = build
-        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+        # Every executor keeps a broadcast on disk as it is, and hashed tables are mostly zeros.
+        self._shared = spark.sparkContext.broadcast({"arguments": zlib.compress(pickle.dumps(arguments), 1)})
 
     def __call__(self, values: pa.Array) -> pa.Array:
         state = self._shared.value
         if "function" not in state:
-            state["function"] = self._build(*state["arguments"])
+            state["function"] = self._build(*pickle.loads(zlib.decompress(state["arguments"])))
         return state["function"](values)
 
 
