@@ -8,16 +8,19 @@ generalised or removed wherever it stands. Everything here is built from Spark's
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.long_texts import Excerpt, running, with_excerpts
 from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread_join, stored
 
 TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 ENCLOSED_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
 REMOVED = "[REMOVED]"
+TERM_BUCKETS = 128
 SPANS_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string>>"
 
 
@@ -91,21 +94,27 @@ def sanitise(documents: DataFrame, terms: DataFrame) -> DataFrame:
     repeated, and an empty table gives an empty result.
     """
     used = documents.select(document_key().alias("key"), "text").select("key", F.explode(_terms("text")).alias("term"))
-    likely = possibly_among(used, terms, "term")
-    entries = F.collect_set(F.struct("term", "replacement"))
-    per_document = likely.join(terms, "term").groupBy("key").agg(F.map_from_entries(entries).alias("terms"))
+    likely = stored(possibly_among(used, terms, "term"))
+    # Spark searches a map from its first key on, so a document's terms are kept in a map of small maps.
+    per_document = (
+        spread_join(likely, terms, ["term"], "key")
+        .groupBy("key", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("terms"))
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("terms"))
+    )
 
     joined, found = look_up(documents, document_key(), stored(per_document))
     text, replacements = F.col("text"), F.col(found)["terms"]
 
-    def with_terms(entities: Column) -> Column:
-        def is_apart(term: Column) -> Column:
-            return ~F.exists(entities, lambda entity: (entity["start"] < term["end"]) & (term["start"] < entity["end"]))
+    def replace(term: Column) -> Column:
+        return replacements[_bucket(F.lower(term))][F.lower(term)]
 
-        spans = _spans(text, TERM_PATTERN, TERM, len(KINDS), lambda term: replacements[F.lower(term)])
-        return F.when(replacements.isNull(), entities).otherwise(F.concat(entities, F.filter(spans, is_apart)))
+    def with_terms(entities: Column) -> Column:
+        both = F.sort_array(F.concat(entities, _spans(text, TERM_PATTERN, TERM, len(KINDS), replace)))
+        return F.when(replacements.isNull(), F.sort_array(entities)).otherwise(let(both, _without_covered_terms))
 
-    marked = joined.withColumn("spans", F.sort_array(let(entity_spans(text), with_terms))).drop(found)
+    marked = joined.withColumn("spans", let(entity_spans(text), with_terms)).drop(found)
     return marked.withColumn("sanitised", _replaced(text, F.col("spans")))
 
 
@@ -163,47 +172,78 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
 
 
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(TERM_BUCKETS))
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int, replace: Callable[[Column], Column]) -> Column:
     """The matches that have a replacement. Their places follow from the lengths of all matches and gaps before."""
 
-    def describe(match: Column, gap: Column) -> Column:
-        replacement = F.when(match.isNotNull(), replace(match))
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), replacement.alias("replacement"))
+    def describe(match: Column) -> Column:
+        return F.struct(F.length(match).alias("length"), replace(match).alias("replacement"))
+
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(end - match["length"], F.lit(rank), end, F.lit(kind), match["replacement"])
+
+    def is_replaced(entry: Column) -> Column:
+        return entry["replacement"].isNotNull()
+
+    def placed(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        steps = F.zip_with(matches, gaps, lambda match, gap: F.length(gap) + match["length"])
+        spans = F.zip_with(matches, F.slice(running(steps, add), 2, F.size(matches)), span).cast(SPANS_TYPE)
+        return F.when(F.exists(matches, is_replaced), F.filter(spans, is_replaced)).otherwise(_no_spans())
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), describe), placed)
 
-    def advance(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + step["length"]
-        span = F.array(F.struct(start, F.lit(rank), end, F.lit(kind), step["replacement"])).cast(SPANS_TYPE)
-        spans = F.when(step["replacement"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], span))
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    steps = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern), describe)
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")), advance)["spans"]
+def _reached(spans: Column) -> Column:
+    """Entry i is the furthest end of the first i spans."""
+    return running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
+
+
+def _without_covered_terms(spans: Column) -> Column:
+    """Of ordered spans, the entities and the terms that overlap none. Terms never overlap each other."""
+
+    def apart(reached: Column) -> Column:
+        def stays(span: Column, at: Column) -> Column:
+            following = F.coalesce(F.get(spans, at + 1)["start"], span["end"])
+            return (span["kind"] != TERM) | (reached[at] <= span["start"]) & (span["end"] <= following)
+
+        return F.filter(spans, stays)
+
+    return let(_reached(spans), apart)
 
 
 def _meetings(text: Column, reach: int) -> Column:
     """A text's distinct "entity term" strings. The empty term stands for the entity itself."""
 
-    def around(span: Column) -> Column:
-        match = text.substr(span["start"] + 1, span["end"] - span["start"])
+    def around(span: Column, padded: Excerpt) -> Column:
+        match = padded(span["start"] + 1, span["end"] + 1)
         identity = F.coalesce(*(F.when(span["kind"] == kind.name, kind.identity(match)) for kind in KINDS))
         # One character more on either side shows whether the outermost terms are whole; the padding says they are.
-        first = F.greatest(span["start"] - reach, F.lit(0))
-        window = F.concat(F.lit(" "), text, F.lit(" ")).substr(first + 1, span["end"] + reach + 2 - first)
+        window = padded(F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach + 2)
         terms = F.array_append(F.regexp_extract_all(F.lower(window), F.lit(ENCLOSED_TERM), 0), "")
         entity = F.md5(F.concat(span["kind"], identity))
         return let(entity, lambda name: F.transform(terms, lambda term: F.concat_ws(" ", name, term)))
 
-    return F.array_distinct(F.flatten(F.transform(entity_spans(text), around)))
+    def around_all(spans: Column) -> Column:
+        def of_spans(padded: Excerpt) -> Column:
+            return F.array_distinct(F.flatten(F.transform(spans, lambda span: around(span, padded))))
+
+        return F.when(F.size(spans) > 0, with_excerpts(F.concat(F.lit(" "), text, F.lit(" ")), of_spans))
+
+    return let(entity_spans(text), around_all)
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    def advance(state: Column, span: Column) -> Column:
-        kept = text.substr(state["at"] + 1, span["start"] - state["at"])
-        done = F.concat(state["done"], kept, span["replacement"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+    def rewritten(reached: Column) -> Column:
+        def parts(excerpt: Excerpt) -> Column:
+            def up_to(span: Column, at: Column) -> Column:
+                return F.concat(excerpt(reached[at], span["start"]), span["replacement"])
+
+            return F.array_join(F.transform(spans, up_to), "")
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["at"] + 1))
+        return F.concat(with_excerpts(text, parts), F.substr(text, F.element_at(reached, -1) + 1))
 
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), advance, finish)
+    return F.when(F.size(spans) > 0, let(_reached(spans), rewritten)).otherwise(text)

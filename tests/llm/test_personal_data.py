@@ -89,6 +89,21 @@ def test_long_runs_take_linear_time_and_no_stack(spark):
     assert sorted(found.collect()) == [(0, 0), (1, 0), (2, 1), (3, 0), (4, 0)]
 
 
+def test_a_directory_with_thousands_of_entities_and_terms_is_sanitised_whole(spark):
+    entries = 5_000
+    text = "".join(f"🙂 Person{number} writes from user{number}@host.example\n" for number in range(entries))
+    corpus = documents(spark, [(1, text), (2, text), *[(3, "writes from host example")] * 8])
+    cleaned = sanitise(corpus, revealing_terms(corpus)).filter("doc_id = 1").first()
+    assert cleaned.sanitised == "🙂 [REMOVED] writes from [EMAIL]\n" * entries
+    assert [(span.kind, span.start, span.end) for span in cleaned.spans if span.kind != "term"] == plain_spans(text)
+
+
+def test_terms_that_touch_an_entity_are_left_to_it_and_overlapping_entities_leave_nothing(spark):
+    terms = spark.createDataFrame([("x1", "T"), ("4y", "T"), ("zork", "T")], "term string, replacement string")
+    corpus = documents(spark, [(1, "x1.2.3.4y zork,a.1.2.3.4.zork@b.example x1")])
+    assert sanitise(corpus, terms).first().sanitised == "x[IP]y T,[EMAIL][IP] T"
+
+
 def test_odd_rows_and_empty_tables(spark):
     twice = documents(spark, [(None, "Zork: zork@host.example")] * 2)
     corpus = odd_documents(spark).unionByName(twice, allowMissingColumns=True).fillna("mine", list(CLASHING))
