@@ -1,32 +1,103 @@
-"""Edit similarity of two strings, in close to linear time where they are alike."""
+"""Edit similarity of strings: of two in close to linear time where they are alike, and of one against many at once."""
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
+import numpy as np
+
+from riskloom.llm.words import bounds_of
+
+REMEMBERED_CHARACTERS = 1_024
 ANCHOR_CHARACTERS = 12
 
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / length of the longer string) is at least `min_similarity`."""
-    allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
+    allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
     if abs(len(one) - len(other)) > allowed:
         return False
     return _edits_at_most(one, other) <= allowed or edit_distance(one, other) <= allowed
 
 
 def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with a column of the table held as bit vectors of its steps (Myers, 1999)."""
+    """The Levenshtein distance."""
     places = defaultdict(int)
     for place, character in enumerate(one):
         places[character] |= 1 << place
-    everywhere = (1 << len(one)) - 1
-    rises, falls = everywhere, 0
-    for character in other:
-        equal = places[character] | falls
+    rises, falls = _last_column(other, places.__getitem__, (1 << len(one)) - 1, 1)
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+class Panel:
+    """Many strings side by side in one bit vector, with a spare bit after each that takes up its carries."""
+
+    def __init__(self, strings: Sequence[str]):
+        self._lengths = np.array([len(string) for string in strings])
+        self._bounds = bounds_of(self._lengths + 1)
+        points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), "<i4").copy()
+        points[self._bounds[1:] - 1] = -1
+        self._rows, self._first_rows = _as_integer(points >= 0), _as_integer(np.roll(points < 0, 1))
+        self._places = lru_cache(REMEMBERED_CHARACTERS)(lambda character: _as_integer(points == ord(character)))
+
+    def distances(self, text: str) -> np.ndarray:
+        """The Levenshtein distance of each string to a text."""
+        column = _last_column(text, self._places, self._rows, self._first_rows)
+        rises, falls = (_as_bits(vector, int(self._bounds[-1])) for vector in column)
+        return len(text) + np.add.reduceat(rises - falls, self._bounds[:-1], dtype=np.int32)
+
+    def similar_to(self, text: str, min_similarity: float) -> np.ndarray:
+        """For each string, whether it and the text `are_similar`."""
+        return self.distances(text) <= _allowed_edits(np.maximum(self._lengths, len(text)), min_similarity)
+
+
+def joining_pairs(
+    ones: Sequence[str], others: Sequence[str], groups: np.ndarray, min_similarity: float
+) -> Iterator[tuple[int, int]]:
+    """The places of just enough similar pairs of one and another string to join all groups that similar pairs join.
+
+    `groups` numbers the group of each string, those of `ones` first.
+    """
+    groups, panel = groups.copy(), None
+    theirs = groups[len(ones) :]
+    for one, text in enumerate(ones):
+        # Pairs that are alike are quick to confirm, so the panel is asked only after one that is not.
+        while len(apart := np.flatnonzero(theirs != groups[one])):
+            if not are_similar(text, others[apart[0]], min_similarity):
+                break
+            groups[groups == theirs[apart[0]]] = groups[one]
+            yield one, apart[0]
+        if len(apart) > 1:
+            panel = panel or Panel(others)
+            for other in apart[panel.similar_to(text, min_similarity)[apart]]:
+                if theirs[other] != groups[one]:
+                    groups[groups == theirs[other]] = groups[one]
+                    yield one, other
+
+
+def _allowed_edits(longer_length: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
+    return (1 - min_similarity) * longer_length + 1e-9
+
+
+def _last_column(text: str, places: Callable[[str], int], rows: int, first_rows: int) -> tuple[int, int]:
+    """Where the last column of the distance table rises and where it falls, as bit vectors (Myers, 1999)."""
+    rises, falls = rows, 0
+    for character in text:
+        equal = places(character) | falls
         level = ((equal & rises) + rises) ^ rises | equal
-        gains = (falls | everywhere ^ (level | rises)) << 1 | 1
+        gains = (falls | rows ^ (level | rises)) << 1 | first_rows
         losses = (level & rises) << 1
-        rises, falls = (losses | everywhere ^ (level | gains)) & everywhere, level & gains & everywhere
-    return len(other) + rises.bit_count() - falls.bit_count()
+        rises, falls = (losses | rows ^ (level | gains)) & rows, level & gains & rows
+    return rises, falls
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _as_bits(vector: int, size: int) -> np.ndarray:
+    packed = np.frombuffer(vector.to_bytes(size // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=size, bitorder="little").view(np.int8)
 
 
 def _edits_at_most(one: str, other: str) -> int:

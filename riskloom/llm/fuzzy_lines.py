@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import linked_groups
 from riskloom.llm.edit_distance import are_similar
 from riskloom.llm.hamming import Ring, majority_bits, near_fingerprints
+from riskloom.llm.line_blocks import links_between_groups, meeting_blocks
 from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread_join, stored
 from riskloom.llm.words import (
     Words,
@@ -35,13 +36,16 @@ LINE = ["fingerprint", "line_hash"]
 PLACE = ["id", "digest", "line"]
 
 
-def remove_repeated_lines(documents: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, block_characters: int = 1 << 16
+) -> DataFrame:
     """Every row, with the repeated lines taken out of its `text` and counted in `lines_removed`.
 
     Lines end at line feeds and are compared without case, punctuation and extra white space. The occurrence with the
     smallest `doc_id` (null last) and line number stays as it was written. Lines without a letter or digit always stay,
     so null and empty texts are unchanged. A text that loses all its lines becomes empty. Rows equal in id and text are
-    one document, and get the same result. An empty table gives an empty result.
+    one document, and get the same result. An empty table gives an empty result. `block_characters` says how many
+    lines are verified together, and changes no result.
     """
     texts = documents.select(document_key().alias("key"), "text")
     schema = "id long, digest long, line int, fingerprint long, line_hash long"
@@ -51,7 +55,7 @@ def remove_repeated_lines(documents: DataFrame, max_distance: int = 3, min_simil
 
     repeats = spread_join(occurrences, lines.filter(F.col("uses") > 1), LINE, "place")
     exact = repeats.filter(F.col("place") != F.col("first")).select("place")
-    groups = _similar_groups(texts, lines, max_distance, min_similarity)
+    groups = _similar_groups(texts, lines, max_distance, min_similarity, block_characters)
     fuzzy = groups.filter(F.col("node") != F.col("component")).select(F.col("node").alias("place"))
     removals = exact.unionByName(fuzzy).groupBy(_document_of("place")).agg(F.collect_set("place.line").alias("lines"))
 
@@ -108,12 +112,13 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), kept), "\n")
 
 
-def _similar_groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _similar_groups(
+    texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float, block_characters: int
+) -> DataFrame:
     """The connected groups of distinct lines, each line named by its first place.
 
-    A few pairs per line are verified first, which already connects nearly all variants of a line. Then every other
-    candidate pair is verified, unless its lines are connected by now. So the groups are exact, and a large group of
-    variants never costs all its pairs.
+    A few pairs per line are verified first, which already connects nearly all variants of a line. Candidates that are
+    still apart then meet in blocks. So the groups are exact, and a large group of variants never costs all its pairs.
     """
     classes = stored(lines.groupBy("fingerprint").agg(F.min("first").alias("lead"), F.count("*").alias("members")))
     near = stored(near_fingerprints(classes, Ring(max_distance, chain_length=1)))
@@ -123,17 +128,26 @@ def _similar_groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_s
     suspects = stored(suspects)
     members = stored(_with_wording(texts, spread_join(lines, suspects, ["fingerprint"], "first")))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _similar_pairs(stored(pairs), members, min_similarity)
-
-    early = linked_groups(verified(_likeliest_pairs(members, suspects, neighbours)))
+    likeliest = stored(_likeliest_pairs(members, suspects, neighbours))
+    early = linked_groups(_similar_pairs(likeliest, members, min_similarity))
     grouped = members.join(early.withColumnRenamed("node", "place"), "place", "left")
-    grouped = stored(grouped.select("fingerprint", "place", F.coalesce("component", "place").alias("group")))
+    grouped = grouped.select("fingerprint", "place", "characters", F.coalesce("component", "place").alias("group"))
+    grouped = stored(grouped)
+
     shared = suspects.filter(F.col("members") > 1).select("fingerprint", "fingerprint").toDF("one", "other")
-    late = verified(_unconnected_pairs(grouped, neighbours.unionByName(shared)))
+    meetings, pools = meeting_blocks(grouped, neighbours.unionByName(shared), block_characters)
+    if meetings.isEmpty():
+        return early
+    apart = stored(spread_join(grouped.drop("characters"), stored(pools), ["fingerprint", "group"], "place"))
+    worded = apart.join(members.select("place", "wording"), "place")
+    late = links_between_groups(meetings, worded, _normalised, min_similarity)
     return linked_groups(late.unionByName(early.toDF("one", "other")))
 
 
+def _normalised(lines: pa.Array) -> pa.Array:
+    return normalised_words(lines).joined()
+
+
 def _with_wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch the `wording` of the given lines from the documents in which they come first."""
     line = F.struct("fingerprint", "lead", F.col("first").alias("place"))
@@ -142,7 +156,8 @@ def _with_wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("wording", all_lines[entry["place"]["line"]]))
 
-    return possibly_among(texts, wanted, "key").join(wanted, "key").select(F.inline(let(F.split("text", "\n"), fetch)))
+    holders = possibly_among(texts, wanted, "key").join(wanted, "key")
+    return holders.select(F.inline(let(F.split("text", "\n"), fetch))).withColumn("characters", F.length("wording"))
 
 
 def _likeliest_pairs(members: DataFrame, suspects: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -154,23 +169,10 @@ def _likeliest_pairs(members: DataFrame, suspects: DataFrame, neighbours: DataFr
     return within.union(across.distinct()).toDF("one", "other")
 
 
-def _unconnected_pairs(grouped: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The candidate pairs of lines from different groups, found from one row per fingerprint and group."""
-    cells = grouped.select("fingerprint", "group").distinct()
-    open_cells = stored(
-        neighbours.join(cells.toDF("one", "one_group"), "one")
-        .join(cells.toDF("other", "other_group"), "other")
-        .filter(F.col("one_group") < F.col("other_group"))
-    )
-    halves = spread_join(grouped.toDF("one", "one_place", "one_group"), open_cells, ["one", "one_group"], "one_place")
-    pairs = halves.join(grouped.toDF("other", "other_place", "other_group"), ["other", "other_group"])
-    return pairs.select(F.col("one_place").alias("one"), F.col("other_place").alias("other"))
-
-
 def _similar_pairs(pairs: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            sides = (normalised_words(batch[side]).joined().to_pylist() for side in ("text", "other_text"))
+            sides = (_normalised(batch[side]).to_pylist() for side in ("text", "other_text"))
             similar = [are_similar(one, other, min_similarity) for one, other in zip(*sides)]
             yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
 

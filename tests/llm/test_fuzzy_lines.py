@@ -3,11 +3,13 @@
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm.edit_distance import are_similar, edit_distance
+from riskloom.llm.edit_distance import Panel, are_similar, edit_distance
 from riskloom.llm.fuzzy_lines import line_hashes, normalised_words, remove_repeated_lines
+from riskloom.llm.line_blocks import meeting_blocks
 from tests.llm.corpus import ODD_ROWS, documents, keeps_own_columns, odd_documents, prose, smallest_reachable
 from tests.support import values
 
@@ -28,6 +30,11 @@ def test_edit_distances_equal_the_plain_table(head, inserted, tail):
     assert are_similar(one, other, 0.875) == (8 * plain_distance(one, other) <= max(len(one), len(other)))
 
 
+@given(st.lists(st.text("a 🙂", max_size=40), min_size=1, max_size=6), st.text("ab 🙂", max_size=40))
+def test_a_panel_gives_each_string_its_own_distance(strings, text):
+    assert Panel(strings).distances(text).tolist() == [plain_distance(string, text) for string in strings]
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     notice = prose(1, 600)
     rows = [
@@ -70,6 +77,28 @@ def test_groups_equal_those_from_verifying_all_near_pairs(cluster_like):
     assert [line for row in cleaned for line in row.text.splitlines()] == [lines[at] for at in firsts]
 
 
+@pytest.mark.parametrize("block_characters", [150, 1 << 16])
+def test_orders_of_the_same_words_are_grouped_as_by_all_pairs(cluster_like, block_characters):
+    draw, words = random.Random(3), prose(3, 7).split()
+    lines = [" ".join(draw.sample(words, len(words))) for _ in range(300)]
+
+    def is_linked(one: int, other: int) -> bool:
+        return 5 * edit_distance(lines[one], lines[other]) <= len(lines[one])
+
+    firsts = sorted(set(smallest_reachable(range(len(lines)), is_linked).values()))
+    assert 20 < len(firsts) < len(set(lines)) - 20
+    cleaned = remove_repeated_lines(documents(cluster_like, list(enumerate(lines))), block_characters=block_characters)
+    assert sorted(row.doc_id for row in cleaned.collect() if row.text) == firsts
+
+
+def test_a_large_connected_group_meets_only_the_lines_outside_it(spark):
+    rows = [*[(7, 1, 50)] * 2_000, (7, 2, 50), (8, 3, 50), (9, 3, 50)]
+    lines = spark.createDataFrame(rows, "fingerprint long, group long, characters int")
+    neighbours = spark.createDataFrame([(7, 7), (8, 9), (9, 8)], "one long, other long")
+    meetings, _ = meeting_blocks(lines, neighbours, block_characters=1_000)
+    assert meetings.count() == 2_000 * 50 // 1_000
+
+
 def test_odd_rows_and_empty_tables(spark):
     cleaned = remove_repeated_lines(odd_documents(spark))
     assert sorted(values(cleaned, "doc_id", "text"), key=str) == sorted(ODD_ROWS, key=str)
