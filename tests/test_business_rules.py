@@ -312,3 +312,59 @@ def test_predictions_are_held_against_labels_and_the_baseline(spark):
     assert drifted[1:] == (6, 5, 5, 1, 5 / 6, True, (0,) * 9 + (6,), (0,) * 9 + (5,), pytest.approx(ONE_BIN_PSI), True)
     (alone,) = records(prediction_monitor.daily_quality(later, baseline.limit(0)))
     assert [alone[name] for name in ("bin_counts", "fraud_bin_counts", "psi", "is_drifted")] == [None] * 3 + [False]
+
+
+def test_a_threshold_report_needs_one_valid_amount_of_ten_thousand(result):
+    rows = [
+        *payments("at the limit", ("10", "10000"), ("10", "9000")),
+        *payments("only in sum", ("10", "9999.99"), ("10", "9999.99")),
+        *payments("invalid", ("10", "20000", {"currency": "aud"}), ("10", "999999999.01")),
+    ]
+    assert values(result(compliance.aml_threshold_reports, transaction_events=rows)) == [
+        (DAY, "at the limit", "TTR", Decimal("10000"), date(2024, 1, 11), date(2024, 1, 21), "PENDING")
+    ]
+
+
+def test_a_dismissed_flag_counts_for_thirty_more_days(result):
+    flags = [{"flag_date": DAY, "investigation_status": status} for status in ["FALSE_POSITIVE"] * 2 + ["CONFIRMED"]]
+    cases = [
+        {"case_id": 1, "case_type": "AML", "flags": [*flags, None, {"investigation_status": "FALSE_POSITIVE"}]},
+        {"case_id": 2, "case_type": "aml", "flags": flags},
+    ]
+    rates = result(compliance.false_positive_rates, case_management=cases)
+    counted = by_key(rates.dropna(), "metric_date", "case_type", "flag_count", "false_positives", "false_positive_rate")
+    assert counted == {DAY + timedelta(days): ("AML", 3, 2, Decimal("66.67")) for days in range(31)}
+    assert rates.count() == 2 * 43
+
+
+def test_the_backlog_counts_work_from_the_day_it_is_due(result):
+    flags = [{"investigation_status": "UNDER_REVIEW", "escalation_level": level} for level in (2, 3, 3, None)]
+    names = "case_id", "case_status", "priority_level", "created_date", "flags"
+    cases = [
+        (1, "UNDER_REVIEW", "HIGH", date(2023, 12, 29), None),
+        (2, "UNDER_REVIEW", "LOW", date(2023, 12, 30), None),
+        (3, "CLOSED", "HIGH", date(2023, 1, 1), flags),
+        (4, None, "HIGH", date(2023, 1, 1), []),
+    ]
+    backlog = result(
+        compliance.compliance_backlog,
+        customer_documents=[{"document_id": day, "expiry_date": date(2024, 3, day)} for day in (13, 14)],
+        customer_profiles=[{"customer_id": f"c{day}", "last_kyc_update": date(2024, 1, day)} for day in (11, 12)],
+        case_management=[dict(zip(names, case)) for case in cases],
+    )
+    assert values(backlog) == [(AS_OF, 1, 0, 1, 2, 1, 1)]
+
+
+def test_repeats_are_rapid_under_a_minute_and_a_tie_of_countries_goes_to_the_first(result):
+    rows = payments(
+        "ann",
+        ("10 10:00:00", "1", {"merchant_id": "shop", "location_country": "NZ"}),
+        ("10 10:01:00", "1", {"merchant_id": "shop", "location_country": "AU"}),
+        ("10 10:01:59.5", "1"),
+    )
+    found = result(fraud.fraud_history_rules, transaction_events=rows[::-1] + rows[:1])
+    assert by_key(found, "transaction_id", "seconds_since_previous", "usual_country", "triggered_rules") == {
+        "ann 0": (None, "AU", ("NEW_MERCHANT", "UNUSUAL_COUNTRY")),
+        "ann 1": (60.0, "AU", ()),
+        "ann 2": (59.5, "AU", ("RAPID_REPEAT",)),
+    }

@@ -70,3 +70,57 @@ def test_threat_trends_look_back_seven_days_and_vectors_are_new_once(spark, cont
         (date(2024, 1, 8), "MALWARE", 2, 9.0, 0, 1, 0.5, 14.0),
         (date(2024, 1, 16), "MALWARE", 1, 5.0, 0, 1, 0.0, None),
     ]
+
+
+def test_midnight_and_other_results_end_a_run_of_failures(either_spark, context_of):
+    attempts = [
+        *(("10 09:00", "FAILURE", "a") for _ in range(13)),
+        ("10 09:00", None, None),
+        *(("10 23:59:59", "FAILURE", "b") for _ in range(2)),
+        *(("11 00:00", "FAILURE", device) for device in "aAA"),
+        ("11 00:01", "failure", "b"),
+    ]
+    logins = [
+        activity(number, "LOGIN", f"2024-01-{time}", auth_result=outcome, device_fingerprint=device)
+        for number, (time, outcome, device) in enumerate(attempts)
+    ]
+    assert values(queries.auth_risk_indicators(either_spark, context_of(user_activities=logins[::-1]).source.path)) == [
+        (date(2024, 1, 10), "ann", 15 / 16, 13, 2),
+        (date(2024, 1, 11), "ann", 3 / 4, 3, 1),
+    ]
+
+
+def test_login_volumes_are_anomalous_from_three_deviations_over_active_days(spark, context_of):
+    volumes = {"at the limit": (1, 2, 3, 5), "below": (1, 2, 3, 4), "steady before": (2, 2, 2, 9)}
+    days = "01", "05", "06", "20"
+    attempts = [(day, user) for user in volumes for day, count in zip(days, volumes[user]) for _ in range(count)]
+    logins = [activity(number, "LOGIN", f"2024-01-{day}", user) for number, (day, user) in enumerate(attempts)]
+    found = queries.auth_volume_anomalies(spark, context_of(user_activities=logins).source.path)
+    assert values(found.filter("process_date = '2024-01-20'").drop("process_date")) == [
+        ("at the limit", 5, 3, 2.0, 3.0, True),
+        ("below", 4, 3, 2.0, 2.0, False),
+        ("steady before", 9, 3, 2.0, None, False),
+    ]
+
+
+def test_deviations_from_the_baseline_are_graded_at_50_60_and_80(spark, context_of):
+    odd_hours_and_places = {"a": (5, 4), "b": (5, 5), "c": (6, 5), "d": (6, 6), "e": (5, 10), "f": (10, 6)}
+    visits = [("01 09:00", user, "home") for user in odd_hours_and_places] + [
+        ("08 03:00" if number < hours else "08 09:59", user, "away" if number < places else "home")
+        for user, (hours, places) in odd_hours_and_places.items()
+        for number in range(10)
+    ]
+    rows = [
+        activity(number, "LOGIN", f"2024-01-{time}", user, location=place)
+        for number, (time, user, place) in enumerate(visits)
+    ]
+    profiles = queries.behavior_profiles_daily(spark, context_of(user_activities=rows).source.path)
+    columns = "user_id", "deviation_score", "risk_category", "behavior_change_flag", "anomaly_indicators"
+    assert values(profiles.filter("baseline_date = '2024-01-08'"), *columns) == [
+        ("a", 45, "LOW", False, ()),
+        ("b", 50, "MEDIUM", False, ()),
+        ("c", 55, "MEDIUM", False, ("UNUSUAL_HOURS",)),
+        ("d", 60, "MEDIUM", True, ("UNUSUAL_HOURS", "UNUSUAL_LOCATION")),
+        ("e", 75, "MEDIUM", True, ("UNUSUAL_LOCATION",)),
+        ("f", 80, "HIGH", True, ("UNUSUAL_HOURS", "UNUSUAL_LOCATION")),
+    ]
