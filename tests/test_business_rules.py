@@ -368,3 +368,22 @@ def test_repeats_are_rapid_under_a_minute_and_a_tie_of_countries_goes_to_the_fir
         "ann 1": (60.0, "AU", ()),
         "ann 2": (59.5, "AU", ("RAPID_REPEAT",)),
     }
+
+
+def test_a_trailing_window_holds_ties_but_not_its_own_start(result):
+    rows = payments("ann", ("10 10:00", "1"), ("10 10:00:00.000001", "2"), ("10 10:05", "4"), ("10 10:05", "-8"))
+    found = result(fraud.velocity_trailing, transaction_events=rows).filter("time_window_minutes = 5")
+    expected = {"ann 0": (1, 1), "ann 1": (2, 3), "ann 2": (3, -2), "ann 3": (3, -2)}
+    assert by_key(found, "transaction_id", "transaction_count", "total_amount") == expected
+
+
+def test_customers_are_linked_by_two_merchants_unless_they_meet_in_a_crowd(result):
+    groups = {"twenty": (20, "ab"), "crowd": (21, "cd"), "regulars": (2, "ee")}
+    rows = [
+        transaction(f"{name} {n} {day}", f"2024-01-{day}", customer_id=f"{name} {n}", merchant_id=merchant)
+        for name, (size, merchants) in groups.items()
+        for n in range(size)
+        for day, merchant in enumerate(merchants, 10)
+    ]
+    rings = result(fraud.fraud_ring_components, transaction_events=rows)
+    assert values(rings, "ring_id", "ring_size", "ring_links", "degree") == [("twenty 0", 20, 190, 19)] * 20
