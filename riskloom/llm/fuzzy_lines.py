@@ -1,8 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are normalised and given a SimHash of their words. Two distinct lines are linked if their fingerprints are near,
-which a join on pigeonhole blocks finds, and their edit similarity is high. Of each connected group, only the first
-occurrence stays. A line's `place` is its document's key and its number there.
+Two distinct normalised lines are linked if their edit similarity is high. The closest variants are found by a SimHash
+of their words and a join on pigeonhole blocks. One changed word moves most fingerprints further than that join reaches,
+so all lines are then searched by their character n-grams too. Of each connected group, only the first occurrence stays.
+A line's `place` is its document's key and its number there.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from riskloom.llm.components import linked_groups
 from riskloom.llm.edit_distance import are_similar
 from riskloom.llm.hamming import Ring, majority_bits, near_fingerprints
 from riskloom.llm.line_blocks import links_between_groups, meeting_blocks
+from riskloom.llm.line_grams import neighbouring_pairs, overlapping_pairs, signed_lines
 from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread_join, stored
 from riskloom.llm.words import (
     Words,
@@ -45,7 +47,8 @@ def remove_repeated_lines(
     smallest `doc_id` (null last) and line number stays as it was written. Lines without a letter or digit always stay,
     so null and empty texts are unchanged. A text that loses all its lines becomes empty. Rows equal in id and text are
     one document, and get the same result. An empty table gives an empty result. `block_characters` says how many
-    lines are verified together, and changes no result.
+    lines are verified together, and changes no result. Similar lines whose fingerprints are within `max_distance` bits
+    are always found, and all others with the chance that `line_grams` states.
     """
     texts = documents.select(document_key().alias("key"), "text")
     schema = "id long, digest long, line int, fingerprint long, line_hash long"
@@ -56,6 +59,7 @@ def remove_repeated_lines(
     repeats = spread_join(occurrences, lines.filter(F.col("uses") > 1), LINE, "place")
     exact = repeats.filter(F.col("place") != F.col("first")).select("place")
     groups = _similar_groups(texts, lines, max_distance, min_similarity, block_characters)
+    groups = _joined_by_grams(texts, lines, groups, min_similarity)
     fuzzy = groups.filter(F.col("node") != F.col("component")).select(F.col("node").alias("place"))
     removals = exact.unionByName(fuzzy).groupBy(_document_of("place")).agg(F.collect_set("place.line").alias("lines"))
 
@@ -126,7 +130,8 @@ def _similar_groups(
     degrees = neighbours.groupBy(F.col("one").alias("fingerprint")).agg(F.count("*").alias("degree"))
     suspects = classes.join(degrees, "fingerprint", "left").filter((F.col("members") > 1) | (F.col("degree") > 0))
     suspects = stored(suspects)
-    members = stored(_with_wording(texts, spread_join(lines, suspects, ["fingerprint"], "first")))
+    members = spread_join(lines, suspects, ["fingerprint"], "first")
+    members = stored(_with_wording(texts, members.select("fingerprint", "lead", F.col("first").alias("place"))))
 
     likeliest = stored(_likeliest_pairs(members, suspects, neighbours))
     early = linked_groups(_similar_pairs(likeliest, members, min_similarity))
@@ -144,14 +149,26 @@ def _similar_groups(
     return linked_groups(late.unionByName(early.toDF("one", "other")))
 
 
+def _joined_by_grams(texts: DataFrame, lines: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """The groups after linking the similar lines that share n-grams, however far apart their fingerprints are."""
+    worded = _with_wording(texts, lines.select(F.col("first").alias("place")))
+    signed = signed_lines(worded.withColumnRenamed("wording", "text"), _normalised, min_similarity)
+    for search in neighbouring_pairs, overlapping_pairs:
+        pairs = search(signed, groups, min_similarity)
+        if not pairs.isEmpty():
+            places = pairs.select(F.explode(F.array("one", "other")).alias("place")).distinct()
+            links = _similar_pairs(pairs, stored(_with_wording(texts, places)), min_similarity)
+            groups = linked_groups(links.unionByName(groups.toDF("one", "other")))
+    return groups
+
+
 def _normalised(lines: pa.Array) -> pa.Array:
     return normalised_words(lines).joined()
 
 
 def _with_wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the `wording` of the given lines from the documents in which they come first."""
-    line = F.struct("fingerprint", "lead", F.col("first").alias("place"))
-    wanted = stored(lines.groupBy(_document_of("first")).agg(F.collect_list(line).alias("wanted")))
+    """Fetch the `wording` of the given lines from their `place` in the documents."""
+    wanted = stored(lines.groupBy(_document_of("place")).agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")))
 
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("wording", all_lines[entry["place"]["line"]]))

@@ -2,14 +2,14 @@
 
 import random
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm.edit_distance import Panel, are_similar, edit_distance
-from riskloom.llm.fuzzy_lines import line_hashes, normalised_words, remove_repeated_lines
+from riskloom.llm.fuzzy_lines import remove_repeated_lines
 from riskloom.llm.line_blocks import meeting_blocks
+from riskloom.llm.line_grams import PASS_BANDS, neighbouring_pairs, overlapping_pairs, signed_lines
 from tests.llm.corpus import ODD_ROWS, documents, keeps_own_columns, odd_documents, prose, smallest_reachable
 from tests.support import values
 
@@ -57,18 +57,16 @@ def test_short_lines_that_differ_in_a_date_are_one_but_rows_of_figures_are_not(s
     assert [row.text for row in cleaned] == [rows[0][1], *(text.partition("\n")[2] for _, text in rows[1:])]
 
 
-def test_groups_equal_those_from_verifying_all_near_pairs(cluster_like):
+def test_groups_equal_those_from_verifying_all_pairs(cluster_like):
     draw, lines = random.Random(8), []
     for seed in range(4):
         words = prose(seed, 60).split()
         # The same words in another order have the same fingerprint, and are no duplicate.
         for base in draw.sample(words, len(words)), words:
             lines += [" ".join(word if draw.random() > 0.015 else prose(n, 1) for word in base) for n in range(25)]
-    prints, _ = line_hashes(normalised_words(pa.array(lines)))
 
     def is_linked(one: int, other: int) -> bool:
-        is_near = (int(prints[one] ^ prints[other]) % 2**64).bit_count() <= 3
-        return is_near and 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
+        return 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
 
     firsts = sorted(set(smallest_reachable(range(len(lines)), is_linked).values()))
     assert 8 <= len(firsts) < len(set(lines))
@@ -77,6 +75,33 @@ def test_groups_equal_those_from_verifying_all_near_pairs(cluster_like):
     assert [line for row in cleaned for line in row.text.splitlines()] == [lines[at] for at in firsts]
 
 
+def test_edited_lines_are_removed_by_their_edit_similarity_alone(cluster_like):
+    # The lines and their typing errors are made up for the test.
+    draw, pairs = random.Random(5), []
+    for seed, size in enumerate([2, 4, 8, 12, 20, 31, 45, 80, 200] * 6):
+        words = prose(seed, size).split()
+        line = " ".join(words)
+        for at in draw.sample(range(size), 1 + size * (seed % 4) // 12):
+            words[at] = prose(1_000 + seed + at, 1)
+        pairs.append((line, " ".join(words)))
+        line = prose(500 + seed, size)
+        pairs.append((line, "".join("z" if draw.random() < 0.08 else character for character in line)))
+    apart = [edited for line, edited in pairs if 5 * edit_distance(line, edited) > max(len(line), len(edited))]
+    assert 5 < len(apart) < len(pairs) // 3
+
+    originals, copies = ("\n".join(side) for side in zip(*pairs))
+    cleaned = remove_repeated_lines(documents(cluster_like, [(1, originals), (2, copies)]))
+    assert sorted(values(cleaned, "doc_id", "text")) == [(1, originals), (2, "\n".join(apart))]
+
+
+def test_many_variants_of_a_line_are_not_paired_each_with_each(spark):
+    rows = [(n, f"{prose(1, 20)} {prose(n, 1)}") for n in range(500)]
+    signed = signed_lines(spark.createDataFrame(rows, "place long, text string"), lambda texts: texts, 0.8)
+    groups = spark.range(1, len(rows)).selectExpr("id AS node", "1L AS component")
+    assert len(rows) <= neighbouring_pairs(signed, groups.limit(0), 0.8).count() <= PASS_BANDS * len(rows)
+    assert overlapping_pairs(signed, groups, 0.8).count() == len(rows) - 1
+
+
 @pytest.mark.parametrize("block_characters", [150, 1 << 16])
 def test_orders_of_the_same_words_are_grouped_as_by_all_pairs(cluster_like, block_characters):
     draw, words = random.Random(3), prose(3, 7).split()
