@@ -1,7 +1,7 @@
 """Finding personal data, and the terms that give it away (Sánchez and Batet, "C-sanitized", 2016).
 
 E-mail addresses, IP addresses, card and phone numbers are the protected entities. An entity e carries the information
-IC(e) = -log P(e), and a term t that is written beside it discloses PMI(e; t) = log(P(e, t) / (P(e) P(t))) of that.
+IC(e) = -log P(e), and a term t in the same document discloses PMI(e; t) = log(P(e, t) / (P(e) P(t))) of that.
 All three probabilities are shares of the corpus's documents. A term whose disclosure PMI / IC reaches a threshold is
 generalised or removed wherever it stands. Everything here is built from Spark's own functions.
 """
@@ -18,7 +18,6 @@ from riskloom.llm.rows import document_key, let, look_up, possibly_among, spread
 
 TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
-ENCLOSED_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
 REMOVED = "[REMOVED]"
 TERM_BUCKETS = 128
 SPANS_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string>>"
@@ -28,15 +27,12 @@ SPANS_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,replacement:st
 class Disclosure:
     """A term is generalised from a disclosure of `generalise_at`, and removed from `remove_at`.
 
-    At 1, a term occurs only beside its entity. It counts as beside it within `reach` characters, and must be so in
-    `min_documents`, since one meeting says nothing. To generalise is to keep the first `stem_length` characters. If
-    even those are too rare to hide the entity, the term is removed.
+    At 1, a term occurs only in documents that hold its entity. To generalise is to keep the first `stem_length`
+    characters. If even those are too rare to hide the entity, the term is removed.
     """
 
     generalise_at: float = 0.95
     remove_at: float = 1.0
-    reach: int = 80
-    min_documents: int = 2
     stem_length: int = 3
 
 
@@ -138,19 +134,12 @@ def revealing_terms(documents: DataFrame, limits: Disclosure = Disclosure()) ->
     """
     total = documents.count()
     vocabulary = stored(documents.select(F.explode(_terms("text")).alias("term")).groupBy("term").count())
-    meetings = documents.select(F.explode(_meetings(F.col("text"), limits.reach)).alias("meeting")).groupBy("meeting")
-    entity, term = (F.split_part("meeting", F.lit(" "), F.lit(part)) for part in (1, 2))
-    frequent = meetings.count().filter(F.col("count") >= limits.min_documents)
-    pairs = stored(frequent.select(entity.alias("entity"), term.alias("term"), F.col("count").alias("together")))
-
-    information = F.log(total / F.col("together")).alias("information")
-    entities = pairs.filter((F.col("term") == "") & (F.col("together") < total)).select("entity", information)
-    informed = stored(spread_join(pairs, entities, ["entity"], "term"))
+    threshold = min(limits.generalise_at, limits.remove_at)
     # PMI(e; t) = IC(e) + log P(e | t)
     disclosure = 1 + F.log(F.col("together") / F.col("count")) / F.col("information")
     risky = (
-        spread_join(informed, vocabulary, ["term"], "entity")
-        .filter(disclosure >= min(limits.generalise_at, limits.remove_at))
+        _meetings(documents, vocabulary, total, threshold)
+        .filter(disclosure >= threshold)
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"), F.min("information").alias("information"))
     )
@@ -215,25 +204,39 @@ def _without_covered_terms(spans: Column) -> Column:
     return let(_reached(spans), apart)
 
 
-def _meetings(text: Column, reach: int) -> Column:
-    """A text's distinct "entity term" strings. The empty term stands for the entity itself."""
+def _meetings(documents: DataFrame, vocabulary: DataFrame, total: int, threshold: float) -> DataFrame:
+    """In how many documents an entity and a term stand `together`, unless the term is too frequent to disclose it."""
+    holders = stored(documents.select(F.inline(_contents("text"))).withColumn("row", F.monotonically_increasing_id()))
+    mentions = holders.select("row", F.explode("entities").alias("entity"))
+    # Entities in exactly the same documents are disclosed alike, so one stands for all the entries of a directory.
+    digests = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2))).alias("digests")
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("holders"), digests).filter(F.col("holders") < total)
+    information = F.log(total / F.col("holders")).alias("information")
+    entities = counted.groupBy("holders", "digests").agg(F.min("entity").alias("entity"), information).drop("digests")
+    held = stored(spread_join(mentions, entities, ["entity"], "row"))
 
-    def around(span: Column, padded: Excerpt) -> Column:
-        match = padded(span["start"] + 1, span["end"] + 1)
+    used = stored(spread_join(holders.select("row", F.explode("terms").alias("term")), vocabulary, ["term"], "row"))
+    highest_disclosure = 1 + F.log(F.col("holders") / F.col("count")) / F.col("information")
+    pairs = spread_join(used, held, ["row"], "term").filter(highest_disclosure >= threshold)
+    return pairs.groupBy("entity", "information", "term", "count").agg(F.count("*").alias("together"))
+
+
+def _contents(text: str) -> Column:
+    """A text's distinct `entities` and `terms` as the only entry of an array, which is null without entities."""
+
+    def entity(span: Column, excerpt: Excerpt) -> Column:
+        match = excerpt(span["start"], span["end"])
         identity = F.coalesce(*(F.when(span["kind"] == kind.name, kind.identity(match)) for kind in KINDS))
-        # One character more on either side shows whether the outermost terms are whole; the padding says they are.
-        window = padded(F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach + 2)
-        terms = F.array_append(F.regexp_extract_all(F.lower(window), F.lit(ENCLOSED_TERM), 0), "")
-        entity = F.md5(F.concat(span["kind"], identity))
-        return let(entity, lambda name: F.transform(terms, lambda term: F.concat_ws(" ", name, term)))
+        return F.md5(F.concat(span["kind"], identity))
 
-    def around_all(spans: Column) -> Column:
-        def of_spans(padded: Excerpt) -> Column:
-            return F.array_distinct(F.flatten(F.transform(spans, lambda span: around(span, padded))))
+    def listed(spans: Column) -> Column:
+        def of_spans(excerpt: Excerpt) -> Column:
+            return F.array_distinct(F.transform(spans, lambda span: entity(span, excerpt)))
 
-        return F.when(F.size(spans) > 0, with_excerpts(F.concat(F.lit(" "), text, F.lit(" ")), of_spans))
+        contents = F.struct(with_excerpts(F.col(text), of_spans).alias("entities"), _terms(text).alias("terms"))
+        return F.when(F.size(spans) > 0, F.array(contents))
 
-    return let(entity_spans(text), around_all)
+    return let(entity_spans(F.col(text)), listed)
 
 
 def _replaced(text: Column, spans: Column) -> Column:

@@ -77,10 +77,18 @@ def test_terms_are_removed_generalised_or_left_by_what_they_disclose(cluster_lik
 
     two_of_three = pytest.approx(math.log((2 / 100) / (4 / 100 * 3 / 100)) / -math.log(4 / 100))
     expected = [("marlowe", two_of_three, "mar*"), ("qux", two_of_three, "[REMOVED]"), ("zork", 1.0, "[REMOVED]")]
-    assert sorted(values(terms)) == expected
+    expected += [("faraway", 1.0, "[REMOVED]"), ("once", 1.0, "[REMOVED]")]
+    assert sorted(values(terms)) == sorted(expected)
     cleaned = [text for _, text in sorted(values(sanitise(corpus, terms), "doc_id", "sanitised"))]
     assert cleaned[0] == "[REMOVED] of mar*, [REMOVED]: write to [EMAIL]"
-    assert cleaned[3:] == [f"faraway {'to ' * 40} [EMAIL]", "🙂 mar* has a [REMOVED]", *texts[5:]]
+    assert cleaned[3:] == [f"[REMOVED] {'to ' * 40} [EMAIL]", "🙂 mar* has a [REMOVED]", *texts[5:]]
+
+
+def test_a_signature_reveals_the_address_in_the_head_of_a_single_letter(spark):
+    body = "thank you for the letter " * 20
+    corpus = documents(spark, [(1, f"z@host.example {body}Zork"), *[(2, body)] * 9])
+    cleaned = values(sanitise(corpus, revealing_terms(corpus)), "doc_id", "sanitised")
+    assert sorted(cleaned) == [(1, f"[EMAIL] {body}[REMOVED]"), *[(2, body)] * 9]
 
 
 def test_long_runs_take_linear_time_and_no_stack(spark):
