@@ -1,10 +1,11 @@
-"""Restoring disguised words, such as "1d10t", "i d i o t" or "idiooot", with a noisy-channel model.
+"""Restoring disguised words, such as "1d10t", "i d i o t", "id iot" or "idiooot", with a noisy-channel model.
 
 The channel says what each written character may stand for: a letter, a break between words, or nothing. That makes a
 lattice of readings, and the Viterbi algorithm picks the one that the channel and a character language model of the
 corpus together find likeliest.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,14 @@ from riskloom.llm.words import (
     bounds_of,
     code_points,
     in_slices,
+    lists_of,
     map_texts,
     offsets_in,
     owners_of,
     runs_of,
     sliced_batches,
     split_words,
+    sum_runs,
 )
 
 # The letters that digits and signs stand for in leetspeak.
@@ -35,12 +38,17 @@ LEET = {
 }
 # How likely the channel is to have written a character, given each reading of it.
 LEET_LETTER, SIGN_BREAK, DIGIT_BREAK, FILLER, DOUBLED, STRETCHED = 0.3, 0.5, 0.05, 0.3, 0.001, 1.0
+# How likely it is to have put a space into a word, and a digit or sign is to mean itself in a word without letters.
+SPLIT, LITERAL_DIGIT, LITERAL_SIGN = 0.01, 0.05, 0.01
+READABLE = rf"\pL|^[{re.escape(''.join(LEET))}]+$"
 
 ORDER = 5
 SYMBOL_BITS = 6
 COUNT_CELLS = 4_194_301
 BACKOFF_WEIGHT = 2.0
 NOTHING, BREAK, END = 0, ord(" "), ord("\n")
+# A space between words, as opposed to one in a run of single characters.
+GAP = "\t"
 PLAIN_PUNCTUATION = ".,;:?\"'"
 MIN_SPACED_LETTERS = 3
 DECODE_BYTES = 256 << 10
@@ -60,7 +68,7 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
 def restored_text(spark: SparkSession, counts: np.ndarray, text: Column | str = "text") -> Column:
     """The likeliest plain reading of a whole text: lower-case words with single spaces. Null counts as empty.
 
-    Words without any letter, such as numbers and emoji, are not read as disguises.
+    A word without letters stays as it is, unless it is all leetspeak and likelier as a word than as a number or signs.
     """
     return map_texts(PerWorker(spark, Restorer, counts), "string", text)
 
@@ -78,9 +86,18 @@ class Restorer:
         points, bounds = code_points(words.distinct)
         doubtful = ~pc.utf8_is_alpha(words.distinct).to_numpy(zero_copy_only=False)
         doubtful[owners_of(bounds)[(points == np.roll(points, 1)) & (offsets_in(bounds) > 0)]] = True
-        doubtful = pc.and_(doubtful, pc.match_substring_regex(words.distinct, r"\pL"))
+        doubtful = pc.and_(doubtful, pc.match_substring_regex(words.distinct, READABLE))
         readings = self._readings(words.distinct.filter(doubtful))
-        return Words(pc.replace_with_mask(words.distinct, doubtful, readings), words.index, words.bounds).joined()
+        readings = pc.replace_with_mask(words.distinct, doubtful, readings)
+
+        lengths = np.diff(np.flatnonzero(np.append(~self._doubtful_gaps(words, readings), True)))
+        members, runs = np.flatnonzero(np.repeat(lengths > 1, lengths)), bounds_of(lengths[lengths > 1])
+        fragments = pc.binary_join(lists_of(words.distinct.take(words.index[members]), runs), GAP).dictionary_encode()
+        together = self._readings(fragments.dictionary).take(fragments.indices)
+        index = words.index.copy()
+        index[members] = -1
+        index[members[runs[:-1]]] = len(readings) + np.arange(len(together))
+        return Words(pa.concat_arrays([readings, together]), index, words.bounds).where(index >= 0).joined()
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Of each n-gram's last symbol after the others. Every order is smoothed towards the one below."""
@@ -90,10 +107,43 @@ class Restorer:
             probabilities = (np.minimum(seen, context) + BACKOFF_WEIGHT * probabilities) / (context + BACKOFF_WEIGHT)
         return np.log(probabilities)
 
+    def _doubtful_gaps(self, words: Words, readings: pa.Array) -> np.ndarray:
+        """Per word, whether the space before it may lie inside a word, which the lattice then decides.
+
+        It may if the word's first letters are likelier to continue the word before than to begin one of their own.
+        """
+        points, bounds = code_points(pc.binary_join_element_wise(readings, " ", ""))
+        letters, offsets, lengths, last = symbols(points), offsets_in(bounds), np.diff(bounds) - 1, bounds[1:] - 1
+        grams = _grams(letters, offsets)
+        head_bounds = bounds_of(np.minimum(lengths + 1, ORDER - 1))
+        heads = sum_runs(self.log_probabilities(grams[offsets < ORDER - 1]), head_bounds)
+        has_letter = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
+        before, after = np.roll(words.index, 1), words.index
+        joinable = has_letter[before] & has_letter[after] & (offsets_in(words.bounds) > 0)
+
+        gains = np.log(SPLIT) - self.log_probabilities(grams[last])[before] - heads[after]
+        states = (grams[last] >> SYMBOL_BITS)[before]
+        (gaps,) = np.nonzero(joinable)
+        for step in range(ORDER - 1):
+            gaps = gaps[(gains[gaps] > 0) & (lengths[after[gaps]] > step)]
+            states[gaps] = states[gaps] << SYMBOL_BITS | letters[bounds[after[gaps]] + step]
+            gains[gaps] += self.log_probabilities(states[gaps])
+
+        # The model looks across a short fragment, so the spaces on both its sides are decided together. If it holds
+        # signs, its reading on its own says nothing about them.
+        is_short = lengths < ORDER - 1
+        unread = is_short & ~pc.utf8_is_alpha(words.distinct).to_numpy(zero_copy_only=False)
+        chains = np.cumsum(~(joinable & is_short[before]))
+        return joinable & (np.bincount(chains, joinable & ((gains > 0) | unread[before] | unread[after])) > 0)[chains]
+
     def _decode(self, words: pa.Array) -> pa.Array:
         """Viterbi over all words at once. A path's state is its last symbols; of equal states only the best lives."""
         points, bounds = code_points(pc.binary_join_element_wise(words, chr(END), ""))
         readings, channel = lattice(points)
+        owners, totals = owners_of(bounds), np.zeros(len(words))
+        # A word without letters is either leetspeak throughout or no disguise.
+        letterless = ~pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+        channel[letterless[owners] & (channel[:, 2] > -np.inf), :2] = -np.inf
         places, states, scores = bounds[:-1], np.zeros(len(words), np.int64), np.zeros(len(words))
         paths, steps = np.arange(len(words)), []
         while len(places):
@@ -108,6 +158,7 @@ class Restorer:
             order = np.lexsort((-scores, keys))
             best = order[runs_of(keys[order])[:-1]]
             ended = points[places[best]] == END
+            totals[owners[places[best[ended]]]] = scores[best[ended]]
             steps.append((paths[parents[best]], places[best], written[best], np.flatnonzero(ended)))
             paths, living = np.flatnonzero(~ended), best[~ended]
             places, states, scores = places[living] + 1, states[living], scores[living]
@@ -118,7 +169,10 @@ class Restorer:
             restored[places[chosen]], chosen = written[chosen], parents[chosen]
         restored[points == END] = END
         lines = restored[restored != NOTHING].tobytes().decode("utf-32-le").split(chr(END))[:-1]
-        return pc.utf8_trim(pa.array(lines, pa.string()), " ")
+        decoded = pc.utf8_trim(pa.array(lines, pa.string()), " ")
+        literal = np.log(np.where((points >= ord("0")) & (points <= ord("9")), LITERAL_DIGIT, LITERAL_SIGN))
+        is_literal = letterless & (totals <= sum_runs(literal * (channel[:, 2] > -np.inf), bounds))
+        return pc.if_else(is_literal, words, decoded)
 
 
 def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +185,8 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         readings[row, 1 : 2 + len(letters)] = [ord(character) if character.isalpha() else BREAK, *map(ord, letters)]
         if character.isalpha() or character == chr(END):
             chances[row, 1] = 1
+        elif character == GAP:
+            chances[row, :2] = SPLIT, 1
         else:
             plain = (DIGIT_BREAK, DIGIT_BREAK) if character.isdigit() else (FILLER, SIGN_BREAK)
             chances[row, : 2 + len(letters)] = [*plain, *(LEET_LETTER / len(letters) for _ in letters)]
@@ -151,6 +207,11 @@ def symbols(points: np.ndarray) -> np.ndarray:
     return np.where(is_latin, points - ord("a") + 1, 27 + points % 37) * (points != BREAK)
 
 
+def _grams(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each symbol, given its offset in its word."""
+    return sum(np.roll(letters, back) * (offsets >= back) << SYMBOL_BITS * back for back in range(ORDER))
+
+
 def _cells(gram: Column | np.ndarray, order: int) -> tuple:
     """Where the counts of an n-gram's last `order` symbols, and of their context, are kept."""
     tail = gram % 2 ** (SYMBOL_BITS * order)
@@ -186,8 +247,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_plain = pc.utf8_is_alpha(words.distinct).to_numpy(zero_copy_only=False)
         uses = np.bincount(words.index, minlength=len(is_plain))[is_plain]
         points, bounds = code_points(pc.binary_join_element_wise(words.distinct.filter(is_plain), " ", ""))
-        letters, offsets = symbols(points), offsets_in(bounds)
-        grams = sum(np.roll(letters, back) * (offsets >= back) << SYMBOL_BITS * back for back in range(ORDER))
+        grams = _grams(symbols(points), offsets_in(bounds))
         counted = pa.table({"gram": grams, "uses": uses[owners_of(bounds)]})
         summed = counted.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
         yield from summed.rename_columns({"uses_sum": "uses"}).to_batches()

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.deobfuscation import NOTHING, ORDER, SYMBOL_BITS, Restorer, lattice, symbols
+from riskloom.llm.deobfuscation import NOTHING, ORDER, SYMBOL_BITS, Restorer, fit_character_model, lattice, symbols
 from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, keeps_own_columns, odd_documents
 from tests.support import roc_auc, values
@@ -27,6 +27,10 @@ DISGUISES = {
     "w0rthle$$": "worthless",
     "wwworthlesssss": "worthless",
     "s t u p i d l o s e r": "stupid loser",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "1d 10t": "idiot",
+    "wor thless lo ser": "worthless loser",
 }
 
 
@@ -45,6 +49,13 @@ def test_disguises_are_restored_and_plain_words_stay(model):
     assert restore(pa.array(list(texts))).to_pylist() == list(texts.values())
 
 
+def test_leetspeak_without_a_letter_is_read_but_numbers_and_signs_stay(spark):
+    restore = Restorer(fit_character_model(documents(spark, [(1, " ".join([*HARMLESS, "ass"] * 50))])))
+    plain = "the book $5 42 2024 1000 + *** !!! 🙂"
+    assert restore(pa.array(["you @$$", "you 4$5", plain])).to_pylist() == ["you ass", "you ass", plain]
+    assert restore(pa.array([None, ""])).to_pylist() == ["", ""]
+
+
 @pytest.mark.parametrize("written", ["1d10t", "b00k$", "a-ll!", "t3lll", "!*x"])
 def test_viterbi_finds_the_best_of_all_paths(model, written):
     restore = Restorer(model.character_counts)
