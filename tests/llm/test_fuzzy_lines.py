@@ -1,15 +1,19 @@
 """Removing repeated lines, against brute force."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riskloom.llm import line_grams
 from riskloom.llm.edit_distance import Panel, are_similar, edit_distance
 from riskloom.llm.fuzzy_lines import remove_repeated_lines
 from riskloom.llm.line_blocks import meeting_blocks
 from riskloom.llm.line_grams import PASS_BANDS, neighbouring_pairs, overlapping_pairs, signed_lines
+from riskloom.scratch import scratch_path, scratch_scope
 from tests.llm.corpus import ODD_ROWS, documents, keeps_own_columns, odd_documents, prose, smallest_reachable
 from tests.support import values
 
@@ -102,6 +106,34 @@ def test_many_variants_of_a_line_are_not_paired_each_with_each(spark):
     assert overlapping_pairs(signed, groups, 0.8).count() == len(rows) - 1
 
 
+def test_a_pass_shuffles_no_more_than_the_text_and_every_band_is_searched(spark, monkeypatch):
+    rows = [(n, f"{prose(n // 2, 70)} {prose(100 + n, 1)}"[-480:]) for n in range(20)]
+    signed = signed_lines(spark.createDataFrame(rows, "place long, text string").coalesce(1), lambda texts: texts, 0.8)
+    passes, search = [], line_grams._search
+
+    def watched(lines, count, bands, *others, **named):
+        passes.append(bands)
+        return search(lines, count, bands, *others, **named)
+
+    monkeypatch.setattr(line_grams, "_search", watched)
+    monkeypatch.setattr(line_grams, "TASK_ENTRIES", 10)
+    pairs = overlapping_pairs(signed, spark.createDataFrame([], "node long, component long"), 0.8)
+
+    assert sorted(values(pairs.selectExpr("least(one, other)", "greatest(one, other)"))) == [
+        (n, n + 1) for n in range(0, 20, 2)
+    ]
+    assert [band for bands in passes for band in bands] == list(range(line_grams.BANDS))
+    lengths = [length for (length,) in values(signed, "length")]
+    assert max(map(len, passes)) * len(lengths) * line_grams.ENTRY.itemsize <= sum(lengths)
+
+
+def test_only_the_list_of_removals_stays_in_the_scratch_folder(spark):
+    with scratch_scope(spark):
+        cleaned = remove_repeated_lines(documents(spark, [(1, "same line"), (2, "same line\nanother")]))
+        assert len(list(Path(urlparse(scratch_path(spark, "unused")).path).parent.iterdir())) == 1
+        assert values(cleaned, "text") == [("another",), ("same line",)]
+
+
 @pytest.mark.parametrize("block_characters", [150, 1 << 16])
 def test_orders_of_the_same_words_are_grouped_as_by_all_pairs(cluster_like, block_characters):
     draw, words = random.Random(3), prose(3, 7).split()
