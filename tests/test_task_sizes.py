@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.fraud import detection, velocity
-from riskloom.operators import layout
+from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
 
@@ -38,3 +38,25 @@ def test_a_stream_writes_its_rows_without_shuffling_them_again(context_of, monke
     payments = [transaction("a", "2024-01-01 12:00"), transaction("b", "2024-01-02 12:00")]
     assert run(context_of(transaction_events=payments * 2))["records_processed"] == rows
     assert shuffled == []
+
+
+@pytest.fixture
+def busy_source(spark, context_of, monkeypatch):
+    """So many customers, and such small tasks, that each core must get several tasks."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    count = 200 * spark.sparkContext.defaultParallelism
+    payments = [transaction(str(n), "2024-01-10 09:00", customer_id=str(n)) for n in range(count)]
+    spark.conf.set(skew.HOT_KEY_ROWS_SETTING, "100")
+    yield context_of(transaction_events=payments).source
+    spark.conf.unset(skew.HOT_KEY_ROWS_SETTING)
+
+
+def most_customers_in_a_task(rows) -> int:
+    placed = rows.select("customer_id", F.spark_partition_id().alias("task")).distinct()
+    return placed.groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def test_velocity_windows_are_counted_in_bounded_tasks(spark, busy_source, monkeypatch):
+    monkeypatch.setattr(velocity, "_graded", lambda windows, *_: windows)
+    baselines = spark.createDataFrame([], velocity.BASELINES.schema).limit(0)
+    assert most_customers_in_a_task(velocity.velocity_analysis(busy_source.read("transaction_events"), baselines)) < 100
