@@ -15,11 +15,12 @@ from riskloom.fraud.transactions import (
     in_windows,
     intake_checks,
     of_customers,
-    transaction_date,
+    once_by_day,
 )
 from riskloom.functions.arithmetic import from_cents, in_cents
 from riskloom.functions.grading import first_match
-from riskloom.operators.quality import accepted, once, rejected
+from riskloom.operators.layout import day_sizes, dealt_by_day
+from riskloom.operators.quality import accepted, rejected
 from riskloom.operators.skew import HotKeys, by_key
 from riskloom.plans.context import JobContext
 from riskloom.plans.ledger import Report
@@ -90,14 +91,15 @@ def run_late_correction(context: JobContext) -> Report:
 
         def route(arrival: str) -> Admitted:
             rows = transactions.filter(F.col("arrival") == arrival)
-            distinct = once(rows, *velocity.INPUT_COLUMNS, "created_timestamp", "arrival", transaction_date())
-            return batch.admit(ROUTES[arrival], distinct, "transaction_timestamp")
+            distinct = once_by_day(rows, *velocity.INPUT_COLUMNS, "created_timestamp", "arrival")
+            return batch.admit(ROUTES[arrival], distinct, "transaction_timestamp", by_day=True)
 
         *routed, _ = context.together(
             *(partial(route, arrival) for arrival in ROUTES), lambda: batch.quarantine(rejected(batch.rows, checks))
         )
         new = Admitted.combine(routed)
         windows = batch.with_earlier_totals(WINDOWS, corrected_windows(new.rows), new.days, MERGES)
-        batch.revise(WINDOWS, windows, new.days)
+        dealt = dealt_by_day(windows, F.col(WINDOWS.day), "customer_id", day_sizes(new.rows, "transaction_date"))
+        batch.revise(WINDOWS, dealt, new.days, by_day=True)
 
     return run_stream(context, JOB, context.source.stream("transaction_events"), process)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.fraud import detection, velocity
+from riskloom.fraud import detection, late_data, velocity
 from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
@@ -25,6 +25,7 @@ def test_only_days_that_are_too_large_for_a_task_are_cut(spark):
     [
         (detection.run_fraud_detection, 2),
         (velocity.run_velocity_check, 12),
+        (late_data.run_late_correction, 12),
     ],
 )
 def test_a_stream_writes_its_rows_without_shuffling_them_again(context_of, monkeypatch, run, rows):
