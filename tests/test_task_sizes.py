@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.fraud import detection, late_data, velocity
+from riskloom.fraud import detection, features, late_data, velocity
 from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
@@ -61,3 +61,18 @@ def test_velocity_windows_are_counted_in_bounded_tasks(spark, busy_source, monke
     monkeypatch.setattr(velocity, "_graded", lambda windows, *_: windows)
     baselines = spark.createDataFrame([], velocity.BASELINES.schema).limit(0)
     assert most_customers_in_a_task(velocity.velocity_analysis(busy_source.read("transaction_events"), baselines)) < 100
+
+
+STEPS = {
+    "late windows": lambda source: late_data.corrected_windows(late_data.with_arrival(payments_of(source))),
+    "features": features.read_features,
+}
+
+
+def payments_of(source):
+    return source.read("transaction_events")
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_more_customers_make_more_tasks_and_not_larger_ones(busy_source, step):
+    assert most_customers_in_a_task(STEPS[step](busy_source)) < 100
