@@ -66,6 +66,7 @@ def test_velocity_windows_are_counted_in_bounded_tasks(spark, busy_source, monke
 STEPS = {
     "late windows": lambda source: late_data.corrected_windows(late_data.with_arrival(payments_of(source))),
     "features": features.read_features,
+    "labels": lambda source: features.read_features(source).filter("NOT label"),
 }
 
 
