@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.fraud import detection, features, late_data, velocity
+from riskloom.fraud import detection, detectors, features, late_data, velocity
 from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
@@ -67,6 +67,7 @@ STEPS = {
     "late windows": lambda source: late_data.corrected_windows(late_data.with_arrival(payments_of(source))),
     "features": features.read_features,
     "labels": lambda source: features.read_features(source).filter("NOT label"),
+    "bursts": lambda source: detectors.burst_scores(payments_of(source)),
 }
 
 
