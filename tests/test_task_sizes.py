@@ -68,6 +68,7 @@ STEPS = {
     "features": features.read_features,
     "labels": lambda source: features.read_features(source).filter("NOT label"),
     "bursts": lambda source: detectors.burst_scores(payments_of(source)),
+    "baselines": lambda source: velocity.velocity_baselines(payments_of(source)),
 }
 
 
