@@ -69,6 +69,7 @@ STEPS = {
     "labels": lambda source: features.read_features(source).filter("NOT label"),
     "bursts": lambda source: detectors.burst_scores(payments_of(source)),
     "baselines": lambda source: velocity.velocity_baselines(payments_of(source)),
+    "history rules": lambda source: detection.history_rules(payments_of(source)),
 }
 
 
