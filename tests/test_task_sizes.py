@@ -70,6 +70,7 @@ STEPS = {
     "bursts": lambda source: detectors.burst_scores(payments_of(source)),
     "baselines": lambda source: velocity.velocity_baselines(payments_of(source)),
     "history rules": lambda source: detection.history_rules(payments_of(source)),
+    "trailing windows": lambda source: velocity.trailing_velocity(payments_of(source)),
 }
 
 
