@@ -4,12 +4,14 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm import line_grams
-from riskloom.llm.edit_distance import Panel, are_similar, edit_distance
+from riskloom.llm.edit_distance import Panel, are_similar, edit_distance, which_similar
 from riskloom.llm.fuzzy_lines import remove_repeated_lines
 from riskloom.llm.line_blocks import meeting_blocks
 from riskloom.llm.line_grams import PASS_BANDS, neighbouring_pairs, overlapping_pairs, signed_lines
@@ -39,6 +41,36 @@ def test_a_panel_gives_each_string_its_own_distance(strings, text):
     assert Panel(strings).distances(text).tolist() == [plain_distance(string, text) for string in strings]
 
 
+def edited_pairs(letters: str, lengths: list[int]) -> tuple[list[str], np.ndarray]:
+    # The strings and their typing errors are made up for the test.
+    draw, texts = random.Random(2), []
+    for length in lengths * 70:
+        line = edited = "".join(draw.choices(letters, k=length))
+        for _ in range(draw.randint(0, 1 + length // 2)):
+            at = draw.randint(0, len(edited))
+            edited = edited[:at] + draw.choice(letters) * draw.randint(0, 1) + edited[at + draw.randint(0, 1) :]
+        texts += draw.sample([line, edited], 2)
+    return texts, np.arange(len(texts)).reshape(-1, 2).T
+
+
+@pytest.mark.parametrize("letters", ["ab é🙂", "".join(map(chr, range(0x4E00, 0x5200)))], ids=["few", "many"])
+def test_pairs_verified_together_get_the_verdicts_of_their_distances(letters):
+    texts, pairs = edited_pairs(letters, [0, 1, 5, 63, 64, 65, 128, 300, 1_100])
+    edits = [(edit_distance(one, other), max(len(one), len(other))) for one, other in zip(texts[::2], texts[1::2])]
+    for fifths in 0, 1, 2, 5:
+        expected = [5 * distance <= fifths * length for distance, length in edits]
+        assert which_similar(pa.array(texts), pairs, 1 - fifths / 5).tolist() == expected
+    assert which_similar(pa.array(texts), pairs[:, :0], 0.8).tolist() == []
+    assert which_similar(pa.array([""]), pairs * 0, 0.8).all()
+
+
+def test_many_pairs_of_ordinary_lines_are_not_verified_one_by_one(monkeypatch):
+    texts, pairs = edited_pairs("abcdefgh ", [220])
+    expected = [are_similar(one, other, 0.8) for one, other in zip(texts[::2], texts[1::2])]
+    monkeypatch.delattr("riskloom.llm.edit_distance.are_similar")
+    assert which_similar(pa.array(texts), pairs, 0.8).tolist() == expected
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     notice = prose(1, 600)
     rows = [
