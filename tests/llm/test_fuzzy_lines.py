@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import line_grams
+from riskloom.llm import fuzzy_lines, line_grams
 from riskloom.llm.edit_distance import Panel, are_similar, edit_distance, which_similar
 from riskloom.llm.fuzzy_lines import remove_repeated_lines
 from riskloom.llm.line_blocks import meeting_blocks
@@ -138,6 +138,27 @@ def test_many_variants_of_a_line_are_not_paired_each_with_each(spark):
     assert overlapping_pairs(signed, groups, 0.8).count() == len(rows) - 1
 
 
+@pytest.mark.parametrize("block_lines", [40, 512])
+def test_lines_that_share_a_passage_are_grouped_without_a_table_of_their_pairs(spark, monkeypatch, block_lines):
+    lines = [f"{prose(1, 21)} {prose(10 + n // 2, 5)} {prose(500 + n, 5)}" for n in range(240)]
+    listed, verify = [], fuzzy_lines._similar_pairs
+
+    def watched(pairs, *others):
+        listed.append(pairs.count())
+        return verify(pairs, *others)
+
+    def is_linked(one: int, other: int) -> bool:
+        return 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
+
+    monkeypatch.setattr(fuzzy_lines, "_similar_pairs", watched)
+    monkeypatch.setattr("riskloom.llm.line_crowds.BLOCK_LINES", block_lines)
+    firsts = sorted(set(smallest_reachable(range(len(lines)), is_linked).values()))
+    assert 20 < len(firsts) < len(lines) - 20
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(lines))))
+    assert sorted(row.doc_id for row in cleaned.collect() if row.text) == firsts
+    assert max(listed) <= PASS_BANDS * len(lines)
+
+
 def test_a_pass_shuffles_no_more_than_the_text_and_every_band_is_searched(spark, monkeypatch):
     rows = [(n, f"{prose(n // 2, 70)} {prose(100 + n, 1)}"[-480:]) for n in range(20)]
     signed = signed_lines(spark.createDataFrame(rows, "place long, text string").coalesce(1), lambda texts: texts, 0.8)
