@@ -81,3 +81,16 @@ def payments_of(source):
 @pytest.mark.parametrize("step", STEPS)
 def test_more_customers_make_more_tasks_and_not_larger_ones(busy_source, step):
     assert most_customers_in_a_task(STEPS[step](busy_source)) < 100
+
+
+def test_the_usual_country_of_ordinary_customers_needs_no_join(context_of):
+    countries = {"most": ["US", "AU", "US"], "none": [None], "tied": ["US", "NZ", None, None]}
+    payments = [
+        transaction(f"{customer}{n}", "2024-01-10 09:00", customer_id=customer, location_country=country)
+        for customer, visited in countries.items()
+        for n, country in enumerate(visited)
+    ]
+    rules = detection.history_rules(payments_of(context_of(transaction_events=payments + payments[1:2] * 2).source))
+    usual = rules.select("customer_id", "usual_country").distinct()
+    assert dict(values(usual)) == {"most": "US", "none": None, "tied": "NZ"}
+    assert "Join" not in rules._jdf.queryExecution().optimizedPlan().toString()
