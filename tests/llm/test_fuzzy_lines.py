@@ -180,6 +180,28 @@ def test_a_pass_shuffles_no_more_than_the_text_and_every_band_is_searched(spark,
     assert max(map(len, passes)) * len(lengths) * line_grams.ENTRY.itemsize <= sum(lengths)
 
 
+def test_a_task_compares_several_lots_and_loses_no_pair(spark, monkeypatch):
+    count = 30 * spark.sparkContext.defaultParallelism
+    lines = spark.createDataFrame([(n, prose(n // 2, 90)[:400]) for n in range(count)], "place long, text string")
+    grouped = signed_lines(lines, lambda texts: texts, 0.8).drop("number")
+    grouped = grouped.withColumns({"number": grouped["place"], "group": grouped["place"]})
+    monkeypatch.setattr(line_grams, "TASK_ENTRIES", 10)
+    monkeypatch.setattr(line_grams, "stored", lambda rows: rows)
+    pairs = line_grams._search(grouped, count, range(1), 0.8, next_only=False, crowds=False)
+
+    assert sorted(values(pairs, "other", "one")) == [(n, n + 1) for n in range(0, count, 2)]
+    assert pairs.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@given(st.lists(st.text("aZ7 .'_-\t\xa0éİ²漢🙂", max_size=30), min_size=1, max_size=6))
+def test_plain_and_other_lines_are_normalised_alike(lines):
+    def normalised(suffix: str) -> list[str]:
+        marked = [line.replace(" ", f"{suffix} ") + suffix for line in lines]
+        return fuzzy_lines.normalised_words(pa.array(marked)).joined().to_pylist()
+
+    assert normalised("") == normalised("…")
+
+
 def test_only_the_list_of_removals_stays_in_the_scratch_folder(spark):
     with scratch_scope(spark):
         cleaned = remove_repeated_lines(documents(spark, [(1, "same line"), (2, "same line\nanother")]))
