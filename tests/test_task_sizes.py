@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.fraud import detection, detectors, features, late_data, velocity
+from riskloom.fraud import detection, detectors, features, late_data, patterns, velocity
 from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
@@ -83,6 +83,32 @@ def test_more_customers_make_more_tasks_and_not_larger_ones(busy_source, step):
     assert most_customers_in_a_task(STEPS[step](busy_source)) < 100
 
 
+def test_more_meetings_make_more_tasks_and_not_larger_ones(busy_source):
+    table = F.floor(F.col("customer_id").cast("int") / 2)
+    shops = F.explode(F.array(*(F.concat(F.lit(kind), table) for kind in ("cafe ", "bar "))))
+    visits = payments_of(busy_source).withColumn("merchant_id", shops)
+    gathered = detectors.gatherings(visits)
+    links = detectors.merchant_links(gathered)
+
+    assert values(links.groupBy("shared_meetings", "shared_merchants").count()) == [(2, 2, visits.count() // 4)]
+    assert most_customers_in_a_task(gathered.withColumn("customer_id", F.col("customers")[0])) < 100
+    assert most_customers_in_a_task(links.withColumnRenamed("customer_a", "customer_id")) < 100
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_features_meet_their_signals_in_bounded_tasks(busy_source, without_broadcasts):
+    signals = patterns.daily_signals(payments_of(busy_source), payments_of(busy_source))
+    joined = features.read_features(busy_source).join(signals, list(features.KEYS), "left")
+    assert most_customers_in_a_task(signals) < 100
+    assert most_customers_in_a_task(joined.filter("burst_z = 1 AND degree IS NULL")) < 100
+
+
 def test_the_usual_country_of_ordinary_customers_needs_no_join(context_of):
     countries = {"most": ["US", "AU", "US"], "none": [None], "tied": ["US", "NZ", None, None]}
     payments = [
