@@ -13,6 +13,7 @@ from riskloom.fraud.models import ACCURACY_LIMIT
 from riskloom.fraud.patterns import PREDICTIONS
 from riskloom.functions.arithmetic import share_of
 from riskloom.operators.drift import bin_counts, bin_of, decile_edges, psi
+from riskloom.operators.skew import by_key, find_hot_keys, in_bounded_tasks
 from riskloom.plans.context import JobContext, summarize
 from riskloom.plans.ledger import Report
 from riskloom.plans.period import ALL_DAYS, Period
@@ -43,9 +44,17 @@ QUALITY = Table(
 )
 
 
+def with_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `label`, which is false where none is known. Only the few true labels go through the join."""
+    keys, count = list(PREDICTIONS.keys), predictions.count()
+    frauds = in_bounded_tasks(labels.filter("label").select(*keys, "label"), count, *keys)
+    return in_bounded_tasks(predictions, count, *keys).join(frauds, keys, "left").fillna({"label": False})
+
+
 def daily_quality(labelled: DataFrame, baseline: DataFrame, limits: PredictionLimits = PredictionLimits()) -> DataFrame:
     """Each day's accuracy, and its scores over the deciles of the baseline's. Without a baseline those are null."""
-    tallies = materialize(baseline.groupBy(SCORE).count())
+    scores = baseline.select(SCORE)
+    tallies = materialize(by_key(scores, find_hot_keys(scores, SCORE), lambda rows, _: rows.groupBy(SCORE).count()))
     edges = decile_edges(tallies, SCORE)
     own_bin, has_baseline = bin_of(SCORE, F.lit(edges).cast("array<double>")), F.lit(edges is not None)
     (usual,) = tallies.withColumn("bin", own_bin).agg(bin_counts(F.col("count"))).first()
@@ -78,8 +87,8 @@ def run_prediction_monitor(
     warehouse = context.warehouse
     with context.ledger.run(JOB_ID, period) as report:
         labels = read_features(context.source, period).withColumnRenamed("feature_date", "prediction_date")
-        labelled = current_rows(warehouse, PREDICTIONS, period).join(labels, list(PREDICTIONS.keys), "left")
+        labelled = with_labels(current_rows(warehouse, PREDICTIONS, period), labels)
         baseline = current_rows(warehouse, PREDICTIONS, Period(first=cutoff).earlier() or ())
-        warehouse.upsert(QUALITY, daily_quality(labelled.fillna({"label": False}), baseline, prediction_limits))
+        warehouse.upsert(QUALITY, daily_quality(labelled, baseline, prediction_limits))
         report.update(summarize(warehouse.read(QUALITY).filter(period.holds_day("prediction_date")), COUNTERS))
     return report

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.fraud import detection, detectors, features, late_data, patterns, velocity
+from riskloom.fraud import detection, detectors, features, late_data, patterns, prediction_monitor, velocity
 from riskloom.operators import layout, skew
 from riskloom.sinks.warehouse import Warehouse
 from tests.support import transaction, values
@@ -109,6 +109,16 @@ def test_features_meet_their_signals_in_bounded_tasks(busy_source, without_broad
     assert most_customers_in_a_task(joined.filter("burst_z = 1 AND degree IS NULL")) < 100
 
 
+def test_predictions_get_their_labels_in_bounded_tasks(busy_source, without_broadcasts):
+    day = F.to_date("transaction_timestamp").alias("prediction_date")
+    predictions = payments_of(busy_source).select("customer_id", day)
+    labels = predictions.filter("customer_id != '0'").withColumn("label", F.col("customer_id") == "1")
+    labelled = prediction_monitor.with_labels(predictions, labels)
+
+    assert dict(values(labelled.groupBy("label").count())) == {True: 1, False: predictions.count() - 1}
+    assert most_customers_in_a_task(labelled.filter("NOT label")) < 100
+
+
 def test_the_usual_country_of_ordinary_customers_needs_no_join(context_of):
     countries = {"most": ["US", "AU", "US"], "none": [None], "tied": ["US", "NZ", None, None]}
     payments = [
