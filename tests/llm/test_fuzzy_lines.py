@@ -180,6 +180,30 @@ def test_a_pass_shuffles_no_more_than_the_text_and_every_band_is_searched(spark,
     assert max(map(len, passes)) * len(lengths) * line_grams.ENTRY.itemsize <= sum(lengths)
 
 
+def test_passes_read_lines_in_blocks_and_find_the_pairs_that_the_signatures_call_for(spark, monkeypatch):
+    rows = [(n, f"{prose(n % 3, 22)} {prose(100 + n, 70)}"[: 330 + n]) for n in range(150)]
+    signed = signed_lines(spark.createDataFrame(rows, "place long, text string").coalesce(1), lambda texts: texts, 0.8)
+    bins = np.array([list(row.signature) for row in signed.orderBy("place").collect()])
+    one, other = np.triu_indices(len(rows), 1)
+    meet = (bins[one] == bins[other])[:, line_grams._BAND_BINS].all(axis=2).any(axis=1)
+    overlap = (bins[one] % 16 != bins[other] % 16).mean(axis=1) <= (1 - line_grams.CHANCE_OVERLAP) * 15 / 16
+    fit = 5 * (330 + one) >= 4 * (330 + other)
+    assert (meet & overlap & fit).any() and (meet & ~overlap & fit).any() and (~meet & overlap & fit).any()
+    read, search = [], line_grams._search
+
+    def watched(lines, *others, **named):
+        read.append(lines.count())
+        return search(lines, *others, **named)
+
+    monkeypatch.setattr(line_grams, "_search", watched)
+    monkeypatch.setattr(line_grams, "TASK_ENTRIES", 140)
+    pairs = overlapping_pairs(signed, spark.createDataFrame([], "node long, component long"), 0.8)
+
+    found = sorted(values(pairs.selectExpr("least(one, other)", "greatest(one, other)")))
+    assert found == list(zip(one[meet & overlap & fit], other[meet & overlap & fit]))
+    assert read == [1] * 10
+
+
 def test_a_task_compares_several_lots_and_loses_no_pair(spark, monkeypatch):
     count = 30 * spark.sparkContext.defaultParallelism
     lines = spark.createDataFrame([(n, prose(n // 2, 90)[:400]) for n in range(count)], "place long, text string")
@@ -202,6 +226,19 @@ def test_plain_and_other_lines_are_normalised_alike(lines):
     assert normalised("") == normalised("…")
 
 
+@given(st.lists(st.none() | st.text() | st.text("aZ7 .-\0\1\t\n\r\xa0éİΣ²漢⺀ก🙂"), max_size=6))
+def test_the_table_of_characters_normalises_lines_as_their_words_do(lines):
+    texts = pa.array(lines, pa.string())
+    assert fuzzy_lines._normalised(texts).to_pylist() == fuzzy_lines.normalised_words(texts).joined().to_pylist()
+
+
+def test_lines_of_known_characters_are_normalised_without_cutting_them_into_words(monkeypatch):
+    fuzzy_lines._normalised(pa.array(["Été, 漢字 1!"]))
+    monkeypatch.delattr(fuzzy_lines, "split_words")
+    lines = pa.array([" 1,1  Été漢字 ", "!"] * 20_000)
+    assert fuzzy_lines._normalised(lines).to_pylist() == ["11 été 漢 字", ""] * 20_000
+
+
 def test_only_the_list_of_removals_stays_in_the_scratch_folder(spark):
     with scratch_scope(spark):
         cleaned = remove_repeated_lines(documents(spark, [(1, "same line"), (2, "same line\nanother")]))
